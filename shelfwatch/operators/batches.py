@@ -1,6 +1,6 @@
 """Operators that apply to any batch of rows: periods, layouts, rejects and repeats."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
 from typing import Literal, NamedTuple
@@ -12,6 +12,9 @@ from shelfwatch.functions.days import falls_on, utc_day
 from shelfwatch.functions.numbers import number, real_number
 from shelfwatch.sources.schemas import Layout
 
+# Stands in for the latest day of an empty table.
+NO_DAY = date(1970, 1, 1)
+
 _TEXT_READERS = {"bigint": number, "double": real_number}
 
 
@@ -88,8 +91,8 @@ def current_period(df: DataFrame, as_of: date, grain: Literal["day", "month"]) -
 
 
 def latest_day(history: DataFrame) -> date:
-    """The last `scrape_date` of a table; for an empty one, a day before all data."""
-    return history.agg(F.max("scrape_date")).first()[0] or date(1970, 1, 1)
+    """The last `scrape_date` of a table; `NO_DAY` for an empty one."""
+    return history.agg(F.max("scrape_date")).first()[0] or NO_DAY
 
 
 def snapshot_days(history: DataFrame) -> list[date]:
@@ -105,3 +108,14 @@ def snapshot(history: DataFrame, day: date) -> DataFrame:
 def latest_snapshot(history: DataFrame) -> DataFrame:
     """All runs of the table's latest day. Apply it before any other filter."""
     return snapshot(history, latest_day(history))
+
+
+def timeline(df: DataFrame, time: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Each group's distinct days or runs with the `previous` and `next` one, null at the ends."""
+    times = df.groupBy(*keys).agg(F.sort_array(F.collect_set(time)).alias("times"))
+    return times.select("*", F.posexplode("times").alias("index", time)).select(
+        *keys,
+        time,
+        F.get("times", F.col("index") - 1).alias("previous"),
+        F.get("times", F.col("index") + 1).alias("next"),
+    )

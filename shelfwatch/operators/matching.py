@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import names, sizes
 from shelfwatch.operators.batches import with_computed
 from shelfwatch.operators.catalog import attach_catalog
+from shelfwatch.operators.skew import skew_join
 from shelfwatch.rules import DEFAULT_RULES, Rules
 
+# All that the name tests look at in a row of the history.
+TITLE = ("product_id", "keyword", "listing_name")
+
 _SHORTEST_BRAND_WORD = 3
 
 
@@ -80,14 +84,9 @@ def required_brands(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     return resolve_brand(attach_catalog(keywords, brands, ["brand_name"])).distinct()
 
 
-def mentions_brand() -> Column:
-    """Whether a pair's title contains its resolved brand literally, in any letter case."""
-    return F.contains(F.lower("listing_name"), F.col("brand_name"))
-
-
 def same_brand(pairs: DataFrame) -> DataFrame:
-    """The pairs whose title mentions the resolved brand. A null brand fails; an empty passes."""
-    return pairs.filter(mentions_brand())
+    """The pairs whose title contains the resolved brand. A null brand fails; an empty passes."""
+    return pairs.filter(F.contains(F.lower("listing_name"), F.col("brand_name")))
 
 
 def add_sizes(pairs: DataFrame) -> DataFrame:
@@ -110,3 +109,21 @@ def same_size(pairs: DataFrame) -> DataFrame:
 def add_pack_count(pairs: DataFrame) -> DataFrame:
     """Add the number of items that the listing's price buys."""
     return with_computed(pairs, pack_count=sizes.pack_count("listing_name"))
+
+
+def title_verdicts(
+    history: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """All name tests for each distinct `TITLE`: `has_brand`, sizes, pack count and similarity.
+
+    A title recurs run after run, so testing it once and joining back saves most of the work.
+    A keyword's resolved brands are all parts of it, which bounds their list.
+    """
+    search = ["product_id", "keyword"]
+    brands = required_brands(history, catalog).groupBy(*search).agg(
+        F.collect_set("brand_name").alias("brands")
+    )
+    titles = skew_join(history.select(*TITLE).dropna().distinct(), brands, search)
+    has_brand = F.exists("brands", lambda brand: F.contains(F.lower("listing_name"), brand))
+    branded = with_computed(titles, has_brand=has_brand).drop("brands")
+    return score_name_pairs(add_pack_count(add_sizes(branded)), rules=rules)

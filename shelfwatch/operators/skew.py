@@ -1,10 +1,12 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Keeping joins and groups parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.sources.storage import checkpoint, checkpoint_counted
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -19,3 +21,48 @@ def skew_join(
     key_hash = F.xxhash64(*keys)
     left, right = (side.withColumn("key_hash", key_hash) for side in (rows, other))
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
+def split_crowded(
+    df: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with up to `limit` rows, and those of the larger ones, if any.
+
+    `df` is computed once. The keys must not be null.
+    """
+    rows, count = checkpoint_counted(df)
+    if count <= limit:
+        return rows, None
+    sizes = rows.groupBy(*keys).count()
+    crowded, count = checkpoint_counted(sizes.filter(F.col("count") > limit).select(*keys))
+    if count == 0:
+        return rows, None
+    return skew_join(rows, crowded, keys, "anti"), skew_join(rows, crowded, keys, "semi")
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1000
+) -> DataFrame:
+    """A many-to-many inner join whose large keys are cut into tiles that spread over all tasks.
+
+    Adaptive execution judges a key by its input bytes and so misses one that is small but
+    yields many pairs. Here about `tile_rows` rows of each side meet in one tile.
+    """
+
+    def tiles(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+
+    left, right = checkpoint(left), checkpoint(right)
+    grid = tiles(left, "left_tile").join(tiles(right, "right_tile"), list(keys))
+
+    def place(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            skew_join(side, grid, keys)
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)) + 1)
+            .withColumn(other, F.explode(F.sequence(F.lit(1), other)))
+        )
+
+    tile = [*keys, "left_tile", "right_tile"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = place(left, "left_tile", "right_tile").repartition(tasks, *tile)
+    return spread.join(place(right, "right_tile", "left_tile"), tile).drop(*tile[-2:])

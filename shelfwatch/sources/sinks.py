@@ -4,21 +4,16 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.batches import union_batches
+from shelfwatch.sources.storage import counted
 
 # Lossless timestamps for JSON and CSV text, whose default format stops at milliseconds.
 TEXT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
-    """`df` and an observation that holds its number of `rows` once it has been written."""
-    observation = Observation()
-    return df.observe(observation, F.count("*").alias("rows")), observation
-
-
 def _write(df: DataFrame, target: str, mode: str, partitions: Sequence[str] = ()) -> int:
     """With `partitions`, the mode `overwrite` replaces only the partitions that `df` holds."""
     rows, observation = counted(df)

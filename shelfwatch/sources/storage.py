@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -61,6 +62,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """`df` and an observation that holds its number of `rows` once it has been written."""
+    observation = Observation()
+    return df.observe(observation, F.count("*").alias("rows")), observation
+
+
+def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """A `checkpoint` and its number of rows, from a single pass."""
+    rows, observation = counted(df)
+    return checkpoint(rows), observation.get["rows"]
+
+
 def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so later plans can prune it and know its true size."""
     path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
