@@ -63,13 +63,20 @@ def add_unit_gap(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("perc_cheaper", saving("cogs", "comp_price", "pack_count"))
 
 
+def is_clear_undercut(
+    gap: float = DEFAULT_RULES.shortlist_gap, score: int = DEFAULT_RULES.clear_similarity
+) -> Column:
+    """Whether a candidate is clearly cheaper and clearly the same product."""
+    return (F.col("perc_cheaper") > gap) & (F.col("similarity") > score)
+
+
 def shortlist(
     candidates: DataFrame,
     gap: float = DEFAULT_RULES.shortlist_gap,
     score: int = DEFAULT_RULES.clear_similarity,
 ) -> DataFrame:
-    """The candidates that are clearly cheaper and clearly the same product."""
-    return candidates.filter((F.col("perc_cheaper") > gap) & (F.col("similarity") > score))
+    """The candidates that save more than `gap` and have a similarity above `score`."""
+    return candidates.filter(is_clear_undercut(gap, score))
 
 
 def report_gap(offers: DataFrame, above: float = DEFAULT_RULES.report_gap) -> DataFrame:

@@ -57,7 +57,7 @@ def shop_price_book_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def shop_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """The price book job's log: a start, and a finish or an error, per shop and run."""
-    outputs = Outputs.scratch(spark, "price-book")
+    outputs = Outputs(spark)
     run_price_book(spark, folder, outputs.folder, feeds={})
     log = outputs.read("run_log", RUN_LOG)
     return log.select("run_at", "shop_id", "status", "stage", "row_count", "detail")
@@ -65,6 +65,6 @@ def shop_run_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_book_handover(spark: SparkSession, folder: str) -> DataFrame:
     """Each shop's price book rows with their load day, as the job's further tables get them."""
-    outputs = Outputs.scratch(spark, "price-book")
+    outputs = Outputs(spark)
     run_price_book(spark, folder, outputs.folder)
     return outputs.read("shop_price_days", FEED_LAYOUT)

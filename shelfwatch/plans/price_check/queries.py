@@ -46,7 +46,7 @@ def price_check_daily(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS
 
 def price_check_restart(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Table counts after a price check that was stopped mid-stage, resumed and then repeated."""
-    outputs = Outputs.scratch(spark, "price-check-restart")
+    outputs = Outputs(spark)
     restart.run_until_written(spark, folder, outputs.folder, as_of, "listings")
     for _ in ("resume", "repeat"):
         job.run_price_check(spark, folder, outputs.folder, as_of)
@@ -60,7 +60,7 @@ def search_worklist(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_O
 
 def search_listings_load(spark: SparkSession, folder: str) -> DataFrame:
     """The listings of all landed search responses, as appended to the history."""
-    responses, outputs = Inputs(spark, folder).responses(SEARCH), Outputs.scratch(spark, "listings")
+    responses, outputs = Inputs(spark, folder).responses(SEARCH), Outputs(spark)
     outputs.log.run_stage("listings", lambda: job.append_listings(responses, outputs))
     return job.stored(outputs, "listings").select(*LISTING_OVERVIEW)
 
@@ -98,7 +98,7 @@ def keyword_brands(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The latest listings that offer our product, by name, brand and size, below our cost."""
-    inputs, outputs = Inputs(spark, folder), Outputs.scratch(spark, "candidates")
+    inputs, outputs = Inputs(spark, folder), Outputs(spark)
     outputs.log.run_stage(
         "candidates", lambda: job.replace_candidates(inputs.history, inputs, outputs)
     )
@@ -107,7 +107,7 @@ def match_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidates_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The candidates of every past day at that day's costs; a rerun replaces days of `target`."""
-    outputs = Outputs(spark, target or scratch_folder(spark, "backfill"))
+    outputs = Outputs(spark, target)
     sinks.replace_days(flows.candidates(Inputs(spark, folder), None), outputs.path("candidate_days"))
     return outputs.read("candidate_days", schemas.CANDIDATES)
 
@@ -115,7 +115,7 @@ def candidates_backfill(spark: SparkSession, folder: str, target: str | None = N
 def detail_worklist(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The detail pages to request for the shortlist; unusable urls go to `target`'s rejects."""
     inputs = Inputs(spark, folder)
-    outputs = Outputs(spark, target or scratch_folder(spark, "detail-worklist"))
+    outputs = Outputs(spark, target)
     shortlist = flows.shortlisted(flows.candidates(inputs, latest_day(inputs.history)))
     requests, rejects = offers.detail_worklist(checkpoint(shortlist))
     outputs.reject("detail_worklist", rejects)
@@ -129,7 +129,7 @@ def detail_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_offers_load(spark: SparkSession, folder: str) -> DataFrame:
     """The variants behind the latest shortlist, as appended to the offer history."""
-    inputs, outputs = Inputs(spark, folder), Outputs.scratch(spark, "stock-offers")
+    inputs, outputs = Inputs(spark, folder), Outputs(spark)
 
     def load() -> int:
         day = latest_day(inputs.history)
@@ -142,7 +142,7 @@ def stock_offers_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def below_cost_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report on the history's latest day: well-stocked offers that undercut our cost."""
-    inputs, outputs = Inputs(spark, folder), Outputs.scratch(spark, "report")
+    inputs, outputs = Inputs(spark, folder), Outputs(spark)
 
     def replace() -> int:
         day = latest_day(inputs.history)

@@ -25,7 +25,7 @@ from shelfwatch.reports import (
 )
 from shelfwatch.sources import responses, sinks
 from shelfwatch.sources.outputs import Outputs
-from shelfwatch.sources.storage import checkpoint, checkpoint_counted, scratch_folder
+from shelfwatch.sources.storage import checkpoint, checkpoint_counted
 from shelfwatch.sources.tables import Inputs
 
 
@@ -261,7 +261,7 @@ def shop_price_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_market_reach(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Distinct listings and shops per category and period, from daily sketches kept in `target`."""
-    outputs = Outputs(spark, target or scratch_folder(spark, "market-reach"))
+    outputs = Outputs(spark, target)
     sketches = estimates.daily_reach_sketches(Inputs(spark, folder).history)
     sinks.replace_days(sketches, outputs.path("reach_sketches"))
     return estimates.market_reach(outputs.read("reach_sketches", estimates.REACH_SKETCHES))

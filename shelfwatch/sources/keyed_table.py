@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.batches import enforce_types, result_layout, union_batches
+from shelfwatch.operators.batches import result_layout, union_batches
 from shelfwatch.sources import storage
 from shelfwatch.sources.schemas import Layout
-from shelfwatch.sources.tables import scan_table
+from shelfwatch.sources.tables import empty_table, scan_table
 
 _FOLDER = re.compile(r"(\d{12})-(whole|changes)")
 
@@ -86,7 +86,7 @@ class KeyedTable:
 
     def _newest(self, parts: Sequence[DataFrame]) -> DataFrame:
         if len(parts) < 2:
-            return enforce_types(parts[0] if parts else self.spark.range(0), self.layout)
+            return parts[0] if parts else empty_table(self.spark, self.layout)
         aged = union_batches(*(part.withColumn("age", F.lit(age)) for age, part in enumerate(parts)))
         newest = F.min_by(F.struct(*self.layout), "age").alias("row")
         return aged.groupBy(*self.keys).agg(newest).select("row.*")

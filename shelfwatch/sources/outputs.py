@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.sources import sinks
+from shelfwatch.sources import sinks, storage
 from shelfwatch.sources.run_log import RunLog
 from shelfwatch.sources.schemas import Layout
-from shelfwatch.sources.storage import scratch_folder
-from shelfwatch.sources.tables import scan_table
+from shelfwatch.sources.tables import empty_table, scan_table
 
 
 class Outputs:
     """Writes one load to the tables below `folder`, which many loads and jobs may share.
 
+    Without a folder, the tables go to a scratch folder that lasts until the application ends.
     A load with a given `load_id` can be retried without appending twice. Without one, the
     load is new every time. `run_id` names the run in the log and defaults to the load's name.
     """
@@ -19,27 +19,24 @@ class Outputs:
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        folder: str | None = None,
         load_id: str | None = None,
         run_id: str | None = None,
     ):
         self.spark = spark
-        self.folder = folder
+        self.folder = folder or storage.scratch_folder(spark, "outputs")
         self.load_id = load_id
         self.load_name = load_id or sinks.new_load_id()
         self.log = RunLog(spark, self.path("run_log"), run_id or self.load_name)
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Outputs":
-        """Outputs in a new shared folder that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, purpose))
-
     def path(self, table: str) -> str:
         """Where an output table lies."""
         return f"{self.folder}/{table}"
 
     def read(self, table: str, layout: Layout) -> DataFrame:
-        """An output table as stored."""
+        """An output table as stored; without rows if nothing has been written to it yet."""
+        if not storage.exists(self.spark, self.path(table)):
+            return empty_table(self.spark, layout)
         return scan_table(self.spark, self.path(table), layout)
 
     def append(self, table: str, rows: DataFrame) -> int:
@@ -50,6 +47,11 @@ class Outputs:
         """Replace a table and return its new row count."""
         return sinks.replace_table(rows, self.path(table))
 
+    def publish(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace a table and return it as stored."""
+        self.replace(table, rows)
+        return self.read(table, dict(rows.dtypes))
+
     def reject(self, stage: str, *rejects: DataFrame) -> int:
         """Keep what a stage set aside in the table `rejects`."""
         return sinks.keep_rejects(rejects, self.path("rejects"), stage, self.load_name)

@@ -27,6 +27,10 @@ class ResponseFormat:
         """The columns that name a request within its run."""
         return [name for name in INPUT_TABLES[self.table] if name not in ("run_at", "body")]
 
+    def shallow(self) -> "ResponseFormat":
+        """The same responses with next to nothing decoded, to tell only which are usable."""
+        return ResponseFormat(self.table, self.root, "struct<__typename: string>", False)
+
 
 # The fields of a search result and our column for each.
 SEARCH_FIELDS = {

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.functions.days import falls_on, utc_day
+from shelfwatch.operators.batches import enforce_types
 from shelfwatch.sources import storage
 from shelfwatch.sources.responses import ResponseFormat, distinct_responses, parse_responses
 from shelfwatch.sources.schemas import INPUT_TABLES, Layout, ddl
@@ -19,6 +20,11 @@ def scan_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return spark.read.schema(ddl(layout)).parquet(path).select(*layout)
 
 
+def empty_table(spark: SparkSession, layout: Layout) -> DataFrame:
+    """A table without rows, which the optimizer drops from any plan."""
+    return enforce_types(spark.range(1).limit(0), layout)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The input tables, each stored as `<folder>/<name>.parquet` (a file or a folder)."""
