@@ -4,16 +4,23 @@ Each statement is a `.sql` file beside its query. A line `-- uses: a, b` lets it
 the statements `a` and `b`. With `-- uses: a as b, c`, `a` also stands in for `b` within `c`.
 """
 
+from functools import cache
 from pathlib import Path
 
 _USES = "-- uses:"
 _LIBRARY = Path(__file__).parent
 
 
+@cache
+def statement_files(*more_folders: Path) -> dict[str, Path]:
+    """The statements of the library and of any further folders, by name."""
+    folders = (_LIBRARY, *more_folders)
+    return {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
+
+
 def expected_sql(name: str, *more_folders: Path) -> str:
     """The self-contained statement `name`, over views named like the input tables."""
-    folders = (_LIBRARY, *more_folders)
-    files = {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
+    files = statement_files(*more_folders)
     clauses: dict[str, str] = {}
 
     def include(statement: str, alias: str) -> None:

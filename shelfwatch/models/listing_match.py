@@ -3,54 +3,85 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.names import words
+from shelfwatch.functions.names import clean_name, words
+from shelfwatch.functions.numbers import amount
+from shelfwatch.functions.sizes import UNITS, measure
 from shelfwatch.models.logistic import fit_probability
 from shelfwatch.operators import matching
+from shelfwatch.operators.batches import with_computed
 from shelfwatch.operators.skew import skew_join
 from shelfwatch.sources.storage import checkpoint
 
 _PAIR = ("product_id", "listing_id")
+_EVIDENCE = ("similarity", "has_words", "has_size", "has_both", "price_distance")
 
 
-def _evidence() -> dict[str, Column]:
-    """What a title with its `title_verdicts` says for or against a match."""
+def _has_words() -> Column:
+    """Whether the title has each longer word of the keyword, allowing for a typing error."""
+    title_words = F.col("title_words")
+    sought = F.filter(words(clean_name("keyword")), lambda word: F.length(word) > 3)
+
+    def is_found(word: Column) -> Column:
+        return F.exists(title_words, lambda other: F.levenshtein(word, other) <= 1)
+
+    return F.forall(F.array_except(sought, F.lit(list(UNITS))), is_found)
+
+
+def _has_size() -> Column:
+    """Whether the title states our quantity in any unit or, lacking one, the keyword's numbers."""
 
     def numbers(name: str) -> Column:
         return F.regexp_extract_all(F.translate(name, ".,", ""), F.lit(r"\d+"), 0)
 
-    missing_words = F.array_except(words("keyword"), words("listing_name"))
-    missing_names = F.array_size(F.filter(missing_words, lambda word: F.length(word) > 3))
-    return {
-        "similarity": F.col("similarity") / 100,
-        "has_brand": F.col("has_brand"),
-        "same_size": matching.sizes_agree(),
-        "has_numbers": F.array_size(F.array_except(numbers("keyword"), numbers("listing_name"))) == 0,
-        "has_words": missing_names == 0,
-        "missing_words": F.least(missing_names, F.lit(4)),
-        "is_pack": F.col("pack_count") > 1,
-    }
+    ratio = F.try_divide(measure("listing_name")[1], "own_quantity")
+    has_numbers = F.array_size(F.array_except(numbers("keyword"), numbers("listing_name"))) == 0
+    return F.coalesce(F.abs(ratio - 1) < 0.01, has_numbers)
+
+
+def _with_evidence(titles: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the `_EVIDENCE` columns to titles that have a `log_price`."""
+    titles = checkpoint(
+        matching.add_pack_count(matching.score_name_pairs(titles)).withColumn(
+            "log_price", F.col("log_price") - F.log("pack_count")
+        )
+    )
+    usual = titles.groupBy("product_id").agg(F.percentile_approx("log_price", 0.5).alias("usual"))
+    ours = catalog.groupBy("product_id").agg(F.min(measure("product_name")[1]).alias("own_quantity"))
+    known = skew_join(titles, usual.join(ours, "product_id", "left"), ["product_id"])
+    worded = with_computed(known, title_words=words(clean_name("listing_name")))
+    return with_computed(worded, has_words=_has_words(), has_size=_has_size()).withColumns(
+        {
+            "has_both": F.col("has_words") & F.col("has_size"),
+            "price_distance": F.tanh(F.abs(F.col("log_price") - F.col("usual"))),
+        }
+    )
 
 
 def match_probabilities(history: DataFrame, catalog: DataFrame, held_out: Column) -> DataFrame:
-    """Every product and listing with its majority verdict and the learned `probability` of a match.
+    """Every product and listing with its majority verdict and the `probability` of a match.
 
-    Pairs for which `held_out` is true are scored but not learned from.
+    Pairs for which `held_out` is true are scored but not learned from. Where a title changed,
+    each version counts as often as it was seen.
     """
     vote = F.when(F.col("same_product"), 1).when(~F.col("same_product"), -1)
     titles = (
         history.dropna(subset="listing_id")
         .groupBy("listing_id", *matching.TITLE)
-        .agg(F.sum(vote).alias("votes"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(vote).alias("votes"),
+            F.avg(F.log(amount("price"))).alias("log_price"),
+        )
+    )
+    rows, votes = F.col("rows"), F.sum("votes")
+    means = (
+        (F.sum(F.col(name).cast("double") * rows) / F.sum(rows)).alias(name) for name in _EVIDENCE
     )
-    evidence, votes = _evidence(), F.sum("votes")
     pairs = checkpoint(
-        skew_join(titles, matching.title_verdicts(history, catalog), matching.TITLE, "left")
+        _with_evidence(titles, catalog)
         .groupBy(*_PAIR)
-        .agg(
-            F.when(votes != 0, votes > 0).alias("label"),
-            *(F.avg(value.cast("double")).alias(name) for name, value in evidence.items()),
-        )
+        .agg(F.when(votes != 0, votes > 0).alias("label"), *means)
         .withColumn("held_out", held_out)
     )
-    probability = fit_probability(pairs.filter(~F.col("held_out")), list(evidence), "label")
+    probability = fit_probability(pairs.filter(~F.col("held_out")), _EVIDENCE, "label")
     return pairs.select(*_PAIR, "label", "held_out", probability.alias("probability"))

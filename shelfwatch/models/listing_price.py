@@ -1,6 +1,6 @@
 """Learning a listing's going price from its title, category, brand and shop."""
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from shelfwatch.functions.numbers import number
 from shelfwatch.sources.storage import checkpoint
 
 _HASHED_FEATURES = 2**16
+_LARGEST_QUANTITY = 100_000
 
 # Log prices this many interquartile ranges beyond the quartiles are bait or placeholders.
 _FENCE = 2.0
@@ -34,20 +35,23 @@ def _latest_listings(listings: DataFrame) -> DataFrame:
     )
 
 
+def _log_steps(term: str, quantity: Column) -> Column:
+    """`term` twice per doubling of a quantity, so that counting terms yields its logarithm."""
+    steps = F.round(2 * F.log2(F.least(F.greatest(quantity, F.lit(1)), F.lit(_LARGEST_QUANTITY))))
+    return F.array_repeat(F.lit(term), steps.cast("int"))
+
+
 def _with_features(listings: DataFrame) -> DataFrame:
-    """Hashed words and ids, plus the logarithms of size and pack count."""
+    """Hashed counts of the title's words, size and pack count and of the listing's ids."""
     ids = (F.concat(F.lit(f"{name}="), name) for name in ("category_id", "brand_value", "shop_id"))
-    quantity = F.least(F.zeroifnull(sizes.measure("name")[1]), F.lit(1e6))
-    described = listings.withColumns(
-        {
-            "terms": F.array_compact(F.concat(F.coalesce(names.words("name"), F.array()), F.array(*ids))),
-            "log_size": F.zeroifnull(F.log(quantity / 250)),
-            "log_pack": F.zeroifnull(F.log(F.least(sizes.pack_count("name"), F.lit(48)))),
-        }
+    terms = F.concat(
+        F.coalesce(names.words("name"), F.array()),
+        F.array_compact(F.array(*ids)),
+        _log_steps("<size>", sizes.measure("name")[1]),
+        _log_steps("<pack>", sizes.pack_count("name")),
     )
-    hashing = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=_HASHED_FEATURES)
-    assembler = VectorAssembler(inputCols=["log_size", "log_pack", "hashed"], outputCol="features")
-    return assembler.transform(hashing.transform(described))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hashing.transform(listings.withColumn("terms", terms))
 
 
 def predict_prices(listings: DataFrame, held_out: Column, penalty: float = 1.0) -> DataFrame:
@@ -63,7 +67,7 @@ def predict_prices(listings: DataFrame, held_out: Column, penalty: float = 1.0)
         return rows.drop("features").withColumn("predicted_price", F.lit(None).cast("double"))
     low, high = quartiles
     margin = _FENCE * max(high - low, 1.0)
-    regression = LinearRegression(regParam=penalty / count, standardization=False, tol=1e-4, maxIter=60)
+    regression = LinearRegression(regParam=penalty / count, standardization=False, tol=1e-4, maxIter=30)
     model = regression.fit(training.filter(F.col("label").between(low - margin, high + margin)))
     floor, ceiling = map(F.lit, _LOG_PRICE_RANGE)
     predicted = F.exp(F.greatest(floor, F.least(ceiling, "prediction"))).alias("predicted_price")

@@ -1,5 +1,5 @@
 """The three batch jobs: price check, category assortment and shop price book.
 
-In each, `flows` composes operators into tables, `job` writes and logs them, `queries` answers
-questions about a folder of input tables, and `steps` shows what each single operator makes of it.
+In each, `flows` composes operators into tables, `job` writes and logs them, and `queries` applies
+both to a folder of input tables.
 """

@@ -1,3 +1,3 @@
--- uses: chosen_showcases
+-- uses: select_showcases
 SELECT run_at, shop_id, source, showcase_id, title, is_fallback
-FROM chosen_showcases JOIN tracked_shops USING (shop_id)
+FROM select_showcases JOIN tracked_shops USING (shop_id)

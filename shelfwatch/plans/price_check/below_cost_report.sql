@@ -1,31 +1,16 @@
--- uses: stock_offers_load
+-- uses: reported_names as compared_names, name_trigrams, stock_offers_load
 WITH reported AS (
     SELECT offers.*, product_name,
         CAST(cogs * 100 AS HUGEINT) AS cents,
         (200 * (cents - price * 100) + cents) // (2 * cents) AS percent
     FROM stock_offers_load AS offers LEFT JOIN own_products USING (product_id)
     WHERE try_cast(regexp_extract(stock, '^ *\d{1,15} *$') AS BIGINT) > 50 AND percent > 3
-), essences AS MATERIALIZED (
-    SELECT text,
-        list_filter(
-            string_split(regexp_replace(lower(text), '[^a-z ]', '', 'g'), ' '),
-            lambda word: word NOT IN ('g', 'kg', 'ml', 'l', 'gr', 'nuvako', 'goods', 'daun',
-                'murah', 'promo', 'diskon', 'termurah')
-        ) AS words,
-        list_position(list_transform(words, lambda word: word IN (
-            'segari', 'sayurbox', 'happyfresh', 'alfamart', 'indomaret'
-        )), true) AS retailer,
-        array_to_string(
-            list_transform(words, lambda word, i: if(i = retailer, upper(word[1:2]), word)), ''
-        ) AS letters
-    FROM (SELECT name AS text FROM reported UNION SELECT product_name FROM reported)
-), grams AS MATERIALIZED (
-    SELECT text, list_transform(range(1, length(letters) - 1), lambda i: letters[i:i + 2]) AS grams
-    FROM essences
 )
 SELECT reported.* EXCLUDE (cents, percent), percent / 100 AS perc_cheaper,
     CAST(floor(100::DOUBLE * (
         len(list_filter(a.grams, lambda gram: list_contains(b.grams, gram)))
         + len(list_filter(b.grams, lambda gram: list_contains(a.grams, gram)))
     ) / (0.01::DOUBLE + greatest(len(a.grams), len(b.grams))) / 2) AS INTEGER) AS similarity
-FROM reported LEFT JOIN grams a ON a.text = product_name LEFT JOIN grams b ON b.text = name
+FROM reported
+LEFT JOIN name_trigrams a ON a.name = product_name
+LEFT JOIN name_trigrams b ON b.name = reported.name

@@ -1,7 +1,2 @@
--- uses: page_offers
-SELECT run_at, url,
-    CAST(row_number() OVER (PARTITION BY run_at, url, offer_kind ORDER BY place) AS INTEGER)
-        AS position,
-    offer_kind, name, price, stock
-FROM page_offers
-QUALIFY offer_kind = max(offer_kind) OVER (PARTITION BY run_at, url)
+-- uses: offers_with_fallback
+SELECT * EXCLUDE (price_text) FROM offers_with_fallback

@@ -1,27 +1,9 @@
--- uses: history
-WITH pairs AS (
-    SELECT DISTINCT keyword, listing_name FROM history WHERE listing_name IS NOT NULL
-), essences AS MATERIALIZED (
-    SELECT name,
-        list_filter(
-            string_split(regexp_replace(lower(name), '[^a-z ]', '', 'g'), ' '),
-            lambda word: word NOT IN ('g', 'kg', 'ml', 'l', 'gr', 'nuvako', 'goods', 'daun',
-                'murah', 'promo', 'diskon', 'termurah')
-        ) AS words,
-        list_position(list_transform(words, lambda word: word IN (
-            'segari', 'sayurbox', 'happyfresh', 'alfamart', 'indomaret'
-        )), true) AS retailer,
-        array_to_string(
-            list_transform(words, lambda word, i: if(i = retailer, upper(word[1:2]), word)), ''
-        ) AS letters
-    FROM (SELECT keyword AS name FROM pairs UNION SELECT listing_name FROM pairs)
-), grams AS MATERIALIZED (
-    SELECT name, list_transform(range(1, length(letters) - 1), lambda i: letters[i:i + 2]) AS grams
-    FROM essences
-)
+-- uses: history, name_trigrams
 SELECT keyword, listing_name,
     CAST(floor(100::DOUBLE * (
         len(list_filter(a.grams, lambda gram: list_contains(b.grams, gram)))
         + len(list_filter(b.grams, lambda gram: list_contains(a.grams, gram)))
     ) / (0.01::DOUBLE + greatest(len(a.grams), len(b.grams))) / 2) AS INTEGER) AS similarity
-FROM pairs JOIN grams a ON a.name = keyword JOIN grams b ON b.name = listing_name
+FROM (SELECT DISTINCT keyword, listing_name FROM history)
+JOIN name_trigrams a ON a.name = keyword
+JOIN name_trigrams b ON b.name = listing_name

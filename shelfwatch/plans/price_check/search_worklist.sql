@@ -1,10 +1,3 @@
+-- uses: eligible_products, watchlist
 SELECT product_id, trim(regexp_replace(lower(product_name), '[^a-z0-9 ]', '', 'g')) AS keyword
-FROM own_products
-WHERE source_status = 'SOURCE'
-    AND product_id IN (SELECT product_id FROM product_priorities WHERE month_year = '2024-01-01')
-    AND NOT regexp_matches(lower(product_name), 'nuvako|1nterstellar|test')
-    AND l1_category_name NOT IN (
-        'Special Deals [OFF]', 'Official Merchandise', '[OFF} Kesehatan',
-        'Nuvako Kitchen ( Raw Material )', 'Internal Warehouse', 'Diskon s.d 40%', 'Tiket',
-        'Voucher Langganan'
-    )
+FROM eligible_products SEMI JOIN watchlist USING (product_id)

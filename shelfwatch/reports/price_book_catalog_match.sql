@@ -1,41 +1,25 @@
--- uses: shop_price_book_load
+-- uses: price_book_names as compared_names, name_trigrams
 WITH items AS (
     SELECT DISTINCT competitor_id, product
     FROM shop_price_book_load
     WHERE date = (SELECT max(date) FROM shop_price_book_load)
         AND competitor_id IS NOT NULL AND product IS NOT NULL
-), essences AS MATERIALIZED (
-    SELECT text,
-        list_filter(
-            string_split(regexp_replace(lower(text), '[^a-z ]', '', 'g'), ' '),
-            lambda word: word NOT IN ('g', 'kg', 'ml', 'l', 'gr', 'nuvako', 'goods', 'daun',
-                'murah', 'promo', 'diskon', 'termurah')
-        ) AS words,
-        list_position(list_transform(words, lambda word: word IN (
-            'segari', 'sayurbox', 'happyfresh', 'alfamart', 'indomaret'
-        )), true) AS retailer,
-        array_to_string(
-            list_transform(words, lambda word, i: if(i = retailer, upper(word[1:2]), word)), ''
-        ) AS letters
-    FROM (SELECT product AS text FROM items UNION SELECT product_name FROM own_products)
 ), texts AS MATERIALIZED (
-    SELECT text,
-        list_transform(range(1, length(letters) - 1), lambda i: letters[i:i + 2]) AS grams,
-        regexp_extract_all(lower(text), '[a-z]+') AS words,
+    SELECT name, grams, regexp_extract_all(lower(name), '[a-z]+') AS words,
         nullif(regexp_extract(
-            lower(text),
+            lower(name),
             '\b(\d+(?:[.,]\d+)?)[\s\v]?(?:gram|g|ml|litre|liter|l|kilogram|kg|gr|mg|lembar)\b',
             1
         ), '') AS size
-    FROM essences
+    FROM name_trigrams
 ), qualifying AS (
-    SELECT a.text AS product, product_id,
+    SELECT a.name AS product, product_id,
         CAST(floor(100::DOUBLE * (
             len(list_filter(a.grams, lambda gram: list_contains(b.grams, gram)))
             + len(list_filter(b.grams, lambda gram: list_contains(a.grams, gram)))
         ) / (0.01::DOUBLE + greatest(len(a.grams), len(b.grams))) / 2) AS INTEGER) AS score
     FROM own_products
-    JOIN texts b ON b.text = product_name
+    JOIN texts b ON b.name = product_name
     JOIN (SELECT *, unnest(words) AS word FROM texts) a
         ON a.size = b.size AND a.word = list_filter(b.words, lambda w: length(w) >= 3)[1]
     WHERE source_status = 'SOURCE' AND score > 50
