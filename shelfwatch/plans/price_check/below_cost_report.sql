@@ -1,7 +1,7 @@
 -- uses: reported_names as compared_names, name_trigrams, stock_offers_load
 WITH reported AS (
     SELECT offers.*, product_name,
-        CAST(cogs * 100 AS HUGEINT) AS cents,
+        (cogs::DECIMAL(38, 2) * 100)::HUGEINT AS cents,
         (200 * (cents - price * 100) + cents) // (2 * cents) AS percent
     FROM stock_offers_load AS offers LEFT JOIN own_products USING (product_id)
     WHERE try_cast(regexp_extract(stock, '^ *\d{1,15} *$') AS BIGINT) > 50 AND percent > 3

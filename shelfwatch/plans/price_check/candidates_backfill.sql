@@ -12,8 +12,8 @@ WITH branded AS (
 )
 SELECT product_id, lower(listing_name) AS comp_name, keyword, similarity, comp_price, cogs, url,
     city, brand AS brand_name, pack_count, 'units matched' AS size_match,
-    (CAST(cogs * 100 AS HUGEINT) * pack_count - comp_price * 100)
-        / (CAST(cogs * 100 AS HUGEINT) * pack_count) AS perc_cheaper,
+    ((cogs::DECIMAL(38, 2) * 100)::HUGEINT * pack_count - comp_price * 100)
+        / ((cogs::DECIMAL(38, 2) * 100)::HUGEINT * pack_count) AS perc_cheaper,
     pareto_tag, scrape_date
 FROM branded
 JOIN name_similarity USING (keyword, listing_name)

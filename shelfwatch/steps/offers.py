@@ -15,8 +15,8 @@ def _components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_product_details(spark: SparkSession, folder: str) -> DataFrame:
-    """The components of every detail page, with their number of entries."""
-    entries = F.zeroifnull(F.array_size("component.data")).alias("entries")
+    """The components of every detail page, with their number of entries if these are objects."""
+    entries = F.array_size("component.data").alias("entries")
     return _components(spark, folder).select("run_at", "url", "component.name", entries)
 
 
