@@ -35,13 +35,13 @@ def essence(clean: ColumnOrName, stop_words: Sequence[str], retailers: Sequence[
     Stop words and spaces go. The leftmost retailer shrinks to two capitals, which keeps it
     apart from the same letters in an ordinary word.
     """
-    text = column(clean)
-    retailer = rf"\b{any_of([name for name in retailers if name not in stop_words])}\b"
-    name = F.regexp_extract(text, retailer, 0)
-    start = F.regexp_instr(text, F.lit(retailer))
+    text = F.concat(F.lit(" "), clean, F.lit(" "))
+    retailer = f" ({any_of([name for name in retailers if name not in stop_words])}) "
+    name = F.regexp_extract(text, retailer, 1)
+    start = F.regexp_instr(text, F.lit(retailer)) + 1
     shortened = F.overlay(text, F.upper(F.substring(name, 1, 2)), start, F.length(name))
     marked = F.when(text.rlike(retailer), shortened).otherwise(text)
-    return F.regexp_replace(marked, rf" |\b{any_of(stop_words)}\b", "")
+    return F.replace(F.regexp_replace(marked, f" {any_of(stop_words)}(?= )", ""), F.lit(" "))
 
 
 def trigrams(text: ColumnOrName) -> Column:
@@ -49,17 +49,24 @@ def trigrams(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit("(?=(...))"), 1)
 
 
+def trigram_count(text: ColumnOrName) -> Column:
+    """The number of a text's `trigrams`."""
+    return F.greatest(F.length(text) - 2, F.lit(0))
+
+
 def trigram_score(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """Overlap of two trigram arrays from 0 to 99; null if either is null.
+    """The similarity of two essences from 0 to 99; null if either is null.
 
-    Each side counts its trigrams, repeats included, that the other side has. Pass stored
+    Each side counts its trigrams, repeats included, that occur in the other. Pass stored
     columns: an expression would be evaluated again for every trigram.
     """
     left, right = column(left), column(right)
 
     def found(own: Column, other: Column) -> Column:
-        return F.array_size(F.filter(own, lambda gram: F.array_contains(other, gram)))
+        # Most titles contain their keyword whole, and then there is nothing to look up.
+        one_by_one = F.array_size(F.filter(trigrams(own), lambda gram: other.contains(gram)))
+        return F.when(other.contains(own), trigram_count(own)).otherwise(one_by_one)
 
     hits = found(left, right) + found(right, left)
-    longest = F.greatest(F.array_size(left), F.array_size(right))
+    longest = F.greatest(trigram_count(left), trigram_count(right))
     return F.floor(100.0 * hits / (0.01 + longest) / 2).cast("int")

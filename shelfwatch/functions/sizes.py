@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import ColumnOrName
+from shelfwatch.functions import ColumnOrName, column
 from shelfwatch.functions.numbers import number
 
 # Unit words, each with its base unit and the number of base units it holds.
@@ -47,12 +47,13 @@ def measure(name: ColumnOrName) -> tuple[Column, Column]:
     return base_unit, F.translate(size(name), ",", ".").cast("double") * factor
 
 
-def pack_count(title: ColumnOrName) -> Column:
-    """Items per pack: 1 unless the title says otherwise, null if the count is absurdly long."""
-    token = F.regexp_replace(F.regexp_extract(F.lower(title), _PACK_TOKEN, 1), "[^a-z0-9]", " ")
+def pack_token(title: ColumnOrName) -> Column:
+    """What follows the word `isi` in a title, with spaces for its signs; empty if nothing does."""
+    return F.regexp_replace(F.regexp_extract(F.lower(title), _PACK_TOKEN, 1), "[^a-z0-9]", " ")
 
-    def count(text: Column) -> Column:
-        return F.coalesce(*(_captured(text, pattern) for pattern in _PACK_COUNTS), F.lit("1"))
 
-    # Binding the token to a lambda variable searches the title once instead of once per pattern.
-    return number(F.transform(F.array(token), count)[0])
+def pack_count(token: ColumnOrName) -> Column:
+    """Items per pack: 1 unless the `pack_token` says otherwise, null if its count is absurd."""
+    token = column(token)
+    digits = F.coalesce(*(_captured(token, pattern) for pattern in _PACK_COUNTS), F.lit("1"))
+    return F.when(token != "", number(digits)).otherwise(1)

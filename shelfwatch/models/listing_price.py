@@ -48,7 +48,7 @@ def _with_features(listings: DataFrame) -> DataFrame:
         F.coalesce(names.words("name"), F.array()),
         F.array_compact(F.array(*ids)),
         _log_steps("<size>", sizes.measure("name")[1]),
-        _log_steps("<pack>", sizes.pack_count("name")),
+        _log_steps("<pack>", sizes.pack_count(sizes.pack_token("name"))),
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
     return hashing.transform(listings.withColumn("terms", terms))

@@ -3,7 +3,7 @@
 A pair is a row with our `keyword` and the seller's `listing_name`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,21 +20,24 @@ TITLE = ("product_id", "keyword", "listing_name")
 _SHORTEST_BRAND_WORD = 3
 
 
-def add_clean_names(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
+def add_clean_names(pairs: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Add `<column>_clean` for each column: lower-case ASCII letters and spaces only."""
     return with_computed(pairs, **{f"{name}_clean": names.clean_name(name) for name in columns})
 
 
-def add_name_trigrams(
-    df: DataFrame,
-    column: str,
-    stop_words: Sequence[str] = DEFAULT_RULES.stop_words,
-    retailers: Sequence[str] = DEFAULT_RULES.retailers,
+def add_essences(
+    df: DataFrame, columns: Mapping[str, str], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Turn `<column>_clean` into `<column>_trigrams`, leaving out the stop words."""
-    essence = names.essence(f"{column}_clean", stop_words, retailers)
-    with_trigrams = with_computed(df, **{f"{column}_trigrams": names.trigrams(essence)})
-    return with_trigrams.drop(f"{column}_clean")
+    """For each `{new column: name column}`, add the letters that the name is compared by."""
+    clean = {new: f"{name}_clean" for new, name in columns.items()}
+    essences = {new: names.essence(clean[new], rules.stop_words, rules.retailers) for new in clean}
+    return with_computed(add_clean_names(df, columns.values()), **essences).drop(*clean.values())
+
+
+def add_name_trigrams(df: DataFrame, column: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the `trigrams` of a name's essence: without stop words, a retailer shortened."""
+    prepared = add_essences(df, {"essence": column}, rules)
+    return prepared.withColumn("trigrams", names.trigrams("essence")).drop("essence")
 
 
 def score_name_pairs(
@@ -44,11 +47,9 @@ def score_name_pairs(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Add the `similarity` of two name columns, from 0 to 99; null if a name is null."""
-    prepared = add_clean_names(pairs, [left, right])
-    for side in (left, right):
-        prepared = add_name_trigrams(prepared, side, rules.stop_words, rules.retailers)
-    trigrams = (f"{left}_trigrams", f"{right}_trigrams")
-    return with_computed(prepared, similarity=names.trigram_score(*trigrams)).drop(*trigrams)
+    sides = {"left_essence": left, "right_essence": right}
+    prepared = add_essences(pairs, sides, rules)
+    return with_computed(prepared, similarity=names.trigram_score(*sides)).drop(*sides)
 
 
 def similar_pairs(pairs: DataFrame, above: int = DEFAULT_RULES.match_similarity) -> DataFrame:
@@ -108,7 +109,8 @@ def same_size(pairs: DataFrame) -> DataFrame:
 
 def add_pack_count(pairs: DataFrame) -> DataFrame:
     """Add the number of items that the listing's price buys."""
-    return with_computed(pairs, pack_count=sizes.pack_count("listing_name"))
+    tokens = with_computed(pairs, pack_token=sizes.pack_token("listing_name"))
+    return with_computed(tokens, pack_count=sizes.pack_count("pack_token")).drop("pack_token")
 
 
 def title_verdicts(

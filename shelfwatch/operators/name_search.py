@@ -12,26 +12,17 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import names
 from shelfwatch.operators.batches import with_computed
 from shelfwatch.operators.skew import skew_join, split_crowded, tiled_join
-from shelfwatch.rules import DEFAULT_RULES, Rules
 
 # Lengths of a sketch's prefix that make a bucket, from the widest bucket to the narrowest.
 _DEPTHS = (4, 6, 9, 14, 22)
 
 
-def add_essence(df: DataFrame, column: str, name: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add the essence of the name in `column` as `name`."""
-    cleaned = with_computed(df, clean=names.clean_name(column))
-    essence = names.essence("clean", rules.stop_words, rules.retailers)
-    return with_computed(cleaned, **{name: essence}).drop("clean")
-
-
 def _scoring_above(pairs: DataFrame, above: int) -> DataFrame:
     """Score the pairs whose lengths allow a `similarity` above the threshold, and keep those."""
-    title, product = (F.length(side) - 2 for side in ("title", "product"))
+    title, product = (names.trigram_count(side) for side in ("title", "product"))
     possible = pairs.filter(50 * (title + product) > above * F.greatest(title, product))
-    grams = with_computed(possible, left=names.trigrams("title"), right=names.trigrams("product"))
-    scored = with_computed(grams, similarity=names.trigram_score("left", "right"))
-    return scored.drop("left", "right").filter(F.col("similarity") > above)
+    scored = with_computed(possible, similarity=names.trigram_score("title", "product"))
+    return scored.filter(F.col("similarity") > above)
 
 
 def _sharing_a_rare_trigram(
@@ -46,7 +37,7 @@ def _sharing_a_rare_trigram(
     postings = others.withColumn("gram", F.explode(F.array_distinct(names.trigrams(other))))
     grams = probes.withColumn("gram", F.explode(names.trigrams(own)))
     rarity = F.row_number().over(Window.partitionBy(*keys, own).orderBy("count", "gram"))
-    total = F.length(own) - 2
+    total = names.trigram_count(own)
     rarest = (
         skew_join(grams, postings.groupBy(*by_gram).count(), by_gram, "left")
         .withColumn("rarity", rarity)

@@ -7,6 +7,7 @@ from shelfwatch.functions.names import words
 from shelfwatch.functions.sizes import size
 from shelfwatch.operators import name_search
 from shelfwatch.operators.batches import with_computed
+from shelfwatch.operators.matching import add_essences
 from shelfwatch.operators.skew import skew_join
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources.storage import checkpoint
@@ -30,7 +31,7 @@ def _catalog_entries(catalog: DataFrame, rules: Rules) -> DataFrame:
         word=F.regexp_substr(F.lower("product_name"), F.lit("[a-z]{3,}")),
         size=size("product_name"),
     ).dropna(subset=_BLOCK)
-    named = name_search.add_essence(on_sale, "product_name", "product", rules)
+    named = add_essences(on_sale, {"product": "product_name"}, rules)
     entries = checkpoint(named.select("product_id", *signature).distinct())
     apart = F.when(F.col("count") > 1, F.col("product_id")).alias("apart")
     return checkpoint(
@@ -53,7 +54,7 @@ def price_book_matches(
         price_book.select("competitor_id", F.col("product").alias("text")).dropna().distinct()
     )
     sized = with_computed(items.select("text").distinct(), size=size("text")).dropna()
-    titles = checkpoint(name_search.add_essence(sized, "text", "title", rules))
+    titles = checkpoint(add_essences(sized, {"title": "text"}, rules))
     titles = titles.withColumn("word", F.explode(words("text")))
     entries = _catalog_entries(catalog, rules)
     scores = name_search.matches_within_blocks(titles, entries, _BLOCK, rules.clear_similarity)
@@ -85,8 +86,8 @@ def likely_catalog_matches(
     Every reported score is exact; what may happen is that a title's best product is missed.
     """
     texts = titles.toDF("text").dropna().distinct()
-    texts = checkpoint(name_search.add_essence(texts, "text", "title", rules))
-    named = name_search.add_essence(catalog, "product_name", "product", rules)
+    texts = checkpoint(add_essences(texts, {"title": "text"}, rules))
+    named = add_essences(catalog, {"product": "product_name"}, rules)
     products = checkpoint(named.groupBy("product").agg(F.min("product_id").alias("product_id")))
     best = (
         skew_join(name_search.likely_closest_matches(texts, products, above), products, ["product"])

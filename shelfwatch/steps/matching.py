@@ -57,8 +57,8 @@ def add_clean_names(spark: SparkSession, folder: str) -> DataFrame:
 def add_name_trigrams(spark: SparkSession, folder: str) -> DataFrame:
     """The trigrams that each distinct title is compared by, separated by spaces."""
     titles = Inputs(spark, folder).history.select("listing_name").dropna().distinct()
-    grams = matching.add_name_trigrams(matching.add_clean_names(titles, titles.columns), "listing_name")
-    return grams.select("listing_name", F.array_join("listing_name_trigrams", " ").alias("trigrams"))
+    with_trigrams = matching.add_name_trigrams(titles, "listing_name")
+    return with_trigrams.withColumn("trigrams", F.array_join("trigrams", " "))
 
 
 def score_name_pairs(spark: SparkSession, folder: str) -> DataFrame:
