@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.numbers import amount
 from shelfwatch.operators.pricing import priced_listings
-from shelfwatch.sources.storage import checkpoint_counted
+from shelfwatch.sources.storage import checkpoint
 
 # A spread below this is rounding noise around a constant.
 _NO_SPREAD = 1e-9
@@ -27,22 +27,24 @@ def shop_profiles(history: DataFrame) -> DataFrame:
     )
 
 
-def _standardised_point(profiles: DataFrame) -> Column:
+def _standardised_axes(profiles: DataFrame) -> list[Column]:
+    """The measures on which the shops differ at all, each with mean 0 and variance 1."""
     axes = (F.log("listings"), F.log("typical_price"), F.col("promo_share"))
     moments = profiles.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    scaled = (
-        (axis - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
+    return [
+        (axis - mean) / spread
         for axis, (mean, spread) in zip(axes, moments)
-    )
-    return array_to_vector(F.array(*scaled))
+        if spread is not None and spread > _NO_SPREAD
+    ]
 
 
 def segment_shops(history: DataFrame, segments: int = 4, starts: int = 2) -> DataFrame:
     """`shop_profiles` with a `segment` number, from the tightest of several k-means `starts`."""
-    profiles, shops = checkpoint_counted(shop_profiles(history))
-    if shops == 0:
+    profiles = checkpoint(shop_profiles(history))
+    axes = _standardised_axes(profiles)
+    if not axes:
         return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", _standardised_point(profiles))
+    points = profiles.withColumn("features", array_to_vector(F.array(*axes)))
     fits = (
         KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
         for seed in range(starts)

@@ -25,7 +25,7 @@ def ingest_landed_files(
     layout = INPUT_TABLES[table]
     lines = checkpoint(
         outputs.spark.read.schema(f"{ddl(layout)}, damaged_line string, run_date date")
-        .options(columnNameOfCorruptRecord="damaged_line", **sinks.TEXT_TIMESTAMPS)
+        .options(columnNameOfCorruptRecord="damaged_line", timeZone="UTC")
         .json(landing)
         .withColumn("file", F.col("_metadata.file_path"))
     )

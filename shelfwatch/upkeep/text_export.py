@@ -15,6 +15,8 @@ from shelfwatch.sources.sinks import TEXT_TIMESTAMPS, by_day
 _CSV = {
     "header": "true",
     "escape": '"',
+    # Left unset, this would be the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -7,6 +7,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfwatch.sources import responses
 from shelfwatch.sources.responses import ResponseFormat
@@ -31,6 +34,20 @@ def at(day: int, hour: float = 1) -> datetime:
     return datetime(2023, 12, 31, tzinfo=UTC) + timedelta(days=day, hours=hour)
 
 
+def frame(spark: SparkSession, ddl: str, rows: Iterable[Iterable]) -> DataFrame:
+    """Rows as a DataFrame, by way of Arrow so that no Python worker has to start."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
+def file_stamps(folder: str) -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    stamps = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    assert stamps
+    return stamps
+
+
 def write_table(path: Path, table: str, rows: Iterable[tuple | dict]) -> None:
     layout = INPUT_TABLES[table]
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in layout.items()})

@@ -50,13 +50,12 @@ def assert_rows(
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
-    """The same column names, types and rows as the statement. Returns the row count."""
+def assert_matches_sql(actual: pa.Table, sql: str, folder: str | Path) -> None:
+    """The same column names, types and rows as the statement."""
 
     def layout(table: pa.Table) -> list[tuple[str, str]]:
         return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+    expected = run_sql(sql, folder)
     assert layout(actual) == layout(expected), f"{layout(actual)} is not {layout(expected)}"
     assert_rows(actual, rows_of(expected))
-    return actual.num_rows

@@ -157,7 +157,7 @@ class _Marketplace(random.Random):
         def group() -> dict:
             return self.record(keyword=self.pick("mie", ""), product=self.some(result, 3))
 
-        products = self.some(result, self.pick(0, 9, 9))
+        products = self.some(result, self.pick(0, 30, 30))
         return self.record(products=products, related=self.record(otherRelated=self.some(group, 3)))
 
     def detail_payload(self, _url: str) -> dict:
@@ -199,7 +199,8 @@ class _Marketplace(random.Random):
     def facet_payload(self, _category_id: str) -> dict:
         def option() -> dict:
             nested = [{"name": "Nested", "value": "1"}]
-            return self.record(name=self.choice(_BRANDS), value=self.pick(1, "2", "3"), child=nested)
+            name = self.choice((*_BRANDS, "Asing", " ASING", "Baru"))
+            return self.record(name=name, value=self.pick(1, "2", "3"), child=nested)
 
         def facet() -> dict:
             return self.record(title=self.pick(*["Merek"] * 4, "merek"), options=self.some(option, 4))
