@@ -12,7 +12,11 @@ from shelfwatch.operators.skew import skew_join
 from shelfwatch.sources.storage import checkpoint
 
 # Imagined listings per word that follow the overall mix of categories. They mute rare words.
-_PRIOR_LISTINGS = 4.0
+_PRIOR_LISTINGS = 2.0
+
+# A word speaks for a category only if it makes it this much likelier. Sales talk, which would
+# join every title with every category, thus drops out of the model.
+_TELLING_LIFT = 1.25
 
 
 def _latest(name: str) -> Column:
@@ -37,10 +41,14 @@ def predict_categories(history: DataFrame, held_out: Column) -> DataFrame:
     priors = sizes.select("category", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("prior"))
     word = F.explode("words").alias("word")
     counts = training.select(F.col("label").alias("category"), word).groupBy("category", "word").count()
-    # This is log(P(category | word) / P(category)), less a term that all categories share.
-    lift = F.log1p(F.col("count") / (_PRIOR_LISTINGS * F.col("prior")))
-    # Decimals add up alike in any order, so equal titles always get equal scores.
-    model = skew_join(counts, priors, ["category"]).withColumn("lift", lift.cast("decimal(8,6)"))
+    uses = counts.groupBy("word").agg(F.sum("count").alias("uses"))
+    lift = (F.col("count") / F.col("prior") + _PRIOR_LISTINGS) / (F.col("uses") + _PRIOR_LISTINGS)
+    model = (
+        skew_join(counts.join(uses, "word"), priors, ["category"])
+        .filter(lift > _TELLING_LIFT)
+        # Decimals add up alike in any order, so equal titles always get equal scores.
+        .withColumn("lift", F.log(lift).cast("decimal(8,6)"))
+    )
     best = (
         skew_join(listings.select("listing_id", word), model, ["word"])
         .groupBy("listing_id", "category", "prior")

@@ -15,7 +15,7 @@ from shelfwatch.models.undercut_forecast import forecast_undercuts
 from shelfwatch.operators.batches import snapshot_days
 from shelfwatch.operators.categories import decode_category_pages
 from shelfwatch.operators.pricing import is_clear_undercut
-from shelfwatch.plans.price_check.flows import untagged_candidates
+from shelfwatch.plans.price_check.flows import daily_gaps
 from shelfwatch.sources.responses import category_page_format
 from shelfwatch.sources.tables import Inputs
 
@@ -44,7 +44,8 @@ def listing_price_model(spark: SparkSession, folder: str) -> DataFrame:
 def undercut_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's chance of being undercut on the latest day, judged from the days before."""
     inputs = Inputs(spark, folder)
-    candidates = untagged_candidates(inputs, None).withColumn("undercuts", is_clear_undercut())
+    gaps = daily_gaps(inputs.history, inputs.costs, inputs.catalog)
+    candidates = gaps.withColumn("undercuts", is_clear_undercut())
     return forecast_undercuts(inputs.history, candidates, snapshot_days(inputs.history))
 
 

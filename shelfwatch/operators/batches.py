@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
+from operator import or_
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -100,9 +101,10 @@ def snapshot_days(history: DataFrame) -> list[date]:
     return history.agg(F.sort_array(F.collect_set("scrape_date"))).first()[0]
 
 
-def snapshot(history: DataFrame, day: date) -> DataFrame:
-    """All runs of one day. Other partitions, or else other row groups, are not read."""
-    return history.filter((F.col("scrape_date") == day) & falls_on("scraped_at", day))
+def snapshot(history: DataFrame, *days: date) -> DataFrame:
+    """All runs of the given days. Other partitions, or else other row groups, are not read."""
+    in_range = reduce(or_, (falls_on("scraped_at", day) for day in days))
+    return history.filter(in_range & F.col("scrape_date").isin(*days))
 
 
 def latest_snapshot(history: DataFrame) -> DataFrame:

@@ -113,19 +113,32 @@ def add_pack_count(pairs: DataFrame) -> DataFrame:
     return with_computed(tokens, pack_count=sizes.pack_count("pack_token")).drop("pack_token")
 
 
-def title_verdicts(
+def _title_verdicts(
     history: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """All name tests for each distinct `TITLE`: `has_brand`, sizes, pack count and similarity.
-
-    A title recurs run after run, so testing it once and joining back saves most of the work.
-    A keyword's resolved brands are all parts of it, which bounds their list.
-    """
     search = ["product_id", "keyword"]
+    # A keyword's resolved brands are all parts of it, which bounds their list.
     brands = required_brands(history, catalog).groupBy(*search).agg(
         F.collect_set("brand_name").alias("brands")
     )
     titles = skew_join(history.select(*TITLE).dropna().distinct(), brands, search)
     has_brand = F.exists("brands", lambda brand: F.contains(F.lower("listing_name"), brand))
     branded = with_computed(titles, has_brand=has_brand).drop("brands")
-    return score_name_pairs(add_pack_count(add_sizes(branded)), rules=rules)
+    scored = score_name_pairs(add_pack_count(add_sizes(branded)), rules=rules)
+    return scored.withColumns(
+        {"is_similar": F.col("similarity") > rules.match_similarity, "has_size": sizes_agree()}
+    )
+
+
+def add_title_verdicts(
+    listings: DataFrame, history: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Add `is_similar`, `has_brand`, `has_size` and `pack_count` to rows taken from `history`.
+
+    All are null without a title. A title recurs run after run, so it is tested once and joined
+    back by a 128-bit digest, which spares the listings from carrying their text through the join.
+    """
+    digest = {f"digest_{half}": F.xxhash64(F.lit(half), *TITLE) for half in (1, 2)}
+    verdicts = _title_verdicts(history, catalog, rules).withColumns(digest)
+    verdicts = verdicts.select(*digest, "is_similar", "has_brand", "has_size", "pack_count")
+    return skew_join(listings.withColumns(digest), verdicts, list(digest), "left").drop(*digest)

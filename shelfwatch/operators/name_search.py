@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import names
 from shelfwatch.operators.batches import with_computed
-from shelfwatch.operators.skew import skew_join, split_crowded, tiled_join
+from shelfwatch.operators.skew import skew_join, split_crowded, spread, tiled_join
+from shelfwatch.sources.storage import checkpoint
 
 # Lengths of a sketch's prefix that make a bucket, from the widest bucket to the narrowest.
 _DEPTHS = (4, 6, 9, 14, 22)
@@ -69,7 +70,7 @@ def matches_within_blocks(
 
 def _buckets(essences: DataFrame, name: str, trees: int) -> DataFrame:
     """Each essence's `bucket` per `tree` and `level`: a digest of its smallest trigram hashes."""
-    grams = with_computed(essences, grams=F.array_distinct(names.trigrams(name)))
+    grams = with_computed(spread(essences, name), grams=F.array_distinct(names.trigrams(name)))
     planted = grams.withColumn("tree", F.explode(F.lit(list(range(trees)))))
     hashes = F.transform("grams", lambda gram: F.xxhash64("tree", gram))
     sketches = with_computed(planted, sketch=F.sort_array(hashes))
@@ -90,7 +91,7 @@ def likely_closest_matches(
         side.select(name).filter(F.length(name) >= 3).distinct()
         for side, name in ((titles, "title"), (products, "product"))
     )
-    paths = _buckets(products, "product", trees)
+    paths = checkpoint(_buckets(products, "product", trees))
     is_leaf = (F.col("count") <= small_bucket) | (F.col("level") == len(_DEPTHS) - 1)
     leaves = (
         skew_join(paths, paths.groupBy("bucket").count(), ["bucket"])

@@ -20,10 +20,11 @@ def _group(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(0)
 
 
-def _cumulative_counts(rows: DataFrame, value: str) -> DataFrame:
+def _cumulative_counts(rows: DataFrame, value: str, weight: Column) -> DataFrame:
     """Per group and distinct value: the rows `up_to` and including it, and the group's `total`."""
-    histogram = rows.groupBy("group", value).count().repartitionByRange("group", value)
-    sliced = checkpoint(histogram.withColumn("slice", F.spark_partition_id()))
+    histogram = rows.groupBy("group", value).agg(F.sum(weight).alias("count"))
+    in_order = histogram.repartitionByRange("group", value)
+    sliced = checkpoint(in_order.withColumn("slice", F.spark_partition_id()))
     size, group = F.sum("count"), Window.partitionBy("group")
     slices = sliced.groupBy("group", "slice").agg(
         (F.sum(size).over(group.orderBy("slice")) - size).alias("offset"),
@@ -51,23 +52,26 @@ def exact_quantiles(
     shares: Mapping[str, float],
     also: Sequence[Column] = (),
     task_rows: int = TASK_ROWS,
+    frequency: str | None = None,
 ) -> DataFrame:
     """One row per group with the aggregates in `also` and a column per `{name: share}`.
 
-    Quantiles of the non-null `value` are interpolated linearly between neighbouring rows.
+    Quantiles of the non-null `value` are interpolated linearly between neighbouring rows. With
+    `frequency`, each row counts as often as that column says.
     """
+    weight = F.col(frequency) if frequency else F.lit(1)
     rows = df.filter(F.col(value).isNotNull()).withColumn("group", _group(keys)).drop(*keys)
     ordinary, crowded = split_crowded(rows, ["group"], task_rows)
-    quantiles = F.percentile(value, [float(share) for share in shares.values()]).alias("quantiles")
+    quantiles = F.percentile(value, [float(share) for share in shares.values()], weight)
     result = (
         ordinary.groupBy("group")
-        .agg(*also, quantiles)
+        .agg(*also, quantiles.alias("quantiles"))
         .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(shares)})
         .drop("quantiles")
     )
     if crowded is not None:
         picks = (_interpolated(value, share).alias(name) for name, share in shares.items())
-        large = _cumulative_counts(crowded, value).groupBy("group").agg(*picks)
+        large = _cumulative_counts(crowded, value, weight).groupBy("group").agg(*picks)
         if also:
             large = large.join(crowded.groupBy("group").agg(*also), "group")
         result = result.unionByName(large)
@@ -85,7 +89,7 @@ def add_rank(
     rank = F.rank().over(Window.partitionBy("group").orderBy(F.desc(value)))
     ranked = ordinary.withColumn(name, rank.cast("long"))
     if crowded is not None:
-        ranks = _cumulative_counts(crowded, value).select(
+        ranks = _cumulative_counts(crowded, value, F.lit(1)).select(
             "group", value, (F.col("total") - F.col("up_to") + 1).alias(name)
         )
         ranked = ranked.unionByName(skew_join(crowded, ranks, ["group", value]))

@@ -101,26 +101,38 @@ def check_chains(outline: DataFrame) -> DataFrame:
     )
 
 
-def assemble_pages(responses: DataFrame) -> Split:
-    """The kept pages of the complete chains, and one reject per broken chain."""
-    chains = checkpoint(check_chains(outline_pages(responses)))
+def complete_chains(chains: DataFrame) -> Split:
+    """The complete ones of `check_chains` with their last page, and a reject for each other."""
     is_complete = F.col("status") == "complete"
-    ends = chains.filter(is_complete).select(*CHAIN, "last_page")
     return Split(
-        good=skew_join(responses, ends, CHAIN).filter(_is_kept()).drop("last_page"),
+        good=chains.filter(is_complete).select(*CHAIN, "last_page"),
         rejects=chains.filter(~is_complete).withColumnRenamed("status", "reason"),
     )
 
 
+def assemble_pages(responses: DataFrame, chains: DataFrame | None = None) -> DataFrame:
+    """The pages that complete chains keep: all up to the last one, and the one after it.
+
+    Given `chains`, a selection of `complete_chains`, only theirs stay and gain their columns.
+    """
+    if chains is None:
+        responses = checkpoint(responses)
+        chains = complete_chains(check_chains(outline_pages(responses))).good
+    return skew_join(responses, chains, CHAIN).filter(_is_kept()).drop("last_page")
+
+
 def decode_shop_pages(responses: DataFrame) -> DataFrame:
     """One row per listing of each shop page, with its `position` on the page from 1."""
-    numbered = F.posexplode("payload.data").alias("index", "listing")
-    listings = usable(responses).select(*CHAIN, "page", numbered)
-    return listings.select(*CHAIN, "page", (F.col("index") + 1).alias("position"), "listing.*")
+    listings = usable(responses).select("*", F.posexplode("payload.data").alias("index", "listing"))
+    numbered = listings.select("*", (F.col("index") + 1).alias("position"), "listing.*")
+    return numbered.drop("payload", "index", "listing")
 
 
 def label_shop_listings(listings: DataFrame, showcases: DataFrame, shops: DataFrame) -> DataFrame:
-    """Keep the listings of tracked shops' chosen showcases; add `category` and `source`."""
+    """Keep the listings of tracked shops' chosen showcases; add `category` and `source`.
+
+    It works on whole chains or pages just as well, and there are far fewer of those.
+    """
     shelves = skew_join(showcases, shops, ["shop_id"])
     labels = shelves.select(*CHAIN, F.col("title").alias("category"), "source")
     return skew_join(listings, labels, CHAIN)

@@ -23,6 +23,14 @@ def skew_join(
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks ahead of work that is far larger than their bytes suggest.
+
+    Adaptive execution would otherwise merge such small partitions into a few long tasks.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def split_crowded(
     df: DataFrame, keys: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -63,6 +71,5 @@ def tiled_join(
         )
 
     tile = [*keys, "left_tile", "right_tile"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = place(left, "left_tile", "right_tile").repartition(tasks, *tile)
-    return spread.join(place(right, "right_tile", "left_tile"), tile).drop(*tile[-2:])
+    dealt = spread(place(left, "left_tile", "right_tile"), *tile)
+    return dealt.join(place(right, "right_tile", "left_tile"), tile).drop(*tile[-2:])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators import batches, pricing, shops
 from shelfwatch.operators.batches import Split
 from shelfwatch.rules import DEFAULT_RULES, Rules
+from shelfwatch.sources.storage import checkpoint
 
 # A listing enters the price book only if all of these are readable.
 _REQUIRED_NUMBERS = ("sale_price", "normal_price", "discount")
@@ -25,15 +26,25 @@ def listing_prices(pages: DataFrame) -> DataFrame:
     return shops.add_promo_period(shops.add_sold_count(shops.fill_price_defaults(priced)))
 
 
-def price_book(
-    prices: DataFrame, showcases: DataFrame, roster: DataFrame, rules: Rules = DEFAULT_RULES
-) -> Split:
-    """The distinct price book rows with their `shop_id`, and the unreadable `listing_prices`."""
+def tracked_prices(pages: DataFrame, showcases: DataFrame, roster: DataFrame) -> Split:
+    """The labelled `listing_prices` of the tracked shops' complete chains, and the broken chains.
+
+    `pages` is read twice and may hold repeats. Chains are checked and labelled first, so the
+    listings themselves pass through a single join.
+    """
+    chains = checkpoint(shops.check_chains(shops.outline_pages(pages)))
+    complete, broken = shops.complete_chains(chains)
+    tracked = shops.label_shop_listings(complete, chosen_showcases(showcases), roster)
+    return Split(listing_prices(shops.assemble_pages(pages, tracked)), broken)
+
+
+def price_book(prices: DataFrame, rules: Rules = DEFAULT_RULES) -> Split:
+    """`tracked_prices` as distinct price book rows with `shop_id`, and the unreadable ones."""
     readable, rejects = batches.split_rejects(
         prices, {f"unreadable_{name}": F.col(name).isNull() for name in _REQUIRED_NUMBERS}
     )
-    labelled = shops.label_shop_listings(readable, showcases, roster)
-    return Split(batches.dedupe_batch(shops.price_book_layout(labelled, rules.channel)), rejects)
+    rows = shops.price_book_layout(readable, rules.channel)
+    return Split(batches.dedupe_batch(rows), batches.dedupe_batch(rejects))
 
 
 def shop_runs(showcase_responses: DataFrame, roster: DataFrame) -> DataFrame:

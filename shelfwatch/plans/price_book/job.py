@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.days import utc_day
-from shelfwatch.operators.shops import assemble_pages
 from shelfwatch.plans.price_book import flows
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources import sinks
 from shelfwatch.sources.outputs import Outputs
-from shelfwatch.sources.responses import SHOP_PAGE, SHOWCASES, unusable
+from shelfwatch.sources.responses import SHOP_PAGE, SHOWCASES, distinct_responses, unusable
 from shelfwatch.sources.run_log import describe
 from shelfwatch.sources.schemas import PRICE_BOOK
 from shelfwatch.sources.storage import checkpoint
@@ -38,13 +37,12 @@ def hand_over(rows: DataFrame, outputs: Outputs, feeds: Mapping[str, str] = FEED
 def _append_rows(
     inputs: Inputs, showcases: DataFrame, outputs: Outputs, as_of: date | None, rules: Rules
 ) -> DataFrame:
-    pages = checkpoint(inputs.responses(SHOP_PAGE, as_of))
-    kept, broken_chains = assemble_pages(pages)
-    prices = checkpoint(flows.listing_prices(kept))
-    chosen = flows.chosen_showcases(showcases)
-    rows, unreadable = flows.price_book(prices, chosen, inputs.shops, rules)
+    pages = checkpoint(inputs.parsed(SHOP_PAGE, as_of))
+    prices, broken_chains = flows.tracked_prices(pages, showcases, inputs.shops)
+    rows, unreadable = flows.price_book(checkpoint(prices), rules)
     rows = checkpoint(rows)
-    outputs.reject(TABLE, unusable(showcases), unusable(pages), broken_chains, unreadable)
+    broken_pages = distinct_responses(unusable(pages))
+    outputs.reject(TABLE, unusable(showcases), broken_pages, broken_chains, unreadable)
     sinks.append_table(rows.drop("shop_id"), outputs.path(TABLE))
     return rows
 

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import batches, catalog, matching, offers, pricing, search
 from shelfwatch.operators.batches import Split
+from shelfwatch.operators.skew import skew_join
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources import schemas
+from shelfwatch.sources.storage import checkpoint
 from shelfwatch.sources.tables import Inputs
 
+# What is kept of a listing that is priced below our cost.
+_CHEAP_LISTING = (*matching.TITLE, "comp_price", "cogs", "url", "city", "scrape_date")
+
 
 def planned_searches(inputs: Inputs, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The month's priority products that are on sale, each with its search keyword."""
@@ -43,7 +48,8 @@ def cheap_listings(
         pricing.parse_prices(nearby, {"comp_price": "price"}),
         {"unreadable_price": F.col("comp_price").isNull()},
     )
-    return Split(pricing.below_cost(priced, pricing.distinct_costs(costs)), rejects)
+    cheap = pricing.below_cost(priced, pricing.distinct_costs(costs))
+    return Split(cheap.select(*_CHEAP_LISTING, "date_key"), rejects)
 
 
 def same_products(
@@ -77,18 +83,23 @@ def tagged_candidates(gaps: DataFrame, priorities: DataFrame, as_of: date | None
     return batches.result_layout(named, schemas.CANDIDATES)
 
 
-def untagged_candidates(
-    inputs: Inputs, day: date | None, rules: Rules = DEFAULT_RULES
+def daily_gaps(
+    history: DataFrame, costs: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The `unit_gaps` of one day of the history, or of all days."""
-    listings = inputs.history if day is None else batches.snapshot(inputs.history, day)
-    cheap = cheap_listings(listings, inputs.costs, day, rules).good
-    return unit_gaps(same_products(cheap, inputs.catalog, rules)).good
+    """The `unit_gaps` of many days, each at its own costs. A recurring title is tested once."""
+    cheap = checkpoint(cheap_listings(history, costs, None, rules).good)
+    matches = same_products(cheap.select(*matching.TITLE).distinct(), products, rules)
+    return unit_gaps(skew_join(cheap, matches, matching.TITLE)).good
 
 
 def candidates(inputs: Inputs, day: date | None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The listings of one day, or of all days, that offer our product below our cost."""
-    return tagged_candidates(untagged_candidates(inputs, day, rules), inputs.priorities, day)
+    if day is None:
+        gaps = daily_gaps(inputs.history, inputs.costs, inputs.catalog, rules)
+    else:
+        cheap = cheap_listings(batches.snapshot(inputs.history, day), inputs.costs, day, rules).good
+        gaps = unit_gaps(same_products(cheap, inputs.catalog, rules)).good
+    return tagged_candidates(gaps, inputs.priorities, day)
 
 
 def shortlisted(candidates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -70,24 +70,22 @@ def below_cost_listings(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     day = latest_day(inputs.history)
     cheap = flows.cheap_listings(snapshot(inputs.history, day), inputs.costs, day).good
-    return cheap.select(
-        "product_id", "keyword", "listing_name", "comp_price", "cogs", "url", "city", "scrape_date"
-    )
+    return cheap.drop("date_key")
 
 
-def title_pairs(inputs: Inputs) -> DataFrame:
+def _title_pairs(inputs: Inputs) -> DataFrame:
     """Every keyword of the history with every distinct title that it found."""
     return inputs.history.select("keyword", "listing_name").dropna().distinct()
 
 
 def name_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """How alike each title is to the keyword that found it, from 0 to 99."""
-    return matching.score_name_pairs(title_pairs(Inputs(spark, folder)))
+    return matching.score_name_pairs(_title_pairs(Inputs(spark, folder)))
 
 
 def listing_size_and_pack(spark: SparkSession, folder: str) -> DataFrame:
     """The sizes in each keyword and title, and the title's number of items per pack."""
-    return matching.add_pack_count(matching.add_sizes(title_pairs(Inputs(spark, folder))))
+    return matching.add_pack_count(matching.add_sizes(_title_pairs(Inputs(spark, folder))))
 
 
 def keyword_brands(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,11 +27,7 @@ def matched_daily_prices(
     Among rows of the same run the lowest price wins, then the largest pack, then the first shop
     and city by name.
     """
-    verdicts = matching.same_size(matching.title_verdicts(history, catalog, rules))
-    matches = matching.similar_pairs(verdicts, rules.match_similarity).filter(
-        F.col("has_brand") & (F.col("pack_count") > 0)
-    )
-    packs = matches.select(*matching.TITLE, "pack_count")
+    judged = matching.add_title_verdicts(pricing.priced_listings(history), history, catalog, rules)
     preference = F.struct(
         -F.unix_micros("scraped_at"),
         "price",
@@ -43,7 +39,7 @@ def matched_daily_prices(
     )
     key = ("scrape_date", "product_id", "listing_id")
     return (
-        skew_join(pricing.priced_listings(history), packs, matching.TITLE)
+        judged.filter("is_similar AND has_brand AND has_size AND pack_count > 0")
         .groupBy(*key)
         .agg(F.min(preference).alias("row"))
         .withColumn("pack_count", -F.col("row.minus_pack_count"))

@@ -21,16 +21,16 @@ def match_funnel(
     )
     is_nearby = F.col("shop.city").isin(*rules.service_cities)
     rows = pricing.parse_prices(history.withColumn("is_nearby", is_nearby), {"amount": "price"})
-    rows = skew_join(rows, matching.title_verdicts(history, catalog, rules), matching.TITLE, "left")
+    rows = matching.add_title_verdicts(rows, history, catalog, rules)
     rows = skew_join(rows, highest_costs, ["product_id", "scrape_date"], "left")
     passes = {
         "outside_area": F.col("is_nearby"),
         "bad_price": F.col("amount").isNotNull(),
         "no_cost": F.col("cogs").isNotNull(),
         "not_cheaper": pricing.exceeds_price("cogs", "amount"),
-        "dissimilar": F.col("similarity") > rules.match_similarity,
+        "dissimilar": F.col("is_similar"),
         "other_brand": F.col("has_brand"),
-        "other_size": matching.sizes_agree(),
+        "other_size": F.col("has_size"),
         "bad_pack": F.col("pack_count") > 0,
     }
     failures = (F.when(~passed.eqNullSafe(True), outcome) for outcome, passed in passes.items())

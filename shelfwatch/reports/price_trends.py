@@ -71,13 +71,13 @@ def price_outliers(history: DataFrame, deviations: int = 5) -> DataFrame:
     """Prices more than so many median absolute `deviations` from their product's median."""
     observation = ("product_id", "listing_id", "scrape_date", "price")
     prices = checkpoint(priced_listings(history, at_least=0).select(*observation).distinct())
-    product = ["product_id"]
-    medians = exact_quantiles(prices.select(*product, "price"), product, "price", {"median_price": 0.5})
-    difference = F.col("price") - F.col("median_price")
-    distances = skew_join(prices, medians, product).select(
-        *product, "median_price", F.abs(difference).alias("distance")
+    product, difference = ["product_id"], F.col("price") - F.col("median_price")
+    histogram = prices.groupBy(*product, "price").count()
+    medians = exact_quantiles(histogram, product, "price", {"median_price": 0.5}, frequency="count")
+    distances = skew_join(histogram, medians, product).withColumn("distance", F.abs(difference))
+    spreads = exact_quantiles(
+        distances, medians.columns, "distance", {"median_deviation": 0.5}, frequency="count"
     )
-    spreads = exact_quantiles(distances, medians.columns, "distance", {"median_deviation": 0.5})
     direction = F.when(difference < 0, "low").otherwise("high").alias("direction")
     return (
         skew_join(prices, spreads.filter(F.col("median_deviation") > 0), product)

@@ -39,11 +39,11 @@ def _category_listings(inputs: Inputs, day: date | None = None) -> DataFrame:
 
 
 def _price_book(inputs: Inputs, day: date) -> DataFrame:
-    """The rows that the price book job would load for one day."""
-    pages = shops.assemble_pages(checkpoint(inputs.parsed(responses.SHOP_PAGE, day))).good
-    showcases = price_book_flows.chosen_showcases(inputs.parsed(responses.SHOWCASES, day))
-    prices = price_book_flows.listing_prices(pages)
-    return price_book_flows.price_book(prices, showcases, inputs.shops).good
+    """The items that the price book job would load for one day, with the time of their run."""
+    pages = checkpoint(inputs.parsed(responses.SHOP_PAGE, day))
+    showcases = inputs.parsed(responses.SHOWCASES, day)
+    prices = price_book_flows.tracked_prices(pages, showcases, inputs.shops).good
+    return price_book_flows.price_book(prices).good.select("competitor_id", "product", "date")
 
 
 def _shop_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,16 +125,16 @@ def candidate_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The below-cost candidates that are new, gone or repriced since the snapshot before."""
     inputs = Inputs(spark, folder)
     days = batches.snapshot_days(inputs.history)[-2:] or [batches.NO_DAY]
-    listings = batches.union_batches(*(batches.snapshot(inputs.history, day) for day in days))
-    cheap = price_check_flows.cheap_listings(listings, inputs.costs.filter(F.col("date_key").isin(days)), None)
-    pairs = price_check_flows.same_products(cheap.good, inputs.catalog)
-    return undercuts.candidate_changes(price_check_flows.unit_gaps(pairs).good, days[-1])
+    costs = inputs.costs.filter(F.col("date_key").isin(days))
+    gaps = price_check_flows.daily_gaps(batches.snapshot(inputs.history, *days), costs, inputs.catalog)
+    return undercuts.candidate_changes(gaps, days[-1])
 
 
 def undercut_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """For how long each product stayed undercut: lasting cost problems against one-day offers."""
     inputs = Inputs(spark, folder)
-    shortlist = price_check_flows.shortlisted(price_check_flows.untagged_candidates(inputs, None))
+    gaps = price_check_flows.daily_gaps(inputs.history, inputs.costs, inputs.catalog)
+    shortlist = price_check_flows.shortlisted(gaps)
     return undercuts.undercut_streaks(shortlist, batches.snapshot_days(inputs.history))
 
 

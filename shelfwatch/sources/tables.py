@@ -9,7 +9,7 @@ from shelfwatch.functions.days import falls_on, utc_day
 from shelfwatch.operators.batches import enforce_types
 from shelfwatch.sources import storage
 from shelfwatch.sources.responses import ResponseFormat, distinct_responses, parse_responses
-from shelfwatch.sources.schemas import INPUT_TABLES, Layout, ddl
+from shelfwatch.sources.schemas import DAILY_HISTORY, INPUT_TABLES, Layout, ddl
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _WORTH_A_TASK_BYTES = 128 * 2**10
@@ -27,7 +27,11 @@ def empty_table(spark: SparkSession, layout: Layout) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """The input tables, each stored as `<folder>/<name>.parquet` (a file or a folder)."""
+    """The input tables, each stored as `<folder>/<name>.parquet` (a file or a folder).
+
+    The history may be partitioned by `scrape_date` and a response table by `run_date`, both UTC
+    days. A job for one day then opens no file of another.
+    """
 
     spark: SparkSession
     folder: str
@@ -63,14 +67,20 @@ class Inputs:
     @property
     def history(self) -> DataFrame:
         """The search results of earlier runs, with their day as `scrape_date`."""
-        return self.table("listing_history").withColumn("scrape_date", utc_day("scraped_at"))
+        stored = self._with_partitions("listing_history")
+        if "scrape_date" not in stored.columns:
+            stored = stored.withColumn("scrape_date", utc_day("scraped_at"))
+        return stored.select(*DAILY_HISTORY)
 
     def landed(self, response_format: ResponseFormat, day: date | None = None) -> DataFrame:
         """The raw responses of one day, or of all days, ready to be parsed on every core."""
-        responses = self.table(response_format.table)
+        name = response_format.table
+        responses = self._with_partitions(name)
         if day is not None:
             responses = responses.filter(falls_on("run_at", day))
-        return self._spread(responses, self.path(response_format.table))
+            if "run_date" in responses.columns:
+                responses = responses.filter(responses["run_date"] == day)
+        return self._spread(responses.select(*INPUT_TABLES[name]), self.path(name))
 
     def parsed(self, response_format: ResponseFormat, day: date | None = None) -> DataFrame:
         """Parsed responses, repeats included: no shuffle, for work that repeats cannot change."""
@@ -80,6 +90,9 @@ class Inputs:
         """Parsed responses, each once."""
         return distinct_responses(self.parsed(response_format, day))
 
+    def _with_partitions(self, name: str) -> DataFrame:
+        return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(self.path(name))
+
     def _spread(self, responses: DataFrame, path: str) -> DataFrame:
         """Deal out a table with fewer row groups than there are cores; leave larger ones be."""
         cores = self.spark.sparkContext.defaultParallelism

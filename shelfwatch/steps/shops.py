@@ -31,7 +31,7 @@ def select_showcases(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages that complete chains keep."""
-    kept = shops.assemble_pages(_pages(spark, folder)).good
+    kept = shops.assemble_pages(_pages(spark, folder))
     return usable(kept).select(*shops.CHAIN, "page")
 
 

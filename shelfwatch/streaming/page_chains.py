@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwatch.functions.days import utc_day
-from shelfwatch.operators.shops import CHAIN, check_chains, is_last_page
+from shelfwatch.operators.shops import CHAIN, check_chains, complete_chains, is_last_page
 from shelfwatch.operators.skew import skew_join
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.responses import SHOP_PAGE, parse_responses, usable
@@ -26,7 +26,7 @@ _ARRIVED_PAGES = {**_CHAIN_LAYOUT, "page": "int", "is_last": "boolean", "listing
 def _complete_chains(pages: DataFrame) -> DataFrame:
     """The chains among distinct `_ARRIVED_PAGES` that lack no page, counted up to their last."""
     outline = pages.withColumn("listings", F.array_size("listing_ids")).drop("listing_ids")
-    ends = check_chains(outline).filter(F.col("status") == "complete").select(*CHAIN, "last_page")
+    ends = complete_chains(check_chains(outline)).good
     return (
         skew_join(pages, ends, CHAIN)
         .filter(F.col("page") <= F.col("last_page"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.days import utc_day
 from shelfwatch.operators.batches import split_rejects
 from shelfwatch.sources import sinks
 from shelfwatch.sources.outputs import Outputs
@@ -19,10 +20,11 @@ def ingest_landed_files(
     """Load `<landing>/run_date=<day>/*` and return the stored responses and the lines set aside.
 
     A line holds one response with `run_at`, its request keys and `body`. The body is not judged
-    here. Loading a day's folder again replaces that day.
+    here. Loading a day's folder again replaces that day. The output folder can then serve as
+    the input folder of the other jobs.
     """
-    table, bad_table = response_format.table, f"{response_format.table}_bad_lines"
-    layout = INPUT_TABLES[table]
+    table, bad_table = f"{response_format.table}.parquet", f"{response_format.table}_bad_lines"
+    layout = INPUT_TABLES[response_format.table]
     lines = checkpoint(
         outputs.spark.read.schema(f"{ddl(layout)}, damaged_line string, run_date date")
         .options(columnNameOfCorruptRecord="damaged_line", timeZone="UTC")
@@ -30,7 +32,10 @@ def ingest_landed_files(
         .withColumn("file", F.col("_metadata.file_path"))
     )
     missing = {f"missing_{name}": F.isnull(name) for name in ("run_at", *response_format.keys)}
-    good, bad = split_rejects(lines, {"unreadable": F.isnotnull("damaged_line"), **missing})
+    misplaced = ~utc_day("run_at").eqNullSafe(F.col("run_date"))
+    good, bad = split_rejects(
+        lines, {"unreadable": F.isnotnull("damaged_line"), **missing, "wrong_folder": misplaced}
+    )
     line = F.coalesce("damaged_line", F.to_json(F.struct(*layout), sinks.TEXT_TIMESTAMPS))
     sinks.replace_days(bad.withColumn("line", line).select(*BAD_LINES), outputs.path(bad_table), "run_date")
     sinks.replace_days(good.select(*layout, "run_date"), outputs.path(table), "run_date")

@@ -83,7 +83,7 @@ def test_a_failure_of_the_whole_job_is_logged_for_every_shop(spark, shops_folder
     def fail(*_):
         raise OSError("disk full")
 
-    monkeypatch.setattr(job, "assemble_pages", fail)
+    monkeypatch.setattr(job.flows, "tracked_prices", fail)
     with pytest.raises(OSError, match="disk full"):
         job.run_price_book(spark, shops_folder, outputs.folder)
     events = outputs.read("run_log", RUN_LOG).groupBy("status", "detail").count()
