@@ -45,10 +45,20 @@ def _read_rules(path: str) -> Rules:
     return Rules(**{name: tuple(v) if isinstance(v, list) else v for name, v in changes.items()})
 
 
-def _offering(function: Callable, **options: object) -> Callable:
-    """`function` with those of the options that it takes and that are set."""
+def _offering(function: Callable, **values: object) -> Callable:
+    """`function` with those of the values that it takes."""
     taken = inspect.signature(function).parameters
-    return partial(function, **{name: v for name, v in options.items() if name in taken and v})
+    return partial(function, **{name: value for name, value in values.items() if name in taken})
+
+
+def _with_option(function: Callable, args: Namespace, option: str) -> Callable:
+    """`function` with an option that the user may have set, which it then has to take."""
+    value = getattr(args, option)
+    if value is None:
+        return function
+    if option not in inspect.signature(function).parameters:
+        raise SystemExit(f"{args.name} does not take --{option.replace('_', '-')}")
+    return partial(function, **{option: value})
 
 
 def _price_check(spark: SparkSession, args: Namespace) -> None:
@@ -81,7 +91,7 @@ def _merge_prices(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Process the files that have landed in the input tables since the stream last ran."""
     inputs, (job, tables) = Inputs(spark, args.input), _STREAMS[args.name]
-    job = _offering(job, inputs=inputs, horizon=args.horizon, rules=args.rules)
+    job = _offering(_with_option(job, args, "horizon"), inputs=inputs, rules=args.rules)
     streams = (feeds.read_feed(spark, inputs.path(table), table) for table in tables)
     writer = job(*streams, outputs=Outputs(spark, args.output))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
@@ -90,7 +100,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Show the start of a query's result, or store all of it under the query's name."""
-    result = _offering(QUERIES[args.name], as_of=args.as_of, target=args.output)(spark, args.input)
+    query = _offering(_with_option(QUERIES[args.name], args, "as_of"), target=args.output)
+    result = query(spark, args.input)
     if args.output:
         Outputs(spark, args.output).replace(args.name, result)
     else:

@@ -38,9 +38,13 @@ def predict_categories(history: DataFrame, held_out: Column) -> DataFrame:
     )
     training = listings.filter(~F.col("held_out") & F.isnotnull("label"))
     sizes = checkpoint(training.groupBy(F.col("label").alias("category")).count())
-    priors = sizes.select("category", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("prior"))
+    priors = sizes.select(
+        "category", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("prior")
+    )
     word = F.explode("words").alias("word")
-    counts = training.select(F.col("label").alias("category"), word).groupBy("category", "word").count()
+    counts = (
+        training.select(F.col("label").alias("category"), word).groupBy("category", "word").count()
+    )
     uses = counts.groupBy("word").agg(F.sum("count").alias("uses"))
     lift = (F.col("count") / F.col("prior") + _PRIOR_LISTINGS) / (F.col("uses") + _PRIOR_LISTINGS)
     model = (

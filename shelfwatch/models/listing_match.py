@@ -46,7 +46,9 @@ def _with_evidence(titles: DataFrame, catalog: DataFrame) -> DataFrame:
         )
     )
     usual = titles.groupBy("product_id").agg(F.percentile_approx("log_price", 0.5).alias("usual"))
-    ours = catalog.groupBy("product_id").agg(F.min(measure("product_name")[1]).alias("own_quantity"))
+    ours = catalog.groupBy("product_id").agg(
+        F.min(measure("product_name")[1]).alias("own_quantity")
+    )
     known = skew_join(titles, usual.join(ours, "product_id", "left"), ["product_id"])
     worded = with_computed(known, title_words=words(clean_name("listing_name")))
     return with_computed(worded, has_words=_has_words(), has_size=_has_size()).withColumns(

@@ -62,12 +62,15 @@ def predict_prices(listings: DataFrame, held_out: Column, penalty: float = 1.0)
     latest = _with_features(_latest_listings(listings).withColumn("held_out", held_out))
     rows = checkpoint(latest.select("listing_id", "price", "held_out", "features"))
     training = rows.filter(~F.col("held_out")).withColumn("label", F.log("price"))
-    count, quartiles = training.agg(F.count("*"), F.percentile_approx("label", [0.25, 0.75])).first()
+    summary = training.agg(F.count("*"), F.percentile_approx("label", [0.25, 0.75]))
+    count, quartiles = summary.first()
     if count == 0:
         return rows.drop("features").withColumn("predicted_price", F.lit(None).cast("double"))
     low, high = quartiles
     margin = _FENCE * max(high - low, 1.0)
-    regression = LinearRegression(regParam=penalty / count, standardization=False, tol=1e-4, maxIter=30)
+    regression = LinearRegression(
+        regParam=penalty / count, standardization=False, tol=1e-4, maxIter=30
+    )
     model = regression.fit(training.filter(F.col("label").between(low - margin, high + margin)))
     floor, ceiling = map(F.lit, _LOG_PRICE_RANGE)
     predicted = F.exp(F.greatest(floor, F.least(ceiling, "prediction"))).alias("predicted_price")

@@ -18,7 +18,8 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
     if positives in (0, total):
         return F.lit((positives + 1) / (total + 2))
     training = examples.dropna(subset=label).select(
-        array_to_vector(F.array(*values)).alias("features"), F.col(label).cast("double").alias("label")
+        array_to_vector(F.array(*values)).alias("features"),
+        F.col(label).cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=1 / total, tol=1e-4, maxIter=50).fit(training)
     terms = (float(weight) * value for weight, value in zip(model.coefficients.toArray(), values))

@@ -24,7 +24,9 @@ def _panel(history: DataFrame, candidates: DataFrame, days: Sequence[date]) -> D
     return grid.join(outcomes, ["product_id", "day"], "left").fillna(filled)
 
 
-def forecast_undercuts(history: DataFrame, candidates: DataFrame, days: Sequence[date]) -> DataFrame:
+def forecast_undercuts(
+    history: DataFrame, candidates: DataFrame, days: Sequence[date]
+) -> DataFrame:
     """Each product searched before the last of `days`, with its chance of being undercut on it.
 
     `candidates` are those of all days, with `undercuts` true for the shortlisted ones. Every

@@ -10,6 +10,8 @@ from shelfwatch.sources.responses import CATEGORY_FIELDS, usable
 # What precedes the category path in a category's url.
 _PATH_START = ".com/p/"
 
+PAGE = ("run_at", "category_id", "brand_value")
+
 
 def decode_category_tree(responses: DataFrame) -> DataFrame:
     """One row per top category, with its `identifier` and its `child` branches."""
@@ -55,11 +57,10 @@ def category_brand_worklist(leaves: DataFrame, brands: DataFrame) -> DataFrame:
 
 def decode_category_pages(responses: DataFrame) -> DataFrame:
     """One row per listing of each category page, still as text. Ads are not read."""
-    request = ("run_at", "category_id", "brand_value")
-    listings = usable(responses).select(*request, F.inline("payload.data"))
+    listings = usable(responses).select(*PAGE, F.inline("payload.data"))
     return listings.withColumnsRenamed(CATEGORY_FIELDS)
 
 
 def label_category_listings(listings: DataFrame, worklist: DataFrame) -> DataFrame:
     """Add the categories and brand of every work list row that asked for the listing's page."""
-    return skew_join(listings, worklist.drop("slug"), ["run_at", "category_id", "brand_value"])
+    return skew_join(listings, worklist.drop("slug"), PAGE)

@@ -41,7 +41,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes that are themselves the smallest have no row.
     """
-    ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    ends = links.select(
+        F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
+    )
     edges = scratch_table(ends.filter(F.col("high") != F.col("low")).distinct(), "edges")
     while not _is_forest_of_stars(edges):
         edges = scratch_table(_small_star(_large_star(edges)), "edges")

@@ -67,7 +67,9 @@ def _extrapolate(steps: DataFrame) -> tuple[DataFrame, float]:
     weights = _least_squares(steps, gains, last)
     blended = last - sum(weight * gain for weight, gain in zip(weights, gains))
     norms = (norm(F.abs(residual)) for residual in (blended, last) for norm in (F.sum, F.max))
-    blended_sum, blended_max, last_sum, last_max = (size or 0.0 for size in steps.agg(*norms).first())
+    blended_sum, blended_max, last_sum, last_max = (
+        size or 0.0 for size in steps.agg(*norms).first()
+    )
 
     value = F.col("value") + sum(earlier)
     # The blend is best in the 2-norm only. Never losing in the 1-norm either ensures convergence.
@@ -88,7 +90,9 @@ def solve_fixed_point(
     `constant` holds `c` as `(node, value)` for every unknown. `M` applies the `factors` in turn,
     each a table of `(source, target, weight)`, and must shrink the 1-norm or the 2-norm.
     """
-    state = checkpoint(constant.select("node", F.lit(0.0).alias("value"), F.col("value").alias("r0")))
+    state = checkpoint(
+        constant.select("node", F.lit(0.0).alias("value"), F.col("value").alias("r0"))
+    )
     matrices = [_with_loops(factor, state) for factor in factors]
     for _ in range(max_cycles):
         state, residual = _extrapolate(_iterate(state, matrices))

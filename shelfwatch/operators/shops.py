@@ -69,6 +69,24 @@ def outline_pages(responses: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _with_last_page(rows: DataFrame, outline: DataFrame) -> DataFrame:
+    ends = outline.filter("is_last").groupBy(*CHAIN).agg(F.min("page").alias("last_page"))
+    return skew_join(rows, ends, CHAIN, "left")
+
+
+def next_pages(showcases: DataFrame, outline: DataFrame) -> DataFrame:
+    """The pages to request next so that the given showcases' chains become complete.
+
+    A missing page is due if it is the first or follows a present one, and is not past the last.
+    """
+    pages = checkpoint(outline.dropna(subset="page"))
+    chains = showcases.select(*CHAIN).dropna().distinct()
+    following = skew_join(pages, chains, CHAIN, "semi").select(*CHAIN, F.try_add("page", F.lit(1)))
+    due = chains.withColumn("page", F.lit(1)).union(following).join(pages, [*CHAIN, "page"], "anti")
+    is_needed = F.col("page") <= F.coalesce("last_page", "page")
+    return _with_last_page(due, pages).filter(is_needed).drop("last_page")
+
+
 def check_chains(outline: DataFrame) -> DataFrame:
     """One row per chain of `outline_pages`, with a `status` and what the price book keeps of it.
 
@@ -78,9 +96,8 @@ def check_chains(outline: DataFrame) -> DataFrame:
     """
     pages = checkpoint(outline)
     page, last_page = F.col("page"), F.col("last_page")
-    ends = pages.filter("is_last").groupBy(*CHAIN).agg(F.min("page").alias("last_page"))
     chains = (
-        skew_join(pages, ends, CHAIN, "left")
+        _with_last_page(pages, pages)
         .groupBy(*CHAIN, "last_page")
         .agg(
             F.count("page").alias("pages_present"),

@@ -62,14 +62,15 @@ def tiled_join(
 
     left, right = checkpoint(left), checkpoint(right)
     grid = tiles(left, "left_tile").join(tiles(right, "right_tile"), list(keys))
+    tile = [*keys, "left_tile", "right_tile"]
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
+        placed = (
             skew_join(side, grid, keys)
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)) + 1)
             .withColumn(other, F.explode(F.sequence(F.lit(1), other)))
         )
+        return spread(placed, *tile)
 
-    tile = [*keys, "left_tile", "right_tile"]
-    dealt = spread(place(left, "left_tile", "right_tile"), *tile)
-    return dealt.join(place(right, "right_tile", "left_tile"), tile).drop(*tile[-2:])
+    left, right = place(left, "left_tile", "right_tile"), place(right, "right_tile", "left_tile")
+    return left.join(right, tile).drop("left_tile", "right_tile")

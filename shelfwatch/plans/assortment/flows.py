@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.numbers import number
 from shelfwatch.operators import batches, categories
 from shelfwatch.operators.batches import Split
+from shelfwatch.operators.skew import skew_join
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources.schemas import CATEGORY_LISTINGS
 
@@ -25,6 +26,14 @@ def planned_pages(trees: DataFrame, facets: DataFrame, rules: Rules = DEFAULT_RU
     return categories.category_brand_worklist(leaves(trees), brands)
 
 
+def unanswered_pages(worklist: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each distinct request among `planned_pages` whose response is unusable or `missing`."""
+    requests = worklist.select(*categories.PAGE, "slug").dropna(subset="brand_value").distinct()
+    answers = pages.select(*categories.PAGE, "reason").fillna({"reason": "usable"}).distinct()
+    outcomes = skew_join(requests, answers, categories.PAGE, "left").fillna({"reason": "missing"})
+    return outcomes.filter(F.col("reason") != "usable")
+
+
 def category_listings(pages: DataFrame, worklist: DataFrame) -> Split:
     """The typed listings of the requested pages, and all listings that lack a number."""
     readable, rejects = batches.split_rejects(

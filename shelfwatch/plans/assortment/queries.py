@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.plans.assortment import flows
 from shelfwatch.plans.assortment.job import run_assortment
-from shelfwatch.sources.responses import FACETS, TREE
+from shelfwatch.sources.responses import CATEGORY_PAGE, FACETS, TREE
 from shelfwatch.sources.storage import scratch_folder
 from shelfwatch.sources.tables import Inputs
 
@@ -37,6 +37,12 @@ def category_brand_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return flows.planned_pages(inputs.responses(TREE), inputs.responses(FACETS))
 
 
+def category_page_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """The planned category pages that have no usable response, with the reason."""
+    pages = Inputs(spark, folder).parsed(CATEGORY_PAGE.shallow())
+    return flows.unanswered_pages(category_brand_worklist(spark, folder), pages)
+
+
 def category_assortment_load(spark: SparkSession, folder: str) -> DataFrame:
     """The whole assortment job: the listings per leaf and brand, as written."""
     written = run_assortment(spark, folder, scratch_folder(spark, "assortment"))

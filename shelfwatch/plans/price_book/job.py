@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.days import utc_day
+from shelfwatch.functions.days import falls_on, utc_day
 from shelfwatch.plans.price_book import flows
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources import sinks
@@ -34,6 +34,14 @@ def hand_over(rows: DataFrame, outputs: Outputs, feeds: Mapping[str, str] = FEED
         sinks.replace_days(dated.filter(condition), outputs.path(table), "date_key")
 
 
+def _unwritten(rows: DataFrame, outputs: Outputs, as_of: date | None) -> DataFrame:
+    """The rows that no earlier attempt has appended. The table has no partitions to replace."""
+    if not outputs.has(TABLE):
+        return rows
+    written = outputs.read(TABLE, PRICE_BOOK)
+    return rows.exceptAll(written.filter(falls_on("date", as_of)) if as_of else written)
+
+
 def _append_rows(
     inputs: Inputs, showcases: DataFrame, outputs: Outputs, as_of: date | None, rules: Rules
 ) -> DataFrame:
@@ -43,7 +51,7 @@ def _append_rows(
     rows = checkpoint(rows)
     broken_pages = distinct_responses(unusable(pages))
     outputs.reject(TABLE, unusable(showcases), broken_pages, broken_chains, unreadable)
-    sinks.append_table(rows.drop("shop_id"), outputs.path(TABLE))
+    sinks.append_table(_unwritten(rows.drop("shop_id"), outputs, as_of), outputs.path(TABLE))
     return rows
 
 
@@ -57,7 +65,8 @@ def run_price_book(
 ) -> DataFrame:
     """Append the runs of one day, or all runs, and return the whole written price book.
 
-    A shop that did not answer is logged as an error and holds up no other.
+    A shop that did not answer is logged as an error and holds up no other. Running the job
+    again, after a stop or once more pages have landed, appends only the rows that are missing.
     """
     inputs, outputs = Inputs(spark, input_folder), Outputs(spark, output_folder)
     showcases = checkpoint(inputs.responses(SHOWCASES, as_of))

@@ -39,6 +39,12 @@ def showcase_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return chosen.select("run_at", "shop_id", "source", "showcase_id", "title", "is_fallback")
 
 
+def shop_page_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop pages to request next; repeat until none is left and every chain is complete."""
+    outline = shops.outline_pages(Inputs(spark, folder).parsed(SHOP_PAGE))
+    return shops.next_pages(showcase_worklist(spark, folder), outline)
+
+
 def shop_page_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each showcase's pages all landed, and how much of it enters the price book."""
     return shops.check_chains(shops.outline_pages(Inputs(spark, folder).parsed(SHOP_PAGE)))

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import matching, offers
-from shelfwatch.operators.batches import latest_day, snapshot
+from shelfwatch.operators.batches import latest_day, snapshot, snapshot_days
 from shelfwatch.plans.price_check import flows, job, restart
 from shelfwatch.sources import schemas, sinks
 from shelfwatch.sources.outputs import Outputs
@@ -105,8 +105,9 @@ def match_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidates_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The candidates of every past day at that day's costs; a rerun replaces days of `target`."""
-    outputs = Outputs(spark, target)
-    sinks.replace_days(flows.candidates(Inputs(spark, folder), None), outputs.path("candidate_days"))
+    inputs, outputs = Inputs(spark, folder), Outputs(spark, target)
+    days = snapshot_days(inputs.history) if outputs.has("candidate_days") else ()
+    sinks.replace_days(flows.candidates(inputs, None), outputs.path("candidate_days"), days=days)
     return outputs.read("candidate_days", schemas.CANDIDATES)
 
 
@@ -145,8 +146,8 @@ def below_cost_report(spark: SparkSession, folder: str) -> DataFrame:
     def replace() -> int:
         day = latest_day(inputs.history)
         answered = flows.answered_offers(flows.candidates(inputs, day), inputs.parsed(DETAIL, day))
-        offers_of_day = flows.stock_offers(answered.good).good
-        return outputs.replace("report", flows.price_report(offers_of_day, inputs.catalog))
+        offer_history = checkpoint(flows.stock_offers(answered.good).good)
+        return job.replace_report(offer_history, inputs.catalog, outputs)
 
     outputs.log.run_stage("report", replace)
     return job.stored(outputs, "report")

@@ -2,7 +2,8 @@
 -- uses: history
 SELECT *,
     CAST(make_timestamp(epoch_us(scraped_at)) AS DATE) AS scrape_date,
-    try_cast(regexp_extract(replace(replace(price, 'Rp', ''), '.', ''), '^ *\d{1,15} *$') AS BIGINT) AS amount,
+    try_cast(regexp_extract(replace(replace(price, 'Rp', ''), '.', ''), '^ *\d{1,15} *$') AS BIGINT)
+        AS amount,
     coalesce(city IN (
         'Jakarta Selatan', 'Jakarta Pusat', 'Jakarta Barat', 'Jakarta Timur', 'Jakarta Utara',
         'Bogor', 'Kab. Bogor', 'Depok', 'Tangerang', 'Tangerang Selatan', 'Kab. Tangerang',

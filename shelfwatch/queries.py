@@ -1,4 +1,4 @@
-"""All queries by name. A query is a public function of `(spark, folder)` in one of these modules."""
+"""All queries by name: the public functions of `(spark, folder)` in the modules below."""
 
 import inspect
 from collections.abc import Callable

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.numbers import number
 from shelfwatch.operators.batches import timeline
 from shelfwatch.operators.order_statistics import add_rank, exact_quantiles
 from shelfwatch.operators.skew import skew_join
 from shelfwatch.rules import DEFAULT_RULES, Rules
-from shelfwatch.functions.numbers import number
 from shelfwatch.sources.responses import usable
 from shelfwatch.sources.storage import checkpoint
 
@@ -19,20 +19,24 @@ _LEVELS = ("main_category", "sub_category", "child_category")
 def assortment_rollup(listings: DataFrame) -> DataFrame:
     """Listings, brands, shops and prices of each run under every node of the category tree."""
     placed = checkpoint(
-        listings.dropna(subset="listing_id").select(
-            "scraped_at", *_LEVELS, "listing_id", "price_int", "shop_id", F.lower("brand").alias("brand")
-        )
+        listings.dropna(subset="listing_id")
+        .withColumn("brand", F.lower("brand"))
+        .select("scraped_at", *_LEVELS, "listing_id", "price_int", "shop_id", "brand")
     )
 
     def ancestor(depth: int) -> Column:
-        names = (F.when(F.lit(i < depth), F.col(name)).alias(name) for i, name in enumerate(_LEVELS))
+        names = (
+            F.when(F.lit(i < depth), F.col(name)).alias(name) for i, name in enumerate(_LEVELS)
+        )
         return F.struct("scraped_at", F.lit(depth).alias("depth"), *names)
 
     ancestors = F.array(*(ancestor(depth) for depth in range(len(_LEVELS) + 1)))
     under = placed.withColumn("node", F.explode(ancestors))
     lowest = under.groupBy("node", "listing_id").agg(F.min("price_int").alias("price"))
     counts = (F.count("*").alias("listings"), F.min("price").alias("lowest_price"))
-    prices = exact_quantiles(lowest.drop("listing_id"), ["node"], "price", {"median_price": 0.5}, counts)
+    prices = exact_quantiles(
+        lowest.drop("listing_id"), ["node"], "price", {"median_price": 0.5}, counts
+    )
     sellers = under.groupBy("node").agg(
         F.count_distinct("brand").alias("brands"), F.count_distinct("shop_id").alias("shops")
     )
@@ -44,7 +48,9 @@ def assortment_rollup(listings: DataFrame) -> DataFrame:
 def _demand(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct `listings` per group and their `reviews`, each listing at its greatest count."""
     once = listings.groupBy(*keys, "listing_id").agg(F.max("count_review").alias("reviews"))
-    return once.groupBy(*keys).agg(F.count("*").alias("listings"), F.sum("reviews").alias("reviews"))
+    return once.groupBy(*keys).agg(
+        F.count("*").alias("listings"), F.sum("reviews").alias("reviews")
+    )
 
 
 def brand_shares(listings: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH marked AS (
     SELECT *,
-        CASE WHEN starts_with(search_type, 'not found using new keyword: ') THEN search_type[30:] END
-            AS suggestion
+        CASE
+            WHEN starts_with(search_type, 'not found using new keyword: ') THEN search_type[30:]
+        END AS suggestion
     FROM listing_history
 ), best AS (
     SELECT product_id, keyword, suggestion AS top_suggestion,

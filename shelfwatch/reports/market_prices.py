@@ -13,6 +13,12 @@ from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources.storage import checkpoint
 
 _PRODUCT_DAY = ("product_id", "scrape_date")
+_QUARTILES = {
+    "lowest_price": 0.0,
+    "lower_quartile": 0.25,
+    "median_price": 0.5,
+    "upper_quartile": 0.75,
+}
 
 
 def _is_below_cost_per_item() -> Column:
@@ -49,7 +55,7 @@ def matched_daily_prices(
 
 
 def cheapest_shops(prices: DataFrame, top: int = 3) -> DataFrame:
-    """Per product, the `top` cheapest shops in one day's matched prices, each by its best listing."""
+    """Per product, the `top` cheapest shops in one day's prices, each by its best listing."""
     offers = checkpoint(
         prices.dropna(subset="shop_id")
         .groupBy("product_id", "shop_id")
@@ -69,7 +75,6 @@ def cheapest_shops(prices: DataFrame, top: int = 3) -> DataFrame:
 
 def price_position(prices: DataFrame, costs: DataFrame) -> DataFrame:
     """Per product and day, the quartiles of the matched prices and where our cost lies in them."""
-    quartiles = {"lowest_price": 0, "lower_quartile": 0.25, "median_price": 0.5, "upper_quartile": 0.75}
     slim = prices.select(*_PRODUCT_DAY, "price", "pack_count", "unit_price")
     counts = (
         F.count("*").alias("listings"),
@@ -78,8 +83,8 @@ def price_position(prices: DataFrame, costs: DataFrame) -> DataFrame:
     )
     with_cost = pricing.attach_daily_cost(slim, costs, "left")
     ratio = (F.col("cogs") / F.col("median_price")).alias("cost_ratio")
-    return exact_quantiles(with_cost, _PRODUCT_DAY, "unit_price", quartiles, counts).select(
-        *_PRODUCT_DAY, "listings", *quartiles, "cogs", ratio, "below_cost"
+    return exact_quantiles(with_cost, _PRODUCT_DAY, "unit_price", _QUARTILES, counts).select(
+        *_PRODUCT_DAY, "listings", *_QUARTILES, "cogs", ratio, "below_cost"
     )
 
 
@@ -104,10 +109,11 @@ def undercutting_shops(prices: DataFrame, costs: DataFrame) -> DataFrame:
         _is_below_cost_per_item().alias("undercuts"),
         (F.col("unit_price") / F.col("cogs")).alias("ratio"),
     )
+    undercut_product = F.when(F.col("undercuts"), F.col("product_id"))
     counts = (
         F.count("*").alias("sightings"),
         F.count_distinct("product_id").alias("products"),
-        F.count_distinct(F.when(F.col("undercuts"), F.col("product_id"))).alias("undercut_products"),
+        F.count_distinct(undercut_product).alias("undercut_products"),
         F.avg(F.col("undercuts").cast("int")).alias("undercut_share"),
     )
     shops = exact_quantiles(sightings, ["shop_id"], "ratio", {"median_ratio": 0.5}, counts)
@@ -121,7 +127,8 @@ def unit_price_comparison(
 
     def measured(df: DataFrame, name: str, quantity: str) -> DataFrame:
         base_unit, amount = measure(name)
-        return with_computed(df, base_unit=base_unit, **{quantity: amount}).filter(F.col(quantity) > 0)
+        rows = with_computed(df, base_unit=base_unit, **{quantity: amount})
+        return rows.filter(F.col(quantity) > 0)
 
     names = catalog.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
     key = ("product_id", "listing_id", "listing_name", "price")
@@ -132,7 +139,8 @@ def unit_price_comparison(
         ["product_id", "base_unit"],
     )
     packs = matching.add_pack_count(comparable).filter(F.col("pack_count") > 0)
-    alike = matching.similar_pairs(matching.score_name_pairs(packs, rules=rules), rules.clear_similarity)
+    scored = matching.score_name_pairs(packs, rules=rules)
+    alike = matching.similar_pairs(scored, rules.clear_similarity)
     quantity = F.col("content") * F.col("pack_count")
     compared = pricing.attach_daily_cost(alike, costs, "left").select(
         *key,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.names import words
@@ -55,7 +55,7 @@ def threshold_quality(
     pairs = matching.add_sizes(matching.score_name_pairs(checked, rules=rules))
     is_match = F.col("is_match")
 
-    def confusion(threshold: int, with_size: bool):
+    def confusion(threshold: int, with_size: bool) -> Column:
         accepted = (F.col("similarity") > threshold) & (matching.sizes_agree() | (not with_size))
         return F.struct(
             F.lit(threshold).alias("threshold"),

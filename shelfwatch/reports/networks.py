@@ -18,7 +18,8 @@ def product_groups(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     A listing links its products to the smallest of them, never to each other.
     """
     shown = history.select(*matching.TITLE, "listing_id").dropna().distinct()
-    similar = matching.similar_pairs(matching.score_name_pairs(shown, rules=rules), rules.match_similarity)
+    scored = matching.score_name_pairs(shown, rules=rules)
+    similar = matching.similar_pairs(scored, rules.match_similarity)
     ties = checkpoint(similar.select("product_id", "listing_id"))
     anchors = ties.groupBy("listing_id").agg(F.min("product_id").alias("anchor"))
     links = skew_join(ties, anchors, ["listing_id"]).select("product_id", "anchor")
@@ -42,7 +43,7 @@ def shop_rivals(history: DataFrame, top: int = 5, min_shared: int = 2) -> DataFr
 
 
 def price_leaders(prices: DataFrame, damping: float = 0.85) -> DataFrame:
-    """PageRank of the shops, where every dearer shop points to the cheapest of a product and day."""
+    """PageRank of the shops, where dearer shops point to the cheapest of each product and day."""
     contest = ("product_id", "scrape_date")
     offers = checkpoint(
         prices.dropna(subset="shop_id")

@@ -3,7 +3,7 @@
 Every window here runs over rows already reduced to one per day, so the calendar bounds it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.batches import timeline
@@ -64,7 +64,8 @@ def category_price_index(history: DataFrame) -> DataFrame:
         )
     )
     index = 100 * F.exp(F.sum("log_ratio").over(by_day))
-    return days.withColumns({"day_ratio": F.exp("log_ratio"), "price_index": index}).drop("log_ratio")
+    chained = days.withColumns({"day_ratio": F.exp("log_ratio"), "price_index": index})
+    return chained.drop("log_ratio")
 
 
 def price_outliers(history: DataFrame, deviations: int = 5) -> DataFrame:
@@ -98,7 +99,7 @@ def listing_churn(history: DataFrame) -> DataFrame:
     )
     calendar = timeline(by_gap, "scrape_date").join(before, "previous", "left")
 
-    def listings(condition):
+    def listings(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     stayed = listings(F.col("last_seen") == F.col("previous"))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import batches, categories, offers, shops
+from shelfwatch.operators import batches, categories, offers
 from shelfwatch.plans.assortment import flows as assortment_flows
 from shelfwatch.plans.price_book import flows as price_book_flows
 from shelfwatch.plans.price_check import flows as price_check_flows
@@ -111,7 +111,8 @@ def unit_price_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The latest prices against our cost per 100 g, ml or sheets, so that any sizes compare."""
     inputs = Inputs(spark, folder)
     day = batches.latest_day(inputs.history)
-    listings, costs = batches.snapshot(inputs.history, day), batches.current_period(inputs.costs, day, "day")
+    listings = batches.snapshot(inputs.history, day)
+    costs = batches.current_period(inputs.costs, day, "day")
     return market_prices.unit_price_comparison(listings, inputs.catalog, costs)
 
 
@@ -126,7 +127,8 @@ def candidate_changes(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     days = batches.snapshot_days(inputs.history)[-2:] or [batches.NO_DAY]
     costs = inputs.costs.filter(F.col("date_key").isin(days))
-    gaps = price_check_flows.daily_gaps(batches.snapshot(inputs.history, *days), costs, inputs.catalog)
+    listings = batches.snapshot(inputs.history, *days)
+    gaps = price_check_flows.daily_gaps(listings, costs, inputs.catalog)
     return undercuts.candidate_changes(gaps, days[-1])
 
 

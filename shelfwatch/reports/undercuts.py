@@ -38,7 +38,9 @@ def undercut_streaks(shortlist: DataFrame, days: Sequence[date]) -> DataFrame:
     day_number = F.array_position(F.lit(list(days)).cast("array<date>"), F.col("scrape_date"))
     undercut_number = F.row_number().over(Window.partitionBy("product_id").orderBy("scrape_date"))
     # Within a stretch both numbers rise together, so their difference names it.
-    stretches = urls.select(*product_day).distinct().withColumn("stretch", day_number - undercut_number)
+    stretches = (
+        urls.select(*product_day).distinct().withColumn("stretch", day_number - undercut_number)
+    )
     return (
         skew_join(urls, stretches, product_day)
         .groupBy("product_id", "stretch")

@@ -34,8 +34,9 @@ class KeyedTable:
     def live_folders(self) -> list[str]:
         """The folders that make up the present state, newest first. Older ones may be archived."""
         live = []
-        for name in sorted(storage.child_names(self.spark, self.path), reverse=True):
-            if _FOLDER.fullmatch(name) and storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+        folders = filter(_FOLDER.fullmatch, storage.child_names(self.spark, self.path))
+        for name in sorted(folders, reverse=True):
+            if storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 live.append(name)
                 if name.endswith("whole"):
                     break
@@ -87,6 +88,8 @@ class KeyedTable:
     def _newest(self, parts: Sequence[DataFrame]) -> DataFrame:
         if len(parts) < 2:
             return parts[0] if parts else empty_table(self.spark, self.layout)
-        aged = union_batches(*(part.withColumn("age", F.lit(age)) for age, part in enumerate(parts)))
+        aged = union_batches(
+            *(part.withColumn("age", F.lit(age)) for age, part in enumerate(parts))
+        )
         newest = F.min_by(F.struct(*self.layout), "age").alias("row")
         return aged.groupBy(*self.keys).agg(newest).select("row.*")

@@ -33,9 +33,13 @@ class Outputs:
         """Where an output table lies."""
         return f"{self.folder}/{table}"
 
+    def has(self, table: str) -> bool:
+        """Whether a table has been written."""
+        return storage.exists(self.spark, self.path(table))
+
     def read(self, table: str, layout: Layout) -> DataFrame:
         """An output table as stored; without rows if nothing has been written to it yet."""
-        if not storage.exists(self.spark, self.path(table)):
+        if not self.has(table):
             return empty_table(self.spark, layout)
         return scan_table(self.spark, self.path(table), layout)
 

@@ -73,7 +73,9 @@ def similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Each title with every catalog brand of its product."""
-    return catalog.attach_catalog(_titles(spark, folder), Inputs(spark, folder).catalog, ["brand_name"])
+    return catalog.attach_catalog(
+        _titles(spark, folder), Inputs(spark, folder).catalog, ["brand_name"]
+    )
 
 
 def resolve_brand(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,8 @@ def in_stock(spark: SparkSession, folder: str) -> DataFrame:
 def attach_offers(spark: SparkSession, folder: str) -> DataFrame:
     """The offers that answer the shortlist of any day, each with its candidate."""
     shortlist = flows.shortlisted(flows.candidates(Inputs(spark, folder), None))
-    return offers.attach_offers(shortlist, offers_with_fallback(spark, folder)).select(*STOCK_OFFERS)
+    answered = offers.attach_offers(shortlist, offers_with_fallback(spark, folder))
+    return answered.select(*STOCK_OFFERS)
 
 
 def report_gap(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,9 @@ from shelfwatch.plans.price_check.queries import DEFAULT_AS_OF, LISTING_OVERVIEW
 from shelfwatch.sources.responses import search_format
 from shelfwatch.sources.tables import Inputs
 
-_RESULT = ("run_at", "product_id", "keyword", "search_type", "id", "name", "price", "url", "shop.city")
+_RESULT = (
+    "run_at", "product_id", "keyword", "search_type", "id", "name", "price", "url", "shop.city"
+)
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:

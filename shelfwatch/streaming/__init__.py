@@ -1,7 +1,7 @@
 """The same work on rows as they land, with Structured Streaming.
 
 Every job takes streaming DataFrames and returns a writer, ready for a trigger and `start()`. Its
-progress is saved beside its tables, and a batch that is replayed after a crash writes nothing twice.
+progress is saved beside its tables, and a batch replayed after a crash writes nothing twice.
 
 No row is dropped for being late unless a job is given a `horizon`, such as `"7 days"`. Spark then
 forgets its state for older event times, which otherwise grows with the stream.

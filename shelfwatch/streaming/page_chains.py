@@ -20,7 +20,9 @@ RELEASED_CHAINS = {
     "distinct_listings": "bigint",
 }
 
-_ARRIVED_PAGES = {**_CHAIN_LAYOUT, "page": "int", "is_last": "boolean", "listing_ids": "array<string>"}
+_ARRIVED_PAGES = {
+    **_CHAIN_LAYOUT, "page": "int", "is_last": "boolean", "listing_ids": "array<string>"
+}
 
 
 def _complete_chains(pages: DataFrame) -> DataFrame:

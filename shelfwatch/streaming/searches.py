@@ -24,21 +24,24 @@ SIGHTING_DETAILS = {
 }
 
 
-def ingest_searches(landed: DataFrame, outputs: Outputs, horizon: str | None = None) -> DataStreamWriter:
+def ingest_searches(
+    landed: DataFrame, outputs: Outputs, horizon: str | None = None
+) -> DataStreamWriter:
     """Append each response's listings to `listings` once, however often and late it lands.
 
     The stream's state holds only the keys of the responses seen.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        job.append_listings(batch, Outputs(batch.sparkSession, outputs.folder, feeds.load_id(batch_id)))
+        job.append_listings(batch, Outputs(outputs.spark, outputs.folder, feeds.load_id(batch_id)))
 
     parsed = feeds.within(responses.parse_responses(landed, responses.SEARCH), "run_at", horizon)
     return feeds.batchwise(responses.distinct_responses(parsed), outputs, "listings", write)
 
 
 def _sightings(landed: DataFrame, horizon: str | None) -> DataFrame:
-    listings = flows.search_listings(responses.parse_responses(landed, responses.search_format(["url"])))
+    parsed = responses.parse_responses(landed, responses.search_format(["url"]))
+    listings = flows.search_listings(parsed)
     sightings = listings.select("scraped_at", "scrape_date", "product_id", "url").dropna()
     return feeds.within(sightings, "scraped_at", horizon).dropDuplicates()
 
@@ -70,7 +73,8 @@ def join_details(
     Streams have no adaptive skew handling, so a url's sightings are spread over `salts` tasks;
     that number must stay the same across restarts.
     """
-    sightings = _sightings(searches, horizon).withColumn("salt", F.pmod(F.hash("product_id"), salts))
+    salt = F.pmod(F.hash("product_id"), salts)
+    sightings = _sightings(searches, horizon).withColumn("salt", salt)
     summaries = _detail_summaries(details, horizon, rules).withColumn(
         "detail_salt", F.explode(F.lit(list(range(salts))))
     )

@@ -4,7 +4,9 @@ WITH seen(listing_id, source, trust, name, price, seen_at) AS (
     UNION ALL
     SELECT listing_id, 'category', 2, name,
         try_cast(regexp_extract(digits, '^ *\d{1,15} *$') AS BIGINT), run_at
-    FROM (SELECT *, replace(replace(price, 'Rp', ''), '.', '') AS digits FROM category_page_listings)
+    FROM (
+        SELECT *, replace(replace(price, 'Rp', ''), '.', '') AS digits FROM category_page_listings
+    )
     UNION ALL
     SELECT listing_id, 'search', 3, listing_name, amount, scraped_at FROM sightings
 )

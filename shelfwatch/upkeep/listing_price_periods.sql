@@ -2,7 +2,8 @@
 WITH observed AS (
     SELECT listing_id, scraped_at, min(amount) AS price,
         row_number() OVER (PARTITION BY listing_id ORDER BY scraped_at)
-            - row_number() OVER (PARTITION BY listing_id, min(amount) ORDER BY scraped_at) AS stretch
+            - row_number() OVER (PARTITION BY listing_id, min(amount) ORDER BY scraped_at)
+            AS stretch
     FROM sightings
     WHERE listing_id IS NOT NULL AND amount IS NOT NULL
     GROUP BY listing_id, scraped_at

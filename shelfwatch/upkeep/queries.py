@@ -67,9 +67,10 @@ def listing_master_merge(spark: SparkSession, folder: str, target: str | None =
     inputs = Inputs(spark, folder)
     in_shops = decode_shop_pages(inputs.parsed(responses.SHOP_PAGE))
     category_pages = inputs.parsed(responses.category_page_format(["name", "price"]))
+    in_categories = decode_category_pages(category_pages)
     master = history.listing_master(
         shop=in_shops.select("product_id", "run_at", "name", "price.text_idr"),
-        category=decode_category_pages(category_pages).select("listing_id", "run_at", "name", "price"),
+        category=in_categories.select("listing_id", "run_at", "name", "price"),
         search=inputs.history.select("listing_id", "scraped_at", "listing_name", "price"),
     )
     return Outputs(spark, target).publish("listing_master", master)

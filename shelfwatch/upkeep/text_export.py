@@ -30,8 +30,10 @@ _ROWS_PER_FILE = 500_000
 def export_history(history: DataFrame, folder: str) -> None:
     """Write one subfolder per `scrape_date`, with `shop` as JSON. Days are replaced as a whole."""
     flat = history.withColumn("shop", F.to_json("shop", {"ignoreNullFields": "false"}))
-    writer = by_day(flat.select(*DAILY_HISTORY)).write.partitionBy("scrape_date").mode("overwrite")
-    writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_ROWS_PER_FILE, **_CSV).csv(folder)
+    writer = by_day(flat.select(*DAILY_HISTORY)).write.options(
+        partitionOverwriteMode="dynamic", maxRecordsPerFile=_ROWS_PER_FILE, **_CSV
+    )
+    writer.partitionBy("scrape_date").mode("overwrite").csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,7 +92,9 @@ def price_error_ratio(listings: pd.DataFrame) -> float:
     """The median log error on held-out listings, over that of the median training price."""
     held_out, typical = listings[listings.held_out], listings[~listings.held_out].price.median()
     learned, constant = (
-        np.log(guess / held_out.price).abs().median() for guess in (held_out.predicted_price, typical)
+        np.log(guess / held_out.price).abs().median() for guess in (
+            held_out.predicted_price, typical
+        )
     )
     return learned / constant
 
@@ -105,7 +107,9 @@ def forecast_error_ratio(products: pd.DataFrame) -> float:
 
 def segment_quality(shops: pd.DataFrame) -> tuple[float, float]:
     """The share of shops nearest to their own segment, and the variance left within segments."""
-    axes = pd.concat([np.log(shops.listings), np.log(shops.typical_price), shops.promo_share], axis=1)
+    axes = pd.concat(
+        [np.log(shops.listings), np.log(shops.typical_price), shops.promo_share], axis=1
+    )
     points = ((axes - axes.mean()) / axes.std(ddof=0)).fillna(0)
     means = points.groupby(shops.segment).mean()
     own = ((points.to_numpy() - means.loc[shops.segment].to_numpy()) ** 2).sum(axis=1)

@@ -60,7 +60,15 @@ _LISTING_IDS = (*map(str, range(3, 17)), "", None)
 _SHOP_IDS = ("s1", "s1", "s2", "s3", "s4", "S5", "", "ß", None)
 _LABELS = (
     *["4 terjual", "40 terjual", "100+ terjual", "250 terjual"] * 3,
-    *("2,5rb terjual", "1rb+ terjual", "Terjual 8", "terjual", "1,2345RB TERJUAL", "Hemat 5%", None),
+    *(
+        "2,5rb terjual",
+        "1rb+ terjual",
+        "Terjual 8",
+        "terjual",
+        "1,2345RB TERJUAL",
+        "Hemat 5%",
+        None,
+    ),
     *("9" * 16 + " terjual", "3,9 terjual"),
 )
 _DATES = (
@@ -69,7 +77,17 @@ _DATES = (
 )
 # Damaged on purpose.
 _DAMAGED_BODIES = (
-    *(None, "", " \n", "<html>busy</html>", '{"data":{"x":[1,', "[]", "null", "{} {}", '{"data":{}}'),
+    *(
+        None,
+        "",
+        " \n",
+        "<html>busy</html>",
+        '{"data":{"x":[1,',
+        "[]",
+        "null",
+        "{} {}",
+        '{"data":{}}',
+    ),
     *('{"errors":[{"message":"busy"}],"data":null}', '{"errors":[],"data":null}', '{"data":7}'),
 )
 
@@ -91,7 +109,11 @@ class _Marketplace(random.Random):
     def record(self, **fields) -> dict:
         """A JSON object in which any field may be null or absent."""
         fates = {name: self.random() for name in fields}
-        return {name: v if fates[name] > 0.04 else None for name, v in fields.items() if fates[name] > 0.02}
+        return {
+            name: v if fates[name] > 0.04 else None
+            for name, v in fields.items()
+            if fates[name] > 0.02
+        }
 
     def with_repeats(self, rows: Iterable) -> list:
         repeated = [row for row in rows for _ in range(self.pick(1, 1, 1, 1, 2, 3))]
@@ -151,7 +173,9 @@ class _Marketplace(random.Random):
                 categoryName="Mie",
                 url=self.choice(_URLS),
                 shop=self.record(shopId=self.pick(5, "s1"), name="Toko", city=self.choice(_CITIES)),
-                **{self.pick("extra", "Extra", "a.b"): self.pick([1], {"a": 1}, True, 1e-9, "null")},
+                **{
+                    self.pick("extra", "Extra", "a.b"): self.pick([1], {"a": 1}, True, 1e-9, "null")
+                },
             )
 
         def group() -> dict:
@@ -172,12 +196,16 @@ class _Marketplace(random.Random):
         def entry() -> dict:
             name, price, stock = offer()
             children = self.some(child, 3)
-            return self.record(name=name, price={"value": price}, stock={"value": stock}, children=children)
+            return self.record(
+                name=name, price={"value": price}, stock={"value": stock}, children=children
+            )
 
         def component() -> dict:
             name = self.pick(*["product_content", "new_variant_options"] * 2, "product_media")
             if name == "product_media":
-                return {"name": name, "data": self.pick([{"price": 5, "stock": [1]}], ["a", {}], [[]])}
+                return {
+                    "name": name, "data": self.pick([{"price": 5, "stock": [1]}], ["a", {}], [[]])
+                }
             return self.record(name=name, data=self.some(entry, 2))
 
         return self.record(components=self.some(component, 6))
@@ -189,10 +217,14 @@ class _Marketplace(random.Random):
             return self.record(id=leaf_id, name=self.pick("Mie", "Mie", "mie"), url=url)
 
         def branch() -> dict:
-            return self.record(name=self.pick("Kering", "Kering", "Basah"), child=self.some(leaf, 4))
+            return self.record(
+                name=self.pick("Kering", "Kering", "Basah"), child=self.some(leaf, 4)
+            )
 
         def top() -> dict:
-            return self.record(identifier=self.pick("dapur", "dapur", "bayi"), child=self.some(branch, 3))
+            return self.record(
+                identifier=self.pick("dapur", "dapur", "bayi"), child=self.some(branch, 3)
+            )
 
         return self.record(categories=self.some(top, 3))
 
@@ -203,7 +235,9 @@ class _Marketplace(random.Random):
             return self.record(name=name, value=self.pick(1, "2", "3"), child=nested)
 
         def facet() -> dict:
-            return self.record(title=self.pick(*["Merek"] * 4, "merek"), options=self.some(option, 4))
+            return self.record(
+                title=self.pick(*["Merek"] * 4, "merek"), options=self.some(option, 4)
+            )
 
         return self.record(filter=self.some(facet, 3))
 
@@ -224,7 +258,9 @@ class _Marketplace(random.Random):
 
     def showcase_payload(self, _shop_id: str) -> dict:
         def shelf() -> dict:
-            return self.record(id=self.pick(1, "2"), title=self.pick("Mie", "Teh"), type=self.pick(1, 1, 2))
+            return self.record(
+                id=self.pick(1, "2"), title=self.pick("Mie", "Teh"), type=self.pick(1, 1, 2)
+            )
 
         return self.record(result=self.some(shelf, 4))
 
@@ -243,7 +279,9 @@ class _Marketplace(random.Random):
                 price=self.record(text_idr=self.choice(_PRICES)),
                 campaign=campaign,
                 label_groups=self.some(lambda: self.record(title=self.choice(_LABELS)), 3),
-                stats=self.record(reviewCount=self.choice(_NUMBERS), rating=self.pick(4.5, "5", "NaN")),
+                stats=self.record(
+                    reviewCount=self.choice(_NUMBERS), rating=self.pick(4.5, "5", "NaN")
+                ),
             )
 
         items = self.some(item, 5)
@@ -263,7 +301,9 @@ def write_odd_tables(folder: Path, seed: int) -> str:
         folder,
         own_products=market.with_repeats(market.catalog_row(p) for p in (*products[:-1], 0, 1, 3)),
         product_priorities=market.with_repeats(
-            (*key, market.pick("A", "B", None)) for key in product(products, months) if market.random() < 0.6
+            (
+                *key, market.pick("A", "B", None)
+            ) for key in product(products, months) if market.random() < 0.6
         ),
         product_costs=market.with_repeats(
             (*key, (cost := market.choice(_COSTS)) and Decimal(cost))
@@ -277,10 +317,14 @@ def write_odd_tables(folder: Path, seed: int) -> str:
         search_responses=market.landed(responses.SEARCH, searches, market.search_payload),
         detail_responses=market.landed(responses.DETAIL, details, market.detail_payload),
         tree_responses=market.landed(responses.TREE, product(_TREE_RUNS * 5), market.tree_payload),
-        facet_responses=market.landed(responses.FACETS, product(_TREE_RUNS, "1234"), market.facet_payload),
+        facet_responses=market.landed(
+            responses.FACETS, product(_TREE_RUNS, "1234"), market.facet_payload
+        ),
         category_responses=market.landed(
             responses.CATEGORY_PAGE, product(_TREE_RUNS, "1234", "123"), market.category_payload
         ),
-        showcase_responses=market.landed(responses.SHOWCASES, product(_SHOP_RUNS, shops), market.showcase_payload),
+        showcase_responses=market.landed(
+            responses.SHOWCASES, product(_SHOP_RUNS, shops), market.showcase_payload
+        ),
         shop_page_responses=market.landed(responses.SHOP_PAGE, pages, market.page_payload),
     )

@@ -24,7 +24,9 @@ def test_listings_get_their_leaf_and_brand_and_a_day_loads_once(spark, tables, o
             for run in (at(1), at(8))
             for leaf, title in facets.items()
         ],
-        category_responses=[(at(8), *key, page) for key in ("17", "18", "27")] + [(at(1), "1", "7", page)],
+        category_responses=[
+            (at(8), *key, page) for key in ("17", "18", "27")
+        ] + [(at(1), "1", "7", page)],
     )
     for _ in range(2):
         written = run_assortment(spark, folder, outputs.folder, date(2024, 1, 8))

@@ -53,3 +53,8 @@ def test_the_price_check_never_guesses_its_day(capsys):
     with pytest.raises(SystemExit):
         cli.main(["price-check", "--input", "in", "--output", "out"])
     assert "--as-of" in capsys.readouterr().err
+
+
+def test_an_option_that_a_query_lacks_is_refused():
+    with pytest.raises(SystemExit, match="listing_churn does not take --as-of"):
+        cli.main(["query", "listing_churn", "--input", "in", "--as-of", "2024-01-02"])

@@ -37,9 +37,13 @@ def test_market_reach_is_within_five_percent(spark, folder):
     for category, rows in stated("sightings", folder).groupby("category_name"):
         days = rows.scrape_date
         weeks = days.map(lambda day: day - timedelta(day.weekday()))
-        for grain, starts in {"day": days, "week": weeks, "all": days.where(days != days, days.min())}.items():
+        for grain, starts in {
+            "day": days, "week": weeks, "all": days.where(days != days, days.min())
+        }.items():
             for start, period in rows.groupby(starts):
-                exact[category, grain, start] = (period.listing_id.nunique(), period.shop_id.nunique())
+                exact[category, grain, start] = (
+                    period.listing_id.nunique(), period.shop_id.nunique()
+                )
     estimated = queries.approx_market_reach(spark, folder).collect()
     assert sorted(row[:3] for row in estimated) == sorted(exact)
     assert all(row[3:] == pytest.approx(exact[row[:3]], rel=0.05, abs=2) for row in estimated)
@@ -62,7 +66,9 @@ def test_price_quantiles_are_within_one_percent_of_their_rank(spark, folder):
     priced = stated("sightings", folder).query("amount > 0")
     exact = priced.groupby(["category_name", "scrape_date"]).amount.agg(sorted).to_dict()
     estimated = queries.approx_price_quantiles(spark, folder).collect()
-    assert sorted(row[:3] for row in estimated) == sorted((*key, len(v)) for key, v in exact.items())
+    assert sorted(row[:3] for row in estimated) == sorted(
+        (*key, len(v)) for key, v in exact.items()
+    )
     for row in estimated:
         amounts, slack = exact[row[:2]], row.sightings / 100 + 1
         for share, value in zip((0.1, 0.5, 0.9, 0.99), row[3:]):

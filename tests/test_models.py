@@ -71,35 +71,53 @@ def test_segments_are_tight(spark, folder, sample_folder):
 
 def test_held_out_verdicts_change_no_probability(spark, odd_folder, tables):
     history = records(odd_folder, "listing_history")
-    flipped = [row | {"same_product": False} if row["product_id"] % 5 == 0 else row for row in history]
+    flipped = [
+        row | {"same_product": False} if row["product_id"] % 5 == 0 else row for row in history
+    ]
     changed = tables(listing_history=flipped, own_products=records(odd_folder, "own_products"))
-    before, after = (queries.learned_listing_match(spark, f).drop("label") for f in (odd_folder, changed))
+    before, after = (
+        queries.learned_listing_match(spark, f).drop("label") for f in (odd_folder, changed)
+    )
     assert_rows(after, rows_of(before), tolerance=1e-6)
 
 
 def test_the_target_day_changes_no_forecast(spark, odd_folder, tables):
     history, costs = (records(odd_folder, table) for table in ("listing_history", "product_costs"))
     changed = tables(
-        listing_history=[row for row in history if row["scraped_at"] < at(12, 0)] + [sighting(scraped_at=at(12))],
+        listing_history=[
+            row for row in history if row["scraped_at"] < at(12, 0)
+        ] + [sighting(scraped_at=at(12))],
         product_costs=[row for row in costs if row["date_key"] < date(2024, 1, 12)],
         own_products=records(odd_folder, "own_products"),
     )
-    before, after = (queries.undercut_forecast(spark, f).drop("undercut") for f in (odd_folder, changed))
+    before, after = (
+        queries.undercut_forecast(spark, f).drop("undercut") for f in (odd_folder, changed)
+    )
     assert_rows(after, rows_of(before), tolerance=1e-6)
 
 
 def test_held_out_categories_are_never_predicted(spark, tables):
     listings = {"1": ("Teh Celup", "Minuman"), "2": ("Sabun", "Mandi"), "3": ("Sampo", "Mandi")}
     listings |= {"5": ("TEH celup", "Rahasia"), "6": (None, None)}
-    history = [sighting(name, listing_id=key, category_name=label) for key, (name, label) in listings.items()]
+    history = [
+        sighting(name, listing_id=key, category_name=label)
+        for key, (name, label) in listings.items()
+    ]
     result = queries.listing_category_model(spark, tables(listing_history=history))
-    assert_rows(result.filter("listing_id > '3'"), [("5", "Rahasia", True, "Minuman"), ("6", None, False, "Mandi")])
+    assert_rows(
+        result.filter("listing_id > '3'"),
+        [("5", "Rahasia", True, "Minuman"), ("6", None, False, "Mandi")],
+    )
 
 
 def test_held_out_prices_are_never_learned(spark, tables):
     def predicted(prices):
-        page = body(CATEGORY_PAGE, {"data": [{"id": key, "priceInt": v} for key, v in prices.items()]})
-        result = queries.listing_price_model(spark, tables(category_responses=[(at(1), "c", "b", page)]))
+        page = body(
+            CATEGORY_PAGE, {"data": [{"id": key, "priceInt": v} for key, v in prices.items()]}
+        )
+        result = queries.listing_price_model(
+            spark, tables(category_responses=[(at(1), "c", "b", page)])
+        )
         return result.select("predicted_price")
 
     assert_rows(predicted({1: 2000, 5: 999_999}), zip([2000.0, 2000.0]))

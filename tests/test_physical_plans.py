@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 import shelfwatch
+from shelfwatch.functions.days import utc_day
 from shelfwatch.operators.batches import latest_snapshot
 from shelfwatch.operators.skew import skew_join
 from shelfwatch.plans.price_check import flows
 from shelfwatch.queries import QUERIES
+from shelfwatch.sources.responses import DETAIL
 from shelfwatch.sources.schemas import DAILY_HISTORY
+from shelfwatch.sources.sinks import replace_days
 from shelfwatch.sources.tables import Inputs
+from tests.compare import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -28,14 +32,20 @@ def explained(capsys, set_conf):
 
 
 def test_the_library_forces_no_broadcast_and_runs_no_python_on_executors():
-    risky = re.compile(r"broadcast\(|crossJoin|localCheckpoint|udf|InPandas|\.rdd|collect\(\)|toPandas")
+    risky = re.compile(
+        r"broadcast\(|crossJoin|localCheckpoint|udf|InPandas|\.rdd|collect\(\)|toPandas"
+    )
     sources = Path(shelfwatch.__file__).parent.rglob("*.py")
     assert [path.name for path in sources if risky.search(path.read_text(encoding="utf-8"))] == []
 
 
-def test_one_days_candidates_read_only_that_day_and_the_columns_they_need(spark, sample_folder, explained):
+def test_one_days_candidates_read_only_that_day_and_the_columns_they_need(
+    spark, sample_folder, explained
+):
     plan = explained(flows.candidates(Inputs(spark, sample_folder), date(2024, 1, 12)))
-    for pushed in ("GreaterThanOrEqual(scraped_at", "In(shop.city", "EqualTo(date_key", "EqualTo(month_year"):
+    for pushed in (
+        "GreaterThanOrEqual(scraped_at", "In(shop.city", "EqualTo(date_key", "EqualTo(month_year"
+    ):
         assert pushed in plan
     assert "shop:struct<city:string>" in plan
     assert "original_price" not in plan
@@ -48,6 +58,20 @@ def test_the_latest_snapshot_reads_one_partition(spark, odd_folder, outputs, exp
     assert re.search(r"PartitionFilters: \[[^]]*scrape_date#\d+ = 2024-01-12", plan)
 
 
+def test_partitioned_inputs_are_read_by_day(spark, odd_folder, outputs, explained):
+    flat, by_day = Inputs(spark, odd_folder), Inputs(spark, outputs.folder)
+    replace_days(flat.history, by_day.path("listing_history"))
+    dated = flat.landed(DETAIL).withColumn("run_date", utc_day("run_at"))
+    replace_days(dated, by_day.path(DETAIL.table), "run_date")
+
+    def last_day(inputs):
+        return latest_snapshot(inputs.history), inputs.landed(DETAIL, date(2024, 1, 12))
+
+    for pruned, filtered in zip(last_day(by_day), last_day(flat)):
+        assert re.search(r"PartitionFilters: \[[^]]*_date#\d+ = 2024-01-12", explained(pruned))
+        assert_rows(pruned, rows_of(filtered))
+
+
 def test_filtering_on_the_score_does_not_compute_it_again(spark, sample_folder, explained):
     assert explained(QUERIES["shortlist"](spark, sample_folder)).count("regexp_extract_all") == 2
 
@@ -69,7 +93,9 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, set_conf, expla
             "spark.sql.shuffle.partitions": 32,
         }
     )
-    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 997) AS key", "hash(id) AS value")
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 997) AS key", "hash(id) AS value"
+    )
     lowest = rows.groupBy("key").agg(F.min("value").alias("lowest"))
 
     def is_split(join) -> bool:

@@ -23,7 +23,9 @@ def test_chains_need_every_page_up_to_the_first_last_one(spark, tables):
     }
     pages = [(at(6), "s", name, *page) for name, chain in chains.items() for page in chain.items()]
     assert_rows(
-        queries.shop_page_chains(spark, tables(shop_page_responses=pages * 2)).drop("run_at", "shop_id"),
+        queries.shop_page_chains(
+            spark, tables(shop_page_responses=pages * 2)
+        ).drop("run_at", "shop_id"),
         [
             ("one beyond", "complete", 4, 2, 3, 5),
             ("empty end", "complete", 2, 2, 2, 2),
@@ -35,18 +37,39 @@ def test_chains_need_every_page_up_to_the_first_last_one(spark, tables):
     )
 
 
+def test_the_next_pages_start_continue_or_mend_a_chain(spark, tables):
+    chains = {"new": {}, "open": {1: MORE}, "gap": {1: "", 2: MORE, 5: LAST}, "done": {1: LAST}}
+    folder = tables(
+        tracked_shops=[("s", "Toko")],
+        showcase_responses=[(at(6), "s", showcase_body(*((name, name, 1) for name in chains)))],
+        shop_page_responses=[(at(6), "s", n, *page) for n in chains for page in chains[n].items()],
+    )
+    due = queries.shop_page_worklist(spark, folder).select("showcase_id", "page")
+    assert_rows(due, [("new", 1), ("open", 2), ("gap", 1), ("gap", 3)])
+
+
 @pytest.fixture
 def shops_folder(tables):
-    campaign = {"discounted_percentage": 20, "original_price_fmt": "Rp1.250", "start_date": "2024-01-05"}
+    campaign = {
+        "discounted_percentage": 20, "original_price_fmt": "Rp1.250", "start_date": "2024-01-05"
+    }
     promoted = shop_item("1", campaign=campaign, label_groups=[{"title": "40 terjual"}])
     shelves = showcase_body(("a", "Teh", 1), ("b", "Teh", 1), ("c", "Baru", 1), ("d", "Laris", 2))
     answers = {"shelved": shelves, "plain": showcase_body(), "gappy": showcase_body(), "broken": ""}
     return tables(
         tracked_shops=[(shop, shop.title()) for shop in (*answers, "silent")],
-        showcase_responses=[(at(6), *answer) for answer in (answers | {"untracked": shelves}).items()],
+        showcase_responses=[
+            (at(6), *answer) for answer in (answers | {"untracked": shelves}).items()
+        ],
         shop_page_responses=[
             *((at(6), "shelved", shelf, 1, page_body(promoted, last=True)) for shelf in "abcd"),
-            (at(6), "plain", "etalase", 1, page_body(shop_item("2"), shop_item("3", ""), last=True)),
+            (
+                at(6),
+                "plain",
+                "etalase",
+                1,
+                page_body(shop_item("2"), shop_item("3", ""), last=True),
+            ),
             (at(6), "gappy", "etalase", 2, LAST),
             (at(6), "untracked", "a", 1, LAST),
         ],
@@ -56,7 +79,9 @@ def shops_folder(tables):
 def test_each_shop_is_loaded_and_logged_on_its_own(spark, shops_folder, outputs):
     book = job.run_price_book(spark, shops_folder, outputs.folder)
     assert_rows(
-        book.select("source", "category", "normal_price", "sale_price", "discount", "promo", "sold"),
+        book.select(
+            "source", "category", "normal_price", "sale_price", "discount", "promo", "sold"
+        ),
         [
             ("Shelved", "Teh", 1250, 1000, 20, "2024-01-05 _ ", 40),
             ("Shelved", "Baru", 1250, 1000, 20, "2024-01-05 _ ", 40),
@@ -79,7 +104,22 @@ def test_each_shop_is_loaded_and_logged_on_its_own(spark, shops_folder, outputs)
         assert_rows(handed, [(shop, date(2024, 1, 6)) for shop in (*shops, "shelved", "shelved")])
 
 
-def test_a_failure_of_the_whole_job_is_logged_for_every_shop(spark, shops_folder, outputs, monkeypatch):
+def test_a_second_run_appends_only_what_is_missing(spark, tables, outputs):
+    def load(*answered):
+        folder = tables(
+            tracked_shops=[(shop, "Same name") for shop in "ab"],
+            showcase_responses=[(at(6), shop, showcase_body()) for shop in "ab"],
+            shop_page_responses=[(at(6), shop, "etalase", 1, LAST) for shop in answered],
+        )
+        return job.run_price_book(spark, folder, outputs.folder, date(2024, 1, 6)).count()
+
+    assert [load("a"), load("a", "b"), load("a", "b")] == [1, 2, 2]
+    assert outputs.read("shop_price_days", job.FEED_LAYOUT).count() == 2
+
+
+def test_a_failure_of_the_whole_job_is_logged_for_every_shop(
+    spark, shops_folder, outputs, monkeypatch
+):
     def fail(*_):
         raise OSError("disk full")
 

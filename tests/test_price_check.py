@@ -42,10 +42,18 @@ VARIANTS = (
 def example(tables):
     """Writes the example with one run at each of the given times."""
     listings = [
-        {"url": url, "name": name, "price": price, "shop": {"city": city}, "badges": [{"show": True}]}
+        {
+            "url": url,
+            "name": name,
+            "price": price,
+            "shop": {"city": city},
+            "badges": [{"show": True}],
+        }
         for url, (name, price, city) in RESULTS.items()
     ]
-    searches = [(1, "mirasaa goreng 85g", search_body(listings)), (1, "unplanned", search_body(listings))]
+    searches = [
+        (1, "mirasaa goreng 85g", search_body(listings)), (1, "unplanned", search_body(listings))
+    ]
     # The page of HTML is made up.
     details = [("shop/shortlisted?s", detail_body(VARIANTS[0], *VARIANTS)), ("shop/x?s", "<html>")]
     return lambda *runs: tables(

@@ -15,15 +15,19 @@ UNSTATED = [name for name in QUERIES if name not in statement_files()]
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The result of each selected case. Small queries leave most cores idle, so several run at once."""
+    """Each selected case's result. Small queries leave most cores idle, so several run at once."""
 
     def run(name: str, path: str):
         return QUERIES[name](spark, path).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = [
+        item.callspec.params for item in request.session.items if "results" in item.fixturenames
+    ]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
-        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        (case["name"], case["folder"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["folder"])
+        )
         for case in cases
     }
     pool.shutdown(cancel_futures=True)

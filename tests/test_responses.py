@@ -46,7 +46,9 @@ REASONS = {
 
 def test_every_body_gets_its_reason(spark, tables):
     bodies = list(REASONS)
-    inputs = Inputs(spark, tables(showcase_responses=[(at(1), str(n), b) for n, b in enumerate(bodies)]))
+    inputs = Inputs(
+        spark, tables(showcase_responses=[(at(1), str(n), b) for n, b in enumerate(bodies)])
+    )
     for response_format in (responses.SHOWCASES, responses.SHOWCASES.shallow()):
         rows = inputs.parsed(response_format).collect()
         assert {bodies[int(row.shop_id)]: row.reason for row in rows} == REASONS
@@ -76,7 +78,9 @@ def test_suggestions_count_only_without_direct_results(spark, tables):
     landed = [both, both, (at(1), 2, "suggested", suggested), (at(1), 3, "none", search_body([]))]
     parsed = Inputs(spark, tables(search_responses=landed)).responses(responses.SEARCH)
     assert_rows(
-        search.search_with_fallback(parsed).select("search_type", "listing_id", "original_price", "shop_id"),
+        search.search_with_fallback(parsed).select(
+            "search_type", "listing_id", "original_price", "shop_id"
+        ),
         [
             ("found", "1", "Rp9", "5"),
             ("found", "1", "Rp9", "5"),

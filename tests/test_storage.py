@@ -38,6 +38,16 @@ def test_replacing_a_day_leaves_the_files_of_other_days(spark, outputs):
     assert file_stamps(f"{path}/scrape_date={MONDAY}") == monday
 
 
+def test_a_day_or_load_that_is_redone_without_rows_ends_up_empty(spark, outputs):
+    both_days = daily(spark, (1, MONDAY), (2, TUESDAY))
+    sinks.replace_days(both_days, outputs.path("days"))
+    sinks.replace_days(daily(spark), outputs.path("days"), days=[MONDAY])
+    sinks.append_daily_snapshot(both_days, outputs.path("loads"), "a")
+    sinks.append_daily_snapshot(daily(spark, (2, TUESDAY)), outputs.path("loads"), "a")
+    for table in ("days", "loads"):
+        assert_rows(outputs.read(table, DAILY), [(2, TUESDAY)])
+
+
 def test_replacing_a_table_by_nothing_empties_it(spark, outputs):
     outputs.replace("table", daily(spark, (1, MONDAY)))
     assert outputs.publish("table", daily(spark)).isEmpty()
@@ -50,13 +60,17 @@ def test_a_load_name_cannot_lead_out_of_the_rejects_table(outputs):
 
 def test_rejects_and_good_rows_add_up(spark):
     rows = daily(spark, (1, MONDAY), (0, None), (None, MONDAY), (2, None))
-    good, rejects = batches.split_rejects(rows, {"zero": F.col("value") == 0, "undated": F.isnull("scrape_date")})
+    good, rejects = batches.split_rejects(
+        rows, {"zero": F.col("value") == 0, "undated": F.isnull("scrape_date")}
+    )
     assert_rows(good, [(1, MONDAY), (None, MONDAY)])
     assert_rows(rejects, [(0, None, "zero"), (2, None, "undated")])
 
 
 def test_a_batch_can_be_stamped_with_one_time(spark):
-    assert_rows(batches.stamp_run(spark.range(2), at(2, 0)), [(n, at(2, 0), TUESDAY) for n in (0, 1)])
+    assert_rows(
+        batches.stamp_run(spark.range(2), at(2, 0)), [(n, at(2, 0), TUESDAY) for n in (0, 1)]
+    )
 
 
 @pytest.fixture
@@ -82,7 +96,9 @@ def test_a_replayed_version_writes_nothing(spark, keyed):
 
 def test_an_interrupted_upsert_leaves_the_previous_state(spark, keyed):
     keyed.upsert(daily(spark, (1, MONDAY)))
-    failing = spark.range(8).select(F.expr("8 div (7 - id)").alias("value"), F.lit(MONDAY).alias("scrape_date"))
+    failing = spark.range(8).select(
+        F.expr("8 div (7 - id)").alias("value"), F.lit(MONDAY).alias("scrape_date")
+    )
     with pytest.raises(PySparkException):
         keyed.upsert(failing)
     # A made-up remnant, as a killed job would leave it.

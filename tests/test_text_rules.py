@@ -39,7 +39,13 @@ READINGS = {
     ),
     "measure": (
         lambda name: F.concat_ws(" ", *sizes.measure(name)),
-        {"1,5 Kg": "g 1500.0", "250mg": "g 0.25", "2 l": "ml 2000.0", "5 lembar": "sheet 5.0", "x": ""},
+        {
+            "1,5 Kg": "g 1500.0",
+            "250mg": "g 0.25",
+            "2 l": "ml 2000.0",
+            "5 lembar": "sheet 5.0",
+            "x": "",
+        },
     ),
     "pack_count": (
         lambda title: sizes.pack_count(sizes.pack_token(title)),
@@ -128,7 +134,9 @@ def test_brand_falls_back_to_a_leading_word(spark):
         ("ab", None, None, "second_word"),
     ]
     given_brands = frame(spark, "keyword string, given string", [row[:2] for row in expected])
-    assert_rows(matching.resolve_brand(given_brands.withColumn("brand_name", F.col("given"))), expected)
+    assert_rows(
+        matching.resolve_brand(given_brands.withColumn("brand_name", F.col("given"))), expected
+    )
 
 
 def test_report_gap_is_taken_to_two_decimals_before_it_is_compared(spark):
@@ -148,7 +156,11 @@ def test_a_saving_of_exactly_a_tenth_is_not_shortlisted(spark):
 
 
 def test_thresholds_must_be_exceeded(spark):
-    rows = frame(spark, "similarity int, stock string", [(30, "50"), (31, "habis"), (50, "51.0"), (51, " 51")])
+    rows = frame(
+        spark,
+        "similarity int, stock string",
+        [(30, "50"), (31, "habis"), (50, "51.0"), (51, " 51")],
+    )
     rows = rows.withColumn("perc_cheaper", F.lit(0.2))
     assert_rows(matching.similar_pairs(rows).select("similarity"), zip([31, 50, 51]))
     assert_rows(pricing.shortlist(rows).select("similarity"), zip([51]))
@@ -156,9 +168,13 @@ def test_thresholds_must_be_exceeded(spark):
 
 
 def test_urls_become_detail_requests(spark):
-    urls = ["https://example.com/toko/mie-85g?src=s"] * 2 + ["/?", "a/b?c?d", "a/b?r=c/d", "b?c", None]
+    urls = ["https://example.com/toko/mie-85g?src=s"] * 2 + [
+        "/?", "a/b?c?d", "a/b?r=c/d", "b?c", None
+    ]
     requests, rejects = offers.detail_worklist(frame(spark, "url string", zip(urls)))
-    assert_rows(requests.drop("url"), [("toko", "mie-85g", "src=s", 2), ("", "", "", 1), ("a", "b", "c", 1)])
+    assert_rows(
+        requests.drop("url"), [("toko", "mie-85g", "src=s", 2), ("", "", "", 1), ("a", "b", "c", 1)]
+    )
     assert dict(rejects.collect()) == {
         "a/b?r=c/d": "url_without_parameters",
         "b?c": "url_without_shop",
@@ -167,5 +183,9 @@ def test_urls_become_detail_requests(spark):
 
 
 def test_category_slug(spark):
-    expected = {"https://example.com/p/dapur/wajan": "dapur_wajan", "a.com/p/b.com/p/c": "c", "a/b": "a_b"}
-    assert dict(categories.add_category_slug(frame(spark, "url string", zip(expected))).collect()) == expected
+    expected = {
+        "https://example.com/p/dapur/wajan": "dapur_wajan", "a.com/p/b.com/p/c": "c", "a/b": "a_b"
+    }
+    assert dict(
+        categories.add_category_slug(frame(spark, "url string", zip(expected))).collect()
+    ) == expected

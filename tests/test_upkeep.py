@@ -54,14 +54,20 @@ def test_landed_lines_load_exactly_and_broken_ones_keep_their_file(spark, output
     assert_rows(loaded.drop("run_date"), rows)
     assert_rows(
         bad.select("line", "reason"),
-        [("not JSON", "unreadable"), (lines[0][:40], "unreadable"), ('{"product_id":1}', "missing_run_at")],
+        [
+            ("not JSON", "unreadable"),
+            (lines[0][:40], "unreadable"),
+            ('{"product_id":1}', "missing_run_at"),
+        ],
     )
     assert {Path(row.file).name for row in bad.collect()} == {file.name}
     summary = landing.search_intake(loaded, bad).select("responses", "null_bodies", "bad_lines")
     assert_rows(summary, [(len(rows), 2, 3)])
 
 
-def test_reloading_a_day_keeps_each_products_last_run_and_no_other_day_changes(spark, tables, outputs):
+def test_reloading_a_day_keeps_each_products_last_run_and_no_other_day_changes(
+    spark, tables, outputs
+):
     runs = [(1, at(14)), (1, at(15)), (1, at(15, 18)), (2, at(15))]
     rows = [sighting(product_id=product_id, scraped_at=run) for product_id, run in runs * 2]
     table = outputs.path("days")
@@ -76,7 +82,9 @@ def test_reloading_a_day_keeps_each_products_last_run_and_no_other_day_changes(s
 
 def test_late_and_repeated_batches_never_overwrite_a_newer_price(spark, tables, outputs):
     newest = [sighting(price="Rp300", scraped_at=at(9))]
-    late = [sighting(price="Rp0", scraped_at=at(2)), sighting(listing_id="2"), sighting(price="nan")]
+    late = [
+        sighting(price="Rp0", scraped_at=at(2)), sighting(listing_id="2"), sighting(price="nan")
+    ]
     tied = [sighting(price=price, scraped_at=at(9)) for price in ("Rp200", "Rp900")]
     table = history.current_prices(spark, outputs.path("prices"))
     for batch in (newest, late, tied, [], newest):
