@@ -93,11 +93,14 @@ def likely_closest_matches(
     )
     paths = checkpoint(_buckets(products, "product", trees))
     is_leaf = (F.col("count") <= small_bucket) | (F.col("level") == len(_DEPTHS) - 1)
+    # Buckets outnumber names a hundredfold, which Spark's size estimates miss. The hints keep it
+    # from broadcasting them.
     leaves = (
-        skew_join(paths, paths.groupBy("bucket").count(), ["bucket"])
+        skew_join(paths, paths.groupBy("bucket").count().hint("merge"), ["bucket"])
         .filter(is_leaf)
         .groupBy("product", "tree")
         .agg(F.min_by("bucket", "level").alias("bucket"))
+        .drop("tree")
     )
-    met = skew_join(_buckets(titles, "title", trees), leaves.drop("tree"), ["bucket"])
+    met = skew_join(_buckets(titles, "title", trees), leaves.hint("shuffle_hash"), ["bucket"])
     return _scoring_above(met.select("title", "product").distinct(), above)

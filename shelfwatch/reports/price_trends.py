@@ -80,8 +80,10 @@ def price_outliers(history: DataFrame, deviations: int = 5) -> DataFrame:
         distances, medians.columns, "distance", {"median_deviation": 0.5}, frequency="count"
     )
     direction = F.when(difference < 0, "low").otherwise("high").alias("direction")
+    # Spark overestimates this side, one row per product, and would broadcast the prices instead.
+    varied = spreads.filter(F.col("median_deviation") > 0).hint("shuffle_hash")
     return (
-        skew_join(prices, spreads.filter(F.col("median_deviation") > 0), product)
+        skew_join(prices, varied, product)
         .filter(F.abs(difference) > deviations * F.col("median_deviation"))
         .select(*observation, "median_price", "median_deviation", direction)
     )

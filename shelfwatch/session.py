@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins skip their sort where one side's partitions are measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Scoring titles costs far more than their bytes suggest, so small shuffles stay spread out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.

@@ -2,9 +2,12 @@
 
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from shelfwatch.operators.batches import with_computed
 from shelfwatch.sources.schemas import CATEGORY_LISTINGS, INPUT_TABLES
@@ -20,7 +23,6 @@ class ResponseFormat:
     table: str
     root: str
     payload: str
-    decimals_as_written: bool = True
 
     @property
     def keys(self) -> list[str]:
@@ -29,7 +31,7 @@ class ResponseFormat:
 
     def shallow(self) -> "ResponseFormat":
         """The same responses with next to nothing decoded, to tell only which are usable."""
-        return ResponseFormat(self.table, self.root, "struct<__typename: string>", False)
+        return ResponseFormat(self.table, self.root, "struct<__typename: string>")
 
 
 # The fields of a search result and our column for each.
@@ -196,6 +198,21 @@ def _parse_enclosed(body: Column, body_type: str) -> Column:
     return F.from_json(envelope, schema, _STRICT_JSON)
 
 
+def _may_hold_decimal(path: str, data_type: DataType) -> str:
+    """SQL for whether any text below `path` starts like a number and has a dot.
+
+    Ratings are left out: they are decimals everywhere, and only their value counts.
+    """
+    if isinstance(data_type, ArrayType):
+        return f"exists({path}, item -> {_may_hold_decimal('item', data_type.elementType)})"
+    if isinstance(data_type, StructType):
+        fields = (field for field in data_type if not field.name.startswith("rating"))
+        return " OR ".join(_may_hold_decimal(f"{path}.{f.name}", f.dataType) for f in fields)
+    if isinstance(data_type, StringType):
+        return f"({path} < ':' AND contains({path}, '.'))"
+    return "false"
+
+
 def _is_one_object(enclosed: Column) -> Column:
     whole = enclosed["closed"].isNotNull() & enclosed["damage"].isNull()
     values = enclosed["values"]
@@ -217,7 +234,7 @@ def _reason_unusable(body: Column, enclosed: Column, payload: Column) -> Column:
 
 
 def parse_responses(responses: DataFrame, response_format: ResponseFormat) -> DataFrame:
-    """Parse each landed body once, in a batch or a stream.
+    """Parse each landed body, in a batch or a stream.
 
     A body is usable if it is one well-formed JSON object with an object at the format's root.
     Usable rows get a `payload`; the others keep their `body` and get a `reason`.
@@ -225,19 +242,24 @@ def parse_responses(responses: DataFrame, response_format: ResponseFormat) -> Da
     body_type = response_format.payload
     for name in reversed(response_format.root.split(".")):
         body_type = f"struct<{name}: {body_type}>"
-    body = text = F.col("body")
-    if response_format.decimals_as_written:
-        # Spark would hand a bare 12500000.0 on as "1.25E7"; quoted, it stays as written.
-        text = F.regexp_replace(body, _BARE_DECIMAL, ':"$1"')
-
-    parsed = with_computed(responses, enclosed=_parse_enclosed(text, body_type))
-    payload = F.get(f"enclosed.values.{response_format.root}", 0)
-    judged = with_computed(parsed, reason=_reason_unusable(body, F.col("enclosed"), payload))
+    body, root = F.col("body"), response_format.root
+    parsed = with_computed(responses, enclosed=_parse_enclosed(body, body_type))
+    payload = f"get(enclosed.values, 0).{root}"
+    # Spark hands a bare 12500000.0 on as "1.25E7". The few bodies where that may have happened
+    # are parsed again with such numbers quoted, which keeps them as written.
+    quoted = _parse_enclosed(F.regexp_replace(body, _BARE_DECIMAL, ':"$1"'), body_type)
+    as_written = reduce(getitem, root.split("."), F.get(quoted["values"], 0))
+    is_doubtful = F.expr(_may_hold_decimal(payload, StructType.fromDDL(response_format.payload)))
+    judged = with_computed(
+        parsed,
+        reason=_reason_unusable(body, F.col("enclosed"), F.expr(payload)),
+        payload=F.when(is_doubtful, as_written).otherwise(F.expr(payload)),
+    )
     is_usable = F.col("reason").isNull()
     return judged.select(
         "run_at",
         *(response_format.keys or [F.sha2(body, 256).alias("body_digest")]),
-        F.when(is_usable, payload).alias("payload"),
+        F.when(is_usable, F.col("payload")).alias("payload"),
         "reason",
         F.when(~is_usable, body).alias("body"),
     )
