@@ -16,15 +16,15 @@ _PAIR = ("product_id", "listing_id")
 _EVIDENCE = ("similarity", "has_words", "has_size", "has_both", "price_distance")
 
 
-def _has_words() -> Column:
-    """Whether the title has each longer word of the keyword, allowing for a typing error."""
+def _missing_words() -> Column:
+    """How many longer words of the keyword the title lacks, allowing for a typing error in each."""
     title_words = F.col("title_words")
     sought = F.filter(words(clean_name("keyword")), lambda word: F.length(word) > 3)
 
-    def is_found(word: Column) -> Column:
-        return F.exists(title_words, lambda other: F.levenshtein(word, other) <= 1)
+    def is_missing(word: Column) -> Column:
+        return ~F.exists(title_words, lambda other: F.levenshtein(word, other) <= 1)
 
-    return F.forall(F.array_except(sought, F.lit(list(UNITS))), is_found)
+    return F.array_size(F.filter(F.array_except(sought, F.lit(list(UNITS))), is_missing))
 
 
 def _has_size() -> Column:
@@ -33,9 +33,11 @@ def _has_size() -> Column:
     def numbers(name: str) -> Column:
         return F.regexp_extract_all(F.translate(name, ".,", ""), F.lit(r"\d+"), 0)
 
-    ratio = F.try_divide(measure("listing_name")[1], "own_quantity")
+    # The keyword has lost any decimal mark, which the catalog name still has.
+    ours, theirs = F.array(measure("keyword")[1], "own_quantity"), measure("listing_name")[1]
+    has_quantity = F.exists(ours, lambda quantity: F.abs(quantity - theirs) < 0.01 * quantity)
     has_numbers = F.array_size(F.array_except(numbers("keyword"), numbers("listing_name"))) == 0
-    return F.coalesce(F.abs(ratio - 1) < 0.01, has_numbers)
+    return F.coalesce(has_quantity, has_numbers)
 
 
 def _with_evidence(titles: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -50,10 +52,12 @@ def _with_evidence(titles: DataFrame, catalog: DataFrame) -> DataFrame:
         F.min(measure("product_name")[1]).alias("own_quantity")
     )
     known = skew_join(titles, usual.join(ours, "product_id", "left"), ["product_id"])
-    worded = with_computed(known, title_words=words(clean_name("listing_name")))
-    return with_computed(worded, has_words=_has_words(), has_size=_has_size()).withColumns(
+    title_words = F.array_union(words("listing_name"), words(clean_name("listing_name")))
+    worded, has_words = with_computed(known, title_words=title_words), F.col("missing") == 0
+    return with_computed(worded, missing=_missing_words(), has_size=_has_size()).withColumns(
         {
-            "has_both": F.col("has_words") & F.col("has_size"),
+            "has_words": has_words,
+            "has_both": has_words & F.col("has_size"),
             "price_distance": F.tanh(F.abs(F.col("log_price") - F.col("usual"))),
         }
     )

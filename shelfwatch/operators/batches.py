@@ -62,21 +62,21 @@ def enforce_types(df: DataFrame, layout: Layout) -> DataFrame:
     """
     present = dict(df.dtypes)
 
-    def typed(name: str, data_type: str) -> Column | str:
+    def converted(name: str, data_type: str) -> Column:
         if name not in present:
-            return F.lit(None).cast(data_type).alias(name)
-        if present[name] == data_type:
-            return name
+            return F.lit(None).cast(data_type)
         if present[name] == "string" and data_type in _TEXT_READERS:
-            return _TEXT_READERS[data_type](name).alias(name)
-        return F.col(name).try_cast(data_type).alias(name)
+            return _TEXT_READERS[data_type](name)
+        return F.col(name).try_cast(data_type)
 
-    return df.select(*(typed(name, data_type) for name, data_type in layout.items()))
+    differing = {name: kind for name, kind in layout.items() if present.get(name) != kind}
+    typed = df.withColumns({name: converted(name, kind) for name, kind in differing.items()})
+    return typed.selectExpr(*layout)
 
 
 def result_layout(df: DataFrame, layout: Layout) -> DataFrame:
     """Drop the working columns. Unlike `enforce_types`, a missing column is an error."""
-    return enforce_types(df.select(*layout), layout)
+    return enforce_types(df.selectExpr(*layout), layout)
 
 
 def stamp_run(df: DataFrame, run_at: datetime | None = None) -> DataFrame:

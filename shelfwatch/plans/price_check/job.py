@@ -11,7 +11,7 @@ from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources import schemas, sinks
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.responses import DETAIL, SEARCH, unusable
-from shelfwatch.sources.storage import checkpoint
+from shelfwatch.sources.storage import checkpoint, child_names
 from shelfwatch.sources.tables import Inputs
 
 # The output tables in the order they are written. Each stage is named after its table.
@@ -85,11 +85,23 @@ def _planned_responses(inputs: Inputs, as_of: date, rules: Rules) -> DataFrame:
     return skew_join(inputs.responses(SEARCH, as_of), planned, SEARCH.keys, "semi")
 
 
+def _load_id(day: date | str) -> str:
+    return f"price-check-{day}"
+
+
+def _require_no_later_day(outputs: Outputs, as_of: date) -> None:
+    """Matching looks at the latest day, so redoing an earlier one would mix up two days."""
+    for folder in child_names(outputs.spark, outputs.path("listings")):
+        day = folder.partition("scrape_date=")[2]
+        if day > str(as_of) and outputs.has(f"listings/{folder}/load_id={_load_id(day)}"):
+            raise ValueError(f"{day} is already loaded; check {as_of} in another output folder")
+
+
 def daily_outputs(
     spark: SparkSession, folder: str, as_of: date, run_id: str | None = None
 ) -> Outputs:
     """The outputs of one day's price check, which is one load however often it is run."""
-    return Outputs(spark, folder, f"price-check-{as_of}", run_id)
+    return Outputs(spark, folder, _load_id(as_of), run_id)
 
 
 def run_stages(inputs: Inputs, outputs: Outputs, as_of: date, rules: Rules = DEFAULT_RULES) -> None:
@@ -107,6 +119,9 @@ def run_stages(inputs: Inputs, outputs: Outputs, as_of: date, rules: Rules = DEF
         ),
     }
     finished = outputs.log.finished(list(stages))
+    if finished == stages.keys():
+        return
+    _require_no_later_day(outputs, as_of)
     _adopt_history(inputs, outputs.folder)
     for stage, work in stages.items():
         if stage not in finished:

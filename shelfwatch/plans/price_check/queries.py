@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import matching, offers
-from shelfwatch.operators.batches import latest_day, snapshot, snapshot_days
+from shelfwatch.operators.batches import latest_day, snapshot
 from shelfwatch.plans.price_check import flows, job, restart
 from shelfwatch.sources import schemas, sinks
 from shelfwatch.sources.outputs import Outputs
@@ -106,8 +106,7 @@ def match_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def candidates_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The candidates of every past day at that day's costs; a rerun replaces days of `target`."""
     inputs, outputs = Inputs(spark, folder), Outputs(spark, target)
-    days = snapshot_days(inputs.history) if outputs.has("candidate_days") else ()
-    sinks.replace_days(flows.candidates(inputs, None), outputs.path("candidate_days"), days=days)
+    sinks.replace_days(flows.candidates(inputs, None), outputs.path("candidate_days"))
     return outputs.read("candidate_days", schemas.CANDIDATES)
 
 

@@ -2,43 +2,28 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.batches import union_batches
-from shelfwatch.sources import storage
+from shelfwatch.sources.storage import counted
 
 # Lossless timestamps for JSON and CSV text, whose default format stops at milliseconds.
 TEXT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def _write(df: DataFrame, target: str, mode: str, partitions: Sequence[str] = ()) -> int:
-    rows, observation = storage.counted(df)
-    rows.write.parquet(target, mode, list(partitions) or None)
+    """With `partitions`, the mode `overwrite` replaces only the partitions that `df` holds."""
+    rows, observation = counted(df)
+    writer = rows.write.mode(mode)
+    if partitions:
+        writer = writer.partitionBy(*partitions).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(target)
     return observation.get["rows"]
 
 
-def _replace_partitions(
-    df: DataFrame, target: str, partitions: Sequence[str], replaced: Iterable[str]
-) -> int:
-    """Overwrite the partitions that `df` holds, and empty the other folders in `replaced`.
-
-    Spark alone would leave the old rows of a partition for which there are no new ones.
-    """
-    observation = Observation()
-    folder = F.concat_ws("/", *(F.concat_ws("=", F.lit(name), name) for name in partitions))
-    rows = df.observe(observation, F.count("*").alias("rows"), F.collect_set(folder).alias("held"))
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(target, "overwrite", partitions)
-    written = observation.get
-    for stale in set(replaced) - set(written["held"]):
-        if storage.exists(df.sparkSession, f"{target}/{stale}"):
-            df.drop(*partitions).limit(0).write.parquet(f"{target}/{stale}", "overwrite")
-    return written["rows"]
-
-
 def _folder_name(name: str) -> str:
     if not re.fullmatch(r"[\w-]+", name):
         raise ValueError(f"{name!r} must consist of letters, digits, '_' and '-'")
@@ -61,20 +46,13 @@ def append_daily_snapshot(df: DataFrame, target: str, load_id: str | None = None
     Writing under the same `load_id` again takes the place of the first try, so a retry never
     appends twice. Without a `load_id`, every call is a new load.
     """
-    partitions = ["scrape_date", "load_id"]
-    load = df.withColumn("load_id", F.lit(_folder_name(load_id or new_load_id())))
-    if load_id is None:
-        return append_table(load, target, partitions)
-    days = storage.child_names(df.sparkSession, target)
-    first_try = [f"{day}/load_id={load_id}" for day in days if day.startswith("scrape_date=")]
-    return _replace_partitions(load, target, partitions, first_try)
+    load = df.withColumn("load_id", F.lit(load_id or new_load_id()))
+    return _write(load, target, "overwrite" if load_id else "append", ["scrape_date", "load_id"])
 
 
-def replace_days(
-    df: DataFrame, target: str, day: str = "scrape_date", days: Iterable[date] = ()
-) -> int:
-    """In a day-partitioned table, replace the days that `df` holds and any further `days`."""
-    return _replace_partitions(by_day(df, day), target, [day], (f"{day}={each}" for each in days))
+def replace_days(df: DataFrame, target: str, day: str = "scrape_date") -> int:
+    """Replace the days that `df` has rows for in a day-partitioned table; touch no other day."""
+    return _write(by_day(df, day), target, "overwrite", [day])
 
 
 def by_day(df: DataFrame, day: str = "scrape_date") -> DataFrame:
@@ -93,11 +71,5 @@ def keep_rejects(rejects: Sequence[DataFrame], target: str, stage: str, load_id:
     A retry of the same stage and load replaces what the first try set aside.
     """
     folder = f"{target}/stage={_folder_name(stage)}/load_id={_folder_name(load_id)}"
-    records = (
-        df.select(
-            "reason",
-            F.to_json(F.struct(*df.drop("reason").columns), TEXT_TIMESTAMPS).alias("record"),
-        )
-        for df in rejects
-    )
-    return replace_table(union_batches(*records), folder)
+    record = F.to_json(F.expr("struct(* EXCEPT (reason))"), TEXT_TIMESTAMPS).alias("record")
+    return replace_table(union_batches(*(df.select("reason", record) for df in rejects)), folder)

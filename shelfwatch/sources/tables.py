@@ -17,7 +17,7 @@ _WORTH_A_TASK_BYTES = 128 * 2**10
 
 def scan_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read a Parquet file or folder as `layout`; columns that a file lacks are null."""
-    return spark.read.schema(ddl(layout)).parquet(path).select(*layout)
+    return spark.read.schema(ddl(layout)).parquet(path).selectExpr(*layout)
 
 
 def empty_table(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -70,7 +70,7 @@ class Inputs:
         stored = self._with_partitions("listing_history")
         if "scrape_date" not in stored.columns:
             stored = stored.withColumn("scrape_date", utc_day("scraped_at"))
-        return stored.select(*DAILY_HISTORY)
+        return stored.selectExpr(*DAILY_HISTORY)
 
     def landed(self, response_format: ResponseFormat, day: date | None = None) -> DataFrame:
         """The raw responses of one day, or of all days, ready to be parsed on every core."""
@@ -80,7 +80,7 @@ class Inputs:
             responses = responses.filter(falls_on("run_at", day))
             if "run_date" in responses.columns:
                 responses = responses.filter(responses["run_date"] == day)
-        return self._spread(responses.select(*INPUT_TABLES[name]), self.path(name))
+        return self._spread(responses.selectExpr(*INPUT_TABLES[name]), self.path(name))
 
     def parsed(self, response_format: ResponseFormat, day: date | None = None) -> DataFrame:
         """Parsed responses, repeats included: no shuffle, for work that repeats cannot change."""

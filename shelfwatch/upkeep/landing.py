@@ -37,10 +37,9 @@ def ingest_landed_files(
         lines, {"unreadable": F.isnotnull("damaged_line"), **missing, "wrong_folder": misplaced}
     )
     line = F.coalesce("damaged_line", F.to_json(F.struct(*layout), sinks.TEXT_TIMESTAMPS))
-    days = lines.agg(F.collect_set("run_date")).first()[0]
     set_aside = bad.withColumn("line", line).select(*BAD_LINES)
-    sinks.replace_days(set_aside, outputs.path(bad_table), "run_date", days)
-    sinks.replace_days(good.select(*layout, "run_date"), outputs.path(table), "run_date", days)
+    sinks.replace_days(set_aside, outputs.path(bad_table), "run_date")
+    sinks.replace_days(good.select(*layout, "run_date"), outputs.path(table), "run_date")
     return outputs.read(table, {**layout, "run_date": "date"}), outputs.read(bad_table, BAD_LINES)
 
 

@@ -84,6 +84,11 @@ def test_a_body_is_decoded_once_and_shuffled_only_after_that(spark, sample_folde
     assert plan.index("Exchange") < plan.index("regexp_replace(body")
 
 
+def test_top_lists_are_cut_before_they_are_shuffled(spark, odd_folder, explained):
+    plan = explained(QUERIES["cheapest_matched_listings"](spark, odd_folder))
+    assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, set_conf, explained):
     set_conf(
         {

@@ -144,6 +144,9 @@ def test_a_redone_day_replaces_itself_and_the_next_day_appends(spark, example, o
     assert row_counts(outputs) == [38, 4, 12, 1]
     assert rows_of(report.select("name", "scraped_at")) == [("Sambal", at(16))]
 
+    with pytest.raises(ValueError, match="2024-01-16 is already loaded"):
+        job.run_price_check(spark, folder, outputs.folder, DAY, run_id="too late")
+
 
 def test_a_failed_stage_is_logged_and_stops_the_later_ones(spark, example, outputs, monkeypatch):
     def fail(*_):

@@ -38,16 +38,6 @@ def test_replacing_a_day_leaves_the_files_of_other_days(spark, outputs):
     assert file_stamps(f"{path}/scrape_date={MONDAY}") == monday
 
 
-def test_a_day_or_load_that_is_redone_without_rows_ends_up_empty(spark, outputs):
-    both_days = daily(spark, (1, MONDAY), (2, TUESDAY))
-    sinks.replace_days(both_days, outputs.path("days"))
-    sinks.replace_days(daily(spark), outputs.path("days"), days=[MONDAY])
-    sinks.append_daily_snapshot(both_days, outputs.path("loads"), "a")
-    sinks.append_daily_snapshot(daily(spark, (2, TUESDAY)), outputs.path("loads"), "a")
-    for table in ("days", "loads"):
-        assert_rows(outputs.read(table, DAILY), [(2, TUESDAY)])
-
-
 def test_replacing_a_table_by_nothing_empties_it(spark, outputs):
     outputs.replace("table", daily(spark, (1, MONDAY)))
     assert outputs.publish("table", daily(spark)).isEmpty()
