@@ -26,26 +26,29 @@ def _scoring_above(pairs: DataFrame, above: int) -> DataFrame:
     return scored.filter(F.col("similarity") > above)
 
 
-def _sharing_a_rare_trigram(
+def _sharing_rare_trigrams(
     probes: DataFrame, others: DataFrame, keys: Sequence[str], above: int
 ) -> DataFrame:
     """The pairs of a block in which over `above` percent of the probe's trigrams may be hits.
 
-    That many hits leave so few misses that one of the probe's rarest trigrams must be a hit.
+    Such a pair can afford only so many misses. Looking up a few more than that of the probe's
+    rarest trigrams must therefore find those few, and the common ones are never joined.
     """
     (own,), (other,) = (side.drop(*keys).columns for side in (probes, others))
     by_gram = [*keys, "gram"]
     postings = others.withColumn("gram", F.explode(F.array_distinct(names.trigrams(other))))
     grams = probes.withColumn("gram", F.explode(names.trigrams(own)))
     rarity = F.row_number().over(Window.partitionBy(*keys, own).orderBy("count", "gram"))
-    total = names.trigram_count(own)
+    needed = F.floor(names.trigram_count(own) * above / 100) + 1
+    misses, sure_hits = names.trigram_count(own) - needed, F.ceil(needed / 4)
     rarest = (
         skew_join(grams, postings.groupBy(*by_gram).count(), by_gram, "left")
         .withColumn("rarity", rarity)
-        .filter(F.col("rarity") <= total - F.floor(total * above / 100))
+        .filter(F.col("rarity") <= misses + sure_hits)
     )
     met = tiled_join(rarest.select(*by_gram, own), postings, by_gram)
-    return met.select(*keys, "title", "product")
+    hits = met.groupBy(*keys, "title", "product").count()
+    return hits.filter(F.col("count") >= sure_hits).drop("count")
 
 
 def matches_within_blocks(
@@ -62,8 +65,8 @@ def matches_within_blocks(
     pairs = skew_join(titles, few, keys)
     if many is not None:
         titles = skew_join(titles, many.select(*keys).distinct(), keys, "semi")
-        one_way = _sharing_a_rare_trigram(titles, many, keys, above)
-        other_way = _sharing_a_rare_trigram(many, titles, keys, above)
+        one_way = _sharing_rare_trigrams(titles, many, keys, above)
+        other_way = _sharing_rare_trigrams(many, titles, keys, above)
         pairs = pairs.unionByName(one_way.union(other_way).distinct())
     return _scoring_above(pairs, above)
 

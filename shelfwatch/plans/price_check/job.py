@@ -11,7 +11,7 @@ from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources import schemas, sinks
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.responses import DETAIL, SEARCH, unusable
-from shelfwatch.sources.storage import checkpoint, child_names
+from shelfwatch.sources.storage import checkpoint
 from shelfwatch.sources.tables import Inputs
 
 # The output tables in the order they are written. Each stage is named after its table.
@@ -30,6 +30,10 @@ def stored(outputs: Outputs, table: str) -> DataFrame:
     return outputs.read(table, TABLES[table])
 
 
+def _latest_stored(outputs: Outputs, table: str) -> DataFrame:
+    return outputs.read_days(table, TABLES[table], outputs.days(table)[-1:])
+
+
 def append_listings(responses: DataFrame, outputs: Outputs) -> int:
     """Append the listings of distinct parsed search responses to the history."""
     responses = checkpoint(responses)
@@ -85,15 +89,14 @@ def _planned_responses(inputs: Inputs, as_of: date, rules: Rules) -> DataFrame:
     return skew_join(inputs.responses(SEARCH, as_of), planned, SEARCH.keys, "semi")
 
 
-def _load_id(day: date | str) -> str:
+def _load_id(day: date) -> str:
     return f"price-check-{day}"
 
 
 def _require_no_later_day(outputs: Outputs, as_of: date) -> None:
     """Matching looks at the latest day, so redoing an earlier one would mix up two days."""
-    for folder in child_names(outputs.spark, outputs.path("listings")):
-        day = folder.partition("scrape_date=")[2]
-        if day > str(as_of) and outputs.has(f"listings/{folder}/load_id={_load_id(day)}"):
+    for day in outputs.days("listings"):
+        if day > as_of and outputs.has(f"listings/scrape_date={day}/load_id={_load_id(day)}"):
             raise ValueError(f"{day} is already loaded; check {as_of} in another output folder")
 
 
@@ -109,13 +112,13 @@ def run_stages(inputs: Inputs, outputs: Outputs, as_of: date, rules: Rules = DEF
     stages = {
         "listings": lambda: append_listings(_planned_responses(inputs, as_of, rules), outputs),
         "candidates": lambda: replace_candidates(
-            stored(outputs, "listings"), inputs, outputs, as_of, rules
+            _latest_stored(outputs, "listings"), inputs, outputs, as_of, rules
         ),
         "stock_offers": lambda: append_stock_offers(
             stored(outputs, "candidates"), inputs.responses(DETAIL, as_of), outputs, rules
         ),
         "report": lambda: replace_report(
-            stored(outputs, "stock_offers"), inputs.catalog, outputs, rules
+            _latest_stored(outputs, "stock_offers"), inputs.catalog, outputs, rules
         ),
     }
     finished = outputs.log.finished(list(stages))

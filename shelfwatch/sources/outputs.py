@@ -1,5 +1,8 @@
 """The output folder of a job: its tables, its rejects and its run log."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.sources import sinks, storage
@@ -7,6 +10,8 @@ from shelfwatch.sources.run_log import RunLog
 from shelfwatch.sources.schemas import Layout
 from shelfwatch.sources.tables import empty_table, scan_table
 
+_DAY_FOLDER = "scrape_date="
+
 
 class Outputs:
     """Writes one load to the tables below `folder`, which many loads and jobs may share.
@@ -43,6 +48,19 @@ class Outputs:
             return empty_table(self.spark, layout)
         return scan_table(self.spark, self.path(table), layout)
 
+    def days(self, table: str) -> list[date]:
+        """The days of a table partitioned by `scrape_date`, in order, from its folder names."""
+        names = storage.child_names(self.spark, self.path(table))
+        days = (name.removeprefix(_DAY_FOLDER) for name in names if name.startswith(_DAY_FOLDER))
+        return sorted(map(date.fromisoformat, days))
+
+    def read_days(self, table: str, layout: Layout, days: Collection[date]) -> DataFrame:
+        """Some days of such a table, at a cost that does not grow with its other days' files."""
+        folders = [f"{_DAY_FOLDER}{day}" for day in self.days(table) if day in days]
+        if not folders:
+            return empty_table(self.spark, layout)
+        return scan_table(self.spark, self.path(table), layout, folders)
+
     def append(self, table: str, rows: DataFrame) -> int:
         """Add this load to a day-partitioned table and return its row count."""
         return sinks.append_daily_snapshot(rows, self.path(table), self.load_id)

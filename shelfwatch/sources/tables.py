@@ -1,5 +1,6 @@
 """Reading tables with their declared schemas."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,9 +16,18 @@ _ROW_GROUP_BYTES = 128 * 2**20
 _WORTH_A_TASK_BYTES = 128 * 2**10
 
 
-def scan_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a Parquet file or folder as `layout`; columns that a file lacks are null."""
-    return spark.read.schema(ddl(layout)).parquet(path).selectExpr(*layout)
+def scan_table(
+    spark: SparkSession, path: str, layout: Layout, partitions: Sequence[str] = ()
+) -> DataFrame:
+    """Read a Parquet file or folder as `layout`; columns that a file lacks are null.
+
+    Given the names of `partitions` folders, the table's other files are not even listed.
+    """
+    reader = spark.read.schema(ddl(layout))
+    if partitions:
+        reader = reader.option("basePath", path)
+    folders = [f"{path}/{name}" for name in partitions] or [path]
+    return reader.parquet(*folders).selectExpr(*layout)
 
 
 def empty_table(spark: SparkSession, layout: Layout) -> DataFrame:

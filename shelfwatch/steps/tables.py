@@ -79,11 +79,10 @@ def append_table(spark: SparkSession, folder: str) -> DataFrame:
     return outputs.read("costs", schemas.INPUT_TABLES["product_costs"])
 
 
-def replace_table(spark: SparkSession, folder: str) -> DataFrame:
-    """A stored copy of the costs after it has been replaced by their distinct rows."""
-    outputs, costs = Outputs(spark), Inputs(spark, folder).costs
-    outputs.replace("costs", costs)
-    return outputs.publish("costs", batches.dedupe_batch(costs))
+def replace_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The distinct costs after they have replaced any earlier table of that name."""
+    costs = batches.dedupe_batch(Inputs(spark, folder).costs)
+    return Outputs(spark, target).publish("distinct_costs", costs)
 
 
 def record_run(spark: SparkSession, folder: str) -> DataFrame:

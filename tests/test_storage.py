@@ -38,6 +38,15 @@ def test_replacing_a_day_leaves_the_files_of_other_days(spark, outputs):
     assert file_stamps(f"{path}/scrape_date={MONDAY}") == monday
 
 
+def test_reading_some_days_lists_no_file_of_another(spark, outputs):
+    outputs.append("table", daily(spark, (1, MONDAY), (2, TUESDAY)))
+    assert outputs.days("table") == [MONDAY, TUESDAY]
+    tuesday = outputs.read_days("table", DAILY, [TUESDAY, date.max])
+    assert_rows(tuesday, [(2, TUESDAY)])
+    assert [str(TUESDAY) in path for path in tuesday.inputFiles()] == [True]
+    assert outputs.read_days("unwritten", DAILY, [MONDAY]).isEmpty()
+
+
 def test_replacing_a_table_by_nothing_empties_it(spark, outputs):
     outputs.replace("table", daily(spark, (1, MONDAY)))
     assert outputs.publish("table", daily(spark)).isEmpty()
