@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.skew import skew_join
+from shelfwatch.operators.skew import lookup, skew_join
 from shelfwatch.rules import DEFAULT_RULES
 from shelfwatch.sources.responses import CATEGORY_FIELDS, usable
 
@@ -63,4 +63,4 @@ def decode_category_pages(responses: DataFrame) -> DataFrame:
 
 def label_category_listings(listings: DataFrame, worklist: DataFrame) -> DataFrame:
     """Add the categories and brand of every work list row that asked for the listing's page."""
-    return skew_join(listings, worklist.drop("slug"), PAGE)
+    return lookup(listings, worklist.drop("slug"), PAGE)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import names, sizes
 from shelfwatch.operators.batches import with_computed
 from shelfwatch.operators.catalog import attach_catalog
-from shelfwatch.operators.skew import skew_join
+from shelfwatch.operators.skew import lookup
 from shelfwatch.rules import DEFAULT_RULES, Rules
 
 # All that the name tests look at in a row of the history.
@@ -121,7 +121,7 @@ def _title_verdicts(
     brands = required_brands(history, catalog).groupBy(*search).agg(
         F.collect_set("brand_name").alias("brands")
     )
-    titles = skew_join(history.select(*TITLE).dropna().distinct(), brands, search)
+    titles = lookup(history.select(*TITLE).dropna().distinct(), brands, search)
     has_brand = F.exists("brands", lambda brand: F.contains(F.lower("listing_name"), brand))
     branded = with_computed(titles, has_brand=has_brand).drop("brands")
     scored = score_name_pairs(add_pack_count(add_sizes(branded)), rules=rules)
@@ -141,4 +141,4 @@ def add_title_verdicts(
     digest = {f"digest_{half}": F.xxhash64(F.lit(half), *TITLE) for half in (1, 2)}
     verdicts = _title_verdicts(history, catalog, rules).withColumns(digest)
     verdicts = verdicts.select(*digest, "is_similar", "has_brand", "has_size", "pack_count")
-    return skew_join(listings.withColumns(digest), verdicts, list(digest), "left").drop(*digest)
+    return lookup(listings.withColumns(digest), verdicts, list(digest), "left").drop(*digest)

@@ -1,6 +1,7 @@
 """Comparing marketplace prices with our costs."""
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import ColumnOrName, column
 from shelfwatch.functions.numbers import amount, rounded_saving, saving
 from shelfwatch.operators.batches import with_computed
-from shelfwatch.operators.skew import skew_join
+from shelfwatch.operators.skew import lookup
 from shelfwatch.rules import DEFAULT_RULES
 
 
@@ -42,9 +43,11 @@ def lowest_daily_costs(costs: DataFrame) -> DataFrame:
     return positive.groupBy("product_id", "scrape_date").agg(F.min("cogs").alias("cogs"))
 
 
-def attach_daily_cost(df: DataFrame, costs: DataFrame, how: str = "inner") -> DataFrame:
+def attach_daily_cost(
+    df: DataFrame, costs: DataFrame, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
     """Add the lowest positive `cogs` of each row's product and day; it never multiplies rows."""
-    return skew_join(df, lowest_daily_costs(costs), ["product_id", "scrape_date"], how)
+    return lookup(df, lowest_daily_costs(costs), ["product_id", "scrape_date"], how)
 
 
 def exceeds_price(cost: ColumnOrName, price: ColumnOrName) -> Column:
@@ -54,7 +57,7 @@ def exceeds_price(cost: ColumnOrName, price: ColumnOrName) -> Column:
 
 def below_cost(listings: DataFrame, costs: DataFrame) -> DataFrame:
     """One row per listing and cost of its product and `date_key` that exceeds `comp_price`."""
-    with_cost = skew_join(listings, costs, ["product_id", "date_key"])
+    with_cost = lookup(listings, costs, ["product_id", "date_key"])
     return with_cost.filter(exceeds_price("cogs", "comp_price"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.labels import sold_count
 from shelfwatch.functions.numbers import number, without_currency
 from shelfwatch.operators.batches import Split, enforce_types
-from shelfwatch.operators.skew import skew_join
+from shelfwatch.operators.skew import lookup, skew_join
 from shelfwatch.rules import DEFAULT_RULES
 from shelfwatch.sources.responses import usable
 from shelfwatch.sources.schemas import PRICE_BOOK
@@ -135,7 +135,7 @@ def assemble_pages(responses: DataFrame, chains: DataFrame | None = None) -> Dat
     if chains is None:
         responses = checkpoint(responses)
         chains = complete_chains(check_chains(outline_pages(responses))).good
-    return skew_join(responses, chains, CHAIN).filter(_is_kept()).drop("last_page")
+    return lookup(responses, chains, CHAIN).filter(_is_kept()).drop("last_page")
 
 
 def decode_shop_pages(responses: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def label_shop_listings(listings: DataFrame, showcases: DataFrame, shops: DataFr
     """
     shelves = skew_join(showcases, shops, ["shop_id"])
     labels = shelves.select(*CHAIN, F.col("title").alias("category"), "source")
-    return skew_join(listings, labels, CHAIN)
+    return lookup(listings, labels, CHAIN)
 
 
 def flatten_shop_listings(listings: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Keeping joins and groups parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,21 @@ def skew_join(
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """A `skew_join` that adds the columns of a much smaller `table` and never broadcasts `rows`.
+
+    Spark weighs a side that it has measured against the compressed file size of one that it has
+    not, and so may take the listings for the smaller side. It cannot broadcast the left side of
+    an outer join, and unpacking the match by a generator keeps later filters from making the
+    join an inner one again.
+    """
+    packed = table.select(*keys, F.struct(*table.drop(*keys).columns).alias("match"))
+    match = F.array("match") if how == "left" else F.when(F.isnotnull("match"), F.array("match"))
+    return skew_join(rows, packed, keys, "left").select("*", F.inline(match)).drop("match")
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all tasks ahead of work that is far larger than their bytes suggest.
 

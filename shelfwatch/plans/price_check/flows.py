@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import batches, catalog, matching, offers, pricing, search
 from shelfwatch.operators.batches import Split
-from shelfwatch.operators.skew import skew_join
+from shelfwatch.operators.skew import lookup
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources import schemas
 from shelfwatch.sources.storage import checkpoint
@@ -89,7 +89,8 @@ def daily_gaps(
     """The `unit_gaps` of many days, each at its own costs. A recurring title is tested once."""
     cheap = checkpoint(cheap_listings(history, costs, None, rules).good)
     matches = same_products(cheap.select(*matching.TITLE).distinct(), products, rules)
-    return unit_gaps(skew_join(cheap, matches, matching.TITLE)).good
+    verdicts = matches.drop("own_size", "comp_size", "origin")
+    return unit_gaps(lookup(cheap, verdicts, matching.TITLE)).good
 
 
 def candidates(inputs: Inputs, day: date | None, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -8,7 +8,7 @@ from shelfwatch.functions.sizes import measure
 from shelfwatch.operators import matching, pricing
 from shelfwatch.operators.batches import union_batches, with_computed
 from shelfwatch.operators.order_statistics import add_rank, exact_quantiles
-from shelfwatch.operators.skew import skew_join
+from shelfwatch.operators.skew import lookup
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources.storage import checkpoint
 
@@ -133,9 +133,9 @@ def unit_price_comparison(
     names = catalog.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
     key = ("product_id", "listing_id", "listing_name", "price")
     seen = pricing.priced_listings(listings).select(*key, "scrape_date", "keyword").distinct()
-    comparable = skew_join(
+    comparable = lookup(
         measured(seen, "listing_name", "content"),
-        measured(names, "product_name", "own_content"),
+        measured(names, "product_name", "own_content").drop("product_name"),
         ["product_id", "base_unit"],
     )
     packs = matching.add_pack_count(comparable).filter(F.col("pack_count") > 0)
@@ -170,7 +170,7 @@ def last_known_costs(history: DataFrame, costs: DataFrame) -> DataFrame:
         .select(*_PRODUCT_DAY, "cost.*")
     )
     cheap = (
-        skew_join(pricing.priced_listings(history), carried, _PRODUCT_DAY)
+        lookup(pricing.priced_listings(history), carried.drop("cost_date"), _PRODUCT_DAY)
         .filter(F.col("price") < F.col("cogs"))
         .groupBy(*_PRODUCT_DAY)
         .agg(F.count_distinct("listing_id").alias("cheap_listings"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators.batches import timeline
 from shelfwatch.operators.order_statistics import exact_quantiles
 from shelfwatch.operators.pricing import priced_listings
-from shelfwatch.operators.skew import skew_join
+from shelfwatch.operators.skew import lookup
 from shelfwatch.sources.storage import checkpoint
 
 
@@ -75,15 +75,13 @@ def price_outliers(history: DataFrame, deviations: int = 5) -> DataFrame:
     product, difference = ["product_id"], F.col("price") - F.col("median_price")
     histogram = prices.groupBy(*product, "price").count()
     medians = exact_quantiles(histogram, product, "price", {"median_price": 0.5}, frequency="count")
-    distances = skew_join(histogram, medians, product).withColumn("distance", F.abs(difference))
+    distances = lookup(histogram, medians, product).withColumn("distance", F.abs(difference))
     spreads = exact_quantiles(
         distances, medians.columns, "distance", {"median_deviation": 0.5}, frequency="count"
     )
     direction = F.when(difference < 0, "low").otherwise("high").alias("direction")
-    # Spark overestimates this side, one row per product, and would broadcast the prices instead.
-    varied = spreads.filter(F.col("median_deviation") > 0).hint("shuffle_hash")
     return (
-        skew_join(prices, varied, product)
+        lookup(prices, spreads.filter(F.col("median_deviation") > 0), product)
         .filter(F.abs(difference) > deviations * F.col("median_deviation"))
         .select(*observation, "median_price", "median_deviation", direction)
     )

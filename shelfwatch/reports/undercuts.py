@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.days import week_start
-from shelfwatch.operators.skew import skew_join
+from shelfwatch.operators.skew import lookup
 from shelfwatch.sources.storage import checkpoint
 
 
@@ -42,7 +42,7 @@ def undercut_streaks(shortlist: DataFrame, days: Sequence[date]) -> DataFrame:
         urls.select(*product_day).distinct().withColumn("stretch", day_number - undercut_number)
     )
     return (
-        skew_join(urls, stretches, product_day)
+        lookup(urls, stretches, product_day)
         .groupBy("product_id", "stretch")
         .agg(
             F.min("scrape_date").alias("first_date"),

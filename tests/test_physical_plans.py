@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import shelfwatch
 from shelfwatch.functions.days import utc_day
 from shelfwatch.operators.batches import latest_snapshot
-from shelfwatch.operators.skew import skew_join
+from shelfwatch.operators.skew import lookup, skew_join
 from shelfwatch.plans.price_check import flows
 from shelfwatch.queries import QUERIES
 from shelfwatch.sources.responses import DETAIL
@@ -89,6 +89,16 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, odd_folder, explained
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_never_broadcasts_its_rows(spark, explained, how):
+    rows = spark.range(-2, 3).selectExpr("nullif(id, -2) AS key")
+    table = spark.range(1000).selectExpr("id div 2 AS key", "nullif(id, 0) AS value")
+    found = lookup(rows, table, ["key"], how)
+    assert_rows(found, rows_of(rows.join(table, "key", how)))
+    assert "BuildLeft" in explained(rows.join(table, "key", how).filter("value > 0"))
+    assert "BuildLeft" not in explained(found.filter("value > 0"))
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, set_conf, explained):
     set_conf(
         {
@@ -109,4 +119,5 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, set_conf, expla
         return "skew=true" in explained(totals)
 
     assert is_split(skew_join(rows, lowest, ["key"]))
+    assert is_split(lookup(rows, lowest, ["key"]))
     assert not is_split(rows.join(lowest, "key"))
