@@ -23,7 +23,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even if ids are null or repeated. As a struct, it joins on nulls."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(text_of()).alias("text_hash"))
+    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def first_in_line(key: Column) -> Column:

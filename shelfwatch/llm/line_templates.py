@@ -93,19 +93,20 @@ class TemplateTree:
         """A line's template as text."""
 
         def written(tokens: Column) -> Column:
-            count, lead = F.size(tokens), self.leading_tokens
-            literals = F.size(F.filter(tokens, lambda token: ~token.rlike(self.variable_pattern)))
+            count, lead, pattern = F.size(tokens), self.leading_tokens, self.variable_pattern
+            literals = F.size(F.filter(tokens, lambda token: ~token.rlike(pattern)))
 
             def with_masks(masks: Column) -> Column:
                 def shown(token: Column, at: Column) -> Column:
                     field = F.floor(((at - lead + 1) * len(_FIELDS) - 1) / (count - lead))
                     varies = F.when(at >= lead, F.getbit(F.lit(_CHOICES)[choice], field) == 1)
-                    masked = masks & token.rlike(self.variable_pattern)
+                    masked = masks & token.rlike(pattern)
                     return F.when(varies | masked, WILDCARD).otherwise(token)
 
                 return F.array_join(F.transform(tokens, shown), " ")
 
-            return let(3 * literals >= count, with_masks)
+            plain = F.when((choice == 0) & ~line.rlike(pattern), F.array_join(tokens, " "))
+            return plain.otherwise(let(3 * literals >= count, with_masks))
 
         return let(words_of(line), written)
 
@@ -114,13 +115,15 @@ def _suspects(lines: DataFrame, min_documents: int) -> DataFrame:
     """The lines that can have a recurring template, which spares nearly all prose.
 
     Two variable fields leave at least one of three pairs of fields untouched, and that pair must
-    then recur within the leaf.
+    then recur within the leaf. A line that shares such pairs only with its equals needs no
+    variables, so its `choices` shrink to the first.
     """
     pairs = (F.xxhash64("leaf", F.lit(at), *_FIELDS[at::3]) for at in range(3))
     parts = lines.select("shape", F.explode(F.array(*pairs)).alias("part"))
-    common = parts.groupBy("part").count().filter(F.col("count") >= min_documents)
-    shapes = matching(parts, common).groupBy("shape").count()
-    return matching(lines, shapes).drop("count")
+    varied = F.when(F.count("*") >= min_documents, F.min(F.hash("shape")) < F.max(F.hash("shape")))
+    common = parts.groupBy("part").agg(varied.alias("varied"))
+    shapes = matching(parts, common).groupBy("shape").agg(F.max("varied").alias("varied"))
+    return matching(lines, shapes).withColumn("choices", F.expr("if(varied, choices, 1)"))
 
 
 def _templates(lines: DataFrame) -> DataFrame:
