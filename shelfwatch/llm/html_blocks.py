@@ -30,6 +30,8 @@ _FURNITURE_NAME = re.compile(
 )
 _STATE_CLASS = re.compile(r"(?<!\S)(category|has|is|no|tag|with)[-_]\S*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# Eight digits already exceed every code point, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(frozen=True)
@@ -122,6 +124,10 @@ class _BlockReader(HTMLParser):
             if self._open[-1].link:
                 self._link_chars += len("".join(data.split()))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read `<![...>` as a comment, as browsers do; the base class fails on unknown kinds."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         """Turn the text gathered so far into a block, if there is any."""
         if words := "".join(self._parts).split():
@@ -139,7 +145,7 @@ def read_blocks(html: str) -> list[Block]:
     One `<br>` is a space and two end a block. Elements that are left open end with their parent.
     """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
     return reader.blocks
