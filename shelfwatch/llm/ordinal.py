@@ -143,7 +143,8 @@ def fit_cumulative_link(
     """
     weights, steps, working = np.zeros(width), np.zeros(ranks.max()), np.zeros(width, bool)
     while True:
-        weights[working], steps = _refit(rows.only(working), ranks, weights[working], steps, penalty)
+        chosen = rows.only(working)
+        weights[working], steps = _refit(chosen, ranks, weights[working], steps, penalty)
         pull = np.abs(rows.totals(_surprise(rows.scores(weights), steps, ranks)[1], width))
         wanted = np.flatnonzero((pull > penalty) & ~working)
         if not len(wanted):
