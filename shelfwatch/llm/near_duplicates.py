@@ -7,14 +7,15 @@ bounded size, and a task examines one tile, which is one block or two, and emits
 
 The first pass shows each node to its best pivot and its own block. That is linear, and it unites
 most copies however many there are. The second pass covers exactly the pairs that the first left in
-different classes. In both, texts travel only to tiles in which their signature has a partner.
+different classes; there, texts travel only to tiles in which their signature has a partner.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.frames import attach, first_in_line, matching, row_key, spare_name, text_of
@@ -26,6 +27,7 @@ from shelfwatch.sources.storage import scratch_table
 
 _TILE = ["pivot", "low", "high"]
 _SCREENED = "pivot long, low long, high long, node long, label long, place long, partners binary"
+_LINKS = "label long, root long"
 # A text with more shingles than this takes several rows' room in a block.
 _SHINGLES_PER_ROW = 2000
 
@@ -40,7 +42,10 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `node` that shares a band, with every `pivot` of its buckets and that one's `rank`."""
+    """Each `node` that shares a band, with the `pivots` of its buckets, the most central first.
+
+    A node is the more central, the larger its buckets are. It has one row per band at most.
+    """
     width = similarity.band_hashes
     keys = F.transform(
         F.sequence(F.lit(0), F.lit(similarity.bands - 1)),
@@ -48,27 +53,42 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
     banded = nodes.select("node", F.explode(keys).alias("bucket"))
     sizes = banded.groupBy("bucket").count().filter("count > 1")
-    shared = scratch_table(matching(banded, sizes), "buckets")
-    ranks = shared.groupBy("node").agg(F.sum("count").alias("rank"))
-    best = F.max(F.struct("rank", F.col("node").alias("pivot"))).alias("best")
-    pivots = shared.join(ranks, "node").groupBy("bucket").agg(best)
-    return matching(shared, pivots).select("node", "best.*").distinct()
+    centrality = F.sum("count").over(Window.partitionBy("node"))
+    shared = scratch_table(matching(banded, sizes).withColumn("count", centrality), "buckets")
+    pivots = shared.groupBy("bucket").agg(F.max(F.struct("count", "node")).alias("pivot"))
+    ranked = F.sort_array(F.collect_set("pivot"), asc=False)["node"]
+    return matching(shared, pivots).groupBy("node").agg(ranked.alias("pivots"))
+
+
+def _candidates(
+    docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_rows: int
+) -> DataFrame:
+    """The `_neighbourhoods` with each node's signature, text and share of a block's `room`."""
+    room = (F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW) / block_rows).cast("decimal(12,6)")
+    wanted = nodes.select("node", "first.key", "signature", room.alias("room"))
+    wanted = wanted.join(_neighbourhoods(nodes, similarity), "node")
+    texts = docs.select(row_key().alias("key"), text_of().alias("text"))
+    fetched = skew_join(texts, wanted, ["key"]).drop("key").dropDuplicates(["node"])
+    return scratch_table(fetched, "candidates")
 
 
 def _some_block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _tiles_around_pivots(members: DataFrame) -> DataFrame:
+def _tiles_around_pivots(candidates: DataFrame) -> DataFrame:
     """Each node in one block of its most central pivot, and the pivot in all of its blocks."""
-    best = F.max(F.struct("rank", "pivot"))["pivot"].alias("pivot")
-    followers = members.filter("node != pivot").groupBy("node", "room").agg(best)
-    sizes = followers.groupBy("pivot").agg(F.ceil(F.sum("room")).cast("long").alias("blocks"))
-    placed = matching(followers, sizes).select(
-        "pivot", "node", _some_block(F.col("blocks")).alias("block")
+    own_pivot = F.col("pivots")[0]
+    sizes = (
+        candidates.filter(F.col("node") != own_pivot)
+        .groupBy(own_pivot.alias("pivot"))
+        .agg(F.ceil(F.sum("room")).cast("long").alias("blocks"))
     )
-    hosts = sizes.selectExpr("pivot", "pivot AS node", "explode(sequence(0, blocks - 1)) AS block")
-    return placed.union(hosts).selectExpr("*", "node AS label", "block AS low", "block AS high")
+    roles = candidates.withColumn("pivot", F.explode(F.array_distinct(F.array(own_pivot, "node"))))
+    blocks = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    block = F.explode(blocks.otherwise(F.array(_some_block(F.col("blocks"))))).alias("block")
+    placed = matching(roles, sizes).select("pivot", "node", "signature", "text", block)
+    return placed.selectExpr("*", "node AS label", "block AS low", "block AS high")
 
 
 def _tiles_across_classes(members: DataFrame) -> DataFrame:
@@ -92,9 +112,9 @@ def _tiles_across_classes(members: DataFrame) -> DataFrame:
     others = F.sequence(F.lit(0), F.when(in_largest, mixed).otherwise(mixed + pure) - 1)
     return (
         skew_join(members, layouts, ["pivot"])
-        .select("pivot", "node", "label", block.alias("block"), F.explode(others).alias("other"))
+        .select(*members.columns, block.alias("block"), F.explode(others).alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other")
+        .drop("other", "room")
     )
 
 
@@ -114,7 +134,7 @@ def _screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
     involved = np.flatnonzero(survived.any(axis=0) | survived.any(axis=1))
     partners = np.packbits(survived[np.ix_(involved, involved)], axis=1)
     return (
-        tile.select([*_TILE, "node", "label"])
+        tile.drop_columns(["block", "signature"])
         .take(involved)
         .append_column("place", pa.array(np.arange(len(involved))))
         .append_column("partners", pa.array(map(bytes, partners), pa.binary()))
@@ -122,12 +142,16 @@ def _screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Compare survivors on their full sets, unless other links have united them already."""
+    """Compare survivors on their full sets, unless other links have united them already.
+
+    Returns the `root` of each `label` that is not one itself: the first label of its class.
+    """
     tile = tile.sort_by("place")
     found = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
     needed, out_of = Fraction(str(similarity.threshold)).as_integer_ratio()
     labels = tile["label"].to_numpy()
-    roots, held = labels.copy(), np.zeros(len(found.shingles), bool)
+    _, firsts, classes = np.unique(labels, return_index=True, return_inverse=True)
+    roots, held = firsts[classes], np.zeros(len(found.shingles), bool)
     for one, (own, bits) in enumerate(zip(found.sets, tile["partners"].to_pylist())):
         partners = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8)))
         held[own] = True
@@ -139,58 +163,47 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
                 low, high = sorted((roots[one], roots[other]))
                 roots[roots == high] = low
         held[own] = False
-    return pa.table({"label": labels[labels != roots], "root": roots[labels != roots]})
+    moved = firsts[roots[firsts] != firsts]
+    return pa.table({"label": labels[moved], "root": labels[roots[moved]]})
 
 
-def _link(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect the same labels as all similar pairs within the tiles do."""
+def _by_tile(rows: DataFrame, work: Callable[[pa.Table], pa.Table], returns: str) -> DataFrame:
+    return spread(rows, *_TILE).groupBy(*_TILE).applyInArrow(work, returns)
 
-    def by_tile(rows: DataFrame, payload: str) -> GroupedData:
-        loaded = matching(rows, candidates.select("node", payload))
-        return spread(loaded, *_TILE).groupBy(*_TILE)
 
-    screened = by_tile(tiles, "signature").applyInArrow(
-        lambda tile: _screen(tile, similarity), _SCREENED
-    )
-    return by_tile(screened, "text").applyInArrow(
-        lambda tile: _verify(tile, similarity), "label long, root long"
+def _links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that connect the same nodes as all similar pairs of candidates do."""
+    near_pivots = _by_tile(
+        _tiles_around_pivots(candidates),
+        lambda tile: _verify(_screen(tile, similarity), similarity),
+        _LINKS,
     )
-
-
-def _components(
-    docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_rows: int
-) -> DataFrame:
-    """The `component` of every `node` that is linked to a smaller one."""
-    room = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW) / block_rows
-    rooms = nodes.select("node", room.cast("decimal(12,6)").alias("room"))
-    members = scratch_table(_neighbourhoods(nodes, similarity).join(rooms, "node"), "members")
-    texts = docs.select(row_key().alias("key"), text_of().alias("text"))
-    wanted = nodes.join(members, "node", "semi").select("key", "node", "signature")
-    fetched = skew_join(texts, wanted, ["key"]).drop("key").dropDuplicates(["node"])
-    candidates = scratch_table(fetched, "candidates")
-
-    united = connected_components(_link(_tiles_around_pivots(members), candidates, similarity))
-    label = F.coalesce("component", "node").alias("label")
-    labelled = members.join(united, "node", "left").select("pivot", "node", "room", label)
-    links = _link(_tiles_across_classes(labelled), candidates, similarity)
-    return connected_components(united.union(links))
+    united = scratch_table(near_pivots, "united").toDF("node", "root")
+    label, pivot = F.coalesce("root", "node").alias("label"), F.explode("pivots").alias("pivot")
+    members = candidates.join(united, "node", "left")
+    tiles = _tiles_across_classes(members.select(pivot, "node", label, "room", "signature"))
+    screened = _by_tile(tiles, lambda tile: _screen(tile, similarity), _SCREENED)
+    survivors = matching(screened, candidates.select("node", "text"))
+    return united.union(_by_tile(survivors, lambda tile: _verify(tile, similarity), _LINKS))
 
 
 def _classify(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     rows = _sign(docs, similarity)
-    texts = rows.filter("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"))
-    nodes = rows.withColumnRenamed("row", "node").join(texts.select("node"), "node", "semi")
-    nodes = scratch_table(nodes, "nodes")
-    components = _components(docs, nodes, similarity, block_rows)
-    roots = nodes.join(components, "node", "left").select("digest", F.coalesce("component", "node"))
-    classed = attach(rows, F.col("digest"), roots, "root")
-    classed = classed.withColumn("root", F.coalesce("root", "row"))
-    first = F.min(first_in_line(F.col("key")).withField("row", F.col("row")))
-    return attach(classed, F.col("root"), classed.groupBy("root").agg(first), "first").select(
+    own = first_in_line(F.col("key")).withField("row", F.col("row"))
+    texts = rows.filter("n_shingles > 0").groupBy("digest", "n_shingles", "signature")
+    nodes = scratch_table(texts.agg(F.min(own).alias("first")), "nodes")
+    nodes = nodes.withColumn("node", F.col("first.row"))
+    links = _links(_candidates(docs, nodes, similarity, block_rows), similarity)
+    rooted = nodes.join(connected_components(links), "node", "left").select(
+        "digest", "first", F.coalesce("component", "node").alias("root")
+    )
+    winners = matching(rooted, rooted.groupBy("root").agg(F.min("first").alias("winner")))
+    winner = F.coalesce("winner", own)
+    return attach(rows, F.col("digest"), winners.select("digest", "winner"), "winner").select(
         "key",
         "n_shingles",
-        F.col("first.key.doc_id").alias("component_id"),
-        (F.col("first.row") == F.col("row")).alias("kept"),
+        winner["key"]["doc_id"].alias("component_id"),
+        (winner["row"] == F.col("row")).alias("kept"),
     )
 
 
