@@ -1,19 +1,20 @@
 """Learning a listing's going price from its title, category, brand and shop."""
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
+import math
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwatch.functions import names, sizes
 from shelfwatch.functions.numbers import number
+from shelfwatch.models.convergence import fit_to_convergence
 from shelfwatch.sources.storage import checkpoint
 
 _HASHED_FEATURES = 2**16
-_LARGEST_QUANTITY = 100_000
-
-# Log prices this many interquartile ranges beyond the quartiles are bait or placeholders.
-_FENCE = 2.0
+_LEAST_GAIN = 0.01
 
 # A price of one rupiah up to one of fifteen digits, as logarithms.
 _LOG_PRICE_RANGE = (0.0, 34.6)
@@ -35,43 +36,66 @@ def _latest_listings(listings: DataFrame) -> DataFrame:
     )
 
 
-def _log_steps(term: str, quantity: Column) -> Column:
-    """`term` twice per doubling of a quantity, so that counting terms yields its logarithm."""
-    steps = F.round(2 * F.log2(F.least(F.greatest(quantity, F.lit(1)), F.lit(_LARGEST_QUANTITY))))
-    return F.array_repeat(F.lit(term), steps.cast("int"))
+def _log_quantity(quantity: Column) -> Column:
+    """The logarithm of 1 + a quantity; an unknown or infinite one counts as none."""
+    return F.zeroifnull(F.when(quantity < float("inf"), F.log1p(quantity)))
 
 
-def _with_features(listings: DataFrame) -> DataFrame:
-    """Hashed counts of the title's words, size and pack count and of the listing's ids."""
+def _features() -> Column:
+    """A sparse vector: the logarithms of size and pack count, then hashed title words and ids."""
+    quantities = (sizes.measure("name")[1], sizes.pack_count(sizes.pack_token("name")))
     ids = (F.concat(F.lit(f"{name}="), name) for name in ("category_id", "brand_value", "shop_id"))
-    terms = F.concat(
-        F.coalesce(names.words("name"), F.array()),
-        F.array_compact(F.array(*ids)),
-        _log_steps("<size>", sizes.measure("name")[1]),
-        _log_steps("<pack>", sizes.pack_count(sizes.pack_token("name"))),
+    terms = F.concat(F.coalesce(names.words("name"), F.array()), F.array_compact(F.array(*ids)))
+    hashes = F.transform(terms, lambda term: 2 + F.pmod(F.hash(term), _HASHED_FEATURES))
+    slots = F.sort_array(F.array_distinct(hashes))
+    ones = F.array_repeat(F.lit(1.0), F.size(slots))
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(2 + _HASHED_FEATURES).alias("size"),
+        F.concat(F.lit([0, 1]), slots).alias("indices"),
+        F.concat(F.array(*map(_log_quantity, quantities)), ones).alias("values"),
+    )
+    # VectorAssembler would attach a description of every hashed feature to each later plan.
+    layout = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), layout)["vector"]
+
+
+def _fit_robustly(training: DataFrame, penalty: float, tolerated: float) -> LinearRegressionModel:
+    """Ridge regression under Huber's loss, by reweighting until that loss stops falling.
+
+    An error counts squared up to `tolerated`, and only in proportion beyond it.
+    """
+    regression = LinearRegression(
+        regParam=penalty / training.count(), standardization=False, tol=1e-4, weightCol="weight"
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hashing.transform(listings.withColumn("terms", terms))
+    error = F.abs(F.col("label") - F.col("prediction"))
+    near = F.least(error, F.lit(tolerated))
+    weight = tolerated / F.greatest(error, F.lit(tolerated))
+    weighted, loss = training.withColumn("weight", F.lit(1.0)), math.inf
+    while True:
+        model = fit_to_convergence(regression, weighted)
+        fitted = model.transform(training)
+        previous, loss = loss, fitted.agg(F.avg(near * (error - near / 2))).first()[0]
+        if loss >= (1 - _LEAST_GAIN) * previous:
+            return model
+        weighted = fitted.withColumn("weight", weight).drop("prediction")
 
 
-def predict_prices(listings: DataFrame, held_out: Column, penalty: float = 1.0) -> DataFrame:
+def predict_prices(
+    listings: DataFrame, held_out: Column, penalty: float = 1.0, tolerated: float = 0.5
+) -> DataFrame:
     """Every priced category page listing with its `predicted_price`, by ridge regression on logs.
 
-    The prices of listings for which `held_out` is true are not learned from.
+    All listings are learned from but those for which `held_out` is true. Huber's loss keeps bait
+    and placeholder prices from pulling the fit, while a whole category of dear goods still does.
     """
-    latest = _with_features(_latest_listings(listings).withColumn("held_out", held_out))
+    latest = _latest_listings(listings).withColumns({"held_out": held_out, "features": _features()})
     rows = checkpoint(latest.select("listing_id", "price", "held_out", "features"))
     training = rows.filter(~F.col("held_out")).withColumn("label", F.log("price"))
-    summary = training.agg(F.count("*"), F.percentile_approx("label", [0.25, 0.75]))
-    count, quartiles = summary.first()
-    if count == 0:
-        return rows.drop("features").withColumn("predicted_price", F.lit(None).cast("double"))
-    low, high = quartiles
-    margin = _FENCE * max(high - low, 1.0)
-    regression = LinearRegression(
-        regParam=penalty / count, standardization=False, tol=1e-4, maxIter=30
-    )
-    model = regression.fit(training.filter(F.col("label").between(low - margin, high + margin)))
+    lowest, highest = training.agg(F.min("price"), F.max("price")).first()
+    if lowest == highest:
+        return rows.drop("features").withColumn("predicted_price", F.lit(lowest).cast("double"))
+    model = _fit_robustly(training, penalty, tolerated)
     floor, ceiling = map(F.lit, _LOG_PRICE_RANGE)
     predicted = F.exp(F.greatest(floor, F.least(ceiling, "prediction"))).alias("predicted_price")
     return model.transform(rows).select("listing_id", "price", "held_out", predicted)

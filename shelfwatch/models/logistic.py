@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.models.convergence import fit_to_convergence
+
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
     """Learn the probability of a boolean `label`, as an expression over the `features` columns.
@@ -21,6 +23,6 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
         array_to_vector(F.array(*values)).alias("features"),
         F.col(label).cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=1 / total, tol=1e-4, maxIter=50).fit(training)
+    model = fit_to_convergence(LogisticRegression(regParam=1 / total, tol=1e-4), training)
     terms = (float(weight) * value for weight, value in zip(model.coefficients.toArray(), values))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.numbers import amount
+from shelfwatch.models.convergence import fit_to_convergence
 from shelfwatch.operators.pricing import priced_listings
 from shelfwatch.sources.storage import checkpoint
 
@@ -46,7 +47,7 @@ def segment_shops(history: DataFrame, segments: int = 4, starts: int = 2) -> Dat
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*axes)))
     fits = (
-        KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
+        fit_to_convergence(KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment"), points)
         for seed in range(starts)
     )
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

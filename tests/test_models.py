@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfwatch.expected import expected_sql
-from shelfwatch.models import queries
+from shelfwatch.models import convergence, queries
 from shelfwatch.sources.responses import CATEGORY_PAGE
 from tests import brute_force
 from tests.builders import at, body, sighting
@@ -124,6 +124,28 @@ def test_held_out_prices_are_never_learned(spark, tables):
     assert_rows(predicted({5: 999_999}), zip([None]))
 
 
+def test_a_small_dear_category_is_learned_and_bait_prices_are_not(spark, tables):
+    chance = np.random.default_rng(1)
+
+    def page(category, ids, price):
+        prices = (price * np.exp(chance.normal(0, 0.1, len(ids)))).astype(int).tolist()
+        data = [{"id": key, "name": category, "priceInt": p} for key, p in zip(ids, prices)]
+        return at(1), category, str(ids), body(CATEGORY_PAGE, {"data": data})
+
+    pages = [page("teh", range(1000), 10_000), page("teh", range(2001, 2005), 9_999_999_999)]
+    pages.append(page("kulkas", range(1000, 1020), 1_000_000))
+    result = queries.listing_price_model(spark, tables(category_responses=pages))
+    predicted = dict(rows_of(result.filter("held_out").select("listing_id", "predicted_price")))
+    assert predicted["5"] == pytest.approx(10_000, rel=0.03)
+    assert predicted["1005"] == pytest.approx(1_000_000, rel=0.2)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, sample_folder, monkeypatch):
+    monkeypatch.setattr(convergence, "_MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        queries.listing_price_model(spark, sample_folder)
+
+
 def test_a_single_listing_is_enough_to_get_an_answer(spark, tables):
     folder = tables(
         listing_history=[sighting(scraped_at=at(14), same_product=True), sighting()],
