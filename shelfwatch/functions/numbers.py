@@ -7,7 +7,7 @@ from shelfwatch.functions import ColumnOrName, column
 
 # Up to 15 digits are exact both as a long and as a double.
 _WHOLE_NUMBER = r"^ *\d{1,15} *\z"
-_REAL_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,2})? *\z"
+_REAL_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
 def number(text: ColumnOrName) -> Column:
@@ -16,8 +16,9 @@ def number(text: ColumnOrName) -> Column:
 
 
 def real_number(text: ColumnOrName) -> Column:
-    """The value of a decimal such as `4.9`; null for any other text, `NaN` included."""
-    return F.regexp_substr(text, F.lit(_REAL_NUMBER)).cast("double")
+    """The value of a decimal such as `4.9`; null for other text, `NaN` and overflows."""
+    value = F.regexp_substr(text, F.lit(_REAL_NUMBER)).cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def without_currency(price: ColumnOrName) -> Column:

@@ -1,5 +1,6 @@
 """The marketplace's seven kinds of JSON response, and how a landed body is parsed and judged."""
 
+import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -186,22 +187,30 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
-# A field's value that is a bare number with a fraction or exponent. The look-behind only fits
-# the closing quote of a field name, so digits inside a text never match.
-_BARE_DECIMAL = r':(?<=\w"\s{0,8}:)\s*+(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+# A field's value that is a bare -0, or a bare number with a fraction or exponent. Only the closing
+# quote of a field name fits the start, so digits inside a text never match.
+_BARE_DECIMAL = (
+    r'"(?<=\w")\s*+:\s*+(?=-0|-?\d++[.eE])(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+)
+_MINUS_ZERO = r"-0(?<=[:\s]-0)"
+# A bare rating with decimals that is not of the usual form, such as 4.5, which Spark keeps.
+_ODD_RATING = r'"rating\w*+"\s*+:\s*+(?!\d\.\d[^\deE])-?\d++[.eE]'
+
+# The envelope's closing mark has a name that no body can know.
+_CLOSED = f"closed_{uuid.uuid4().hex}"
 
 
 def _parse_enclosed(body: Column, body_type: str) -> Column:
     """Parse a body inside an envelope, whose closing mark exposes text after the JSON value."""
-    envelope = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    schema = f"values array<{body_type}>, closed boolean, damage string"
+    envelope = F.concat(F.lit('{"values":['), body, F.lit(f'],"{_CLOSED}":true}}'))
+    schema = f"values array<{body_type}>, {_CLOSED} boolean, damage string"
     return F.from_json(envelope, schema, _STRICT_JSON)
 
 
 def _may_hold_decimal(path: str, data_type: DataType) -> str:
     """SQL for whether any text below `path` starts like a number and has a dot.
 
-    Ratings are left out: they are decimals everywhere, and only their value counts.
+    Ratings are left out: they are decimals everywhere, so `_ODD_RATING` looks at their spelling.
     """
     if isinstance(data_type, ArrayType):
         return f"exists({path}, item -> {_may_hold_decimal('item', data_type.elementType)})"
@@ -214,7 +223,7 @@ def _may_hold_decimal(path: str, data_type: DataType) -> str:
 
 
 def _is_one_object(enclosed: Column) -> Column:
-    whole = enclosed["closed"].isNotNull() & enclosed["damage"].isNull()
+    whole = enclosed[_CLOSED].isNotNull() & enclosed["damage"].isNull()
     values = enclosed["values"]
     return whole & F.get(values, 0).isNotNull() & (F.array_size(values) == 1)
 
@@ -247,9 +256,12 @@ def parse_responses(responses: DataFrame, response_format: ResponseFormat) -> Da
     payload = f"get(enclosed.values, 0).{root}"
     # Spark hands a bare 12500000.0 on as "1.25E7". The few bodies where that may have happened
     # are parsed again with such numbers quoted, which keeps them as written.
-    quoted = _parse_enclosed(F.regexp_replace(body, _BARE_DECIMAL, ':"$1"'), body_type)
+    quoted = _parse_enclosed(F.regexp_replace(body, _BARE_DECIMAL, '":"$1"'), body_type)
     as_written = reduce(getitem, root.split("."), F.get(quoted["values"], 0))
     is_doubtful = F.expr(_may_hold_decimal(payload, StructType.fromDDL(response_format.payload)))
+    is_doubtful |= body.contains("-0") & body.rlike(_MINUS_ZERO)
+    if "rating" in response_format.payload:
+        is_doubtful |= body.rlike(_ODD_RATING)
     judged = with_computed(
         parsed,
         reason=_reason_unusable(body, F.col("enclosed"), F.expr(payload)),

@@ -1,5 +1,8 @@
 """Judging and decoding response bodies. The damaged bodies are made up for the tests."""
 
+from pyspark.sql import functions as F
+
+from shelfwatch.functions.numbers import real_number
 from shelfwatch.operators import offers, search
 from shelfwatch.sources import responses
 from shelfwatch.sources.tables import Inputs
@@ -24,6 +27,7 @@ REASONS = {
     GOOD[:-1]: "malformed",
     GOOD + "}": "malformed",
     GOOD + "]}": "malformed",
+    GOOD + '],"closed":true} junk': "malformed",
     GOOD + " ok": "malformed",
     GOOD + GOOD: "malformed",
     f"{GOOD},{GOOD}": "malformed",
@@ -62,7 +66,7 @@ def test_a_body_cut_off_anywhere_is_malformed(spark, tables):
 
 
 def test_bare_numbers_read_as_written(spark, tables):
-    written = ["12500", "12500.0", "9999999999.0", "1.50", "1e3", "-0.00010", "1" * 25]
+    written = ["12500", "12500.0", "9999999999.0", "1.50", "1e3", "-0.00010", "-0", "1" * 25]
     name = 'looks like JSON: "price":1.50'
     template = search_body([{"name": name, "price": "PRICE"}])
     landed = [(at(1), 1, text, template.replace('"PRICE"', text)) for text in written]
@@ -71,6 +75,21 @@ def test_bare_numbers_read_as_written(spark, tables):
     assert_rows(listings, [(text, text, name) for text in written])
 
 
+def test_ratings_and_widely_spaced_numbers_read_as_written(spark, tables):
+    written = [("7", "4.50"), ("7", "4e000"), ("7", "4.5"), ("12500000.0", "4")]
+    template = search_body([{"price": "PRICE", "ratingAverage": "RATING"}])
+    template = template.replace('"price":', f'"price"{" " * 40}:')
+    landed = [
+        (at(1), 1, rating, template.replace('"PRICE"', price).replace('"RATING"', rating))
+        for price, rating in written
+    ]
+    parsed = Inputs(spark, tables(search_responses=landed)).parsed(responses.SEARCH)
+    listings = search.search_with_fallback(parsed)
+    assert_rows(listings.select("price", "rating_average"), written)
+    assert_rows(listings.select(real_number("rating_average")), zip([4.5, 4.0, 4.5, 4.0]))
+    assert spark.range(1).select(real_number(F.lit("1e999"))).first()[0] is None
+
+
 def test_suggestions_count_only_without_direct_results(spark, tables):
     direct, other = ({"id": i, "originalPrice": "Rp9", "shop": {"shopId": 5}} for i in (1, 2))
     both = (at(1), 1, "both", search_body([direct, direct], ("mie", [other])))
