@@ -7,13 +7,19 @@ later tiers, three exact bounds keep the holders of a popular item from all bein
 * a set with too few items left cannot start a new pair;
 * a set whose ranking its remaining items could not change looks no further;
 * among sets with the same remaining items, only the few smallest can enter any ranking.
+
+Sets with few popular items, which are most, are never paired with each other by item at all. They
+descend a tree of their item combinations and meet only the few smallest holders of each.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.batches import union_batches
 from shelfwatch.operators.skew import skew_join, tiled_join
-from shelfwatch.sources.storage import checkpoint
+from shelfwatch.sources.storage import checkpoint, checkpoint_counted, scratch_table
 
 _PAIR = ("owner", "other", "size", "other_size")
 _TIER_GROWTH = 4.0
@@ -23,14 +29,44 @@ def _overlap(shared: Column) -> Column:
     return shared / (F.col("size") + F.col("other_size") - shared)
 
 
-def _tiered(members: DataFrame, rare_holders: int) -> DataFrame:
-    """The items that several sets hold, with the set's `size` and the item's `tier`."""
+def _tiered(members: DataFrame, rare_holders: int, few_items: int) -> DataFrame:
+    """The items that several sets hold, with the item's `tier`, the set's `size`, and whether the
+    set is `narrow`: has at most `few_items` beyond the first tier.
+    """
     members = checkpoint(members.toDF("owner", "item").dropna().distinct())
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
     holders = members.groupBy("item").count().filter(F.col("count") > 1)
     tier = F.greatest(F.lit(0), F.ceil(F.log(_TIER_GROWTH, F.col("count") / rare_holders)))
     tiers = holders.select("item", tier.alias("tier"))
-    return checkpoint(skew_join(skew_join(members, tiers, ["item"]), sizes, ["owner"]))
+    tiered = checkpoint(skew_join(members, tiers, ["item"], "left"))
+    is_narrow = F.count_if(F.col("tier") > 0) <= few_items
+    sizes = tiered.groupBy("owner").agg(F.count("*").alias("size"), is_narrow.alias("narrow"))
+    return checkpoint(skew_join(tiered.dropna(subset="tier"), sizes, ["owner"]))
+
+
+def _narrow_pairs(members: DataFrame, top: int) -> Iterator[DataFrame]:
+    """Pairs of narrow sets, with their popular items `shared`, that hold all their closest.
+
+    A set meets the smallest holders of each of its items and, wherever there were more, of that
+    combination with each later item. Following the items that two sets share thus leads to a
+    combination where they meet, or else to one whose smaller holders are all at least as close. The
+    work per set is bounded by its combinations, however many sets there are.
+    """
+    popular = members.filter("narrow AND tier > 0")
+    sets = popular.groupBy("owner", "size").agg(F.collect_list("item").alias("items"))
+    paths = sets.withColumn("path", F.explode(F.transform("items", lambda item: F.array(item))))
+    place = F.row_number().over(Window.partitionBy("path").orderBy("size", "owner"))
+    holder = F.expr("struct(owner AS other, size AS other_size, items AS other_items)")
+    later = F.filter("items", lambda item: item > F.element_at("path", -1))
+    longer = F.explode(F.transform(later, lambda item: F.array_append("path", item)))
+    paths, count = checkpoint_counted(paths)
+    while count:
+        smallest = paths.withColumn("place", place).filter(F.col("place") <= top + 2)
+        holders = smallest.groupBy("path").agg(F.collect_list(holder).alias("holders"))
+        met = scratch_table(skew_join(paths, holders.filter("size(holders) > 1"), ["path"]), "met")
+        pairs = met.select("*", F.inline("holders")).filter("owner != other")
+        yield pairs.selectExpr(*_PAIR, "size(array_intersect(items, other_items)) AS shared")
+        crowded = met.filter(F.size("holders") > top + 1).drop("holders")
+        paths, count = checkpoint_counted(crowded.withColumn("path", longer))
 
 
 def _remainders(members: DataFrame, tier: int, min_shared: int) -> DataFrame:
@@ -49,7 +85,10 @@ def _remainders(members: DataFrame, tier: int, min_shared: int) -> DataFrame:
 
 
 def _meet(items: DataFrame, remainders: DataFrame, ranking: DataFrame, top: int) -> DataFrame:
-    """The pairs worth a look that share some of a tier's `items`, and how many."""
+    """The pairs worth a look that share some of a tier's `items`, and how many.
+
+    A set that looks in the `lane` of narrow ones does not find other such sets.
+    """
     bars = ranking.filter(F.col("rank") == top).select("owner", F.col("overlap").alias("bar"))
     seekers = (
         remainders.join(bars, "owner", "left")
@@ -62,8 +101,10 @@ def _meet(items: DataFrame, remainders: DataFrame, ranking: DataFrame, top: int)
     others = skew_join(items, sought.select("owner", "later"), ["owner"]).withColumnsRenamed(
         {"owner": "other", "size": "other_size", "later": "other_later"}
     )
+    lanes = F.when(F.col("lane"), F.lit([False])).otherwise(F.lit([False, True]))
+    others = others.withColumn("lane", F.explode(lanes))
     return (
-        tiled_join(skew_join(items, seekers, ["owner"]), others, ["item"])
+        tiled_join(skew_join(items, seekers, ["owner"]), others, ["item", "lane"])
         .filter(F.col("owner") != F.col("other"))
         .groupBy(*_PAIR, "later", "other_later", "bar")
         .agg(F.count("*").alias("shared"))
@@ -96,19 +137,22 @@ def _rank(pairs: DataFrame, top: int) -> DataFrame:
 
 
 def closest_sets(
-    members: DataFrame, top: int, min_shared: int = 1, rare_holders: int = 64
+    members: DataFrame, top: int, min_shared: int = 1, rare_holders: int = 64, few_items: int = 12
 ) -> DataFrame:
     """For `(owner, item)` rows, each owner's `top` others that share at least `min_shared` items.
 
     Returns `owner, rank, other, shared, overlap`. Ties go to more shared items, then to the
-    smaller id. `rare_holders` sets the first tier's width and never changes the result.
+    smaller id. `rare_holders` sets the first tier's width and `few_items` the popular items of
+    a narrow set; neither ever changes the result.
     """
-    members = _tiered(members, rare_holders)
+    members = _tiered(members, rare_holders, few_items)
     tiers = members.agg(F.sort_array(F.collect_set("tier"))).first()[0]
     no_pairs = members.select("owner", "owner", "size", "size", "size").limit(0)
-    ranking = _rank(no_pairs.toDF(*_PAIR, "shared"), top)
+    found = union_batches(no_pairs.toDF(*_PAIR, "shared"), *_narrow_pairs(members, top))
+    ranking = checkpoint(_rank(found.filter(F.col("shared") >= min_shared), top))
     for tier in tiers:
-        items = members.filter(F.col("tier") == tier).drop("tier")
+        lane = (F.col("narrow") & F.lit(tier > 0)).alias("lane")
+        items = members.filter(F.col("tier") == tier).select("owner", "size", "item", lane)
         pairs = _meet(items, _remainders(members, tier, min_shared), ranking, top)
         if tier != tiers[-1]:
             pairs = _add_later_items(pairs, members.filter(F.col("tier") > tier), min_shared)

@@ -6,7 +6,7 @@ Both searches work on distinct essences (see `functions.names.essence`): `title`
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import names
@@ -14,8 +14,8 @@ from shelfwatch.operators.batches import with_computed
 from shelfwatch.operators.skew import skew_join, split_crowded, spread, tiled_join
 from shelfwatch.sources.storage import checkpoint
 
-# Lengths of a sketch's prefix that make a bucket, from the widest bucket to the narrowest.
-_DEPTHS = (4, 6, 9, 14, 22)
+# The widest bucket is a prefix of so many hashes, and each narrower one takes so many times more.
+_FIRST_DEPTH, _DEPTH_GROWTH = 4, 1.5
 
 
 def _scoring_above(pairs: DataFrame, above: int) -> DataFrame:
@@ -72,38 +72,61 @@ def matches_within_blocks(
 
 
 def _buckets(essences: DataFrame, name: str, trees: int) -> DataFrame:
-    """Each essence's `bucket` per `tree` and `level`: a digest of its smallest trigram hashes."""
+    """Each essence's `bucket` per `tree` and `level`: a digest of its smallest trigram hashes.
+
+    The levels go on until all of its trigrams are used, however long it is.
+    """
+
+    def bucket(level: Column) -> Column:
+        depth = F.ceil(_FIRST_DEPTH * F.pow(_DEPTH_GROWTH, level)).cast("int")
+        return F.xxhash64(level, F.slice("sketch", 1, depth))
+
     grams = with_computed(spread(essences, name), grams=F.array_distinct(names.trigrams(name)))
     planted = grams.withColumn("tree", F.explode(F.lit(list(range(trees)))))
     hashes = F.transform("grams", lambda gram: F.xxhash64("tree", gram))
     sketches = with_computed(planted, sketch=F.sort_array(hashes))
-    buckets = F.array(*(F.xxhash64(F.lit(depth), F.slice("sketch", 1, depth)) for depth in _DEPTHS))
+    last = F.greatest(F.lit(0), F.ceil(F.log(_DEPTH_GROWTH, F.size("sketch") / _FIRST_DEPTH)))
+    buckets = F.transform(F.sequence(F.lit(0), last), bucket)
     return sketches.select(name, "tree", F.posexplode(buckets).alias("level", "bucket"))
 
 
-def likely_closest_matches(
-    titles: DataFrame, products: DataFrame, above: int, trees: int = 20, small_bucket: int = 8
+def likely_pairs(
+    titles: DataFrame, products: DataFrame, trees: int = 20, small_bucket: int = 8
 ) -> DataFrame:
-    """Exactly scored pairs above a high threshold, which very likely include each title's best.
+    """Pairs of `title` and `product` that very likely include each title's most similar product.
 
     This is an LSH forest (Bawa et al., 2005) over min-hash sketches. A bucket with more than
-    `small_bucket` products is split by a longer prefix, not cut, so the work per title stays
-    level as the catalog grows while the closest products stay with it.
+    `small_bucket` products is split by longer prefixes until the trigrams that tell its names apart
+    are reached. A title meets all products of the small bucket that it ends in. Of each crowded one
+    on the way it meets the shortest names, which score best on what the crowd has in common. The
+    work per title thus has a bound that does not depend on the catalog.
     """
     titles, products = (
-        side.select(name).filter(F.length(name) >= 3).distinct()
+        checkpoint(side.select(name).filter(F.length(name) >= 3).distinct())
         for side, name in ((titles, "title"), (products, "product"))
     )
     paths = checkpoint(_buckets(products, "product", trees))
-    is_leaf = (F.col("count") <= small_bucket) | (F.col("level") == len(_DEPTHS) - 1)
     # Buckets outnumber names a hundredfold, which Spark's size estimates miss. The hints keep it
     # from broadcasting them.
+    crowds = checkpoint(paths.groupBy("bucket").count().filter(F.col("count") > small_bucket))
     leaves = (
-        skew_join(paths, paths.groupBy("bucket").count().hint("merge"), ["bucket"])
-        .filter(is_leaf)
+        skew_join(paths, crowds.hint("merge"), ["bucket"], "anti")
         .groupBy("product", "tree")
         .agg(F.min_by("bucket", "level").alias("bucket"))
-        .drop("tree")
     )
-    met = skew_join(_buckets(titles, "title", trees), leaves.hint("shuffle_hash"), ["bucket"])
-    return _scoring_above(met.select("title", "product").distinct(), above)
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("letters", "product"))
+    shortest = (
+        skew_join(paths, crowds.hint("merge"), ["bucket"], "semi")
+        .withColumn("letters", F.length("product"))
+        .withColumn("place", place)
+        .filter(F.col("place") <= small_bucket)
+    )
+    targets = leaves.select("bucket", "product").union(shortest.select("bucket", "product"))
+    met = skew_join(_buckets(titles, "title", trees), targets.hint("shuffle_hash"), ["bucket"])
+    equal = titles.join(products, F.col("title") == F.col("product"))
+    return met.select("title", "product").union(equal).distinct()
+
+
+def likely_closest_matches(titles: DataFrame, products: DataFrame, above: int) -> DataFrame:
+    """The `likely_pairs` that score above a high threshold, with their exact `similarity`."""
+    return _scoring_above(likely_pairs(titles, products), above)
