@@ -60,18 +60,19 @@ def _can_cut(definition: dict) -> bool:
     )
 
 
-def _cuts(data: np.ndarray, opens_word: np.ndarray) -> np.ndarray:
+def _cuts(data: np.ndarray, bounds: np.ndarray, opens_word: np.ndarray) -> np.ndarray:
     """Marks the bytes before which a token surely ends.
 
-    These are a space or line break ahead of a byte that `opens_word`, the byte after such a line
-    break, and a full stop or comma after a letter.
+    These are the `bounds` between texts, a space or line break ahead of a byte of the same text
+    that `opens_word`, the byte after such a line break, and a full stop or comma after a letter.
     """
     byte, following = data[:-1], data[1:]
-    before_word = opens_word.take(following)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[bounds] = True
+    before_word = opens_word.take(following) & ~cuts[1:-1]
     new_line = (byte == ord("\n")) & before_word
     before_mark = (following == ord(".")) | (following == ord(","))
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = new_line | (byte == ord(" ")) & before_word
+    cuts[:-2] |= new_line | (byte == ord(" ")) & before_word
     cuts[1:-1] |= new_line | before_mark & (byte >= ord("a")) & (byte <= ord("z"))
     return cuts
 
@@ -114,9 +115,7 @@ class Encoder:
 
     def _by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = _layout(texts)
-        cuts = _cuts(data, self._opens_word)
-        cuts[bounds] = True
-        starts = np.flatnonzero(cuts)
+        starts = np.flatnonzero(_cuts(data, bounds, self._opens_word))
         buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
         encoded = pieces.dictionary_encode()
