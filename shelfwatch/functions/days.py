@@ -16,6 +16,11 @@ def utc_day(timestamp: ColumnOrName) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def utc_midnight(day: ColumnOrName) -> Column:
+    """The moment at which a UTC date begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)
+
+
 def falls_on(timestamp: ColumnOrName, day: date) -> Column:
     """Whether a timestamp lies on `day`, as a range that a Parquet scan can skip by."""
     start = datetime.combine(day, time.min, UTC)

@@ -12,7 +12,6 @@ from shelfwatch.models.listing_match import match_probabilities
 from shelfwatch.models.listing_price import predict_prices
 from shelfwatch.models.shop_segments import segment_shops
 from shelfwatch.models.undercut_forecast import forecast_undercuts
-from shelfwatch.operators.batches import snapshot_days
 from shelfwatch.operators.categories import decode_category_pages
 from shelfwatch.operators.pricing import is_clear_undercut
 from shelfwatch.plans.price_check.flows import daily_gaps
@@ -46,7 +45,7 @@ def undercut_forecast(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     gaps = daily_gaps(inputs.history, inputs.costs, inputs.catalog)
     candidates = gaps.withColumn("undercuts", is_clear_undercut())
-    return forecast_undercuts(inputs.history, candidates, snapshot_days(inputs.history))
+    return forecast_undercuts(inputs.history, candidates, inputs.history_days())
 
 
 def shop_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from operator import or_
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.days import falls_on, utc_day
@@ -74,6 +74,11 @@ def enforce_types(df: DataFrame, layout: Layout) -> DataFrame:
     return typed.selectExpr(*layout)
 
 
+def empty_table(spark: SparkSession, layout: Layout) -> DataFrame:
+    """A table without rows, which the optimizer drops from any plan."""
+    return enforce_types(spark.range(1).limit(0), layout)
+
+
 def result_layout(df: DataFrame, layout: Layout) -> DataFrame:
     """Drop the working columns. Unlike `enforce_types`, a missing column is an error."""
     return enforce_types(df.selectExpr(*layout), layout)
@@ -92,7 +97,10 @@ def current_period(df: DataFrame, as_of: date, grain: Literal["day", "month"]) -
 
 
 def latest_day(history: DataFrame) -> date:
-    """The last `scrape_date` of a table; `NO_DAY` for an empty one."""
+    """The last `scrape_date` of any rows; `NO_DAY` for none.
+
+    This scans them. For a stored table, `Inputs.latest_day` reads partition names instead.
+    """
     return history.agg(F.max("scrape_date")).first()[0] or NO_DAY
 
 

@@ -1,5 +1,7 @@
 """Showcases (a shop's shelves), their chains of pages and the prices on those pages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -194,9 +196,12 @@ def add_promo_period(listings: DataFrame) -> DataFrame:
     return listings.withColumn("promo", F.concat_ws(" _ ", *dates))
 
 
-def price_book_layout(listings: DataFrame, channel: str = DEFAULT_RULES.channel) -> DataFrame:
-    """`shop_id` and the price book's columns; those that only other channels fill are null."""
+def price_book_layout(
+    listings: DataFrame, channel: str = DEFAULT_RULES.channel, carried: Sequence[str] = ()
+) -> DataFrame:
+    """`shop_id`, the price book's columns and any `carried` ones. Other channels' stay null."""
     filled = listings.withColumns(
         {"competitor_skuid": F.col("competitor_id"), "web": F.lit(channel), "date": F.col("run_at")}
     )
-    return enforce_types(filled, {"shop_id": "string", **PRICE_BOOK})
+    further = dict(listings.select(*carried).dtypes)
+    return enforce_types(filled, {"shop_id": "string", **PRICE_BOOK, **further})

@@ -85,7 +85,7 @@ def matched_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
 def cheapest_matched_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The three cheapest shops per product on the latest day."""
     inputs = Inputs(spark, folder)
-    latest = batches.latest_snapshot(inputs.history)
+    latest = inputs.snapshot(inputs.latest_day())
     return market_prices.cheapest_shops(market_prices.matched_daily_prices(latest, inputs.catalog))
 
 
@@ -110,8 +110,8 @@ def undercutting_shops(spark: SparkSession, folder: str) -> DataFrame:
 def unit_price_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The latest prices against our cost per 100 g, ml or sheets, so that any sizes compare."""
     inputs = Inputs(spark, folder)
-    day = batches.latest_day(inputs.history)
-    listings = batches.snapshot(inputs.history, day)
+    day = inputs.latest_day()
+    listings = inputs.snapshot(day)
     costs = batches.current_period(inputs.costs, day, "day")
     return market_prices.unit_price_comparison(listings, inputs.catalog, costs)
 
@@ -125,9 +125,9 @@ def last_known_costs(spark: SparkSession, folder: str) -> DataFrame:
 def candidate_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The below-cost candidates that are new, gone or repriced since the snapshot before."""
     inputs = Inputs(spark, folder)
-    days = batches.snapshot_days(inputs.history)[-2:] or [batches.NO_DAY]
+    days = inputs.history_days()[-2:] or [batches.NO_DAY]
     costs = inputs.costs.filter(F.col("date_key").isin(days))
-    listings = batches.snapshot(inputs.history, *days)
+    listings = inputs.snapshot(*days)
     gaps = price_check_flows.daily_gaps(listings, costs, inputs.catalog)
     return undercuts.candidate_changes(gaps, days[-1])
 
@@ -137,7 +137,7 @@ def undercut_streaks(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     gaps = price_check_flows.daily_gaps(inputs.history, inputs.costs, inputs.catalog)
     shortlist = price_check_flows.shortlisted(gaps)
-    return undercuts.undercut_streaks(shortlist, batches.snapshot_days(inputs.history))
+    return undercuts.undercut_streaks(shortlist, inputs.history_days())
 
 
 def undercut_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,9 +263,9 @@ def shop_price_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_market_reach(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Distinct listings and shops per category and period, from daily sketches kept in `target`."""
-    outputs = Outputs(spark, target)
-    sketches = estimates.daily_reach_sketches(Inputs(spark, folder).history)
-    sinks.replace_days(sketches, outputs.path("reach_sketches"))
+    inputs, outputs = Inputs(spark, folder), Outputs(spark, target)
+    sketches = estimates.daily_reach_sketches(inputs.history)
+    sinks.replace_days(sketches, outputs.path("reach_sketches"), days=inputs.history_days())
     return estimates.market_reach(outputs.read("reach_sketches", estimates.REACH_SKETCHES))
 
 

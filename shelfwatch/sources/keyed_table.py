@@ -1,95 +1,117 @@
 """A Parquet table with one row per key that is updated batch by batch.
 
-An update writes only the rows it changes, to a new numbered folder that counts once Spark has
-marked it as complete. Nothing that readers rely on is ever rewritten, so an interrupted update
-leaves the previous state readable. Now and then an update writes the whole table instead, which
-bounds the number of folders that a reader has to merge.
+Keys are hashed into buckets. An update writes only the rows it changes, to a new folder, and then a
+small record of the folders that make up each bucket. Nothing that readers rely on is rewritten, so
+an interrupted update leaves the previous state readable. A bucket that has collected too many
+folders is written whole by the next update that touches it; other buckets are never opened.
 """
 
-import re
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.batches import result_layout, union_batches
+from shelfwatch.operators.batches import empty_table, result_layout
 from shelfwatch.sources import storage
-from shelfwatch.sources.schemas import Layout
-from shelfwatch.sources.tables import empty_table, scan_table
+from shelfwatch.sources.schemas import Layout, ddl
 
-_FOLDER = re.compile(r"(\d{12})-(whole|changes)")
+
+@dataclass(frozen=True)
+class _State:
+    """The last `version` written, and for each bucket the `writes` that hold its rows."""
+
+    version: int
+    writes: list[list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at `path`, whose `keys` are never null."""
+    """The table at `path`, whose `keys` are never null. The first write fixes its `buckets`."""
 
     spark: SparkSession
     path: str
     layout: Layout
     keys: Sequence[str]
     max_folders: int = 16
+    buckets: int = 8
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the present state, newest first. Older ones may be archived."""
-        live = []
-        folders = filter(_FOLDER.fullmatch, storage.child_names(self.spark, self.path))
-        for name in sorted(folders, reverse=True):
-            if storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                live.append(name)
-                if name.endswith("whole"):
-                    break
-        return live
+        """The folders that make up the present state. All others may be archived."""
+        state = self._state()
+        return self._folders(state, range(len(state.writes)))
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        return self._newest(self._parts(self.live_folders()))
+        return self._newest(self._scan(self.live_folders()))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace `rows`, at most one per key.
 
-        A stream passes its batch id as `version`. A batch that is replayed then writes nothing,
-        though it is still computed, because that is what saves the stream's own state.
+        A stream passes its batch id as `version`. A batch that is replayed then writes nothing.
         """
-        live = self.live_folders()
-        latest = int(_FOLDER.fullmatch(live[0])[1]) if live else -1
-        version = latest + 1 if version is None else version
-        rows = result_layout(rows, self.layout)
-        if version <= latest:
-            rows.write.format("noop").mode("append").save()
-            return
-        kind = "changes" if 0 < len(live) < self.max_folders else "whole"
-        if kind == "whole":
-            rows = self._newest([rows, *self._parts(live)])
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{version:012d}-{kind}")
+        self.merge(rows, None, version)
 
     def merge(
         self,
         batch: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame] | None,
         version: int | None = None,
     ) -> None:
         """Upsert what `combine` makes of the batch's rows and the stored rows of the same keys.
 
         `batch` and the result of `combine` have the table's layout and one row per key.
         """
-        parts = self._parts(self.live_folders())
-        if parts:
-            batch = storage.checkpoint(batch)
-            known = self._newest([part.join(batch, list(self.keys), "semi") for part in parts])
-            batch = combine(batch.unionByName(known))
-        self.upsert(batch, version)
-
-    def _parts(self, folders: Sequence[str]) -> list[DataFrame]:
-        return [scan_table(self.spark, f"{self.path}/{name}", self.layout) for name in folders]
-
-    def _newest(self, parts: Sequence[DataFrame]) -> DataFrame:
-        if len(parts) < 2:
-            return parts[0] if parts else empty_table(self.spark, self.layout)
-        aged = union_batches(
-            *(part.withColumn("age", F.lit(age)) for age, part in enumerate(parts))
-        )
-        newest = F.min_by(F.struct(*self.layout), "age").alias("row")
-        return aged.groupBy(*self.keys).agg(newest).select("row.*")
+        state = self._state()
+        version = state.version + 1 if version is None else version
+        if version <= state.version:
+            return
+        seen = Observation()
+        touched = F.to_json(F.collect_set(self._bucket(state))).alias("buckets")
+        rows = storage.checkpoint(result_layout(batch, self.layout).observe(seen, touched))
+        buckets = json.loads(seen.get["buckets"])
+        if combine is not None and (folders := self._folders(state, buckets)):
+            known = self._newest(self._scan(folders).join(rows, list(self.keys), "semi"))
+            rows = result_layout(combine(rows.unionByName(known)), self.layout)
+        self._commit(rows, state, version, buckets)
+
+    def _commit(self, rows: DataFrame, state: _State, version: int, buckets: list[int]) -> None:
+        name = f"{version:012d}-{uuid.uuid4().hex}"
+        full = [bucket for bucket in buckets if len(state.writes[bucket]) >= self.max_folders]
+        if full:
+            stored = self._scan(self._folders(state, full))
+            rows = self._newest(rows.withColumn("write", F.lit(name)).unionByName(stored))
+        placed = rows.withColumn("bucket", self._bucket(state)).hint("rebalance", "bucket")
+        placed.write.partitionBy("bucket").parquet(f"{self.path}/write={name}")
+        writes = list(state.writes)
+        for bucket in buckets:
+            writes[bucket] = [name] if bucket in full else [*writes[bucket], name]
+        record = f"{self.path}/_records/{version:012d}"
+        storage.write_bytes(self.spark, record, json.dumps(writes).encode())
+
+    def _state(self) -> _State:
+        records = f"{self.path}/_records"
+        newest = max(filter(str.isdigit, storage.child_names(self.spark, records)), default=None)
+        if newest is None:
+            return _State(-1, [[]] * self.buckets)
+        record = storage.read_bytes(self.spark, f"{records}/{newest}")
+        return _State(int(newest), json.loads(record))
+
+    def _bucket(self, state: _State) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(len(state.writes)))
+
+    def _folders(self, state: _State, buckets: Iterable[int]) -> list[str]:
+        return [f"write={name}/bucket={at}" for at in buckets for name in state.writes[at]]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        layout = {**self.layout, "write": "string"}
+        if not folders:
+            return empty_table(self.spark, layout)
+        reader = self.spark.read.schema(ddl(layout)).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*layout)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self.layout), "write").alias("row")
+        return rows.groupBy(*self.keys).agg(newest).select("row.*")

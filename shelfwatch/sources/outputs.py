@@ -1,20 +1,21 @@
-"""The output folder of a job: its tables, its rejects and its run log."""
+"""The outputs of a job, in a folder or in the catalog: its tables, its rejects and its run log."""
 
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.operators.batches import empty_table
 from shelfwatch.sources import sinks, storage
+from shelfwatch.sources.folder_table import FolderTable
+from shelfwatch.sources.named_table import NamedTable, NamedTables
 from shelfwatch.sources.run_log import RunLog
 from shelfwatch.sources.schemas import Layout
-from shelfwatch.sources.tables import empty_table, scan_table
-
-_DAY_FOLDER = "scrape_date="
+from shelfwatch.sources.tables import Place, Table
 
 
 class Outputs:
-    """Writes one load to the tables below `folder`, which many loads and jobs may share.
+    """Writes one load to the tables of `folder`, which many loads and jobs may share.
 
     Without a folder, the tables go to a scratch folder that lasts until the application ends.
     A load with a given `load_id` can be retried without appending twice. Without one, the
@@ -24,7 +25,7 @@ class Outputs:
     def __init__(
         self,
         spark: SparkSession,
-        folder: str | None = None,
+        folder: Place | None = None,
         load_id: str | None = None,
         run_id: str | None = None,
     ):
@@ -32,42 +33,45 @@ class Outputs:
         self.folder = folder or storage.scratch_folder(spark, "outputs")
         self.load_id = load_id
         self.load_name = load_id or sinks.new_load_id()
-        self.log = RunLog(spark, self.path("run_log"), run_id or self.load_name)
+        self.log = RunLog(self.table("run_log"), run_id or self.load_name)
 
     def path(self, table: str) -> str:
-        """Where an output table lies."""
+        """Where an output table lies in a folder."""
+        if isinstance(self.folder, NamedTables):
+            raise ValueError(f"{table} can only be kept in a folder, not as a named table")
         return f"{self.folder}/{table}"
 
+    def table(self, table: str) -> Table:
+        """The place of an output table."""
+        if isinstance(self.folder, NamedTables):
+            return NamedTable(self.spark, self.folder.name(table))
+        return FolderTable(self.spark, self.path(table))
+
     def has(self, table: str) -> bool:
         """Whether a table has been written."""
-        return storage.exists(self.spark, self.path(table))
+        return self.table(table).exists()
 
     def read(self, table: str, layout: Layout) -> DataFrame:
         """An output table as stored; without rows if nothing has been written to it yet."""
-        if not self.has(table):
-            return empty_table(self.spark, layout)
-        return scan_table(self.spark, self.path(table), layout)
+        return self.read_days(table, layout, None)
 
     def days(self, table: str) -> list[date]:
-        """The days of a table partitioned by `scrape_date`, in order, from its folder names."""
-        names = storage.child_names(self.spark, self.path(table))
-        days = (name.removeprefix(_DAY_FOLDER) for name in names if name.startswith(_DAY_FOLDER))
-        return sorted(map(date.fromisoformat, days))
+        """The days of a day-partitioned table, in order, from its partition names."""
+        return self.table(table).days()
 
-    def read_days(self, table: str, layout: Layout, days: Collection[date]) -> DataFrame:
+    def read_days(self, table: str, layout: Layout, days: Collection[date] | None) -> DataFrame:
         """Some days of such a table, at a cost that does not grow with its other days' files."""
-        folders = [f"{_DAY_FOLDER}{day}" for day in self.days(table) if day in days]
-        if not folders:
+        if not self.has(table):
             return empty_table(self.spark, layout)
-        return scan_table(self.spark, self.path(table), layout, folders)
+        return self.table(table).read(layout, days)
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Add this load to a day-partitioned table and return its row count."""
-        return sinks.append_daily_snapshot(rows, self.path(table), self.load_id)
+        return sinks.append_daily_snapshot(rows, self.table(table), self.load_id)
 
     def replace(self, table: str, rows: DataFrame) -> int:
         """Replace a table and return its new row count."""
-        return sinks.replace_table(rows, self.path(table))
+        return sinks.replace_table(rows, self.table(table))
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
@@ -76,4 +80,4 @@ class Outputs:
 
     def reject(self, stage: str, *rejects: DataFrame) -> int:
         """Keep what a stage set aside in the table `rejects`."""
-        return sinks.keep_rejects(rejects, self.path("rejects"), stage, self.load_name)
+        return sinks.keep_rejects(rejects, self.table("rejects"), stage, self.load_name)

@@ -3,23 +3,20 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.days import utc_day
 from shelfwatch.operators.batches import enforce_types
-from shelfwatch.sources import storage
 from shelfwatch.sources.schemas import RUN_LOG
-from shelfwatch.sources.sinks import append_table
-from shelfwatch.sources.tables import scan_table
+from shelfwatch.sources.tables import Table
 
 
 class RunLog:
     """Logs one attempt at the run `run_id`. A restart is a new attempt at the same run."""
 
-    def __init__(self, spark: SparkSession, path: str, run_id: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, table: Table, run_id: str):
+        self.table = table
         self.run_id = run_id
         self.attempt = uuid.uuid4().hex
 
@@ -33,14 +30,14 @@ class RunLog:
                 "log_date": utc_day(F.current_timestamp()),
             }
         )
-        append_table(enforce_types(stamped, RUN_LOG), self.path, ["log_date"])
+        self.table.append(enforce_types(stamped, RUN_LOG), ["log_date"])
 
     def record_run(
         self, stage: str, status: str, detail: str = "", row_count: int | None = None
     ) -> None:
         """Log a single event."""
         event = {"stage": stage, "status": status, "detail": detail, "row_count": row_count}
-        one_row = self.spark.range(1, numPartitions=1)
+        one_row = self.table.spark.range(1, numPartitions=1)
         self.append(one_row.select(*(F.lit(value).alias(name) for name, value in event.items())))
 
     def run_stage(self, stage: str, work: Callable[[], int]) -> int:
@@ -56,11 +53,11 @@ class RunLog:
 
     def events(self) -> DataFrame:
         """The events of all attempts at this run."""
-        return scan_table(self.spark, self.path, RUN_LOG).filter(F.col("run_id") == self.run_id)
+        return self.table.read(RUN_LOG).filter(F.col("run_id") == self.run_id)
 
     def finished(self, stages: list[str]) -> set[str]:
         """Those of `stages` that some attempt at this run has finished."""
-        if not storage.exists(self.spark, self.path):
+        if not self.table.exists():
             return set()
         done = self.events().filter((F.col("status") == "finish") & F.col("stage").isin(stages))
         return set(done.agg(F.collect_set("stage")).first()[0])

@@ -95,6 +95,16 @@ CANDIDATES = {
     "scrape_date": "date",
 }
 
+SEARCH_REQUESTS = {"product_id": "bigint", "keyword": "string"}
+
+DETAIL_REQUESTS = {
+    "url": "string",
+    "shop_domain": "string",
+    "product_key": "string",
+    "ext_param": "string",
+    "candidates": "bigint",
+}
+
 STOCK_OFFERS = {
     "name": "string",
     "price": "bigint",

@@ -1,58 +1,45 @@
-"""Writing Parquet tables. Every sink returns its row count, taken during the write itself."""
+"""Writing to a Parquet path or a `NamedTable`. Every sink returns the number of rows it wrote."""
 
-import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.batches import union_batches
-from shelfwatch.sources.storage import counted
+from shelfwatch.sources.folder_table import folder_name
+from shelfwatch.sources.named_table import NamedTable
+from shelfwatch.sources.tables import Table, open_table
 
 # Lossless timestamps for JSON and CSV text, whose default format stops at milliseconds.
 TEXT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def _write(df: DataFrame, target: str, mode: str, partitions: Sequence[str] = ()) -> int:
-    """With `partitions`, the mode `overwrite` replaces only the partitions that `df` holds."""
-    rows, observation = counted(df)
-    writer = rows.write.mode(mode)
-    if partitions:
-        writer = writer.partitionBy(*partitions).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(target)
-    return observation.get["rows"]
-
-
-def _folder_name(name: str) -> str:
-    if not re.fullmatch(r"[\w-]+", name):
-        raise ValueError(f"{name!r} must consist of letters, digits, '_' and '-'")
-    return name
-
-
-def append_table(df: DataFrame, target: str, partitions: Sequence[str] = ()) -> int:
+def append_table(df: DataFrame, target: str | Table, partitions: Sequence[str] = ()) -> int:
     """Add rows to a table, which is unpartitioned unless `partitions` names columns."""
-    return _write(df, target, "append", partitions)
+    return open_table(df.sparkSession, target).append(df, partitions)
 
 
-def replace_table(df: DataFrame, target: str) -> int:
+def replace_table(df: DataFrame, target: str | Table) -> int:
     """Replace a table, leaving none of its earlier rows."""
-    return _write(df, target, "overwrite")
+    return open_table(df.sparkSession, target).replace(df)
 
 
-def append_daily_snapshot(df: DataFrame, target: str, load_id: str | None = None) -> int:
+def append_daily_snapshot(df: DataFrame, target: str | Table, load_id: str | None = None) -> int:
     """Add one load to a table partitioned by `scrape_date` and, within a day, by load.
 
-    Writing under the same `load_id` again takes the place of the first try, so a retry never
-    appends twice. Without a `load_id`, every call is a new load.
+    Writing under the same `load_id` again takes the place of the first try on all its days, even
+    with no rows, so a retry never appends twice. Without a `load_id`, every call is a new load.
     """
-    load = df.withColumn("load_id", F.lit(load_id or new_load_id()))
-    return _write(load, target, "overwrite" if load_id else "append", ["scrape_date", "load_id"])
+    return open_table(df.sparkSession, target).append_load(df, load_id or new_load_id())
 
 
-def replace_days(df: DataFrame, target: str, day: str = "scrape_date") -> int:
-    """Replace the days that `df` has rows for in a day-partitioned table; touch no other day."""
-    return _write(by_day(df, day), target, "overwrite", [day])
+def replace_days(
+    df: DataFrame, target: str | Table, day: str = "scrape_date", days: Collection[date] = ()
+) -> int:
+    """Replace the days that `df` holds and any further `days`; touch no other day."""
+    return open_table(df.sparkSession, target, day).replace_days(by_day(df, day), days)
 
 
 def by_day(df: DataFrame, day: str = "scrape_date") -> DataFrame:
@@ -65,11 +52,17 @@ def new_load_id() -> str:
     return f"load-{uuid.uuid4().hex}"
 
 
-def keep_rejects(rejects: Sequence[DataFrame], target: str, stage: str, load_id: str) -> int:
+def keep_rejects(
+    rejects: Sequence[DataFrame], target: str | Table, stage: str, load_id: str
+) -> int:
     """Store rows of any layout that have a `reason`, each as a JSON `record`.
 
     A retry of the same stage and load replaces what the first try set aside.
     """
-    folder = f"{target}/stage={_folder_name(stage)}/load_id={_folder_name(load_id)}"
+    partition = f"stage={folder_name(stage)}/load_id={folder_name(load_id)}"
     record = F.to_json(F.expr("struct(* EXCEPT (reason))"), TEXT_TIMESTAMPS).alias("record")
-    return replace_table(union_batches(*(df.select("reason", record) for df in rejects)), folder)
+    rows = union_batches(*(df.select("reason", record) for df in rejects))
+    table = open_table(rows.sparkSession, target, "stage")
+    if isinstance(table, NamedTable):
+        return table.append_load(rows.withColumn("stage", F.lit(stage)), load_id, [stage])
+    return replace_table(rows, f"{table.path}/{partition}")

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object behind a location of any scheme."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,12 +30,20 @@ def file_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if the folder is missing."""
+def change_stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when files are added below a path or change size. No file is opened."""
+    file_system, location = _locate(spark, path)
+    summary, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    return f"{status.getModificationTime()}-{summary.getFileCount()}-{summary.getLength()}"
+
+
+def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names of a folder's entries that fit a glob pattern; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    fitting = _hadoop(spark, "GlobFilter")(pattern)
+    return [status.getPath().getName() for status in file_system.listStatus(location, fitting)]
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -41,10 +53,26 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small new file; fails if it exists."""
+    """Write a small new file, which appears whole or not at all."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft") if content else location
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(content)
+    if content and not file_system.rename(draft, location):
+        raise OSError(f"could not write {path}")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
 
 
 def shared_folder(spark: SparkSession) -> str:

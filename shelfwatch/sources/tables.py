@@ -1,58 +1,80 @@
-"""Reading tables with their declared schemas."""
+"""Reading tables, by path or by name, with their declared schemas."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.functions.days import falls_on, utc_day
-from shelfwatch.operators.batches import enforce_types
+from shelfwatch.operators import batches
+from shelfwatch.operators.skew import skew_join
 from shelfwatch.sources import storage
+from shelfwatch.sources.folder_table import FolderTable
+from shelfwatch.sources.named_table import NamedTable, NamedTables
 from shelfwatch.sources.responses import ResponseFormat, distinct_responses, parse_responses
-from shelfwatch.sources.schemas import DAILY_HISTORY, INPUT_TABLES, Layout, ddl
+from shelfwatch.sources.schemas import DAILY_HISTORY, INPUT_TABLES, Layout
+
+Table = FolderTable | NamedTable
+# Where a job's tables are: in a folder, or in the catalog.
+Place = str | NamedTables
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _WORTH_A_TASK_BYTES = 128 * 2**10
+_HISTORY = "listing_history"
 
 
-def scan_table(
-    spark: SparkSession, path: str, layout: Layout, partitions: Sequence[str] = ()
-) -> DataFrame:
-    """Read a Parquet file or folder as `layout`; columns that a file lacks are null.
+def open_table(spark: SparkSession, table: str | Table, day: str | None = None) -> Table:
+    """A table as given, or the one at a path; `day` names another column to partition it by."""
+    table = FolderTable(spark, table) if isinstance(table, str) else table
+    return replace(table, day_column=day) if day else table
+
+
+def scan_table(spark: SparkSession, table: str | Table, layout: Layout) -> DataFrame:
+    """Read a Parquet path or a `NamedTable` as `layout`; columns that it lacks are null."""
+    return open_table(spark, table).read(layout)
 
-    Given the names of `partitions` folders, the table's other files are not even listed.
-    """
-    reader = spark.read.schema(ddl(layout))
-    if partitions:
-        reader = reader.option("basePath", path)
-    folders = [f"{path}/{name}" for name in partitions] or [path]
-    return reader.parquet(*folders).selectExpr(*layout)
 
+def _first_copies(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of each response, told from its copies by `place`.
 
-def empty_table(spark: SparkSession, layout: Layout) -> DataFrame:
-    """A table without rows, which the optimizer drops from any plan."""
-    return enforce_types(spark.range(1).limit(0), layout)
+    Repeats are found from the keys alone. They are few, so bodies are neither sorted nor shuffled
+    unless Spark measures the stored list of repeats to be too large to broadcast.
+    """
+    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), "run_at", *keys) for seed in (1, 2)}
+    rows = responses.withColumns(digest)
+    places = rows.groupBy(*digest).agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    repeats = storage.scratch_table(places.filter("first != last").drop("last"), "repeats")
+    return rows.join(repeats, list(digest), "left").filter("first IS NULL OR place = first")
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The input tables, each stored as `<folder>/<name>.parquet` (a file or a folder).
+    """The input tables: named ones, or each stored as `<folder>/<name>.parquet` (file or folder).
 
     The history may be partitioned by `scrape_date` and a response table by `run_date`, both UTC
     days. A job for one day then opens no file of another.
     """
 
     spark: SparkSession
-    folder: str
+    folder: Place
 
     def path(self, name: str) -> str:
-        """Where an input table lies."""
+        """Where an input table lies in a folder."""
         return f"{self.folder}/{name}.parquet"
 
+    def stored(self, name: str) -> Table:
+        """The place of an input table."""
+        day = "scrape_date" if name == _HISTORY else "run_date"
+        if isinstance(self.folder, NamedTables):
+            return NamedTable(self.spark, self.folder.name(name), day)
+        return FolderTable(self.spark, self.path(name), day)
+
     def table(self, name: str) -> DataFrame:
         """An input table as stored."""
-        return scan_table(self.spark, self.path(name), INPUT_TABLES[name])
+        return self.stored(name).read(INPUT_TABLES[name])
 
     @property
     def catalog(self) -> DataFrame:
@@ -77,40 +99,79 @@ class Inputs:
     @property
     def history(self) -> DataFrame:
         """The search results of earlier runs, with their day as `scrape_date`."""
-        stored = self._with_partitions("listing_history")
-        if "scrape_date" not in stored.columns:
-            stored = stored.withColumn("scrape_date", utc_day("scraped_at"))
-        return stored.selectExpr(*DAILY_HISTORY)
-
-    def landed(self, response_format: ResponseFormat, day: date | None = None) -> DataFrame:
-        """The raw responses of one day, or of all days, ready to be parsed on every core."""
-        name = response_format.table
-        responses = self._with_partitions(name)
+        return self._history()
+
+    def snapshot(self, *days: date) -> DataFrame:
+        """All runs of some days of the history."""
+        return batches.snapshot(self._history(days), *days)
+
+    def history_days(self) -> list[date]:
+        """The history's days in order: its partition names, if it has any."""
+        return self.stored(_HISTORY).days() or batches.snapshot_days(self.history)
+
+    def latest_day(self) -> date:
+        """The last of `history_days`; `NO_DAY` for an empty history."""
+        return (self.stored(_HISTORY).latest_days() or [batches.latest_day(self.history)])[0]
+
+    def landed(
+        self,
+        response_format: ResponseFormat,
+        day: date | None = None,
+        requests: DataFrame | None = None,
+        once: bool = False,
+    ) -> DataFrame:
+        """The raw responses of one day, or of all days, ready to be parsed on every core.
+
+        Given `requests`, only their answers are read. `once` needs a folder and request keys.
+        """
+        table, layout = self.stored(response_format.table), INPUT_TABLES[response_format.table]
+        extra = [["xxhash64(_metadata.file_path, _metadata.row_index) AS place"]] if once else []
+        if day is not None and table.latest_days():
+            rows = table.read({**layout, "run_date": "date"}, [day], *extra)
+            rows = rows.filter(F.col("run_date") == day)
+        else:
+            rows = table.read(layout, None, *extra)
+        tasks = self._tasks_to_spread_over(rows)
         if day is not None:
-            responses = responses.filter(falls_on("run_at", day))
-            if "run_date" in responses.columns:
-                responses = responses.filter(responses["run_date"] == day)
-        return self._spread(responses.selectExpr(*INPUT_TABLES[name]), self.path(name))
-
-    def parsed(self, response_format: ResponseFormat, day: date | None = None) -> DataFrame:
-        """Parsed responses, repeats included: no shuffle, for work that repeats cannot change."""
-        return parse_responses(self.landed(response_format, day), response_format)
-
-    def responses(self, response_format: ResponseFormat, day: date | None = None) -> DataFrame:
+            rows = rows.filter(falls_on("run_at", day))
+        if once:
+            rows = _first_copies(rows, response_format.keys)
+        if requests is not None:
+            rows = skew_join(rows, requests, response_format.keys, "semi")
+        rows = rows.selectExpr(*layout)
+        return rows.repartition(tasks) if tasks else rows
+
+    def parsed(
+        self,
+        response_format: ResponseFormat,
+        day: date | None = None,
+        requests: DataFrame | None = None,
+    ) -> DataFrame:
+        """Parsed responses, repeats included, for work that repeats cannot change."""
+        return parse_responses(self.landed(response_format, day, requests), response_format)
+
+    def responses(
+        self,
+        response_format: ResponseFormat,
+        day: date | None = None,
+        requests: DataFrame | None = None,
+    ) -> DataFrame:
         """Parsed responses, each once."""
-        return distinct_responses(self.parsed(response_format, day))
-
-    def _with_partitions(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(self.path(name))
-
-    def _spread(self, responses: DataFrame, path: str) -> DataFrame:
-        """Deal out a table with fewer row groups than there are cores; leave larger ones be."""
-        cores = self.spark.sparkContext.defaultParallelism
-        files = len(responses.inputFiles())
-        if files >= cores:
-            return responses
-        size = storage.file_bytes(self.spark, path)
+        if isinstance(self.folder, NamedTables) or not response_format.keys:
+            return distinct_responses(self.parsed(response_format, day, requests))
+        return parse_responses(self.landed(response_format, day, requests, True), response_format)
+
+    def _history(self, days: Sequence[date] | None = None) -> DataFrame:
+        table = self.stored(_HISTORY)
+        if table.latest_days():
+            return table.read(DAILY_HISTORY, days)
+        return table.read(INPUT_TABLES[_HISTORY]).withColumn("scrape_date", utc_day("scraped_at"))
+
+    def _tasks_to_spread_over(self, responses: DataFrame) -> int | None:
+        """A table with fewer row groups than there are cores is dealt out; larger ones are not."""
+        cores, files = self.spark.sparkContext.defaultParallelism, responses.inputFiles()
+        if len(files) >= cores:
+            return None
+        size = sum(storage.file_bytes(self.spark, unquote(file)) for file in files)
         tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-        if tasks <= files or size >= cores * _ROW_GROUP_BYTES:
-            return responses
-        return responses.repartition(tasks)
+        return tasks if tasks > len(files) and size < cores * _ROW_GROUP_BYTES else None

@@ -113,7 +113,7 @@ def attach_priority(spark: SparkSession, folder: str) -> DataFrame:
 def result_layout(spark: SparkSession, folder: str) -> DataFrame:
     """The latest candidates in their final columns, without writing the table."""
     inputs = Inputs(spark, folder)
-    return flows.candidates(inputs, batches.latest_day(inputs.history))
+    return flows.candidates(inputs, inputs.latest_day())
 
 
 def shortlist(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,8 +28,9 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """All runs of the history's latest day."""
-    return batches.latest_snapshot(scan_table(spark, folder))
+    """All runs of the history's latest day. If it is partitioned, no other day is opened."""
+    inputs = Inputs(spark, folder)
+    return inputs.snapshot(inputs.latest_day()).select(*LISTING_OVERVIEW)
 
 
 def current_period(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -65,24 +66,33 @@ def stamp_run(spark: SparkSession, folder: str) -> DataFrame:
     return batches.stamp_run(Inputs(spark, folder).table(SEARCH.table).drop("body"))
 
 
+def _two_batches(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows, in two batches of whole products."""
+    is_first = F.hash("product_id") < 0
+    return rows.filter(is_first), rows.filter(~is_first)
+
+
 def append_daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The history after it has been appended to a day-partitioned table."""
-    outputs = Outputs(spark)
-    outputs.append("listings", sinks.by_day(Inputs(spark, folder).history))
+    """The history as stored by day in two loads, the first of which is retried."""
+    outputs, (first, second) = Outputs(spark), _two_batches(Inputs(spark, folder).history)
+    for load_id, rows in (("first", first), ("second", second), ("first", first)):
+        sinks.append_daily_snapshot(sinks.by_day(rows), outputs.path("listings"), load_id)
     return outputs.read("listings", schemas.DAILY_HISTORY).select(*LISTING_OVERVIEW)
 
 
 def append_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The costs after they have been appended to an unpartitioned table."""
+    """The costs after they have been appended to an unpartitioned table in two batches."""
     outputs = Outputs(spark)
-    sinks.append_table(Inputs(spark, folder).costs, outputs.path("costs"))
+    for rows in _two_batches(Inputs(spark, folder).costs):
+        sinks.append_table(rows, outputs.path("costs"))
     return outputs.read("costs", schemas.INPUT_TABLES["product_costs"])
 
 
 def replace_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """The distinct costs after they have replaced any earlier table of that name."""
-    costs = batches.dedupe_batch(Inputs(spark, folder).costs)
-    return Outputs(spark, target).publish("distinct_costs", costs)
+    """The distinct costs after they have replaced a table of the costs as they came."""
+    outputs, costs = Outputs(spark, target), Inputs(spark, folder).costs
+    outputs.replace("distinct_costs", costs)
+    return outputs.publish("distinct_costs", batches.dedupe_batch(costs))
 
 
 def record_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,14 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.batches import dedupe_batch, snapshot, union_batches
+from shelfwatch.operators.batches import dedupe_batch, union_batches
 from shelfwatch.operators.pricing import priced_listings
 from shelfwatch.operators.skew import skew_join
+from shelfwatch.sources.folder_table import FolderTable
 from shelfwatch.sources.keyed_table import KeyedTable
 from shelfwatch.sources.schemas import DAILY_HISTORY
 from shelfwatch.sources.sinks import replace_days
-from shelfwatch.sources.storage import checkpoint
-from shelfwatch.sources.tables import scan_table
 
 CURRENT_PRICES = {
     "product_id": "bigint",
@@ -36,9 +35,8 @@ def last_run_per_product(listings: DataFrame) -> DataFrame:
 
 def reload_day(spark: SparkSession, table: str, day: date) -> int:
     """Reduce one day of a stored history to `last_run_per_product`; other days are not touched."""
-    listings = snapshot(scan_table(spark, table, DAILY_HISTORY), day)
-    # The checkpoint lets a retried task finish even though the day's files are being replaced.
-    return replace_days(checkpoint(last_run_per_product(listings)), table)
+    listings = FolderTable(spark, table).read(DAILY_HISTORY, [day])
+    return replace_days(last_run_per_product(listings), table)
 
 
 def price_periods(history: DataFrame) -> DataFrame:

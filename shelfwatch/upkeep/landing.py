@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.days import utc_day
 from shelfwatch.operators.batches import split_rejects
 from shelfwatch.sources import sinks
+from shelfwatch.sources.folder_table import FolderTable
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.responses import ResponseFormat
 from shelfwatch.sources.schemas import INPUT_TABLES, ddl
@@ -20,8 +21,8 @@ def ingest_landed_files(
     """Load `<landing>/run_date=<day>/*` and return the stored responses and the lines set aside.
 
     A line holds one response with `run_at`, its request keys and `body`. The body is not judged
-    here. Loading a day's folder again replaces that day. The output folder can then serve as
-    the input folder of the other jobs.
+    here. Loading a day's folder again replaces that day in both tables. The output folder can
+    then serve as the input folder of the other jobs.
     """
     table, bad_table = f"{response_format.table}.parquet", f"{response_format.table}_bad_lines"
     layout = INPUT_TABLES[response_format.table]
@@ -38,8 +39,9 @@ def ingest_landed_files(
     )
     line = F.coalesce("damaged_line", F.to_json(F.struct(*layout), sinks.TEXT_TIMESTAMPS))
     set_aside = bad.withColumn("line", line).select(*BAD_LINES)
-    sinks.replace_days(set_aside, outputs.path(bad_table), "run_date")
-    sinks.replace_days(good.select(*layout, "run_date"), outputs.path(table), "run_date")
+    days = FolderTable(outputs.spark, landing).days()
+    sinks.replace_days(set_aside, outputs.path(bad_table), "run_date", days)
+    sinks.replace_days(good.select(*layout, "run_date"), outputs.path(table), "run_date", days)
     return outputs.read(table, {**layout, "run_date": "date"}), outputs.read(bad_table, BAD_LINES)
 
 

@@ -6,7 +6,7 @@ Jobs that write a table put it below `target` or, without one, in a scratch fold
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.batches import latest_day, union_batches
+from shelfwatch.operators.batches import union_batches
 from shelfwatch.operators.categories import decode_category_pages
 from shelfwatch.operators.shops import decode_shop_pages
 from shelfwatch.sources import responses, sinks
@@ -39,9 +39,9 @@ def snapshot_day_reload(spark: SparkSession, folder: str, target: str | None = N
 
     The day is reloaded twice, so the counts also show that a repeat does no harm.
     """
-    outputs, listings = Outputs(spark, target), Inputs(spark, folder).history
-    table, day = outputs.path("listing_days"), latest_day(listings)
-    sinks.replace_days(listings, table)
+    inputs, outputs = Inputs(spark, folder), Outputs(spark, target)
+    table, day = outputs.path("listing_days"), inputs.latest_day()
+    sinks.replace_days(inputs.history, table)
     history.reload_day(spark, table, day)
     history.reload_day(spark, table, day)
     return (

@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfwatch import build_session
+from shelfwatch.sources.named_table import NamedTables
 from shelfwatch.sources.outputs import Outputs
 from tests.builders import write_tables
 from tests.odd_tables import write_odd_tables
@@ -18,6 +20,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
+        # The tests' plans run briefly on few rows; optimising their code costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -27,8 +31,21 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_folder(data_folder) -> str:
+    return str(data_folder / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_sample_folder(data_folder) -> str:
+    """The sample with nulls and repeats mixed in, or else the smallest sample."""
+    return str(data_folder / ("odd" if (data_folder / "odd").is_dir() else "sf0.001"))
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +69,18 @@ def outputs(spark, tmp_path) -> Outputs:
     return Outputs(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def named_outputs(spark, tmp_path) -> Outputs:
+    database = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path / 'database'}'")
+    return Outputs(spark, NamedTables(f"{database}."))
+
+
+@pytest.fixture(params=["outputs", "named_outputs"])
+def any_outputs(request) -> Outputs:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def set_conf(spark) -> Iterator[Callable[[dict], None]]:
     """Changes session settings until the test ends."""

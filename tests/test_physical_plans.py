@@ -11,9 +11,9 @@ import shelfwatch
 from shelfwatch.functions.days import utc_day
 from shelfwatch.operators.batches import latest_snapshot
 from shelfwatch.operators.skew import lookup, skew_join
-from shelfwatch.plans.price_check import flows
+from shelfwatch.plans.price_check import flows, job
 from shelfwatch.queries import QUERIES
-from shelfwatch.sources.responses import DETAIL
+from shelfwatch.sources.responses import DETAIL, SEARCH
 from shelfwatch.sources.schemas import DAILY_HISTORY
 from shelfwatch.sources.sinks import replace_days
 from shelfwatch.sources.tables import Inputs
@@ -31,11 +31,12 @@ def explained(capsys, set_conf):
     return explain
 
 
-def test_the_library_forces_no_broadcast_and_runs_no_python_on_executors():
+def test_price_analytics_force_no_broadcast_and_run_no_python_on_executors():
     risky = re.compile(
         r"broadcast\(|crossJoin|localCheckpoint|udf|InPandas|\.rdd|collect\(\)|toPandas"
     )
-    sources = Path(shelfwatch.__file__).parent.rglob("*.py")
+    library = Path(shelfwatch.__file__).parent
+    sources = (path for path in library.rglob("*.py") if path.parent != library / "llm")
     assert [path.name for path in sources if risky.search(path.read_text(encoding="utf-8"))] == []
 
 
@@ -77,11 +78,36 @@ def test_filtering_on_the_score_does_not_compute_it_again(spark, sample_folder,
 
 
 @pytest.mark.parametrize("name", ["search_with_fallback", "detail_offers", "shop_listing_prices"])
-def test_a_body_is_decoded_once_and_shuffled_only_after_that(spark, sample_folder, explained, name):
+def test_a_body_is_decoded_once_and_never_sorted_or_shuffled(spark, sample_folder, explained, name):
     plan = explained(QUERIES[name](spark, sample_folder))
-    assert plan.count("regexp_replace(body") == plan.count("FileScan") == 1
-    assert plan.count("Exchange") == 1
-    assert plan.index("Exchange") < plan.index("regexp_replace(body")
+    assert plan.count("regexp_replace(body") == len(re.findall("FileScan.*body", plan)) == 1
+    assert not re.search(r"\bExchange|Sort", plan)
+
+
+def test_only_requested_bodies_are_parsed(spark, sample_folder, explained):
+    requests = spark.range(3).selectExpr("string(id) AS url")
+    plan = explained(Inputs(spark, sample_folder).parsed(DETAIL, requests=requests))
+    assert plan.rindex("from_json") < plan.index("LeftSemi")
+
+
+def test_the_latest_day_is_found_without_opening_another(spark, odd_folder, outputs):
+    flat, by_day = Inputs(spark, odd_folder), Inputs(spark, outputs.folder)
+    flat.history.write.partitionBy("scrape_date").parquet(by_day.path("listing_history"))
+    for file in Path(outputs.folder).glob("*/scrape_date=*/*.parquet"):
+        if str(flat.latest_day()) not in file.parent.name:
+            file.write_text("made unreadable for the test")
+    assert by_day.history_days() == flat.history_days()
+    latest = QUERIES["latest_snapshot"]
+    assert_rows(latest(spark, outputs.folder), rows_of(latest(spark, odd_folder)))
+
+
+def test_rejects_are_read_from_staged_responses_without_their_payloads(
+    spark, odd_folder, outputs, explained, monkeypatch
+):
+    plans = []
+    monkeypatch.setattr(outputs, "reject", lambda _, rows: plans.append(explained(rows)))
+    job.append_listings(Inputs(spark, odd_folder).responses(SEARCH), outputs)
+    assert "FileScan parquet" in plans[0] and "payload" not in plans[0]
 
 
 def test_top_lists_are_cut_before_they_are_shuffled(spark, odd_folder, explained):

@@ -8,7 +8,7 @@ from shelfwatch.expected import expected_sql, statement_files
 from shelfwatch.queries import QUERIES, TOPICS
 from tests.compare import assert_matches_sql
 
-FOLDERS = ("sample_folder", "odd_folder", "empty_folder")
+FOLDERS = ("sample_folder", "odd_sample_folder", "odd_folder", "empty_folder")
 STATED = [name for name in QUERIES if name in statement_files()]
 UNSTATED = [name for name in QUERIES if name not in statement_files()]
 

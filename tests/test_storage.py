@@ -22,11 +22,11 @@ def daily(spark, *rows):
     return frame(spark, "value long, scrape_date date", rows)
 
 
-def test_loads_append_and_a_retry_replaces_only_itself(spark, outputs):
-    path = outputs.path("table")
+def test_loads_append_and_a_retry_replaces_only_itself(spark, any_outputs):
+    table = any_outputs.table("table")
     for value, load_id in [(1, None), (1, None), (2, "a"), (3, "b"), (4, "a")]:
-        assert sinks.append_daily_snapshot(daily(spark, (value, MONDAY)), path, load_id) == 1
-    assert_rows(outputs.read("table", DAILY).select("value"), zip([1, 1, 3, 4]))
+        assert sinks.append_daily_snapshot(daily(spark, (value, MONDAY)), table, load_id) == 1
+    assert_rows(table.read(DAILY).select("value"), zip([1, 1, 3, 4]))
 
 
 def test_replacing_a_day_leaves_the_files_of_other_days(spark, outputs):
@@ -38,6 +38,39 @@ def test_replacing_a_day_leaves_the_files_of_other_days(spark, outputs):
     assert file_stamps(f"{path}/scrape_date={MONDAY}") == monday
 
 
+def test_a_day_or_load_that_is_redone_without_rows_ends_up_empty(spark, any_outputs):
+    days, loads = any_outputs.table("days"), any_outputs.table("loads")
+    both_days = daily(spark, (1, MONDAY), (2, TUESDAY))
+    sinks.replace_days(both_days, days)
+    sinks.append_daily_snapshot(both_days, loads, "a")
+    first_tries = [file for table in (days, loads) for file in table.read(DAILY).inputFiles()]
+    sinks.replace_days(daily(spark), days, days=[MONDAY])
+    sinks.append_daily_snapshot(daily(spark, (2, TUESDAY)), loads, "a")
+    for table in (days, loads):
+        assert_rows(table.read(DAILY), [(2, TUESDAY)])
+        assert table.days() == table.latest_days() == [TUESDAY]
+    assert sinks.append_daily_snapshot(daily(spark), loads, "a") == 0
+    assert loads.read(DAILY).isEmpty()
+    assert all(storage.exists(spark, file) for file in first_tries)
+
+
+def test_a_try_that_left_no_record_is_never_read(spark, outputs):
+    outputs.append("table", daily(spark, (1, MONDAY)))
+    # A made-up remnant, as a job that was killed before its record would leave it.
+    remnant = f"{outputs.path('table')}/scrape_date={MONDAY}/load_id=killed.t0"
+    spark.range(1).toDF("value").write.parquet(remnant)
+    assert_rows(outputs.read("table", DAILY), [(1, MONDAY)])
+    assert outputs.table("table").superseded() == [remnant]
+
+
+def test_a_plain_partitioned_table_can_be_appended_to_and_replaced(spark, outputs):
+    plain = daily(spark, (1, MONDAY), (2, TUESDAY))
+    plain.write.partitionBy("scrape_date").parquet(outputs.path("table"))
+    outputs.append("table", daily(spark, (3, MONDAY), (4, TUESDAY)))
+    sinks.replace_days(daily(spark, (5, TUESDAY)), outputs.path("table"))
+    assert_rows(outputs.read("table", DAILY), [(1, MONDAY), (3, MONDAY), (5, TUESDAY)])
+
+
 def test_reading_some_days_lists_no_file_of_another(spark, outputs):
     outputs.append("table", daily(spark, (1, MONDAY), (2, TUESDAY)))
     assert outputs.days("table") == [MONDAY, TUESDAY]
@@ -47,9 +80,9 @@ def test_reading_some_days_lists_no_file_of_another(spark, outputs):
     assert outputs.read_days("unwritten", DAILY, [MONDAY]).isEmpty()
 
 
-def test_replacing_a_table_by_nothing_empties_it(spark, outputs):
-    outputs.replace("table", daily(spark, (1, MONDAY)))
-    assert outputs.publish("table", daily(spark)).isEmpty()
+def test_replacing_a_table_by_nothing_empties_it(spark, any_outputs):
+    any_outputs.replace("table", daily(spark, (1, MONDAY)))
+    assert any_outputs.publish("table", daily(spark)).isEmpty()
 
 
 def test_a_load_name_cannot_lead_out_of_the_rejects_table(outputs):
@@ -74,7 +107,7 @@ def test_a_batch_can_be_stamped_with_one_time(spark):
 
 @pytest.fixture
 def keyed(spark, outputs):
-    return KeyedTable(spark, outputs.path("keyed"), DAILY, ["scrape_date"], max_folders=3)
+    return KeyedTable(spark, outputs.path("t"), DAILY, ["scrape_date"], max_folders=3, buckets=1)
 
 
 def test_upserts_keep_the_newest_row_in_a_bounded_number_of_folders(spark, keyed):
@@ -86,6 +119,29 @@ def test_upserts_keep_the_newest_row_in_a_bounded_number_of_folders(spark, keyed
         assert len(keyed.live_folders()) <= 3
 
 
+def test_merges_and_compactions_open_no_file_of_an_untouched_bucket(spark, outputs):
+    table = KeyedTable(spark, outputs.path("t"), {"id": "bigint", "n": "bigint"}, ["id"], 2)
+    table.upsert(spark.range(100).withColumn("n", F.lit(1)))
+
+    def count_once_more():
+        one = spark.range(1).withColumn("n", F.lit(1))
+        table.merge(one, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+
+    before = set(table.live_folders())
+    count_once_more()
+    (touched,) = (Path(folder).name for folder in set(table.live_folders()) - before)
+    files = Path(table.path).rglob("*.parquet")
+    untouched = {file: file.read_bytes() for file in files if file.parent.name != touched}
+    assert len(untouched) == table.buckets - 1
+    for file in untouched:
+        file.write_text("made unreadable for the test")
+    count_once_more()
+    count_once_more()
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert_rows(table.read().groupBy("n").count(), [(1, 99), (4, 1)])
+
+
 def test_a_replayed_version_writes_nothing(spark, keyed):
     keyed.upsert(daily(spark, (1, MONDAY)), version=4)
     written = file_stamps(keyed.path)
@@ -101,8 +157,8 @@ def test_an_interrupted_upsert_leaves_the_previous_state(spark, keyed):
     with pytest.raises(PySparkException):
         keyed.upsert(failing)
     # A made-up remnant, as a killed job would leave it.
-    remnant = Path(keyed.path, f"{1:012d}-changes")
-    remnant.mkdir(exist_ok=True)
+    remnant = Path(keyed.path, f"write={1:012d}-killed/bucket=0")
+    remnant.mkdir(parents=True)
     (remnant / "part-0.parquet").write_text("half a file")
     assert_rows(keyed.read(), [(1, MONDAY)])
 

@@ -64,6 +64,12 @@ def test_landed_lines_load_exactly_and_broken_ones_keep_their_file(spark, output
     summary = landing.search_intake(loaded, bad).select("responses", "null_bodies", "bad_lines")
     assert_rows(summary, [(len(rows), 2, 3)])
 
+    file.write_text(lines[0])
+    loaded, bad = landing.ingest_landed_files(str(file.parents[1]), SEARCH, outputs)
+    assert bad.isEmpty()
+    assert_rows(Inputs(spark, outputs.folder).landed(SEARCH, date(2024, 1, 15)), rows[:1])
+    assert Inputs(spark, outputs.folder).responses(SEARCH, date(2024, 1, 14)).isEmpty()
+
 
 def test_reloading_a_day_keeps_each_products_last_run_and_no_other_day_changes(
     spark, tables, outputs
