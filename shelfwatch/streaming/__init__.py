@@ -3,6 +3,6 @@
 Every job takes streaming DataFrames and returns a writer, ready for a trigger and `start()`. Its
 progress is saved beside its tables, and a batch replayed after a crash writes nothing twice.
 
-No row is dropped for being late unless a job is given a `horizon`, such as `"7 days"`. Spark then
-forgets its state for older event times, which otherwise grows with the stream.
+No row is dropped for being late, so nothing can be forgotten. What a job has to remember therefore
+lies in tables, not in Spark's state store, and a batch reads only the days or buckets it affects.
 """

@@ -4,83 +4,100 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfwatch.functions.days import utc_day
 from shelfwatch.functions.numbers import number
-from shelfwatch.operators.batches import with_computed
+from shelfwatch.operators.batches import union_batches, with_computed
 from shelfwatch.operators.offers import offer_list
+from shelfwatch.operators.skew import skew_join
 from shelfwatch.plans.price_check import flows, job
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources import responses
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.streaming import feeds
 
-SIGHTING_DETAILS = {
-    "scraped_at": "timestamp",
-    "product_id": "bigint",
+_SEARCH_KEY = {"run_at": "timestamp", "product_id": "bigint", "keyword": "string"}
+_SIGHTINGS = {"scraped_at": "timestamp", "product_id": "bigint", "url": "string"}
+_SUMMARIES = {
     "url": "string",
     "detail_at": "timestamp",
     "offers": "bigint",
     "lowest_price": "bigint",
     "well_stocked": "bigint",
 }
+SIGHTING_DETAILS = _SIGHTINGS | _SUMMARIES
 
 
-def ingest_searches(
-    landed: DataFrame, outputs: Outputs, horizon: str | None = None
-) -> DataStreamWriter:
+def ingest_searches(landed: DataFrame, outputs: Outputs) -> DataStreamWriter:
     """Append each response's listings to `listings` once, however often and late it lands.
 
-    The stream's state holds only the keys of the responses seen.
+    The keys of the responses seen are kept by day in `seen_searches`. A response that an earlier
+    batch has had is not even parsed.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        job.append_listings(batch, Outputs(outputs.spark, outputs.folder, feeds.load_id(batch_id)))
+        seen = feeds.BatchTable(outputs, "seen_searches", _SEARCH_KEY, batch_id)
+        keys, days = feeds.with_days(batch.select(*_SEARCH_KEY, "scrape_date"))
+        new = batch.join(seen.append_new(keys, _SEARCH_KEY, days), list(_SEARCH_KEY), "semi")
+        parsed = responses.distinct_responses(responses.parse_responses(new, responses.SEARCH))
+        job.append_listings(parsed, Outputs(outputs.spark, outputs.folder, feeds.load_id(batch_id)))
 
-    parsed = feeds.within(responses.parse_responses(landed, responses.SEARCH), "run_at", horizon)
-    return feeds.batchwise(responses.distinct_responses(parsed), outputs, "listings", write)
+    dated = landed.withColumn("scrape_date", utc_day("run_at"))
+    return feeds.batchwise(dated, outputs, "listings", write)
 
 
-def _sightings(landed: DataFrame, horizon: str | None) -> DataFrame:
+def _sightings(landed: DataFrame) -> DataFrame:
     parsed = responses.parse_responses(landed, responses.search_format(["url"]))
-    listings = flows.search_listings(parsed)
-    sightings = listings.select("scraped_at", "scrape_date", "product_id", "url").dropna()
-    return feeds.within(sightings, "scraped_at", horizon).dropDuplicates()
+    return flows.search_listings(parsed).select(*_SIGHTINGS, "scrape_date").dropna()
 
 
-def _detail_summaries(landed: DataFrame, horizon: str | None, rules: Rules) -> DataFrame:
+def _detail_summaries(landed: DataFrame, rules: Rules) -> DataFrame:
     pages = responses.usable(responses.parse_responses(landed, responses.DETAIL))
     stocked = F.filter("offer_list", lambda offer: number(offer["stock"]) > rules.ample_stock)
-    summaries = with_computed(pages, offer_list=offer_list()).select(
-        F.col("url").alias("detail_url"),
+    return with_computed(pages, offer_list=offer_list()).select(
+        "url",
         F.col("run_at").alias("detail_at"),
         F.array_size("offer_list").cast("long").alias("offers"),
         F.array_min("offer_list.price").alias("lowest_price"),
         F.array_size(stocked).cast("long").alias("well_stocked"),
+        utc_day("run_at").alias("scrape_date"),
+    )
+
+
+def _followed_by(sightings: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Join on url and day, so that a row never meets its url's whole past."""
+    day = F.col("scrape_date")
+    waiting = sightings.withColumn("detail_date", F.explode(F.array(day, day + 1)))
+    arrived = summaries.withColumnRenamed("scrape_date", "detail_date")
+    wait = F.unix_micros("detail_at") - F.unix_micros("scraped_at")
+    return (
+        skew_join(waiting, arrived, ["url", "detail_date"])
+        .filter((wait >= 0) & (wait < 24 * 3600 * 10**6))
+        .select(*SIGHTING_DETAILS, "scrape_date")
     )
-    return feeds.within(summaries, "detail_at", horizon).dropDuplicates(["detail_url", "detail_at"])
 
 
 def join_details(
-    searches: DataFrame,
-    details: DataFrame,
-    outputs: Outputs,
-    horizon: str | None = None,
-    salts: int = 4,
-    rules: Rules = DEFAULT_RULES,
+    searches: DataFrame, details: DataFrame, outputs: Outputs, rules: Rules = DEFAULT_RULES
 ) -> DataStreamWriter:
     """Append each sighting with every detail response of the next 24 hours to `sighting_details`.
 
-    Either side may land first. Both are cut down to a few numbers before they enter the state.
-    Streams have no adaptive skew handling, so a url's sightings are spread over `salts` tasks;
-    that number must stay the same across restarts.
+    Either side may land first. Both are cut down to a few numbers and kept by day, and a batch's
+    new rows are joined to the other side's neighbouring days only.
     """
-    salt = F.pmod(F.hash("product_id"), salts)
-    sightings = _sightings(searches, horizon).withColumn("salt", salt)
-    summaries = _detail_summaries(details, horizon, rules).withColumn(
-        "detail_salt", F.explode(F.lit(list(range(salts))))
-    )
-    follows = F.expr(
-        """url = detail_url AND salt = detail_salt
-        AND detail_at >= scraped_at AND detail_at < scraped_at + INTERVAL 24 HOURS"""
-    )
-    pairs = sightings.join(summaries, follows).select(*SIGHTING_DETAILS, "scrape_date")
-    return feeds.appending(pairs, outputs, "sighting_details")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows, days = feeds.with_days(batch)
+        sightings = feeds.BatchTable(outputs, "sightings", _SIGHTINGS, batch_id)
+        summaries = feeds.BatchTable(outputs, "detail_summaries", _SUMMARIES, batch_id)
+        is_detail = F.isnotnull("detail_at")
+        new_sightings = sightings.append_new(rows.filter(~is_detail), _SIGHTINGS, days)
+        new_summaries = summaries.append_new(rows.filter(is_detail), ["url", "detail_at"], days)
+        all_summaries = new_summaries.unionByName(summaries.earlier(feeds.around(days, 0, 1)))
+        pairs = union_batches(
+            _followed_by(new_sightings, all_summaries),
+            _followed_by(sightings.earlier(feeds.around(days, 1, 0)), new_summaries),
+        )
+        feeds.BatchTable(outputs, "sighting_details", SIGHTING_DETAILS, batch_id).append(pairs)
+
+    both = union_batches(_sightings(searches), _detail_summaries(details, rules))
+    return feeds.batchwise(both, outputs, "sighting_details", write)
