@@ -13,13 +13,14 @@ from pyspark.sql import SparkSession
 from shelfwatch.operators.batches import snapshot
 from shelfwatch.plans.assortment.job import run_assortment
 from shelfwatch.plans.price_book.job import run_price_book
-from shelfwatch.plans.price_check.job import run_price_check
+from shelfwatch.plans.price_check.job import STAGES, run_price_check
 from shelfwatch.queries import QUERIES, TOPICS
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.session import build_session
+from shelfwatch.sources.named_table import NamedTables
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.responses import FORMATS
-from shelfwatch.sources.tables import Inputs
+from shelfwatch.sources.tables import Inputs, Place
 from shelfwatch.streaming import feeds, page_chains, prices, searches
 from shelfwatch.upkeep import history, landing
 
@@ -45,6 +46,15 @@ def _read_rules(path: str) -> Rules:
     return Rules(**{name: tuple(v) if isinstance(v, list) else v for name, v in changes.items()})
 
 
+def _rules(args: Namespace) -> Rules:
+    return args.rules or DEFAULT_RULES
+
+
+def _place(text: str) -> Place:
+    """A folder, or with `tables:prices.` the catalog's tables whose names start with `prices.`."""
+    return NamedTables(text.removeprefix("tables:")) if text.startswith("tables:") else text
+
+
 def _offering(function: Callable, **values: object) -> Callable:
     """`function` with those of the values that it takes."""
     taken = inspect.signature(function).parameters
@@ -63,17 +73,19 @@ def _with_option(function: Callable, args: Namespace, option: str) -> Callable:
 
 def _price_check(spark: SparkSession, args: Namespace) -> None:
     """Run or resume one day's price check."""
-    run_price_check(spark, args.input, args.output, args.as_of, args.rules, args.run_id)
+    run_price_check(
+        spark, args.input, args.output, args.as_of, _rules(args), args.run_id, args.until
+    )
 
 
 def _assortment(spark: SparkSession, args: Namespace) -> None:
     """Load the category assortment."""
-    run_assortment(spark, args.input, args.output, args.as_of, args.rules)
+    run_assortment(spark, args.input, args.output, args.as_of, _rules(args))
 
 
 def _price_book(spark: SparkSession, args: Namespace) -> None:
     """Load the tracked shops' price book and the tables that it feeds."""
-    run_price_book(spark, args.input, args.output, args.as_of, args.rules)
+    run_price_book(spark, args.input, args.output, args.as_of, _rules(args))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -91,7 +103,7 @@ def _merge_prices(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Process the files that have landed in the input tables since the stream last ran."""
     inputs, (job, tables) = Inputs(spark, args.input), _STREAMS[args.name]
-    job = _offering(_with_option(job, args, "horizon"), inputs=inputs, rules=args.rules)
+    job = _offering(job, inputs=inputs, rules=_rules(args))
     streams = (feeds.read_feed(spark, inputs.path(table), table) for table in tables)
     writer = job(*streams, outputs=Outputs(spark, args.output))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
@@ -100,8 +112,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Show the start of a query's result, or store all of it under the query's name."""
-    query = _offering(_with_option(QUERIES[args.name], args, "as_of"), target=args.output)
-    result = query(spark, args.input)
+    query = _with_option(_with_option(QUERIES[args.name], args, "as_of"), args, "rules")
+    result = _offering(query, target=args.output)(spark, args.input)
     if args.output:
         Outputs(spark, args.output).replace(args.name, result)
     else:
@@ -113,30 +125,31 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
     options = {
-        "--output": {"help": "folder of the output tables"},
+        "--input": {"type": _place, "help": "folder to read from, or tables:PREFIX"},
+        "--output": {"type": _place, "help": "folder to write to, or tables:PREFIX"},
         "--as-of": {"type": date.fromisoformat, "help": "business day as yyyy-mm-dd"},
-        "--rules": {"type": _read_rules, "default": DEFAULT_RULES, "help": "JSON file of changes"},
+        "--rules": {"type": _read_rules, "help": "JSON file of changes"},
         "--run-id": {"help": "a new name, to redo a day that has finished"},
-        "--horizon": {"help": "how late a row may be, such as '7 days'; default: any time"},
+        "--until": {"choices": STAGES, "default": STAGES[-1], "help": "the last stage to run"},
         "--every": {"help": "keep running at this interval, such as '1 minute'"},
     }
 
     def command(name: str, run: Callable, needs: Sequence[str], takes: Sequence[str] = ()):
         subparser = commands.add_parser(name, help=_purpose(run), description=_purpose(run))
         subparser.set_defaults(run=run)
-        subparser.add_argument("--input", required=True, help="folder to read from")
-        for option in (*needs, *takes):
-            subparser.add_argument(option, required=option in needs, **options[option])
+        for option in ("--input", *needs, *takes):
+            subparser.add_argument(option, required=option not in takes, **options[option])
         return subparser
 
-    command("price-check", _price_check, ["--output", "--as-of"], ["--rules", "--run-id"])
+    daily = ["--rules", "--run-id", "--until"]
+    command("price-check", _price_check, ["--output", "--as-of"], daily)
     command("assortment", _assortment, ["--output"], ["--as-of", "--rules"])
     command("price-book", _price_book, ["--output"], ["--as-of", "--rules"])
     command("merge-prices", _merge_prices, ["--output"], ["--as-of"])
     command("ingest", _ingest, ["--output"]).add_argument("table", choices=_FORMATS)
-    stream = command("stream", _stream, ["--output"], ["--rules", "--horizon", "--every"])
+    stream = command("stream", _stream, ["--output"], ["--rules", "--every"])
     stream.add_argument("name", choices=_STREAMS)
-    query = command("query", _query, [], ["--output", "--as-of"])
+    query = command("query", _query, [], ["--output", "--as-of", "--rules"])
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'list'")
     return parser
 

@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.plans.assortment import flows
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources.outputs import Outputs
-from shelfwatch.sources.responses import CATEGORY_PAGE, FACETS, TREE, unusable
+from shelfwatch.sources.responses import CATEGORY_PAGE, FACETS, TREE, distinct_responses, unusable
 from shelfwatch.sources.schemas import CATEGORY_LISTINGS
-from shelfwatch.sources.storage import checkpoint
-from shelfwatch.sources.tables import Inputs
+from shelfwatch.sources.sinks import by_day
+from shelfwatch.sources.storage import checkpoint, scratch_table
+from shelfwatch.sources.tables import Inputs, Place
 
 TABLE = "category_listings"
 
 
 def run_assortment(
     spark: SparkSession,
-    input_folder: str,
-    output_folder: str,
+    input_folder: Place,
+    output_folder: Place,
     as_of: date | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
@@ -30,13 +31,14 @@ def run_assortment(
     outputs = Outputs(spark, output_folder, f"assortment-{as_of}" if as_of else None)
 
     def load() -> int:
-        trees, facets, pages = (
-            checkpoint(inputs.responses(kind, as_of)) for kind in (TREE, FACETS, CATEGORY_PAGE)
+        trees, facets = (
+            checkpoint(distinct_responses(inputs.parsed(kind, as_of))) for kind in (TREE, FACETS)
         )
+        pages = scratch_table(inputs.responses(CATEGORY_PAGE, as_of), "pages")
         worklist = flows.planned_pages(trees, facets, rules)
         listings, unreadable = flows.category_listings(pages, worklist)
         outputs.reject(TABLE, unusable(trees), unusable(facets), unusable(pages), unreadable)
-        return outputs.append(TABLE, listings)
+        return outputs.append(TABLE, listings if as_of else by_day(listings))
 
     outputs.log.run_stage(TABLE, load)
     return outputs.read(TABLE, CATEGORY_LISTINGS)

@@ -38,13 +38,27 @@ def tracked_prices(pages: DataFrame, showcases: DataFrame, roster: DataFrame) ->
     return Split(listing_prices(shops.assemble_pages(pages, tracked)), broken)
 
 
+def judged_prices(prices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`tracked_prices` as distinct price book rows with `shop_id`, for `by_verdict` to part.
+
+    An unreadable one also has the `reject`: all that is known of it, and the reason.
+    """
+    reasons = (F.when(F.isnull(name), f"unreadable_{name}") for name in _REQUIRED_NUMBERS)
+    judged = prices.withColumn("reason", F.coalesce(*reasons))
+    judged = judged.withColumn("reject", F.when(F.isnotnull("reason"), F.struct(*judged.columns)))
+    return batches.dedupe_batch(shops.price_book_layout(judged, rules.channel, ["reject"]))
+
+
+def by_verdict(judged: DataFrame) -> Split:
+    """The readable rows of `judged_prices`, and the rejects."""
+    is_rejected = F.isnotnull("reject")
+    rejects = judged.filter(is_rejected).select("reject.*")
+    return Split(judged.filter(~is_rejected).drop("reject"), rejects)
+
+
 def price_book(prices: DataFrame, rules: Rules = DEFAULT_RULES) -> Split:
     """`tracked_prices` as distinct price book rows with `shop_id`, and the unreadable ones."""
-    readable, rejects = batches.split_rejects(
-        prices, {f"unreadable_{name}": F.col(name).isNull() for name in _REQUIRED_NUMBERS}
-    )
-    rows = shops.price_book_layout(readable, rules.channel)
-    return Split(batches.dedupe_batch(rows), batches.dedupe_batch(rejects))
+    return by_verdict(judged_prices(prices, rules))
 
 
 def shop_runs(showcase_responses: DataFrame, roster: DataFrame) -> DataFrame:

@@ -1,21 +1,22 @@
 """The price book job: all shops in one Spark job, yet each with its own entries in the log."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.days import falls_on, utc_day
+from shelfwatch.operators.batches import snapshot_days, stamp_run
 from shelfwatch.plans.price_book import flows
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources import sinks
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.responses import SHOP_PAGE, SHOWCASES, distinct_responses, unusable
 from shelfwatch.sources.run_log import describe
-from shelfwatch.sources.schemas import PRICE_BOOK
-from shelfwatch.sources.storage import checkpoint
-from shelfwatch.sources.tables import Inputs
+from shelfwatch.sources.schemas import PRICE_BOOK, RUN_LOG
+from shelfwatch.sources.storage import checkpoint, scratch_table
+from shelfwatch.sources.tables import Inputs, Place
 
 TABLE = "price_book"
 
@@ -23,15 +24,19 @@ TABLE = "price_book"
 FEEDS = {"shop_price_days": "true", "shop_promotion_days": "sale_price < normal_price"}
 FEED_LAYOUT = {"shop_id": "string", **PRICE_BOOK, "date_key": "date"}
 
+_SHOP_RUN = ["run_at", "shop_id"]
 
-def hand_over(rows: DataFrame, outputs: Outputs, feeds: Mapping[str, str] = FEEDS) -> None:
-    """Pass price book rows, with shop and load day, on to tables partitioned by that day.
 
-    A day that is handed over again replaces itself.
+def hand_over(
+    rows: DataFrame, outputs: Outputs, days: Collection[date], feeds: Mapping[str, str] = FEEDS
+) -> None:
+    """Pass the price book rows of `days`, with shop and day, on to tables partitioned by day.
+
+    A day that is handed over again replaces itself, even if it no longer has rows.
     """
     dated = rows.withColumn("date_key", utc_day("date"))
     for table, condition in feeds.items():
-        sinks.replace_days(dated.filter(condition), outputs.path(table), "date_key")
+        sinks.replace_days(dated.filter(condition), outputs.table(table), "date_key", days)
 
 
 def _unwritten(rows: DataFrame, outputs: Outputs, as_of: date | None) -> DataFrame:
@@ -42,46 +47,77 @@ def _unwritten(rows: DataFrame, outputs: Outputs, as_of: date | None) -> DataFra
     return rows.exceptAll(written.filter(falls_on("date", as_of)) if as_of else written)
 
 
-def _append_rows(
+def _staged_rows(
     inputs: Inputs, showcases: DataFrame, outputs: Outputs, as_of: date | None, rules: Rules
 ) -> DataFrame:
-    pages = checkpoint(inputs.parsed(SHOP_PAGE, as_of))
+    """The load's rows with their `shop_id`, once its rejects have been stored."""
+    pages = scratch_table(inputs.parsed(SHOP_PAGE, as_of), "pages")
     prices, broken_chains = flows.tracked_prices(pages, showcases, inputs.shops)
-    rows, unreadable = flows.price_book(checkpoint(prices), rules)
-    rows = checkpoint(rows)
+    rows, unreadable = flows.by_verdict(scratch_table(flows.judged_prices(prices, rules), "prices"))
     broken_pages = distinct_responses(unusable(pages))
     outputs.reject(TABLE, unusable(showcases), broken_pages, broken_chains, unreadable)
-    sinks.append_table(_unwritten(rows.drop("shop_id"), outputs, as_of), outputs.path(TABLE))
     return rows
 
 
-def run_price_book(
-    spark: SparkSession,
-    input_folder: str,
-    output_folder: str,
+def _wave_of_shop(roster: DataFrame, waves: int) -> Column:
+    """Deals the roster into `waves` of about equal size, numbered from 0."""
+    draw, shares = F.hash("shop_id"), [number / waves for number in range(1, waves)]
+    cuts = roster.agg(F.percentile_approx(draw, shares)).first()[0] if shares else None
+    return sum(((draw > cut).cast("int") for cut in cuts or ()), F.lit(0))
+
+
+def load_shops(
+    inputs: Inputs,
+    outputs: Outputs,
     as_of: date | None = None,
     rules: Rules = DEFAULT_RULES,
     feeds: Mapping[str, str] = FEEDS,
-) -> DataFrame:
-    """Append the runs of one day, or all runs, and return the whole written price book.
-
-    A shop that did not answer is logged as an error and holds up no other. Running the job
-    again, after a stop or once more pages have landed, appends only the rows that are missing.
-    """
-    inputs, outputs = Inputs(spark, input_folder), Outputs(spark, output_folder)
-    showcases = checkpoint(inputs.responses(SHOWCASES, as_of))
+    waves: int = 1,
+) -> None:
+    """One attempt at `run_price_book`."""
+    showcases = checkpoint(distinct_responses(inputs.parsed(SHOWCASES, as_of)))
     expected = flows.shop_runs(showcases, inputs.shops)
+    finishes = outputs.read("run_log", RUN_LOG).filter("status = 'finish'")
+    unfinished = expected.join(finishes, _SHOP_RUN, "anti")
+    wave, current = _wave_of_shop(inputs.shops, waves), 0
 
-    def log_all(status: str, detail: str) -> None:
-        outputs.log.append(expected.withColumns({"status": F.lit(status), "detail": F.lit(detail)}))
+    def log(shops: DataFrame, status: str, detail: str) -> None:
+        outputs.log.append(shops.withColumns({"status": F.lit(status), "detail": F.lit(detail)}))
 
-    log_all("start", "")
+    log(unfinished, "start", "")
     try:
-        rows = _append_rows(inputs, showcases, outputs, as_of, rules)
-        hand_over(rows, outputs, feeds)
+        rows = _staged_rows(inputs, showcases, outputs, as_of, rules)
+        if feeds:
+            days = [as_of] if as_of else snapshot_days(stamp_run(showcases))
+            hand_over(rows, outputs, days, feeds)
+        for current in range(waves):
+            # Shops of one source can have equal rows, so earlier waves are compared as well.
+            so_far = rows.filter(wave <= current).drop("shop_id")
+            sinks.append_table(_unwritten(so_far, outputs, as_of), outputs.table(TABLE))
+            written = rows.filter(wave == current).withColumnRenamed("date", "run_at")
+            outcomes = flows.shop_outcomes(expected.filter(wave == current), showcases, written)
+            outputs.log.append(outcomes.join(finishes, [*_SHOP_RUN, "row_count"], "anti"))
     except Exception as error:
-        log_all("error", describe(error))
+        log(unfinished.filter(wave >= current), "error", describe(error))
         raise
-    written = rows.withColumnRenamed("date", "run_at")
-    outputs.log.append(flows.shop_outcomes(expected, showcases, written))
+
+
+def run_price_book(
+    spark: SparkSession,
+    input_folder: Place,
+    output_folder: Place,
+    as_of: date | None = None,
+    rules: Rules = DEFAULT_RULES,
+    feeds: Mapping[str, str] = FEEDS,
+    waves: int = 1,
+) -> DataFrame:
+    """Append the runs of one day, or all runs, and return the whole written price book.
+
+    A shop that did not answer is logged as an error and holds up no other. With several `waves`,
+    shops are appended and logged in that many steps. Running the job again, after a stop or once
+    more pages have landed, appends only the missing rows, and logs a shop's finish again only if
+    its row count has changed.
+    """
+    outputs = Outputs(spark, output_folder)
+    load_shops(Inputs(spark, input_folder), outputs, as_of, rules, feeds, waves)
     return outputs.read(TABLE, PRICE_BOOK)

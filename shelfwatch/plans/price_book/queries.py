@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.operators import shops
 from shelfwatch.operators.batches import result_layout
 from shelfwatch.operators.skew import skew_join
-from shelfwatch.plans.price_book import flows
+from shelfwatch.plans.price_book import flows, restart
 from shelfwatch.plans.price_book.job import FEED_LAYOUT, run_price_book
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.responses import SHOP_PAGE, SHOWCASES
@@ -61,6 +61,15 @@ def shop_price_book_load(spark: SparkSession, folder: str) -> DataFrame:
     return run_price_book(spark, folder, scratch_folder(spark, "price-book"), feeds={})
 
 
+def price_book_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Price book against log after a load that was stopped half-way, resumed and then repeated."""
+    inputs, outputs = Inputs(spark, folder), Outputs(spark)
+    restart.run_until_half_written(inputs, outputs.folder)
+    for _ in ("resume", "repeat"):
+        run_price_book(spark, folder, outputs.folder, feeds={})
+    return restart.reconcile(inputs, outputs)
+
+
 def shop_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """The price book job's log: a start, and a finish or an error, per shop and run."""
     outputs = Outputs(spark)

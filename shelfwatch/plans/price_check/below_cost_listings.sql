@@ -1,4 +1,4 @@
 -- uses: cheap_sightings
-SELECT * EXCLUDE (date_key)
+SELECT * EXCLUDE (scraped_at, date_key)
 FROM cheap_sightings
 WHERE scrape_date = (SELECT max(scrape_date) FROM sightings)

@@ -98,7 +98,7 @@ def candidates(inputs: Inputs, day: date | None, rules: Rules = DEFAULT_RULES) -
     if day is None:
         gaps = daily_gaps(inputs.history, inputs.costs, inputs.catalog, rules)
     else:
-        cheap = cheap_listings(batches.snapshot(inputs.history, day), inputs.costs, day, rules).good
+        cheap = cheap_listings(inputs.snapshot(day), inputs.costs, day, rules).good
         gaps = unit_gaps(same_products(cheap, inputs.catalog, rules)).good
     return tagged_candidates(gaps, inputs.priorities, day)
 

@@ -1,92 +1,128 @@
-"""The daily price check as logged stages, each of which writes one table and can be retried."""
+"""The daily price check as logged stages, each of which writes one table and can be retried.
 
+Two of the stages write work lists for the collector. A day's loop is: run until `search_requests`,
+fetch those, run until `detail_requests`, fetch those, and run to the end. One set of rules governs
+planning and checking, and only the answers to the job's own requests count.
+"""
+
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwatch.operators.batches import latest_day, latest_snapshot, snapshot
-from shelfwatch.operators.skew import skew_join
+from shelfwatch.operators import offers
+from shelfwatch.operators.batches import snapshot_days
 from shelfwatch.plans.price_check import flows
 from shelfwatch.rules import DEFAULT_RULES, Rules
-from shelfwatch.sources import schemas, sinks
+from shelfwatch.sources import schemas, sinks, storage
 from shelfwatch.sources.outputs import Outputs
-from shelfwatch.sources.responses import DETAIL, SEARCH, unusable
-from shelfwatch.sources.storage import checkpoint
-from shelfwatch.sources.tables import Inputs
+from shelfwatch.sources.responses import DETAIL, SEARCH, distinct_responses, unusable
+from shelfwatch.sources.tables import Inputs, Place
 
-# The output tables in the order they are written. Each stage is named after its table.
 TABLES = {
     "listings": schemas.SEARCH_LISTINGS,
     "candidates": schemas.CANDIDATES,
     "stock_offers": schemas.DAILY_STOCK_OFFERS,
     "report": schemas.PRICE_REPORT,
 }
+WORK_LISTS = {
+    "search_requests": schemas.SEARCH_REQUESTS,
+    "detail_requests": schemas.DETAIL_REQUESTS,
+}
+# In the order they run. Each stage is named after the table that it writes.
+STAGES = ("search_requests", "listings", "candidates", "detail_requests", "stock_offers", "report")
 
 _EARLIER_HISTORY = "earlier_history"
 
 
 def stored(outputs: Outputs, table: str) -> DataFrame:
-    """One of the price check's `TABLES` as written."""
-    return outputs.read(table, TABLES[table])
+    """One of the price check's `TABLES` or `WORK_LISTS` as written."""
+    return outputs.read(table, (TABLES | WORK_LISTS)[table])
 
 
 def _latest_stored(outputs: Outputs, table: str) -> DataFrame:
-    return outputs.read_days(table, TABLES[table], outputs.days(table)[-1:])
+    return outputs.read_days(table, TABLES[table], outputs.table(table).latest_days())
+
 
+def loaded(outputs: Outputs, table: str, days: list[date] | None = None) -> DataFrame:
+    """The rows of a history that this load has appended."""
+    rows = outputs.read_days(table, {**TABLES[table], "load_id": "string"}, days)
+    return rows.filter(F.substring_index("load_id", ".", 1) == outputs.load_name).drop("load_id")
 
-def append_listings(responses: DataFrame, outputs: Outputs) -> int:
+
+def append_listings(responses: DataFrame, outputs: Outputs, one_day: bool = False) -> int:
     """Append the listings of distinct parsed search responses to the history."""
-    responses = checkpoint(responses)
+    responses = storage.scratch_table(responses, "searches")
     outputs.reject("listings", unusable(responses))
-    return outputs.append("listings", flows.search_listings(responses))
+    listings = flows.search_listings(responses)
+    return outputs.append("listings", listings if one_day else sinks.by_day(listings))
 
 
 def replace_candidates(
-    history: DataFrame,
-    inputs: Inputs,
-    outputs: Outputs,
-    as_of: date | None = None,
-    rules: Rules = DEFAULT_RULES,
+    listings: DataFrame, inputs: Inputs, outputs: Outputs, as_of: date, rules: Rules = DEFAULT_RULES
 ) -> int:
-    """Match the history's latest day, with the costs and priorities of `as_of` or of that day."""
-    day = latest_day(history)
-    as_of = as_of or day
-    cheap, unpriced = flows.cheap_listings(snapshot(history, day), inputs.costs, as_of, rules)
-    gaps, uncounted = flows.unit_gaps(checkpoint(flows.same_products(cheap, inputs.catalog, rules)))
+    """Match one day's listings, with the costs and priorities of `as_of`."""
+    cheap, unpriced = flows.cheap_listings(listings, inputs.costs, as_of, rules)
+    matched = storage.checkpoint(flows.same_products(cheap, inputs.catalog, rules))
+    gaps, uncounted = flows.unit_gaps(matched)
     outputs.reject("candidates", unpriced, uncounted)
     return outputs.replace("candidates", flows.tagged_candidates(gaps, inputs.priorities, as_of))
 
 
+def replace_detail_requests(
+    candidates: DataFrame, outputs: Outputs, rules: Rules = DEFAULT_RULES
+) -> int:
+    """Write the detail pages that the shortlist needs, and set aside its unusable urls."""
+    requests, rejects = offers.detail_worklist(flows.shortlisted(candidates, rules))
+    outputs.reject("detail_requests", rejects)
+    return outputs.replace("detail_requests", requests)
+
+
 def append_stock_offers(
-    candidates: DataFrame, details: DataFrame, outputs: Outputs, rules: Rules = DEFAULT_RULES
+    candidates: DataFrame, inputs: Inputs, outputs: Outputs, day: date, rules: Rules = DEFAULT_RULES
 ) -> int:
-    """Append the shortlist's offers, found in distinct parsed detail responses."""
-    details = checkpoint(details)
-    answered, unrequested = flows.answered_offers(candidates, details, rules)
-    offers, unpriced = flows.stock_offers(checkpoint(answered))
-    outputs.reject("stock_offers", unusable(details), unrequested, unpriced)
-    return outputs.append("stock_offers", offers)
+    """Append the shortlist's offers. Other pages of the day are only checked for being usable."""
+    requests = flows.shortlisted(candidates, rules).select("url")
+    details = distinct_responses(inputs.parsed(DETAIL, day, requests))
+    answered = storage.checkpoint(flows.answered_offers(candidates, details, rules).good)
+    priced, unpriced = flows.stock_offers(answered)
+    broken = distinct_responses(unusable(inputs.parsed(DETAIL.shallow(), day)))
+    outputs.reject("stock_offers", broken, unpriced)
+    return outputs.append("stock_offers", priced)
 
 
 def replace_report(
-    offer_history: DataFrame, catalog: DataFrame, outputs: Outputs, rules: Rules = DEFAULT_RULES
+    latest_offers: DataFrame, catalog: DataFrame, outputs: Outputs, rules: Rules = DEFAULT_RULES
 ) -> int:
-    """Report on the latest day of the offer history."""
-    report = flows.price_report(latest_snapshot(offer_history), catalog, rules)
-    return outputs.replace("report", report)
-
+    """Report on one day's offers."""
+    return outputs.replace("report", flows.price_report(latest_offers, catalog, rules))
 
-def _adopt_history(inputs: Inputs, folder: str) -> None:
-    """Copy the listings of earlier runs into an output folder that does not hold them yet."""
-    once = Outputs(inputs.spark, folder, load_id=_EARLIER_HISTORY)
-    if not once.log.finished([_EARLIER_HISTORY]):
-        history = sinks.by_day(inputs.history)
-        once.log.run_stage(_EARLIER_HISTORY, lambda: once.append("listings", history))
 
+def _adopt_history(inputs: Inputs, place: Place) -> None:
+    """Keep the outputs' copy of the input history up to date, rows that arrived late included.
 
-def _planned_responses(inputs: Inputs, as_of: date, rules: Rules) -> DataFrame:
-    planned = flows.planned_searches(inputs, as_of, rules).distinct()
-    return skew_join(inputs.responses(SEARCH, as_of), planned, SEARCH.keys, "semi")
+    The days whose row counts differ are copied again. While the input's files stay the same, that
+    is known from their listing, and none is opened.
+    """
+    stamp = sinks.new_load_id()
+    if isinstance(inputs.folder, str):
+        stamp = storage.change_stamp(inputs.spark, inputs.path("listing_history"))
+    copy = Outputs(inputs.spark, place, _EARLIER_HISTORY, f"{_EARLIER_HISTORY}-{stamp}")
+
+    def copy_days() -> int:
+        if not copy.has("listings"):
+            return copy.append("listings", sinks.by_day(inputs.history))
+        given = inputs.history.groupBy("scrape_date").count()
+        copied = loaded(copy, "listings").groupBy("scrape_date").count()
+        days = snapshot_days(given.subtract(copied).union(copied.subtract(given)))
+        if not days:
+            return 0
+        late = sinks.by_day(inputs.snapshot(*days))
+        return copy.table("listings").append_load(late, _EARLIER_HISTORY, days)
+
+    if not copy.log.finished([_EARLIER_HISTORY]):
+        copy.log.run_stage(_EARLIER_HISTORY, copy_days)
 
 
 def _load_id(day: date) -> str:
@@ -95,56 +131,85 @@ def _load_id(day: date) -> str:
 
 def _require_no_later_day(outputs: Outputs, as_of: date) -> None:
     """Matching looks at the latest day, so redoing an earlier one would mix up two days."""
-    for day in outputs.days("listings"):
-        if day > as_of and outputs.has(f"listings/scrape_date={day}/load_id={_load_id(day)}"):
+    listings = outputs.table("listings")
+    for day in listings.latest_days():
+        if day > as_of and listings.has_load(day, _load_id(day)):
             raise ValueError(f"{day} is already loaded; check {as_of} in another output folder")
 
 
 def daily_outputs(
-    spark: SparkSession, folder: str, as_of: date, run_id: str | None = None
+    spark: SparkSession, folder: Place, as_of: date, run_id: str | None = None
 ) -> Outputs:
     """The outputs of one day's price check, which is one load however often it is run."""
-    return Outputs(spark, folder, _load_id(as_of), run_id)
+    return Outputs(spark, folder, _load_id(as_of), run_id and f"{_load_id(as_of)}-{run_id}")
 
 
-def run_stages(inputs: Inputs, outputs: Outputs, as_of: date, rules: Rules = DEFAULT_RULES) -> None:
+def run_stages(
+    inputs: Inputs,
+    outputs: Outputs,
+    as_of: date,
+    rules: Rules = DEFAULT_RULES,
+    until: str = STAGES[-1],
+) -> None:
     """Run the stages that the log does not show as finished. A failure stops the later ones."""
-    stages = {
-        "listings": lambda: append_listings(_planned_responses(inputs, as_of, rules), outputs),
+    work = {
+        "search_requests": lambda: outputs.replace(
+            "search_requests", flows.planned_searches(inputs, as_of, rules).distinct()
+        ),
+        "listings": lambda: append_listings(
+            inputs.responses(SEARCH, as_of, stored(outputs, "search_requests")),
+            outputs,
+            one_day=True,
+        ),
         "candidates": lambda: replace_candidates(
             _latest_stored(outputs, "listings"), inputs, outputs, as_of, rules
         ),
+        "detail_requests": lambda: replace_detail_requests(
+            stored(outputs, "candidates"), outputs, rules
+        ),
         "stock_offers": lambda: append_stock_offers(
-            stored(outputs, "candidates"), inputs.responses(DETAIL, as_of), outputs, rules
+            stored(outputs, "candidates"), inputs, outputs, as_of, rules
         ),
         "report": lambda: replace_report(
             _latest_stored(outputs, "stock_offers"), inputs.catalog, outputs, rules
         ),
     }
-    finished = outputs.log.finished(list(stages))
-    if finished == stages.keys():
-        return
-    _require_no_later_day(outputs, as_of)
-    _adopt_history(inputs, outputs.folder)
-    for stage, work in stages.items():
-        if stage not in finished:
-            outputs.log.run_stage(stage, work)
+    finished = outputs.log.finished(list(STAGES))
+    due = [stage for stage in STAGES[: STAGES.index(until) + 1] if stage not in finished]
+    if due:
+        _require_no_later_day(outputs, as_of)
+        _adopt_history(inputs, outputs.folder)
+    for stage in due:
+        outputs.log.run_stage(stage, work[stage])
 
 
 def run_price_check(
     spark: SparkSession,
-    input_folder: str,
-    output_folder: str,
+    input_folder: Place,
+    output_folder: Place,
     as_of: date,
     rules: Rules = DEFAULT_RULES,
     run_id: str | None = None,
+    until: str = STAGES[-1],
 ) -> DataFrame:
-    """Run or resume the price check of one day and return the written report.
+    """Run or resume one day's price check, and return the table of the stage `until`: the report.
 
     Starting it again is always safe: a stopped run goes on where it stopped and a finished one
-    changes nothing. To take in responses that landed since, give a new `run_id`; the day's
-    earlier rows are then replaced.
+    changes nothing. To take in responses or corrections that arrived since, give a new `run_id`;
+    the day's earlier rows are then replaced, even by none.
     """
     outputs = daily_outputs(spark, output_folder, as_of, run_id)
-    run_stages(Inputs(spark, input_folder), outputs, as_of, rules)
-    return stored(outputs, "report")
+    run_stages(Inputs(spark, input_folder), outputs, as_of, rules, until)
+    return stored(outputs, until)
+
+
+def catch_up(
+    spark: SparkSession,
+    inputs: Place,
+    outputs: Place,
+    days: Iterable[date],
+    rules: Rules = DEFAULT_RULES,
+) -> None:
+    """Run the price checks of several days in order. Days that have finished are passed over."""
+    for day in sorted(days):
+        run_price_check(spark, inputs, outputs, day, rules)

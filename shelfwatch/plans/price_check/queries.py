@@ -4,14 +4,17 @@ Stages that write do so in a scratch folder and return what they read back from
 the tables, call `job.run_price_check` with an output folder.
 """
 
-from datetime import date
+import uuid
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import matching, offers
-from shelfwatch.operators.batches import latest_day, snapshot
-from shelfwatch.plans.price_check import flows, job, restart
-from shelfwatch.sources import schemas, sinks
+from shelfwatch.plans.price_check import flows, job, outcomes, restart, restatement
+from shelfwatch.rules import DEFAULT_RULES, Rules
+from shelfwatch.sources import schemas
+from shelfwatch.sources.named_table import NamedTables
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.responses import DETAIL, SEARCH
 from shelfwatch.sources.storage import checkpoint, scratch_folder
@@ -38,10 +41,68 @@ LISTING_OVERVIEW = (
     "scrape_date",
 )
 
+# A wider net: one more city, a longer shortlist and less stock, but no pet supplies.
+WIDER_RULES = replace(
+    DEFAULT_RULES,
+    blocked_categories=(*DEFAULT_RULES.blocked_categories, "Hewan Peliharaan"),
+    service_cities=(*DEFAULT_RULES.service_cities, "Semarang"),
+    shortlist_gap=0.05,
+    clear_similarity=40,
+    ample_stock=20,
+)
+
+_INPUTS = (
+    "own_products",
+    "product_priorities",
+    "product_costs",
+    "listing_history",
+    SEARCH.table,
+    DETAIL.table,
+)
+
 
-def price_check_daily(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def price_check_daily(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The whole price check: the report of nearby, well-stocked offers below our cost."""
-    return job.run_price_check(spark, folder, scratch_folder(spark, "price-check"), as_of)
+    return job.run_price_check(spark, folder, scratch_folder(spark, "price-check"), as_of, rules)
+
+
+def price_check_loop(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, rules: Rules = WIDER_RULES
+) -> DataFrame:
+    """Each searched product's outcome, with planning and checking under one set of wider rules."""
+    inputs = Inputs(spark, folder)
+    outputs = job.daily_outputs(spark, scratch_folder(spark, "price-check"), as_of)
+    job.run_stages(inputs, outputs, as_of, rules)
+    return outcomes.product_outcomes(inputs, outputs, as_of, rules)
+
+
+def daily_detail_requests(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    rules: Rules = DEFAULT_RULES,
+    target: str | None = None,
+) -> DataFrame:
+    """The detail pages that the day's run in `target` needs, and which of them are still due."""
+    inputs = Inputs(spark, folder)
+    outputs = job.daily_outputs(spark, target or scratch_folder(spark, "price-check"), as_of)
+    job.run_stages(inputs, outputs, as_of, rules, until="detail_requests")
+    return outcomes.detail_request_status(inputs, outputs, as_of)
+
+
+def named_tables_catch_up(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Daily table counts after three days' price checks that read and write by table name alone."""
+    database = f"price_check_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_folder(spark, 'database')}'")
+    inputs, outputs = NamedTables(f"{database}_"), NamedTables(f"{database}.")
+    for table in _INPUTS:
+        Inputs(spark, folder).table(table).createTempView(inputs.name(table))
+    job.catch_up(spark, inputs, outputs, [as_of - timedelta(ago) for ago in range(3)], rules)
+    return outcomes.daily_counts(Outputs(spark, outputs))
 
 
 def price_check_restart(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -53,9 +114,11 @@ def price_check_restart(spark: SparkSession, folder: str, as_of: date = DEFAULT_
     return restart.table_counts(outputs)
 
 
-def search_worklist(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def search_worklist(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The searches to send: the month's priority products on sale, with their keywords."""
-    return flows.planned_searches(Inputs(spark, folder), as_of)
+    return flows.planned_searches(Inputs(spark, folder), as_of, rules)
 
 
 def search_listings_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,9 +131,8 @@ def search_listings_load(spark: SparkSession, folder: str) -> DataFrame:
 def below_cost_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The latest listings that nearby sellers price below our cost, before any name test."""
     inputs = Inputs(spark, folder)
-    day = latest_day(inputs.history)
-    cheap = flows.cheap_listings(snapshot(inputs.history, day), inputs.costs, day).good
-    return cheap.drop("date_key")
+    day = inputs.latest_day()
+    return flows.cheap_listings(inputs.snapshot(day), inputs.costs, day).good.drop("date_key")
 
 
 def _title_pairs(inputs: Inputs) -> DataFrame:
@@ -94,30 +156,34 @@ def keyword_brands(spark: SparkSession, folder: str) -> DataFrame:
     return matching.required_brands(inputs.history, inputs.catalog)
 
 
-def match_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def match_candidates(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The latest listings that offer our product, by name, brand and size, below our cost."""
     inputs, outputs = Inputs(spark, folder), Outputs(spark)
-    outputs.log.run_stage(
-        "candidates", lambda: job.replace_candidates(inputs.history, inputs, outputs)
-    )
+
+    def match() -> int:
+        day = inputs.latest_day()
+        return job.replace_candidates(inputs.snapshot(day), inputs, outputs, day, rules)
+
+    outputs.log.run_stage("candidates", match)
     return job.stored(outputs, "candidates")
 
 
-def candidates_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def candidates_backfill(
+    spark: SparkSession, folder: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The candidates of every past day at that day's costs; a rerun replaces days of `target`."""
-    inputs, outputs = Inputs(spark, folder), Outputs(spark, target)
-    sinks.replace_days(flows.candidates(inputs, None), outputs.path("candidate_days"))
-    return outputs.read("candidate_days", schemas.CANDIDATES)
+    inputs = Inputs(spark, folder)
+    return restatement.backfill(inputs.history, inputs.costs, inputs, Outputs(spark, target), rules)
 
 
-def detail_worklist(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """The detail pages to request for the shortlist; unusable urls go to `target`'s rejects."""
-    inputs = Inputs(spark, folder)
-    outputs = Outputs(spark, target)
-    shortlist = flows.shortlisted(flows.candidates(inputs, latest_day(inputs.history)))
-    requests, rejects = offers.detail_worklist(checkpoint(shortlist))
-    outputs.reject("detail_worklist", rejects)
-    return requests
+def detail_worklist(
+    spark: SparkSession, folder: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The detail pages for the history's latest shortlist; bad urls go to `target`'s rejects."""
+    inputs, outputs = Inputs(spark, folder), Outputs(spark, target)
+    candidates = checkpoint(flows.candidates(inputs, inputs.latest_day(), rules))
+    job.replace_detail_requests(candidates, outputs, rules)
+    return job.stored(outputs, "detail_requests")
 
 
 def detail_offers(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,28 +191,30 @@ def detail_offers(spark: SparkSession, folder: str) -> DataFrame:
     return offers.offers_with_fallback(Inputs(spark, folder).responses(DETAIL)).drop("price_text")
 
 
-def stock_offers_load(spark: SparkSession, folder: str) -> DataFrame:
+def stock_offers_load(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The variants behind the latest shortlist, as appended to the offer history."""
     inputs, outputs = Inputs(spark, folder), Outputs(spark)
 
     def load() -> int:
-        day = latest_day(inputs.history)
-        candidates = checkpoint(flows.candidates(inputs, day))
-        return job.append_stock_offers(candidates, inputs.responses(DETAIL, day), outputs)
+        day = inputs.latest_day()
+        candidates = checkpoint(flows.candidates(inputs, day, rules))
+        unrequested = offers.requestable(flows.shortlisted(candidates, rules)).rejects
+        outputs.reject("detail_requests", unrequested)
+        return job.append_stock_offers(candidates, inputs, outputs, day, rules)
 
     outputs.log.run_stage("stock_offers", load)
     return outputs.read("stock_offers", schemas.STOCK_OFFERS)
 
 
-def below_cost_report(spark: SparkSession, folder: str) -> DataFrame:
+def below_cost_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The report on the history's latest day: well-stocked offers that undercut our cost."""
     inputs, outputs = Inputs(spark, folder), Outputs(spark)
 
-    def replace() -> int:
-        day = latest_day(inputs.history)
-        answered = flows.answered_offers(flows.candidates(inputs, day), inputs.parsed(DETAIL, day))
-        offer_history = checkpoint(flows.stock_offers(answered.good).good)
-        return job.replace_report(offer_history, inputs.catalog, outputs)
+    def report() -> int:
+        day = inputs.latest_day()
+        candidates = flows.candidates(inputs, day, rules)
+        answered = flows.answered_offers(candidates, inputs.parsed(DETAIL, day), rules).good
+        return job.replace_report(flows.stock_offers(answered).good, inputs.catalog, outputs, rules)
 
-    outputs.log.run_stage("report", replace)
+    outputs.log.run_stage("report", report)
     return job.stored(outputs, "report")

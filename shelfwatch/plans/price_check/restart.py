@@ -1,6 +1,5 @@
 """A rehearsal of the price check's recovery from a stop at the worst possible moment."""
 
-from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,35 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.batches import union_batches
 from shelfwatch.plans.price_check import job
+from shelfwatch.plans.rehearsal import stopped_before_logging
 from shelfwatch.sources.outputs import Outputs
-from shelfwatch.sources.run_log import RunLog
 from shelfwatch.sources.tables import Inputs
 
 
-class _Stopped(BaseException):
-    """Ends an attempt as a kill would: no error handler sees it and nothing more is logged."""
-
-
-class _StoppingLog(RunLog):
-    def __init__(self, log: RunLog, last_stage: str):
-        super().__init__(log.spark, log.path, log.run_id)
-        self.last_stage = last_stage
-
-    def record_run(
-        self, stage: str, status: str, detail: str = "", row_count: int | None = None
-    ) -> None:
-        if (stage, status) == (self.last_stage, "finish"):
-            raise _Stopped
-        super().record_run(stage, status, detail, row_count)
-
-
 def run_until_written(
     spark: SparkSession, input_folder: str, output_folder: str, as_of: date, stage: str
 ) -> None:
     """Run the price check and stop it once `stage` has written its rows but not logged that."""
     outputs = job.daily_outputs(spark, output_folder, as_of)
-    outputs.log = _StoppingLog(outputs.log, stage)
-    with suppress(_Stopped):
+    with stopped_before_logging(outputs, (F.col("stage") == stage) & (F.col("status") == "finish")):
         job.run_stages(Inputs(spark, input_folder), outputs, as_of)
 
 

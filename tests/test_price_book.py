@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
-from shelfwatch.plans.price_book import job, queries
+from shelfwatch.plans.price_book import job, queries, restart
 from shelfwatch.sources.schemas import REJECTS, RUN_LOG
+from shelfwatch.sources.tables import Inputs
 from tests.builders import at, page_body, shop_item, showcase_body
 from tests.compare import assert_rows
 
@@ -128,3 +129,32 @@ def test_a_failure_of_the_whole_job_is_logged_for_every_shop(
         job.run_price_book(spark, shops_folder, outputs.folder)
     events = outputs.read("run_log", RUN_LOG).groupBy("status", "detail").count()
     assert_rows(events, [("start", "", 5), ("error", "OSError: disk full", 5)])
+
+
+def test_a_stopped_load_resumes_with_one_finish_per_shop(spark, tables, outputs):
+    folder = tables(
+        tracked_shops=[(shop, "Same name") for shop in "abcde"],
+        showcase_responses=[(at(6), shop, showcase_body()) for shop in "abcd"],
+        shop_page_responses=[(at(6), shop, "etalase", 1, LAST) for shop in "abcd"],
+    )
+    inputs = Inputs(spark, folder)
+    restart.run_until_half_written(inputs, outputs.folder)
+    stopped = restart.reconcile(inputs, outputs).first()
+    assert 0 < stopped.row_count < 4 and stopped.finishes == 0
+    for waves in (3, 1):
+        job.run_price_book(spark, folder, outputs.folder, feeds={}, waves=waves)
+        assert_rows(restart.reconcile(inputs, outputs), [(at(6), "Same name", 4, 1, 4, 4, 1)])
+
+
+def test_a_day_whose_promotions_are_gone_is_handed_over_empty(spark, tables, any_outputs):
+    def promotions(**fields):
+        page = page_body(shop_item("1", **fields), last=True)
+        folder = tables(
+            tracked_shops=[("s", "Toko")],
+            showcase_responses=[(at(6), "s", showcase_body())],
+            shop_page_responses=[(at(6), "s", "etalase", 1, page)],
+        )
+        job.run_price_book(spark, folder, any_outputs.folder)
+        return any_outputs.read("shop_promotion_days", job.FEED_LAYOUT).count()
+
+    assert [promotions(campaign={"original_price_fmt": "Rp2.000"}), promotions()] == [1, 0]

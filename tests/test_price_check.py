@@ -4,13 +4,16 @@ import json
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from shelfwatch import DEFAULT_RULES
-from shelfwatch.plans.price_check import job, queries, restart
-from shelfwatch.sources.schemas import REJECTS, RUN_LOG
-from tests.builders import at, detail_body, file_stamps, search_body, sighting
+from shelfwatch.plans.price_check import job, outcomes, queries, restart, restatement
+from shelfwatch.sources.named_table import NamedTables
+from shelfwatch.sources.schemas import CANDIDATES, INPUT_TABLES, REJECTS, RUN_LOG
+from shelfwatch.sources.tables import Inputs
+from tests.builders import at, detail_body, file_stamps, search_body, sighting, write_table
 from tests.compare import assert_rows, rows_of
 
 DAY = date(2024, 1, 15)
@@ -74,12 +77,12 @@ def attempts(outputs) -> list[list[str]]:
     """The stage events of each attempt, in the order logged."""
     events = {}
     for event in outputs.read("run_log", RUN_LOG).orderBy("logged_at").collect():
-        if event.stage in job.TABLES:
+        if event.stage in job.STAGES:
             events.setdefault(event.attempt, []).append(f"{event.stage} {event.status}")
     return list(events.values())
 
 
-WHOLE_RUN = [f"{stage} {status}" for stage in job.TABLES for status in ("start", "finish")]
+WHOLE_RUN = [f"{stage} {status}" for stage in job.STAGES for status in ("start", "finish")]
 
 
 def test_worked_example(spark, example, outputs):
@@ -107,13 +110,13 @@ def test_worked_example(spark, example, outputs):
     assert sorted((row.stage, row.reason, json.loads(row.record)["url"]) for row in rejects) == [
         ("candidates", "empty_pack", "shop/empty-pack?s"),
         ("candidates", "unreadable_price", "shop/price-range?s"),
+        ("detail_requests", "url_without_parameters", "shop/no-parameters"),
         ("stock_offers", "malformed", "shop/x?s"),
         ("stock_offers", "unreadable_price", "shop/shortlisted?s"),
-        ("stock_offers", "url_without_parameters", "shop/no-parameters"),
     ]
     assert attempts(outputs) == [WHOLE_RUN]
     finishes = outputs.read("run_log", RUN_LOG).filter("status = 'finish'").orderBy("logged_at")
-    assert [event.row_count for event in finishes.collect()] == [2, 12, 4, 4, 2]
+    assert [event.row_count for event in finishes.collect()] == [2, 1, 12, 4, 1, 4, 2]
     assert file_stamps(folder) == untouched
 
 
@@ -155,7 +158,7 @@ def test_a_failed_stage_is_logged_and_stops_the_later_ones(spark, example, outpu
     monkeypatch.setattr(job, "replace_candidates", fail)
     with pytest.raises(OSError, match="disk full"):
         job.run_price_check(spark, example(at(15)), outputs.folder, DAY)
-    assert attempts(outputs) == [[*WHOLE_RUN[:3], "candidates error"]]
+    assert attempts(outputs) == [[*WHOLE_RUN[:5], "candidates error"]]
     error = outputs.read("run_log", RUN_LOG).filter("status = 'error'").first()
     assert error.detail == "OSError: disk full"
 
@@ -176,3 +179,112 @@ def test_the_latest_day_is_found_before_any_filter(spark, tables):
         product_costs=[(1, DAY, Decimal(3000))],
     )
     assert queries.below_cost_listings(spark, folder).isEmpty()
+
+
+def change(folder: str, **tables: list) -> None:
+    for table, rows in tables.items():
+        write_table(Path(folder, f"{table}.parquet"), table, rows)
+
+
+def test_a_corrected_cost_withdraws_the_days_findings(spark, example, outputs):
+    folder = example(at(15))
+    job.run_price_check(spark, folder, outputs.folder, DAY)
+    change(folder, product_costs=[(1, DAY, Decimal(2000))])
+    assert job.run_price_check(spark, folder, outputs.folder, DAY, run_id="corrected").isEmpty()
+    assert row_counts(outputs) == [14, 0, 0, 0]
+
+
+def test_a_backfill_after_a_correction_equals_a_fresh_one(spark, tables, outputs):
+    costs = [(1, at(day).date(), Decimal(3000)) for day in (14, 15)]
+    folder = tables(listing_history=[sighting(scraped_at=at(14)), sighting()], product_costs=costs)
+    assert queries.candidates_backfill(spark, folder, outputs.folder).count() == 2
+    change(folder, product_costs=[costs[0], (1, DAY, Decimal(2000))])
+    again = queries.candidates_backfill(spark, folder, outputs.folder)
+    assert_rows(again.select("scrape_date"), zip([at(14).date()]))
+
+
+def test_a_restatement_rewrites_only_corrected_days_and_says_what_changed(spark, tables, outputs):
+    history = [sighting(scraped_at=at(day), url="u") for day in (13, 14, 15)]
+    costs = [(1, at(day).date(), Decimal(3000)) for day in (13, 14, 15)]
+    late = [sighting(scraped_at=at(15, 9), url=url) for url in ("u", None)]
+    first, corrected, changes = (
+        Inputs(spark, tables(listing_history=listings, product_costs=known))
+        for listings, known in ((history, costs), (history + late, costs[1:]), (late, costs[:1]))
+    )
+    restatement.backfill(first.history, first.costs, first, outputs)
+    other_day = f"{outputs.path(restatement.TABLE)}/scrape_date=2024-01-14"
+    untouched = file_stamps(other_day)
+
+    def restate():
+        given = (corrected.history, corrected.costs, changes.history, changes.costs)
+        return restatement.restate(*given, corrected, outputs)
+
+    assert_rows(
+        restate().selectExpr("day(scrape_date)", "url", "rows_before", "rows_after", "change_type"),
+        [(13, "u", 1, 0, "withdrawn"), (15, "u", 1, 2, "recounted"), (15, None, 0, 1, "new")],
+    )
+    assert restate().isEmpty()
+    fresh = queries.candidates_backfill(spark, corrected.folder)
+    assert_rows(outputs.read(restatement.TABLE, CANDIDATES), rows_of(fresh))
+    assert file_stamps(other_day) == untouched
+
+
+def test_changed_rules_govern_what_is_requested_and_what_is_reported(spark, example, outputs):
+    folder, rules = example(at(15)), queries.WIDER_RULES
+    inputs, daily = Inputs(spark, folder), job.daily_outputs(spark, outputs.folder, DAY)
+    change(folder, detail_responses=[])
+    planned = queries.daily_detail_requests(spark, folder, DAY, rules, outputs.folder)
+    urls = ["shop/exact-tenth?s", "shop/less-similar?s", "shop/shortlisted?s"]
+    assert_rows(planned.select("url", "outcome", "is_due"), [(u, "missing", True) for u in urls])
+
+    pages = [detail_body(("Mie", 2700, 21)), detail_body(("Mie", 2400, 21)), ""]
+    change(folder, detail_responses=[(at(15), *answer) for answer in zip(urls, pages)] * 2)
+    report = job.run_price_check(spark, folder, outputs.folder, DAY, rules)
+    assert_rows(report.select("url"), zip(urls[:2]))
+    status = outcomes.detail_request_status(inputs, daily, DAY).select("responses", "outcome")
+    assert_rows(status, [(1, "offers"), (1, "offers"), (1, "unusable")])
+    product = outcomes.product_outcomes(inputs, daily, DAY, rules)
+    assert_rows(product, [(1, 12, 4, 3, 1, 2, 2, 2400, urls[1])])
+
+
+def test_history_rows_that_arrive_late_are_taken_in_by_the_next_run(spark, example, outputs):
+    folder = example(at(15), at(16))
+    early = [sighting(scraped_at=at(day)) for day in (11, 12, 13)]
+    change(folder, listing_history=early)
+    job.run_price_check(spark, folder, outputs.folder, DAY, until="listings")
+    untouched = file_stamps(outputs.path("listings/scrape_date=2024-01-12"))
+    change(folder, listing_history=[*early[1:], early[2], sighting()])
+    listings = job.run_price_check(spark, folder, outputs.folder, at(16).date(), until="listings")
+    by_day = listings.selectExpr("day(scrape_date) AS day").groupBy("day").count()
+    assert_rows(by_day, [(12, 1), (13, 2), (15, 13), (16, 12)])
+    assert file_stamps(outputs.path("listings/scrape_date=2024-01-12")) == untouched
+
+
+def test_days_are_caught_up_and_redone_by_table_name(spark, example, named_outputs):
+    files, database = Inputs(spark, example(at(15), at(16))), named_outputs.folder
+    inputs = NamedTables(f"{database.prefix}in_", {"product_costs": f"{database.prefix}ledger"})
+    for table in INPUT_TABLES:
+        files.table(table).write.saveAsTable(inputs.name(table))
+    job.catch_up(spark, inputs, database, [at(16).date(), DAY, DAY])
+
+    def counts():
+        daily = outcomes.daily_counts(named_outputs)
+        return daily.selectExpr("table_name", "day(scrape_date)", "row_count", "urls")
+
+    lasting = [("listings", 14, 2, 1), ("listings", 15, 12, 12), ("listings", 16, 12, 12)]
+    lasting.append(("stock_offers", 15, 4, 1))
+    latest = [("candidates", 16, 4, 4), ("stock_offers", 16, 4, 1), ("report", 16, 2, 1)]
+    assert_rows(counts(), lasting + latest)
+    assert spark.table(database.name("report")).count() == 2
+    assert spark.table(database.name("rejects")).count() == 10
+    assert attempts(named_outputs) == [WHOLE_RUN] * 2
+
+    spark.sql(f"INSERT OVERWRITE {inputs.name('product_costs')} VALUES (1, DATE'2024-01-16', 2000)")
+    job.run_price_check(spark, inputs, database, at(16).date(), run_id="corrected")
+    assert_rows(counts(), [*lasting, ("report", 15, 2, 1)])
+
+
+def test_named_tables_and_folders_give_the_same_counts(spark, odd_folder, outputs):
+    job.catch_up(spark, odd_folder, outputs.folder, [at(day).date() for day in (13, 14, 15)])
+    by_name = queries.named_tables_catch_up(spark, odd_folder)
+    assert_rows(by_name, rows_of(outcomes.daily_counts(outputs)))
