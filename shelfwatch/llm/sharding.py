@@ -61,29 +61,28 @@ class FeistelPermutation:
 def number_rows(docs: DataFrame) -> tuple[DataFrame, int]:
     """`docs` with a `row_number` from 0 in the order of `doc_id`, and the number of rows.
 
-    Only the ids are sorted. Each range of them counts its own, and the ranges' totals, one number
-    per partition, give their bases.
+    Only keys are sorted: the ids and, if any id repeats, a hash of the row. Each range of keys
+    counts its own, and the ranges' totals, one number per partition, give their bases.
     """
-    ids = docs.select("doc_id").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    counted = ids.withColumn("place", F.monotonically_increasing_id())
-    ranged = scratch_table(counted, "ids").withColumn("range", F.shiftright("place", _COUNT_BITS))
+    key, first = spare_name(docs, "id_key"), spare_name(docs, "first_number")
+    repeats = docs.groupBy("doc_id").count().filter("count > 1").count() > 0
+    content = [F.xxhash64(F.struct("*").cast("string"))] if repeats else []
+    keyed = docs.withColumn(key, F.struct("doc_id", *content))
+
+    keys = keyed.select(key).repartitionByRange(key).sortWithinPartitions(key)
+    counted = keys.withColumn("place", F.monotonically_increasing_id())
+    ranged = scratch_table(counted, "keys").withColumn("range", F.shiftright("place", _COUNT_BITS))
     sizes = ranged.groupBy("range").count().toArrow().sort_by("range")
     bounds = bounds_of(sizes["count"].to_numpy())
     bases = docs.sparkSession.createDataFrame(sizes.append_column("base", pa.array(bounds[:-1])))
-
-    key, first = spare_name(docs, "id_key"), spare_name(docs, "first_number")
     firsts = (
         ranged.join(F.broadcast(bases), "range")
-        .groupBy(F.struct("doc_id").alias(key))
+        .groupBy(key)
         .agg(F.min(F.col("base") + F.col("place") % 2**_COUNT_BITS).alias(first))
     )
-    content = spare_name(docs, "content_hash")
-    keyed = docs.withColumns(
-        {key: F.struct("doc_id"), content: F.xxhash64(F.struct("*").cast("string"))}
-    )
-    turn = F.row_number().over(Window.partitionBy(key).orderBy(content))
-    numbered = keyed.join(firsts, key).withColumn("row_number", F.col(first) + turn - 1)
-    return numbered.drop(key, first, content), int(bounds[-1])
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1 if repeats else 0
+    numbered = keyed.join(firsts, key).withColumn("row_number", F.col(first) + copy)
+    return numbered.drop(key, first), int(bounds[-1])
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
