@@ -37,8 +37,8 @@ def run_assortment(
         pages = scratch_table(inputs.responses(CATEGORY_PAGE, as_of), "pages")
         worklist = flows.planned_pages(trees, facets, rules)
         listings, unreadable = flows.category_listings(pages, worklist)
-        outputs.reject(TABLE, unusable(trees), unusable(facets), unusable(pages), unreadable)
-        return outputs.append(TABLE, listings if as_of else by_day(listings))
+        with outputs.rejecting(TABLE, *map(unusable, (trees, facets, pages)), unreadable):
+            return outputs.append(TABLE, listings if as_of else by_day(listings))
 
     outputs.log.run_stage(TABLE, load)
     return outputs.read(TABLE, CATEGORY_LISTINGS)

@@ -48,15 +48,14 @@ def _unwritten(rows: DataFrame, outputs: Outputs, as_of: date | None) -> DataFra
 
 
 def _staged_rows(
-    inputs: Inputs, showcases: DataFrame, outputs: Outputs, as_of: date | None, rules: Rules
-) -> DataFrame:
-    """The load's rows with their `shop_id`, once its rejects have been stored."""
+    inputs: Inputs, showcases: DataFrame, as_of: date | None, rules: Rules
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The load's rows with their `shop_id`, and its rejects of all kinds."""
     pages = scratch_table(inputs.parsed(SHOP_PAGE, as_of), "pages")
     prices, broken_chains = flows.tracked_prices(pages, showcases, inputs.shops)
     rows, unreadable = flows.by_verdict(scratch_table(flows.judged_prices(prices, rules), "prices"))
     broken_pages = distinct_responses(unusable(pages))
-    outputs.reject(TABLE, unusable(showcases), broken_pages, broken_chains, unreadable)
-    return rows
+    return rows, [unusable(showcases), broken_pages, broken_chains, unreadable]
 
 
 def _wave_of_shop(roster: DataFrame, waves: int) -> Column:
@@ -84,19 +83,28 @@ def load_shops(
     def log(shops: DataFrame, status: str, detail: str) -> None:
         outputs.log.append(shops.withColumns({"status": F.lit(status), "detail": F.lit(detail)}))
 
+    def append_wave(rows: DataFrame, number: int) -> None:
+        # Shops of one source can have equal rows, so earlier waves are compared as well.
+        so_far = rows.filter(wave <= number).drop("shop_id")
+        sinks.append_table(_unwritten(so_far, outputs, as_of), outputs.table(TABLE))
+
+    def log_wave(rows: DataFrame, number: int) -> None:
+        written = rows.filter(wave == number).withColumnRenamed("date", "run_at")
+        outcomes = flows.shop_outcomes(expected.filter(wave == number), showcases, written)
+        outputs.log.append(outcomes.join(finishes, [*_SHOP_RUN, "row_count"], "anti"))
+
     log(unfinished, "start", "")
     try:
-        rows = _staged_rows(inputs, showcases, outputs, as_of, rules)
-        if feeds:
-            days = [as_of] if as_of else snapshot_days(stamp_run(showcases))
-            hand_over(rows, outputs, days, feeds)
-        for current in range(waves):
-            # Shops of one source can have equal rows, so earlier waves are compared as well.
-            so_far = rows.filter(wave <= current).drop("shop_id")
-            sinks.append_table(_unwritten(so_far, outputs, as_of), outputs.table(TABLE))
-            written = rows.filter(wave == current).withColumnRenamed("date", "run_at")
-            outcomes = flows.shop_outcomes(expected.filter(wave == current), showcases, written)
-            outputs.log.append(outcomes.join(finishes, [*_SHOP_RUN, "row_count"], "anti"))
+        rows, rejects = _staged_rows(inputs, showcases, as_of, rules)
+        with outputs.rejecting(TABLE, *rejects):
+            if feeds:
+                days = [as_of] if as_of else snapshot_days(stamp_run(showcases))
+                hand_over(rows, outputs, days, feeds)
+            append_wave(rows, 0)
+        log_wave(rows, 0)
+        for current in range(1, waves):
+            append_wave(rows, current)
+            log_wave(rows, current)
     except Exception as error:
         log(unfinished.filter(wave >= current), "error", describe(error))
         raise

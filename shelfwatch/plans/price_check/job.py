@@ -54,9 +54,9 @@ def loaded(outputs: Outputs, table: str, days: list[date] | None = None) -> Data
 def append_listings(responses: DataFrame, outputs: Outputs, one_day: bool = False) -> int:
     """Append the listings of distinct parsed search responses to the history."""
     responses = storage.scratch_table(responses, "searches")
-    outputs.reject("listings", unusable(responses))
     listings = flows.search_listings(responses)
-    return outputs.append("listings", listings if one_day else sinks.by_day(listings))
+    with outputs.rejecting("listings", unusable(responses)):
+        return outputs.append("listings", listings if one_day else sinks.by_day(listings))
 
 
 def replace_candidates(
@@ -66,8 +66,8 @@ def replace_candidates(
     cheap, unpriced = flows.cheap_listings(listings, inputs.costs, as_of, rules)
     matched = storage.checkpoint(flows.same_products(cheap, inputs.catalog, rules))
     gaps, uncounted = flows.unit_gaps(matched)
-    outputs.reject("candidates", unpriced, uncounted)
-    return outputs.replace("candidates", flows.tagged_candidates(gaps, inputs.priorities, as_of))
+    with outputs.rejecting("candidates", unpriced, uncounted):
+        return outputs.replace("candidates", flows.tagged_candidates(gaps, inputs.priorities, as_of))
 
 
 def replace_detail_requests(
@@ -75,8 +75,8 @@ def replace_detail_requests(
 ) -> int:
     """Write the detail pages that the shortlist needs, and set aside its unusable urls."""
     requests, rejects = offers.detail_worklist(flows.shortlisted(candidates, rules))
-    outputs.reject("detail_requests", rejects)
-    return outputs.replace("detail_requests", requests)
+    with outputs.rejecting("detail_requests", rejects):
+        return outputs.replace("detail_requests", requests)
 
 
 def append_stock_offers(
@@ -88,8 +88,8 @@ def append_stock_offers(
     answered = storage.checkpoint(flows.answered_offers(candidates, details, rules).good)
     priced, unpriced = flows.stock_offers(answered)
     broken = distinct_responses(unusable(inputs.parsed(DETAIL.shallow(), day)))
-    outputs.reject("stock_offers", broken, unpriced)
-    return outputs.append("stock_offers", priced)
+    with outputs.rejecting("stock_offers", broken, unpriced):
+        return outputs.append("stock_offers", priced)
 
 
 def replace_report(

@@ -1,8 +1,11 @@
 """The outputs of a job, in a folder or in the catalog: its tables, its rejects and its run log."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators.batches import empty_table
@@ -81,3 +84,12 @@ class Outputs:
     def reject(self, stage: str, *rejects: DataFrame) -> int:
         """Keep what a stage set aside in the table `rejects`."""
         return sinks.keep_rejects(rejects, self.table("rejects"), stage, self.load_name)
+
+    @contextmanager
+    def rejecting(self, stage: str, *rejects: DataFrame) -> Iterator[None]:
+        """`reject` while the block writes the good rows, so that neither leaves cores idle."""
+        reject = inheritable_thread_target(self.spark)(self.reject)
+        with ThreadPoolExecutor(max_workers=1) as beside:
+            kept = beside.submit(reject, stage, *rejects)
+            yield
+            kept.result()
