@@ -66,8 +66,9 @@ def replace_candidates(
     cheap, unpriced = flows.cheap_listings(listings, inputs.costs, as_of, rules)
     matched = storage.checkpoint(flows.same_products(cheap, inputs.catalog, rules))
     gaps, uncounted = flows.unit_gaps(matched)
+    candidates = flows.tagged_candidates(gaps, inputs.priorities, as_of)
     with outputs.rejecting("candidates", unpriced, uncounted):
-        return outputs.replace("candidates", flows.tagged_candidates(gaps, inputs.priorities, as_of))
+        return outputs.replace("candidates", candidates)
 
 
 def replace_detail_requests(

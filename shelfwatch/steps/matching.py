@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import batches, catalog, matching, pricing
+from shelfwatch.operators import catalog, matching, pricing
 from shelfwatch.plans.price_check import flows
 from shelfwatch.sources.tables import Inputs
 
