@@ -14,11 +14,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfwatch.llm.words import as_bytes, bounds_of
+from shelfwatch.llm.words import bounds_of
 from shelfwatch.llm.workers import prepare_workers
 
 ID_TYPE = np.dtype("<u4")
@@ -85,6 +86,12 @@ def _layout(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def _between(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two bounds, without a copy."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 class Encoder:
     """Encodes batches of texts without adding special tokens, truncating or padding."""
 
@@ -93,7 +100,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_words = _can_cut(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known_pieces = self._known_ids = pa.array([], pa.binary())
         # No word opens with a byte that may begin white space (in UTF-8) or a special token.
         special = self._tokenizer.get_added_tokens_decoder().values()
         self._opens_word = np.arange(256) > 0x20
@@ -116,26 +123,29 @@ class Encoder:
     def _by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = _layout(texts)
         starts = np.flatnonzero(_cuts(data, bounds, self._opens_word))
-        buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
-        encoded = pieces.dictionary_encode()
-        ids, id_bounds = _layout(self._look_up(as_bytes(encoded.dictionary)).take(encoded.indices))
+        encoded = _between(data, starts).dictionary_encode()
+        ids, id_bounds = _layout(self._look_up(encoded.dictionary).take(encoded.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(starts, bounds)] // ID_TYPE.itemsize
 
-    def _look_up(self, pieces: np.ndarray) -> pa.Array:
-        """The ids of distinct pieces. A full memory forgets its newest entries: the rare ones."""
-        found = list(map(self._known.get, pieces))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        ids, bounds = self._whole([piece.decode() for piece in pieces[missing]])
-        packed, edges = ids.tobytes(), (bounds * ID_TYPE.itemsize).tolist()
-        if len(self._known) >= _REMEMBERED_PIECES:
-            for _ in range(len(self._known) // 4):
-                self._known.popitem()
-        for at, start, stop in zip(missing, edges, edges[1:]):
-            found[at] = packed[start:stop]
-            if len(pieces[at]) <= _REMEMBERED_BYTES:
-                self._known[pieces[at]] = found[at]
-        return pa.array(found, pa.large_binary())
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. Those that are known are not encoded again."""
+        places = pc.index_in(self._known_pieces, pieces)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(pieces)), known)
+        new = pieces.take(missing)
+        new_ids = _between(*self._whole(new.cast(pa.string()).to_numpy(False).tolist()))
+        found = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        self._remember(new, new_ids)
+        return found.take(np.argsort(np.append(known, missing)))
+
+    def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
+        """Keep short pieces. A full memory forgets its newest entries, which are the rare ones."""
+        stay = _REMEMBERED_PIECES * 3 // 4 if len(self._known_ids) > _REMEMBERED_PIECES else None
+        short = pc.less_equal(pc.binary_length(pieces), _REMEMBERED_BYTES)
+        self._known_pieces = pa.concat_arrays([self._known_pieces[:stay], pieces.filter(short)])
+        self._known_ids = pa.concat_arrays([self._known_ids[:stay], ids.filter(short)])
+        # Workers outlive their tasks, and Arrow would keep the room of the old copies.
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=1)

@@ -30,11 +30,11 @@ def _library_archive() -> bytes:
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to all present and future executors, and keep Arrow batches small.
 
-    A worker needs some tens of bytes per byte of text in its batch, so batches are held to 4 MiB
+    A worker needs some tens of bytes per byte of text in its batch, so batches are held to 2 MiB
     unless the session sets a size of its own.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 4 * 2**20)
+        spark.conf.set(_BATCH_BYTES, 2 * 2**20)
     with _shipping:
         if spark.sparkContext not in _shipped_to:
             path = f"{storage.scratch_folder(spark, 'code')}/{_LIBRARY.name}-workers.zip"
