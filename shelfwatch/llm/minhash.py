@@ -6,11 +6,13 @@ Similarity Search" (2012). A signature keeps one byte of each minimum (Li and K
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from shelfwatch.llm.words import count_by_text, hash_strings, mix, places_in, split_words
 
@@ -30,12 +32,12 @@ class ShingleSets:
     vocabulary: pa.Array
 
     def hashes(self) -> np.ndarray:
-        """A 32-bit hash of each shingle that does not depend on the batch."""
+        """A 64-bit hash of each shingle that does not depend on the batch."""
         word_hashes = np.append(hash_strings(self.vocabulary), np.uint64(0))
         hashes = np.zeros(len(self.shingles), np.uint64)
         for words in self.shingles.T:
             hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + word_hashes[words]
-        return mix(hashes).astype(np.uint32)
+        return mix(hashes)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
@@ -107,10 +109,25 @@ class Similarity:
             least[seen] = int(np.searchsorted(posterior, self.miss_probability / len(stops)))
         return least
 
+    def reached(self, common: int | Column, union: int | Column) -> bool | Column:
+        """Whether so many shingles in `common` of a `union` make a link, in exact arithmetic."""
+        needed, out_of = self._ratio
+        return out_of * common >= needed * union
+
+    @cached_property
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
+    def hashed_sets(self, texts: pa.Array) -> pa.Array:
+        """Each text's shingles as a list of hashes."""
+        found = shingle_sets(texts, self.shingle_words)
+        hashes = found.hashes().astype(np.int64)
+        return pa.array([hashes[members] for members in found.sets], pa.list_(pa.int64()))
+
     def sign(self, texts: pa.Array) -> pa.Array:
         """Each text's `n_shingles` and `signature`."""
         found = shingle_sets(texts, self.shingle_words)
-        hashes = found.hashes()
+        hashes = found.hashes().astype(np.uint32)
         multipliers = mix(np.arange(1, self.hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
         minima = np.full((len(texts), self.hashes), 2**32 - 1, np.uint32)
         for lowest, members in zip(minima, found.sets):

@@ -8,10 +8,10 @@ bounded size, and a task examines one tile, which is one block or two, and emits
 The first pass shows each node to its best pivot and its own block. That is linear, and it unites
 most copies however many there are. The second pass covers exactly the pairs that the first left in
 different classes; there, texts travel only to tiles in which their signature has a partner.
+Crowds of texts that are alike but not alike enough are first thinned by an exact bound.
 """
 
 from collections.abc import Callable
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ _SCREENED = "pivot long, low long, high long, node long, label long, place long,
 _LINKS = "label long, root long"
 # A text with more shingles than this takes several rows' room in a block.
 _SHINGLES_PER_ROW = 2000
+# Beyond so many blocks, counting a neighbourhood's shingles costs less than pairing its blocks.
+_CROWD_BLOCKS = 16
 
 
 def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -65,7 +67,7 @@ def _candidates(
 ) -> DataFrame:
     """The `_neighbourhoods` with each node's signature, text and share of a block's `room`."""
     room = (F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW) / block_rows).cast("decimal(12,6)")
-    wanted = nodes.select("node", "first.key", "signature", room.alias("room"))
+    wanted = nodes.select("node", "first.key", "n_shingles", "signature", room.alias("room"))
     wanted = wanted.join(_neighbourhoods(nodes, similarity), "node")
     texts = docs.select(row_key().alias("key"), text_of().alias("text"))
     fetched = skew_join(texts, wanted, ["key"]).drop("key").dropDuplicates(["node"])
@@ -91,6 +93,42 @@ def _tiles_around_pivots(candidates: DataFrame) -> DataFrame:
     return placed.selectExpr("*", "node AS label", "block AS low", "block AS high")
 
 
+def _private_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each `node`, the number of its shingles that are `private`: in none of the others."""
+    hashed = batch_udf(texts.sparkSession, similarity.hashed_sets, "array<long>")
+    holders = (
+        texts.select("node", F.explode(hashed("text")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), (F.count("*") == 1).alias("alone"))
+    )
+    marks = holders.select("node", "alone").union(texts.select("node", F.lit(False)))
+    return marks.groupBy("node").agg(F.count_if("alone").alias("private"))
+
+
+def _thinned(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Where nodes form crowds, take those out that can have no link with the others.
+
+    A shingle that no other member has is in no intersection, and adds to every union. Pages of one
+    template thus leave after a single count instead of being compared with each other.
+    """
+    places = candidates.select(F.explode("pivots").alias("pivot"), "node", "room")
+    crowds = places.groupBy("pivot").agg((F.sum("room") > _CROWD_BLOCKS).alias("crowded"))
+    if crowds.filter("crowded").count() == 0:
+        return members
+    crowded = candidates.join(matching(places, crowds.filter("crowded")), "node", "semi")
+    private = scratch_table(_private_shingles(spread(crowded, "node"), similarity), "private")
+    counted = members.join(private, "node", "left")
+    size, own = F.col("n_shingles"), F.col("private")
+    least = counted.groupBy("pivot").agg(
+        F.min(size).alias("min_size"),
+        F.min(own).alias("min_own"),
+        F.bool_or(own.isNull()).alias("has_outsider"),
+    )
+    smallest_union = F.greatest(size + F.col("min_own"), own + F.col("min_size"))
+    in_reach = F.col("has_outsider") | similarity.reached(size - own, smallest_union)
+    return skew_join(counted, least, ["pivot"]).filter(in_reach).select(*members.columns)
+
+
 def _tiles_across_classes(members: DataFrame) -> DataFrame:
     """Tiles that hold every pair of a neighbourhood whose `label` differs.
 
@@ -114,7 +152,7 @@ def _tiles_across_classes(members: DataFrame) -> DataFrame:
         skew_join(members, layouts, ["pivot"])
         .select(*members.columns, block.alias("block"), F.explode(others).alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other", "room")
+        .drop("other", "room", "n_shingles")
     )
 
 
@@ -148,7 +186,6 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """
     tile = tile.sort_by("place")
     found = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
-    needed, out_of = Fraction(str(similarity.threshold)).as_integer_ratio()
     labels = tile["label"].to_numpy()
     _, firsts, classes = np.unique(labels, return_index=True, return_inverse=True)
     roots, held = firsts[classes], np.zeros(len(found.shingles), bool)
@@ -159,7 +196,7 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
             if roots[other] == roots[one]:
                 continue
             common = int(np.count_nonzero(held[found.sets[other]]))
-            if out_of * common >= needed * (len(own) + len(found.sets[other]) - common):
+            if similarity.reached(common, len(own) + len(found.sets[other]) - common):
                 low, high = sorted((roots[one], roots[other]))
                 roots[roots == high] = low
         held[own] = False
@@ -181,7 +218,8 @@ def _links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     united = scratch_table(near_pivots, "united").toDF("node", "root")
     label, pivot = F.coalesce("root", "node").alias("label"), F.explode("pivots").alias("pivot")
     members = candidates.join(united, "node", "left")
-    tiles = _tiles_across_classes(members.select(pivot, "node", label, "room", "signature"))
+    members = members.select(pivot, "node", label, "room", "n_shingles", "signature")
+    tiles = _tiles_across_classes(_thinned(members, candidates, similarity))
     screened = _by_tile(tiles, lambda tile: _screen(tile, similarity), _SCREENED)
     survivors = matching(screened, candidates.select("node", "text"))
     return united.union(_by_tile(survivors, lambda tile: _verify(tile, similarity), _LINKS))

@@ -101,6 +101,20 @@ def test_a_huge_class_with_a_few_strays_needs_only_linear_tiles(spark):
     assert total < 103_000 and largest < 350
 
 
+def test_pages_of_one_template_just_below_the_threshold_are_not_paired(spark, monkeypatch):
+    tiled, tiles_across = [], near_duplicates._tiles_across_classes
+
+    def watched(members):
+        tiled.append(members.select("node").distinct().count())
+        return tiles_across(members)
+
+    monkeypatch.setattr(near_duplicates, "_tiles_across_classes", watched)
+    texts = [f"{prose(1, 104)} {numbered(seed, 6)}" for seed in range(600)]
+    texts.append(f"{texts[0]} more")
+    assert_rows(near_duplicate_classes(corpus(spark, texts), STRICT, block_rows=4), classes(texts))
+    assert tiled[0] < 30
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert_rows(
         near_duplicate_classes(odd_docs).drop("n_shingles"),
