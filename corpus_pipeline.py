@@ -19,13 +19,13 @@ from shelfwatch.sources.storage import scratch_table
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model of the rated ones takes for neither junk nor toxic.
+    """Keep what a model of the folder's rated documents takes for neither junk nor toxic.
 
     Null and empty texts get the lowest grade rated, and repeated rows share their fate. If no
     document is rated, all stay.
     """
-    model = fit_grade_model(docs, Corpus(spark, sf_dir).ratings)
-    return keep_by_grade(docs, model, min_grade=CLEAN)
+    corpus = Corpus(spark, sf_dir)
+    return keep_by_grade(docs, fit_grade_model(corpus.documents, corpus.ratings), min_grade=CLEAN)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
