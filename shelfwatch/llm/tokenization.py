@@ -24,7 +24,8 @@ from shelfwatch.llm.workers import prepare_workers
 
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_PIECES, _REMEMBERED_BYTES = 2**20, 32
-_TEXTS_PER_CALL = 256
+_TEXTS_PER_CALL, _WORDS_PER_TEXT = 256, 64
+_MARK = " ."
 
 # A split pattern of published vocabularies that drops white space and parts letters from marks.
 _WORD_SPLIT = {
@@ -120,6 +121,16 @@ class Encoder:
         ]
         return np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of(list(map(len, lists)))
 
+    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """`_whole` for plain words after a space: many to a text is cheaper, a mark after each."""
+        starts = range(0, len(words), _WORDS_PER_TEXT)
+        texts = [_MARK.join([*words[at : at + _WORDS_PER_TEXT], ""]) for at in starts]
+        (ids, _), (mark, _) = self._whole(texts), self._whole([_MARK])
+        ends = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) != 1 or len(ends) != len(words):
+            return self._whole(words)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
     def _by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = _layout(texts)
         starts = np.flatnonzero(_cuts(data, bounds, self._opens_word))
@@ -132,10 +143,13 @@ class Encoder:
         places = pc.index_in(self._known_pieces, pieces)
         known = places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(pieces)), known)
-        new = pieces.take(missing)
-        new_ids = _between(*self._whole(new.cast(pa.string()).to_numpy(False).tolist()))
+        texts = pieces.take(missing).cast(pa.string())
+        is_word = pc.match_substring_regex(texts, r"^ [A-Za-zÀ-ɏ]+$").to_numpy(False)
+        words, others = (list(texts.filter(mask).to_numpy(False)) for mask in (is_word, ~is_word))
+        missing = np.append(missing[is_word], missing[~is_word])
+        new_ids = pa.concat_arrays([_between(*self._joined(words)), _between(*self._whole(others))])
         found = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
-        self._remember(new, new_ids)
+        self._remember(pieces.take(missing), new_ids)
         return found.take(np.argsort(np.append(known, missing)))
 
     def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
