@@ -10,7 +10,7 @@ from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.responses import CATEGORY_PAGE, FACETS, TREE, distinct_responses, unusable
 from shelfwatch.sources.schemas import CATEGORY_LISTINGS
 from shelfwatch.sources.sinks import by_day
-from shelfwatch.sources.storage import checkpoint, scratch_table
+from shelfwatch.sources.storage import checkpoint, stage
 from shelfwatch.sources.tables import Inputs, Place
 
 TABLE = "category_listings"
@@ -34,7 +34,7 @@ def run_assortment(
         trees, facets = (
             checkpoint(distinct_responses(inputs.parsed(kind, as_of))) for kind in (TREE, FACETS)
         )
-        pages = scratch_table(inputs.responses(CATEGORY_PAGE, as_of), "pages")
+        pages = stage(inputs.responses(CATEGORY_PAGE, as_of), "pages")
         worklist = flows.planned_pages(trees, facets, rules)
         listings, unreadable = flows.category_listings(pages, worklist)
         with outputs.rejecting(TABLE, *map(unusable, (trees, facets, pages)), unreadable):

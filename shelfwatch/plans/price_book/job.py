@@ -15,7 +15,7 @@ from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.responses import SHOP_PAGE, SHOWCASES, distinct_responses, unusable
 from shelfwatch.sources.run_log import describe
 from shelfwatch.sources.schemas import PRICE_BOOK, RUN_LOG
-from shelfwatch.sources.storage import checkpoint, scratch_table
+from shelfwatch.sources.storage import checkpoint, stage
 from shelfwatch.sources.tables import Inputs, Place
 
 TABLE = "price_book"
@@ -51,9 +51,9 @@ def _staged_rows(
     inputs: Inputs, showcases: DataFrame, as_of: date | None, rules: Rules
 ) -> tuple[DataFrame, list[DataFrame]]:
     """The load's rows with their `shop_id`, and its rejects of all kinds."""
-    pages = scratch_table(inputs.parsed(SHOP_PAGE, as_of), "pages")
+    pages = stage(inputs.parsed(SHOP_PAGE, as_of), "pages")
     prices, broken_chains = flows.tracked_prices(pages, showcases, inputs.shops)
-    rows, unreadable = flows.by_verdict(scratch_table(flows.judged_prices(prices, rules), "prices"))
+    rows, unreadable = flows.by_verdict(stage(flows.judged_prices(prices, rules), "prices"))
     broken_pages = distinct_responses(unusable(pages))
     return rows, [unusable(showcases), broken_pages, broken_chains, unreadable]
 

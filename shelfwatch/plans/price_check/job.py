@@ -53,7 +53,7 @@ def loaded(outputs: Outputs, table: str, days: list[date] | None = None) -> Data
 
 def append_listings(responses: DataFrame, outputs: Outputs, one_day: bool = False) -> int:
     """Append the listings of distinct parsed search responses to the history."""
-    responses = storage.scratch_table(responses, "searches")
+    responses = storage.stage(responses, "searches")
     listings = flows.search_listings(responses)
     with outputs.rejecting("listings", unusable(responses)):
         return outputs.append("listings", listings if one_day else sinks.by_day(listings))

@@ -199,8 +199,8 @@ def stock_offers_load(spark: SparkSession, folder: str, rules: Rules = DEFAULT_R
         day = inputs.latest_day()
         candidates = checkpoint(flows.candidates(inputs, day, rules))
         unrequested = offers.requestable(flows.shortlisted(candidates, rules)).rejects
-        outputs.reject("detail_requests", unrequested)
-        return job.append_stock_offers(candidates, inputs, outputs, day, rules)
+        with outputs.rejecting("detail_requests", unrequested):
+            return job.append_stock_offers(candidates, inputs, outputs, day, rules)
 
     outputs.log.run_stage("stock_offers", load)
     return outputs.read("stock_offers", schemas.STOCK_OFFERS)

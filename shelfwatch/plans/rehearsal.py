@@ -23,6 +23,9 @@ class _StoppingLog(RunLog):
             raise _Stopped
         super().append(events)
 
+    def _write_event(self, event: dict) -> None:
+        self._append_event(event)
+
 
 @contextmanager
 def stopped_before_logging(outputs: Outputs, event: Column) -> Iterator[Outputs]:

@@ -2,12 +2,17 @@
 
 import uuid
 from collections.abc import Callable
+from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.days import utc_day
 from shelfwatch.operators.batches import enforce_types
+from shelfwatch.sources import storage
+from shelfwatch.sources.folder_table import FolderTable
 from shelfwatch.sources.schemas import RUN_LOG
 from shelfwatch.sources.tables import Table
 
@@ -37,8 +42,10 @@ class RunLog:
     ) -> None:
         """Log a single event."""
         event = {"stage": stage, "status": status, "detail": detail, "row_count": row_count}
-        one_row = self.table.spark.range(1, numPartitions=1)
-        self.append(one_row.select(*(F.lit(value).alias(name) for name, value in event.items())))
+        if isinstance(self.table, FolderTable):
+            self._write_event(event)
+        else:
+            self._append_event(event)
 
     def run_stage(self, stage: str, work: Callable[[], int]) -> int:
         """Run `work` between a start event and a finish with its row count, or an error."""
@@ -62,6 +69,19 @@ class RunLog:
         done = self.events().filter((F.col("status") == "finish") & F.col("stage").isin(stages))
         return set(done.agg(F.collect_set("stage")).first()[0])
 
+    def _append_event(self, event: dict) -> None:
+        one_row = self.table.spark.range(1, numPartitions=1)
+        self.append(one_row.select(*(F.lit(value).alias(name) for name, value in event.items())))
+
+    def _write_event(self, event: dict) -> None:
+        """Add a one-row file. That needs no Spark job, so it works when no executor does."""
+        now, file = datetime.now(UTC), pa.BufferOutputStream()
+        row = event | {"run_id": self.run_id, "attempt": self.attempt, "logged_at": now}
+        known = {name: [value] for name, value in row.items() if value is not None}
+        pq.write_table(pa.table(known), file)
+        path = f"{self.table.path}/log_date={now.date()}/event-{uuid.uuid4().hex}.parquet"
+        storage.write_bytes(self.table.spark, path, file.getvalue().to_pybytes())
+
 
 def describe(error: Exception) -> str:
     """The `detail` of an error event; never empty."""

@@ -1,12 +1,17 @@
 """The cluster's shared folder: scratch locations, checkpoints and file listings."""
 
+import math
 import tempfile
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Below this size, a further pass over a table costs more than it can save.
+SMALL_TABLE_BYTES = 8 * 2**20
+
 
 def _hadoop(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
@@ -30,6 +35,19 @@ def file_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def bytes_if_few(df: DataFrame) -> float:
+    """The size of the files that `df` reads; infinite if there are none, or one for every core."""
+    spark, files = df.sparkSession, df.inputFiles()
+    if not 0 < len(files) < spark.sparkContext.defaultParallelism:
+        return math.inf
+    return sum(file_bytes(spark, unquote(file)) for file in files)
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether `df` is known to come from a few small files."""
+    return bytes_if_few(df) <= SMALL_TABLE_BYTES
+
+
 def change_stamp(spark: SparkSession, path: str) -> str:
     """A text that changes when files are added below a path or change size. No file is opened."""
     file_system, location = _locate(spark, path)
@@ -55,7 +73,8 @@ def qualified(spark: SparkSession, path: str) -> str:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file, which appears whole or not at all."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft") if content else location
+    hidden = _hadoop(spark, "Path")(location.getParent(), f".{uuid.uuid4().hex}.draft")
+    draft = hidden if content else location
     with closing(file_system.create(draft, False)) as stream:
         stream.write(content)
     if content and not file_system.rename(draft, location):
@@ -121,3 +140,8 @@ def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute `df` once: as a `scratch_table`, unless it is too small for pruning to pay."""
+    return checkpoint(df) if is_small(df) else scratch_table(df, purpose)

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ Place = str | NamedTables
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _WORTH_A_TASK_BYTES = 128 * 2**10
+_PLACE = "xxhash64(_metadata.file_path, _metadata.row_index) AS place"
 _HISTORY = "listing_history"
 
 
@@ -124,13 +124,7 @@ class Inputs:
 
         Given `requests`, only their answers are read. `once` needs a folder and request keys.
         """
-        table, layout = self.stored(response_format.table), INPUT_TABLES[response_format.table]
-        extra = [["xxhash64(_metadata.file_path, _metadata.row_index) AS place"]] if once else []
-        if day is not None and table.latest_days():
-            rows = table.read({**layout, "run_date": "date"}, [day], *extra)
-            rows = rows.filter(F.col("run_date") == day)
-        else:
-            rows = table.read(layout, None, *extra)
+        rows = self._raw(response_format, day, **({"extra": [_PLACE]} if once else {}))
         tasks = self._tasks_to_spread_over(rows)
         if day is not None:
             rows = rows.filter(falls_on("run_at", day))
@@ -138,7 +132,7 @@ class Inputs:
             rows = _first_copies(rows, response_format.keys)
         if requests is not None:
             rows = skew_join(rows, requests, response_format.keys, "semi")
-        rows = rows.selectExpr(*layout)
+        rows = rows.selectExpr(*INPUT_TABLES[response_format.table])
         return rows.repartition(tasks) if tasks else rows
 
     def parsed(
@@ -156,10 +150,19 @@ class Inputs:
         day: date | None = None,
         requests: DataFrame | None = None,
     ) -> DataFrame:
-        """Parsed responses, each once."""
-        if isinstance(self.folder, NamedTables) or not response_format.keys:
-            return distinct_responses(self.parsed(response_format, day, requests))
-        return parse_responses(self.landed(response_format, day, requests, True), response_format)
+        """Parsed responses, each once. Few are cheaper to shuffle than to search for repeats."""
+        by_key = response_format.keys and isinstance(self.folder, str)
+        if by_key and not storage.is_small(self._raw(response_format, day)):
+            landed = self.landed(response_format, day, requests, once=True)
+            return parse_responses(landed, response_format)
+        return distinct_responses(self.parsed(response_format, day, requests))
+
+    def _raw(self, response_format: ResponseFormat, day: date | None, **options) -> DataFrame:
+        table, layout = self.stored(response_format.table), INPUT_TABLES[response_format.table]
+        if day is None or not table.latest_days():
+            return table.read(layout, **options)
+        rows = table.read({**layout, "run_date": "date"}, [day], **options)
+        return rows.filter(F.col("run_date") == day)
 
     def _history(self, days: Sequence[date] | None = None) -> DataFrame:
         table = self.stored(_HISTORY)
@@ -169,9 +172,8 @@ class Inputs:
 
     def _tasks_to_spread_over(self, responses: DataFrame) -> int | None:
         """A table with fewer row groups than there are cores is dealt out; larger ones are not."""
-        cores, files = self.spark.sparkContext.defaultParallelism, responses.inputFiles()
-        if len(files) >= cores:
+        cores, size = self.spark.sparkContext.defaultParallelism, storage.bytes_if_few(responses)
+        if size >= cores * _ROW_GROUP_BYTES:
             return None
-        size = sum(storage.file_bytes(self.spark, unquote(file)) for file in files)
         tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-        return tasks if tasks > len(files) and size < cores * _ROW_GROUP_BYTES else None
+        return tasks if tasks > len(responses.inputFiles()) else None

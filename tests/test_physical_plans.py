@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import shelfwatch
+from shelfwatch.expected import expected_sql
 from shelfwatch.functions.days import utc_day
 from shelfwatch.operators.batches import latest_snapshot
 from shelfwatch.operators.skew import lookup, skew_join
@@ -17,7 +18,7 @@ from shelfwatch.sources.responses import DETAIL, SEARCH
 from shelfwatch.sources.schemas import DAILY_HISTORY
 from shelfwatch.sources.sinks import replace_days
 from shelfwatch.sources.tables import Inputs
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.fixture
@@ -78,12 +79,24 @@ def test_filtering_on_the_score_does_not_compute_it_again(spark, sample_folder,
 
 
 @pytest.mark.parametrize("name", ["search_with_fallback", "detail_offers", "shop_listing_prices"])
-def test_a_body_is_decoded_once_and_never_sorted_or_shuffled(spark, sample_folder, explained, name):
-    plan = explained(QUERIES[name](spark, sample_folder))
+def test_a_large_tables_bodies_are_decoded_once_and_never_sorted_or_shuffled(
+    spark, odd_folder, explained, monkeypatch, name
+):
+    expected = rows_of(QUERIES[name](spark, odd_folder))
+    monkeypatch.setattr("shelfwatch.sources.storage.SMALL_TABLE_BYTES", 0)
+    result = QUERIES[name](spark, odd_folder)
+    plan = explained(result)
+    assert_rows(result, expected)
     assert plan.count("regexp_replace(body") == len(re.findall("FileScan.*body", plan)) == 1
     assert not re.search(r"\bExchange|Sort", plan)
 
 
+@pytest.mark.parametrize("name", ["category_assortment_load", "shop_price_book_load"])
+def test_loads_are_right_by_the_plan_for_large_tables(spark, odd_folder, monkeypatch, name):
+    monkeypatch.setattr("shelfwatch.sources.storage.SMALL_TABLE_BYTES", 0)
+    assert_matches_sql(QUERIES[name](spark, odd_folder).toArrow(), expected_sql(name), odd_folder)
+
+
 def test_only_requested_bodies_are_parsed(spark, sample_folder, explained):
     requests = spark.range(3).selectExpr("string(id) AS url")
     plan = explained(Inputs(spark, sample_folder).parsed(DETAIL, requests=requests))
@@ -105,6 +118,7 @@ def test_rejects_are_read_from_staged_responses_without_their_payloads(
     spark, odd_folder, outputs, explained, monkeypatch
 ):
     plans = []
+    monkeypatch.setattr("shelfwatch.sources.storage.SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(outputs, "reject", lambda _, rows: plans.append(explained(rows)))
     job.append_listings(Inputs(spark, odd_folder).responses(SEARCH), outputs)
     assert "FileScan parquet" in plans[0] and "payload" not in plans[0]

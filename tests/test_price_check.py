@@ -85,7 +85,8 @@ def attempts(outputs) -> list[list[str]]:
 WHOLE_RUN = [f"{stage} {status}" for stage in job.STAGES for status in ("start", "finish")]
 
 
-def test_worked_example(spark, example, outputs):
+def test_worked_example(spark, example, outputs, monkeypatch):
+    monkeypatch.setattr("shelfwatch.sources.storage.SMALL_TABLE_BYTES", 0)
     folder = example(at(15))
     untouched = file_stamps(folder)
     report = job.run_price_check(spark, folder, outputs.folder, DAY)
