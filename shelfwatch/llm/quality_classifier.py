@@ -18,40 +18,53 @@ from shelfwatch.llm.words import bounds_of, count_by_text, hash_strings, mix, sp
 from shelfwatch.llm.workers import batch_udf
 from shelfwatch.sources.storage import scratch_table
 
-# Feature 0 is repetition; the buckets of word shapes and of words follow.
-_SHAPE_BUCKETS, _WORD_BUCKETS = 2**16, 2**30
+# Feature 0 is repetition; the buckets of word shapes, of stems and of words follow.
+_SHAPES, _STEMS, _WORDS = range(1, 2**16), range(2**16, 2**30), range(2**30, 2**31)
+# A stem is a word's first letters, which needs no knowledge of the language. It counts fully once
+# it begins two words and this share of all.
+_STEM_LETTERS, _FULL_STEM_SHARE = 5, 0.02
 # Shares are scaled up, so that the penalty holds back their weights less than those of words.
 _SHARE_SCALE = 10
 _SHAPE_STEPS = ((r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\p{N}+", "0"))
 _PUNCTUATION = "".join(mark for mark in map(chr, range(33, 127)) if not mark.isalnum()) + "“”„«»¿¡…"
 
 
+def _bucket(hashes: np.ndarray, buckets: range) -> np.ndarray:
+    return buckets.start + hashes % len(buckets)
+
+
 def text_features(texts: pa.Array) -> SparseRows:
-    """Per text: which words it has, the shares of word shapes, and the share of repeated phrases.
+    """Per text: which words it has, and the shares of stems, word shapes and repeated phrases.
 
-    A word counts fully however long the text is, so that a few abusive ones are not diluted. Shapes
-    such as `Aa,` or `A!!` describe junk in any language.
+    A word counts fully however long the text is, so that a few abusive ones are not diluted. Stems
+    carry what was learned over to inflections and compounds that no rated text has. Shapes such as
+    `Aa,` or `A!!` describe junk in any language.
     """
     words = split_words(texts)
     owners, shapes = words.owners, words.vocabulary
     for pattern, letter in _SHAPE_STEPS:
         shapes = pc.replace_substring_regex(shapes, pattern, letter)
-    plain = hash_strings(pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION))
-    word_columns = (1 + _SHAPE_BUCKETS + plain % _WORD_BUCKETS)[words.codes]
-    shape_columns = (1 + hash_strings(shapes) % _SHAPE_BUCKETS)[words.codes]
+    plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION)
+    stems = pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS)
+    has_ending = (pc.utf8_length(plain).to_numpy() > _STEM_LETTERS)[words.codes]
 
-    hashes, within = plain[words.codes], owners[2:] == owners[:-2]
+    hashes, within = hash_strings(plain)[words.codes], owners[2:] == owners[:-2]
     triples = mix(hashes[:-2] + 3 * hashes[1:-1] + 7 * hashes[2:])[within] >> 32
     _, times, bounds = count_by_text(owners[2:][within], triples, len(texts))
     repeaters = np.repeat(np.arange(len(texts)), np.diff(bounds_of(times - 1)[bounds]))
 
-    columns, counts, bounds = count_by_text(
-        np.concatenate([owners, owners, repeaters]),
-        np.concatenate([word_columns, shape_columns, np.zeros(len(repeaters), np.uint64)]),
-        len(texts),
+    occurrences = (
+        (repeaters, np.zeros(len(repeaters), np.uint64)),
+        (owners, _bucket(hash_strings(shapes), _SHAPES)[words.codes]),
+        (owners[has_ending], _bucket(hash_strings(stems), _STEMS)[words.codes[has_ending]]),
+        (owners, _bucket(hashes, _WORDS)),
     )
-    shares = _SHARE_SCALE * counts / np.repeat(words.counts, np.diff(bounds))
-    return SparseRows(columns, np.where(columns > _SHAPE_BUCKETS, 1, shares), bounds)
+    columns, counts, bounds = count_by_text(*map(np.concatenate, zip(*occurrences)), len(texts))
+    lengths = np.repeat(words.counts, np.diff(bounds))
+    stem_weights = np.minimum(counts / np.maximum(_FULL_STEM_SHARE * lengths, 2), 1)
+    kinds = [columns < _SHAPES.stop, columns < _STEMS.stop]
+    values = np.select(kinds, [_SHARE_SCALE * counts / lengths, stem_weights], default=1)
+    return SparseRows(columns, values, bounds)
 
 
 @dataclass(frozen=True)

@@ -25,17 +25,30 @@ def test_the_fit_recovers_weights_and_ordered_thresholds():
     assert np.concatenate(fitted) == pytest.approx(np.append(weights, thresholds), abs=0.08)
 
 
-def test_held_out_junk_and_abuse_go_and_clean_documents_stay(spark, data_folder):
+@pytest.mark.parametrize(("max_rows", "missed"), [(20_000, 0.02), (600, 0.1)])
+def test_held_out_junk_and_abuse_go_and_clean_documents_stay(spark, data_folder, max_rows, missed):
     sample = Corpus(spark, str(data_folder / "sf0.1"))
-    model = fit_grade_model(sample.documents, sample.ratings.filter("doc_id % 4 > 0"))
+    model = fit_grade_model(sample.documents, sample.ratings.filter("doc_id % 4 > 0"), max_rows)
     held_out = sample.documents.join(sample.ratings.filter("doc_id % 4 = 0"), "doc_id")
     graded = grade_documents(held_out, model, CLEAN)
     means = graded.groupBy("grade").agg(F.expr("avg(int(kept))"), F.avg("expected_grade"))
     toxic, junk, clean = rows_of(means)
-    assert toxic[1] <= 0.1 and junk[1] <= 0.1 and clean[1] >= 0.99
+    assert toxic[1] <= missed and junk[1] <= 0.1 and clean[1] >= 0.99
     assert toxic[2] < 0.5 < junk[2] < 1.5 < clean[2]
 
 
+def test_unseen_forms_of_an_abusive_stem_are_caught(spark):
+    # "grubb" is a stem made up for the test; no two texts give it the same endings.
+    def text(seed: int) -> str:
+        ending = f"{seed:03}".translate(str.maketrans("0123456789", "aeioulmnst"))
+        return prose(seed) + f" grubb{ending} grubb{ending}s" * (seed % 2)
+
+    docs = corpus(spark, map(text, range(120)))
+    model = fit_grade_model(docs, frame(spark, RATINGS, ((n, 1 - n % 2) for n in range(100))))
+    kept = keep_by_grade(docs.filter("doc_id >= 100"), model, min_grade=1)
+    assert_rows(kept.select("doc_id"), zip(range(100, 120, 2)))
+
+
 @pytest.fixture(scope="module")
 def rated(spark):
     # Deliberately spoiled texts, made up for the tests.
