@@ -1,8 +1,9 @@
 """Cutting a web page into blocks of text, each with what its markup says about it."""
 
+import math
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -54,7 +55,7 @@ class _Element(NamedTuple):
     link: bool = False
     in_article: bool = False
     in_masthead: bool = False
-    furniture: bool = False
+    furniture_depth: int = 0
 
 
 def _is_named_furniture(attributes: dict[str, str | None]) -> bool:
@@ -77,14 +78,16 @@ def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _E
         link=parent.link or tag == "a" and "href" in attributes,
         in_article=parent.in_article or is_main or tag == "article",
         in_masthead=parent.in_masthead or is_masthead,
-        furniture=furniture or parent.furniture and not is_main,
+        furniture_depth=0 if is_main else parent.furniture_depth + furniture,
     )
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
+        self.blocks: list[tuple[Block, int]] = []
+        # How many furniture elements enclose all blocks, and how many have stayed open since.
+        self.wrappers = self._still_open = math.inf
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -116,6 +119,8 @@ class _BlockReader(HTMLParser):
             if self._open[-1].tag in _BLOCK and not self._open[-1].unseen:
                 self.end_block()
             self._open_tags[self._open.pop().tag] -= 1
+            if self.blocks:
+                self._still_open = min(self._still_open, self._open[-1].furniture_depth)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
@@ -133,9 +138,10 @@ class _BlockReader(HTMLParser):
         if words := "".join(self._parts).split():
             text, at = " ".join(words), self._open[-1]
             heading = at.block in _HEADINGS
-            furniture = at.furniture or at.in_masthead and not heading
+            byline, depth = at.in_masthead and not heading, at.furniture_depth
             links = self._link_chars / (len(text) - len(words) + 1)
-            self.blocks.append(Block(text, links, heading, at.in_article, furniture))
+            self.blocks.append((Block(text, links, heading, at.in_article, byline), depth))
+            self.wrappers = self._still_open = min(self._still_open, depth)
         self._parts, self._link_chars = [], 0
 
 
@@ -143,9 +149,13 @@ def read_blocks(html: str) -> list[Block]:
     """A page's visible blocks in order, references decoded and white space collapsed.
 
     One `<br>` is a space and two end a block. Elements that are left open end with their parent.
+    An element around the whole page, such as a page-wide form, does not make its article furniture.
     """
     reader = _BlockReader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return [
+        replace(block, furniture=True) if depth > reader.wrappers * block.in_article else block
+        for block, depth in reader.blocks
+    ]

@@ -47,6 +47,16 @@ def test_furniture_goes_however_much_it_reads_like_prose():
     assert main_text(html) == "\n\n".join(["Rice", GOOD, "Short.", KEYWORDS])
 
 
+@pytest.mark.parametrize("wrapper", ["<form>", '<form><div class="layout-sidebar-left">'])
+def test_an_element_around_the_whole_page_does_not_hide_its_article(wrapper):
+    menu = f"<nav>{LINKS}</nav>"
+    comments = f'<section id="comments"><article><p>{GOOD}</article></section>'
+    article = f'<article><h1>Rice</h1><p>{GOOD}<p class="ad">{GOOD}</article>'
+    assert main_text(wrapper + menu + article + comments) == f"Rice\n\n{GOOD}"
+    assert main_text(wrapper + menu + comments) == ""
+    assert main_text(f"{wrapper}<p>{GOOD}") == ""
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     html = "<main><p><b>Te</b>h\n &amp;&nbsp;k&#243;pi &lt;b&gt;<br>one<br> <br>two<li>a<li>b"
     assert main_text(html) == "Teh & kópi <b> one\n\ntwo\n\na\n\nb"
