@@ -15,14 +15,17 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session far from UTC, so that any result that depends on its time zone fails."""
+    """A session far from UTC, so that any result that depends on its time zone fails.
+
+    As on a cluster, a task that fails is tried again.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
