@@ -1,15 +1,17 @@
 """Finding benchmark passages in documents with one Aho-Corasick automaton.
 
 Texts and benchmark items are normalised alike: A-Z is lower-cased, and every run of other ASCII
-characters than letters and digits becomes one space. The automaton holds all windows of all items
-and reads each document once. Its matches are mapped back to offsets in the original text.
+characters than letters and digits becomes one space. The automaton reads each document once. Its
+matches are widened to whole windows, checked exactly, and mapped back to the original text.
 """
 
 import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from shelfwatch.llm.frames import add_fields, attach, row_key, spare_name, text_of
-from shelfwatch.llm.words import as_bytes, bounds_of
+from shelfwatch.llm.words import as_bytes
 from shelfwatch.llm.workers import batch_udf
 from shelfwatch.operators.batches import union_batches
 from shelfwatch.sources.storage import scratch_table
@@ -36,9 +38,9 @@ class Benchmark:
     """Test `items` with an `item_id` and the text columns `fields`, such as question and answer.
 
     Any `window` words in a row of a field are looked for; a shorter field with a word is one
-    window. One automaton takes about `automaton_bytes` of such patterns and 50 times that in
-    memory. The items are measured before they are broadcast, and more of them are split over
-    several scans with the same result.
+    window. One automaton takes about `automaton_bytes` of items and 50 times that in memory. The
+    items are measured before they are broadcast, and more of them are split over several scans
+    with the same result.
     """
 
     items: DataFrame
@@ -51,7 +53,7 @@ class Benchmark:
         texts = F.explode(F.array(*map(text_of, self.fields))).alias("text")
         pairs = self.items.select(F.col("item_id").cast("string").alias("id"), texts).distinct()
         size = pairs.agg(F.sum(F.octet_length(F.concat_ws(" ", "id", "text")))).first()[0] or 1
-        count = math.ceil(size * self.window / self.automaton_bytes)
+        count = math.ceil(size / self.automaton_bytes)
         portion = F.pmod(F.xxhash64("id", "text"), F.lit(count))
         return [pairs.filter(portion == number) for number in range(count)]
 
@@ -65,34 +67,69 @@ def _spelled(words: Sequence[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _automaton(items: Iterable[tuple[str | None, str]], window: int) -> ahocorasick.Automaton:
-    """Maps each window to its number of words and the ids of the items that have it."""
-    holders = defaultdict(set)
-    for item_id, text in items:
-        words = _words(text.encode())
-        width = min(window, len(words))
-        for start in range(len(words) - width + 1 if words else 0):
-            holders[_spelled(words[start : start + width]), width].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for (pattern, width), item_ids in holders.items():
-        automaton.add_word(pattern, (width, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
+class _Matcher:
+    """The automaton of some items, and their windows.
 
+    Overlapping windows would put each word into the automaton `window` times. It holds anchors
+    instead: runs of half a window, spaced so that every window contains one. An item that is
+    shorter than a window is its own anchor.
+    """
 
-def _scan(automaton: ahocorasick.Automaton, text: bytes, earlier: list[dict] | None) -> dict:
-    """What the automaton finds in a text, merged with the `earlier` findings of others."""
+    def __init__(self, items: Iterable[tuple[str | None, str]], window: int):
+        self._window, self._anchor = window, (window + 1) // 2
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._first_holder: dict[str, str | None] = {}
+        self._other_holders: dict[str, set[str | None]] = defaultdict(set)
+        for item_id, text in items:
+            if words := _words(text.encode()):
+                self._add(item_id, words)
+        self._automaton.make_automaton()
+
+    def _add(self, item_id: str | None, words: list[bytes]) -> None:
+        width = min(self._window, len(words))
+        anchor = self._anchor if width == self._window else width
+        for start in range(width - anchor, len(words) - anchor + 1, width - anchor + 1):
+            self._automaton.add_word(_spelled(words[start : start + anchor]), anchor)
+        for start in range(len(words) - width + 1):
+            window = _spelled(words[start : start + width])
+            if self._first_holder.setdefault(window, item_id) != item_id:
+                self._other_holders[window].add(item_id)
+
+    def _around(self, start: int, stop: int, n_words: int) -> Iterator[tuple[int, int]]:
+        """The ranges of words that can be a window, given an anchor from `start` to `stop`."""
+        yield start, stop
+        if stop - start == self._anchor:
+            for first in range(max(stop - self._window, 0), min(start, n_words - self._window) + 1):
+                yield first, first + self._window
+
+    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+        """The ranges of `words` that are windows, and the ids of the items that have those."""
+        spelled = _spelled(words)
+        matches = list(self._automaton.iter(spelled)) if self._first_holder else []
+        if not matches:
+            return [], set()
+        spaces = list(accumulate((len(word) + 1 for word in words), initial=0))
+        ranges, windows = [], set()
+        for end, width in matches:
+            after = bisect_left(spaces, end)
+            for start, stop in self._around(after - width, after, len(words)):
+                if (window := spelled[spaces[start] : spaces[stop] + 1]) in self._first_holder:
+                    ranges.append((start, stop))
+                    windows.add(window)
+        others = (self._other_holders.get(window, ()) for window in windows)
+        return ranges, {self._first_holder[window] for window in windows}.union(*others) - {None}
+
+
+def _scan(matcher: _Matcher, text: bytes, earlier: list[dict] | None) -> dict:
+    """What the matcher finds in a text, merged with the `earlier` findings of others."""
     words = _words(text)
-    matches = list(automaton.iter(_spelled(words))) if len(automaton) else []
-    if not matches and not earlier:
+    ranges, item_ids = matcher.find(words)
+    if not ranges and not earlier:
         return {"n_words": len(words), "n_hit": 0, "hit_spans": [], "hit_items": []}
 
     hit = np.zeros(len(words), bool)
-    spaces = bounds_of([len(word) + 1 for word in words])
-    stops = np.searchsorted(spaces, [end for end, _ in matches])
-    for stop, (_, (width, _)) in zip(stops, matches):
-        hit[stop - width : stop] = True
-    item_ids = set().union(*{holders for _, (_, holders) in matches})
+    for start, stop in ranges:
+        hit[start:stop] = True
     for findings in earlier or []:
         item_ids.update(findings["hit_items"])
         for span in findings["hit_spans"]:
@@ -114,10 +151,10 @@ def _findings(portion: DataFrame, window: int, earlier: Column) -> Column:
     layout = to_arrow_type(DataType.fromDDL(_FINDINGS))
 
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        automaton = _automaton(shared.value, window)
+        matcher = _Matcher(shared.value, window)
         for texts, before in batches:
             rows = zip(as_bytes(texts), before.to_pylist())
-            yield pa.array([_scan(automaton, *row) for row in rows], layout)
+            yield pa.array([_scan(matcher, *row) for row in rows], layout)
 
     return batch_udf(spark, scan, _FINDINGS, per_task=True)(text_of(), earlier)
 

@@ -25,8 +25,17 @@ def test_matches_ignore_case_and_marks_and_map_back_to_the_original(spark):
     assert (clean.n_hit, clean.hit_spans, clean.hit_items) == (0, [], [])
 
 
-@pytest.mark.parametrize("automaton_bytes", [2**23, 600])
-def test_one_automaton_or_several_equal_brute_force(spark, automaton_bytes):
+def test_a_window_is_found_wherever_it_lies_in_its_item_and_one_word_less_is_not(spark):
+    item = [f"w{number}" for number in range(37)]
+    excerpts = [item[at : at + length] for length in (9, 10, 11) for at in range(38 - length)]
+    benchmark = Benchmark(frame(spark, ITEMS, [(1, " ".join(item))]))
+    found = find_benchmark_passages(corpus(spark, map(" ".join, excerpts)), benchmark)
+    expected = [len(words) if len(words) >= 10 else 0 for words in excerpts]
+    assert_rows(found.select("doc_id", "n_hit"), enumerate(expected))
+
+
+@pytest.mark.parametrize("window, automaton_bytes", [(5, 2**23), (5, 120), (6, 2**23), (1, 2**23)])
+def test_one_automaton_or_several_equal_brute_force(spark, window, automaton_bytes):
     chance = random.Random(1)
     texts = [chance.choices("abc", k=chance.randrange(30)) for _ in range(100)] * 2
     items = [(number % 17, chance.choices("abc", k=chance.randint(3, 9))) for number in range(20)]
@@ -34,7 +43,7 @@ def test_one_automaton_or_several_equal_brute_force(spark, automaton_bytes):
     def findings(words: list[str]) -> tuple:
         hit, found = set(), set()
         for item_id, item in items:
-            width = min(5, len(item))
+            width = min(window, len(item))
             windows = [item[at : at + width] for at in range(len(item) - width + 1)]
             for at in range(len(words)):
                 if words[at : at + width] in windows:
@@ -43,7 +52,7 @@ def test_one_automaton_or_several_equal_brute_force(spark, automaton_bytes):
         return len(words), len(hit), sorted(found)
 
     table = frame(spark, ITEMS, [(item_id, " ".join(item)) for item_id, item in items])
-    benchmark = Benchmark(table, window=5, automaton_bytes=automaton_bytes)
+    benchmark = Benchmark(table, window=window, automaton_bytes=automaton_bytes)
     assert (len(benchmark.portions()) > 1) == (automaton_bytes < 1000)
     found = find_benchmark_passages(corpus(spark, map(" ".join, texts)), benchmark)
     assert_rows(found.select("n_words", "n_hit", "hit_items"), map(findings, texts))
