@@ -12,35 +12,56 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.skew import skew_join
+from shelfwatch.operators.skew import skew_join, spread
 from shelfwatch.sources.storage import checkpoint, scratch_table
 
 _STEPS_PER_CYCLE = 8
 
 
-def _with_loops(matrix: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add a weightless loop per node, along which its earlier values travel through a step."""
-    loops = nodes.select("node", F.col("node").alias("target"))
-    entries = matrix.withColumnRenamed("source", "node")
-    return scratch_table(entries.unionByName(loops, allowMissingColumns=True), "matrix")
-
-
-def _multiply(state: DataFrame, matrix: DataFrame, kept: Sequence[str]) -> DataFrame:
-    carried = (F.expr(f"max({name}) FILTER (WHERE weight IS NULL) AS {name}") for name in kept)
-    return (
-        skew_join(matrix, state, ["node"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.zeroifnull(F.sum(F.col("flow") * F.col("weight"))).alias("flow"), *carried)
-    )
+class SparseMatrix:
+    """Entries that are dealt out by their source once, so that a step shuffles only the vector.
 
+    A source with over `slice_rows` entries is cut into slices, each of which gets its value. A
+    weightless loop per unknown carries its earlier values through a step. What a lost executor had
+    cached is rebuilt from a stored table.
+    """
 
-def _iterate(state: DataFrame, matrices: Sequence[DataFrame]) -> DataFrame:
+    def __init__(self, factor: DataFrame, unknowns: DataFrame, slice_rows: int):
+        loops = unknowns.select("node", F.col("node").alias("target"))
+        entries = factor.withColumnRenamed("source", "node")
+        entries = scratch_table(entries.unionByName(loops, allowMissingColumns=True), "matrix")
+        sizes = entries.groupBy("node").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
+        self._crowded = scratch_table(sizes.filter("slices > 1"), "crowded")
+        self._keys = ["node"] if self._crowded.isEmpty() else ["node", "slice"]
+        sliced = self._sliced(entries, F.pmod(F.xxhash64("target"), F.col("slices")))
+        self.entries = spread(sliced, *self._keys).sortWithinPartitions(*self._keys).persist()
+        # Spark knows how a cached table is partitioned only once it has been filled.
+        self.entries.count()
+
+    def _sliced(self, rows: DataFrame, which: Column) -> DataFrame:
+        if "slice" not in self._keys:
+            return rows
+        counted = skew_join(rows, self._crowded, ["node"], "left").fillna({"slices": 1})
+        return counted.withColumn("slice", which).drop("slices")
+
+    def multiply(self, state: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """The matrix times the column `flow`, with the unknowns' columns `kept` unchanged."""
+        carried = (F.expr(f"max({name}) FILTER (WHERE weight IS NULL) AS {name}") for name in kept)
+        copies = self._sliced(state, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        return (
+            self.entries.join(copies, self._keys)
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.zeroifnull(F.sum(F.col("flow") * F.col("weight"))).alias("flow"), *carried)
+        )
+
+
+def _iterate(state: DataFrame, matrices: Sequence[SparseMatrix]) -> DataFrame:
     """Beside the residual `r0`, add the residuals `r1`, `r2`, ... of further plain steps."""
     kept = ["value", "r0"]
     state = state.withColumn("flow", F.col("r0"))
     for step in range(1, _STEPS_PER_CYCLE + 1):
         for matrix in matrices:
-            state = _multiply(state, matrix, kept)
+            state = matrix.multiply(state, kept)
         kept.append(f"r{step}")
         state = state.withColumn(kept[-1], F.col("flow"))
     return checkpoint(state.drop("flow"))
@@ -84,18 +105,24 @@ def solve_fixed_point(
     factors: Sequence[DataFrame],
     tolerance: float = 1e-10,
     max_cycles: int = 200,
+    slice_rows: int = 500_000,
 ) -> DataFrame:
     """The `(node, value)` rows of `x`, once no equation is off by more than `tolerance`.
 
     `constant` holds `c` as `(node, value)` for every unknown. `M` applies the `factors` in turn,
     each a table of `(source, target, weight)`, and must shrink the 1-norm or the 2-norm.
+    About `slice_rows` entries of one source meet in a task; that never changes the solution.
     """
     state = checkpoint(
         constant.select("node", F.lit(0.0).alias("value"), F.col("value").alias("r0"))
     )
-    matrices = [_with_loops(factor, state) for factor in factors]
-    for _ in range(max_cycles):
-        state, residual = _extrapolate(_iterate(state, matrices))
-        if residual <= tolerance:
-            return state.select("node", "value")
+    matrices = [SparseMatrix(factor, state, slice_rows) for factor in factors]
+    try:
+        for _ in range(max_cycles):
+            state, residual = _extrapolate(_iterate(state, matrices))
+            if residual <= tolerance:
+                return state.select("node", "value")
+    finally:
+        for matrix in matrices:
+            matrix.entries.unpersist()
     raise ArithmeticError(f"no fixed point within {tolerance} after {max_cycles} cycles")
