@@ -2,16 +2,16 @@
 
 Lines are parsed by a tree of fixed depth, as log messages are (He et al., "Drain", 2017): tokens
 with a digit, addresses and links become wildcards, and the token count and the leading tokens lead
-to a leaf. There the rest of a line is cut into six fields, one token each if it is short. Lines of
-a leaf share a template if they agree in all but at most two fields, which are its variables.
+to a leaf. There lines are compared token by token. Two share a template if they agree in enough
+places; the other places, however many and wherever they lie, are its variables.
 
 A log parser grows such templates one line after another, which depends on their order and needs a
-whole leaf in one place. Here each line names the few templates that it fits and Spark counts them,
-so the result is the same for any order and a leaf may be of any size.
+whole leaf in one place. Here each line looks for the first texts that share a template with it, so
+the result is the same for any order, and a leaf of any size can be searched in tiles.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +30,16 @@ from shelfwatch.llm.frames import (
     text_of,
     words_of,
 )
-from shelfwatch.llm.words import bounds_of, hash_strings, mix, places_in, split_words
+from shelfwatch.llm.words import as_bytes, bounds_of, hash_strings, mix, places_in, split_words
 from shelfwatch.llm.workers import batch_udf
-from shelfwatch.sources.storage import scratch_table
+from shelfwatch.operators.skew import skew_join, spread
+from shelfwatch.sources.storage import scratch_table, temporary_table
 
 WILDCARD = "<*>"
-_FIELDS = [f"field_{number}" for number in range(6)]
-# The choices of variable fields as bit sets, the most specific first.
-_CHOICES = [
-    sum(1 << field for field in chosen)
-    for size in range(3)
-    for chosen in combinations(range(len(_FIELDS)), size)
-]
-_LINE = {"line": "int", "choices": "int", "leaf": "long"} | dict.fromkeys(_FIELDS, "int")
+_LINE = {"line": "int", "leaf": "long", "shape": "long", "fields": "int", "tokens": "binary"}
+_TOKEN = np.dtype("<u4")
+# The lines of one side of a tile, and those that a crowd meets first. Neither affects the result.
+_TILE_ROWS, _FIRST_ROWS = 256, 32
 
 
 @dataclass(frozen=True)
@@ -58,108 +55,232 @@ class TemplateTree:
     similarity: float = 0.7
     variable_pattern: str = r"[0-9@]|://"
 
+    def most_variables(self, counts: np.ndarray) -> np.ndarray:
+        """In how many places two lines of so many tokens can differ and still share a template.
+
+        Each may have its further unmasked tokens just where the other has masks.
+        """
+        sizes = np.arange(counts.max(initial=0) + 1)
+        spare = np.searchsorted(self.similarity * sizes, sizes, "right") - 1 - sizes
+        return counts - np.searchsorted(sizes + 2 * spare, counts)
+
     def parse(self, texts: pa.Array) -> pa.Array:
-        """Per text, its lines with a token: number, leaf, field hashes and allowed `_CHOICES`."""
+        """Per text, its lines with a token.
+
+        Each has its number, its `leaf`, a hash of each of its `tokens` (0 if masked), their digest
+        `shape`, and a number of `fields` so large that its variables cannot touch them all.
+        """
         lines = pc.split_pattern(texts, "\n")
         words = split_words(lines.flatten())
-        counts, starts = words.counts[:, None], words.bounds[:-1, None]
+        counts, starts = words.counts, words.bounds[:-1]
         variable = pc.match_substring_regex(words.vocabulary, self.variable_pattern)
         literal = ~variable.to_numpy(zero_copy_only=False)[words.codes]
-        unmasked = 3 * np.diff(bounds_of(literal)[words.bounds]) < words.counts
-        literal |= np.repeat(unmasked, words.counts)
-
-        leading = np.minimum(counts, self.leading_tokens)
-        cuts = leading + (counts - leading) * np.arange(len(_FIELDS) + 1) // len(_FIELDS)
-        cuts = np.hstack([starts, starts + cuts])
-        tokens = hash_strings(words.vocabulary)[words.codes] * literal
-        placed = mix(tokens + places_in(words.counts).astype(np.uint64))
-        hashes = np.diff(np.append(np.uint64(0), np.cumsum(placed))[cuts])
-        literals = np.diff(bounds_of(literal)[cuts])
-        is_variable = np.array(_CHOICES) >> np.arange(len(_FIELDS))[:, None] & 1
-        total = literals.sum(axis=1, keepdims=True)
-        allowed = total - literals[:, 1:] @ is_variable >= self.similarity * total
+        unmasked = 3 * np.diff(bounds_of(literal)[words.bounds]) < counts
+        literal |= np.repeat(unmasked, counts)
+
+        hashes = hash_strings(words.vocabulary)[words.codes] * literal
+        sums = np.append(np.uint64(0), np.cumsum(mix(hashes + places_in(counts).astype(np.uint64))))
+        leading = sums[starts + np.minimum(counts, self.leading_tokens)] - sums[starts]
+        tokens = np.maximum(hashes.astype(_TOKEN), literal)
+        buffers = [None, pa.py_buffer(words.bounds * _TOKEN.itemsize), pa.py_buffer(tokens)]
 
         columns = [
             places_in(lines.value_lengths().to_numpy()).astype(np.int32),
-            (allowed @ (1 << np.arange(len(_CHOICES)))).astype(np.int32),
-            mix(hashes[:, 0] + words.counts.astype(np.uint64)).astype(np.int64),
-            *hashes[:, 1:].T.astype(np.int32),
+            mix(leading + counts.astype(np.uint64)).astype(np.int64),
+            np.diff(sums[words.bounds]).astype(np.int64),
+            (self.most_variables(counts) + 1).astype(np.int32),
+            pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary()),
         ]
-        parsed = pa.StructArray.from_arrays(columns, list(_LINE)).filter(words.counts > 0)
-        offsets = bounds_of(words.counts > 0)[lines.offsets.to_numpy()]
+        parsed = pa.StructArray.from_arrays(columns, list(_LINE)).filter(counts > 0)
+        offsets = bounds_of(counts > 0)[lines.offsets.to_numpy()]
         return pa.ListArray.from_arrays(offsets, parsed)
 
-    def render(self, line: Column, choice: Column) -> Column:
-        """A line's template as text."""
+    def render(self, line: Column, variables: Column) -> Column:
+        """A line's template as text. `variables` is null, or has a byte per token: 1 or 0."""
 
         def written(tokens: Column) -> Column:
-            count, lead, pattern = F.size(tokens), self.leading_tokens, self.variable_pattern
+            pattern = self.variable_pattern
             literals = F.size(F.filter(tokens, lambda token: ~token.rlike(pattern)))
 
-            def with_masks(masks: Column) -> Column:
+            def with_masks(masks: Column, flags: Column) -> Column:
                 def shown(token: Column, at: Column) -> Column:
-                    field = F.floor(((at - lead + 1) * len(_FIELDS) - 1) / (count - lead))
-                    varies = F.when(at >= lead, F.getbit(F.lit(_CHOICES)[choice], field) == 1)
+                    varies = F.substring(flags, at + 1, 1) == F.lit(b"\x01")
                     masked = masks & token.rlike(pattern)
                     return F.when(varies | masked, WILDCARD).otherwise(token)
 
                 return F.array_join(F.transform(tokens, shown), " ")
 
-            plain = F.when((choice == 0) & ~line.rlike(pattern), F.array_join(tokens, " "))
-            return plain.otherwise(let(3 * literals >= count, with_masks))
+            def with_variables(flags: Column) -> Column:
+                return let(3 * literals >= F.size(tokens), lambda masks: with_masks(masks, flags))
 
-        return let(words_of(line), written)
+            plain = F.when(variables.isNull() & ~line.rlike(pattern), F.array_join(tokens, " "))
+            return plain.otherwise(let(variables, with_variables))
 
+        return let(words_of(line), written)
 
-def _suspects(lines: DataFrame, min_documents: int) -> DataFrame:
-    """The lines that can have a recurring template, which spares nearly all prose.
 
-    Two variable fields leave at least one of three pairs of fields untouched, and that pair must
-    then recur within the leaf. A line that shares such pairs only with its equals needs no
-    variables, so its `choices` shrink to the first.
-    """
-    pairs = (F.xxhash64("leaf", F.lit(at), *_FIELDS[at::3]) for at in range(3))
-    parts = lines.select("shape", F.explode(F.array(*pairs)).alias("part"))
-    varied = F.when(F.count("*") >= min_documents, F.min(F.hash("shape")) < F.max(F.hash("shape")))
-    common = parts.groupBy("part").agg(varied.alias("varied"))
-    shapes = matching(parts, common).groupBy("shape").agg(F.max("varied").alias("varied"))
-    return matching(lines, shapes).withColumn("choices", F.expr("if(varied, choices, 1)"))
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by `tile` anew, so that no tile lies in two of them."""
+    waiting = []
+    for batch in filter(len, batches):
+        tiles = batch["tile"].to_numpy()
+        last = int(np.searchsorted(tiles, tiles[-1]))
+        if last or (waiting and waiting[0]["tile"][0].as_py() != tiles[0]):
+            yield pa.concat_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
-def _templates(lines: DataFrame) -> DataFrame:
-    """One row for each `template` that a line fits, with the number of that `choice`."""
+@dataclass(frozen=True)
+class _Search:
+    """Finds a line's `matches`: the first `min_documents` texts that share a template with it.
 
-    def template(variables: int) -> Column:
-        fixed = (name for at, name in enumerate(_FIELDS) if not variables >> at & 1)
-        return F.xxhash64("leaf", F.lit(variables), *fixed)
+    A match has that text's `holder`, the `shape` of its line, and the template's `variables`.
+    """
 
-    fits = F.posexplode(F.array(*map(template, _CHOICES))).alias("choice", "template")
-    return lines.select("shape", "holder", "choices", fits).filter("getbit(choices, choice) = 1")
+    similarity: float
+    min_documents: int
+
+    def _in_batch(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Within each tile, compare every shape that `asks` with all lines that are `offered`."""
+        tiles, shapes = rows["tile"].to_numpy(), rows["shape"].to_numpy().tolist()
+        texts = pc.struct_field(rows["holder"], ["key", "text_hash"]).to_numpy().tolist()
+        asks, offered = (rows[name].to_numpy(zero_copy_only=False) for name in ("asks", "offered"))
+        tokens = as_bytes(rows["tokens"])
+        _, starts, sizes = np.unique(tiles, return_index=True, return_counts=True)
+        shared = sizes >= min(2, self.min_documents)
+
+        askers, bounds, partners, variables = [], [0], [], []
+        for tile in map(range, starts[shared], (starts + sizes)[shared]):
+            offers = [at for at in tile if offered[at]]
+            others = np.frombuffer(b"".join(tokens[at] for at in offers), _TOKEN)
+            others = others.reshape(len(offers), len(tokens[tile.start]) // _TOKEN.itemsize)
+            literal = others != 0
+            needed = self.similarity * literal.sum(axis=1)
+            for shape, asker in {shapes[at]: at for at in tile if asks[at]}.items():
+                own = np.frombuffer(tokens[asker], _TOKEN)
+                same = others == own
+                enough = np.maximum(needed, self.similarity * np.count_nonzero(own))
+                seen = set()
+                for hit in ((same & literal).sum(axis=1) >= enough).nonzero()[0]:
+                    partner = offers[hit]
+                    if texts[partner] not in seen:
+                        seen.add(texts[partner])
+                        partners.append(partner)
+                        equal = shapes[partner] == shape
+                        variables.append(None if equal else (~same[hit]).tobytes())
+                        if len(seen) >= self.min_documents:
+                            break
+                askers.append(asker)
+                bounds.append(len(partners))
+
+        met = rows.select(["holder", "shape"]).take(pa.array(partners, pa.int64()))
+        met = met.append_column("variables", pa.array(variables, pa.binary())).to_struct_array()
+        asked = rows.select(["block", "shape"]).take(pa.array(askers, pa.int64()))
+        return asked.append_column("matches", pa.ListArray.from_arrays(bounds, met))
+
+    def _in_tiles(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select("tile", "block", "shape", "holder", "tokens", "asks", "offered")
+        match = F.struct("holder", "shape", F.lit(None).cast("binary").alias("variables"))
+        layout = rows.select("block", "shape", F.array(match).alias("matches")).schema.toNullable()
+        ordered = spread(rows, "tile").sortWithinPartitions("tile", "holder", "shape")
+        return ordered.mapInArrow(lambda part: map(self._in_batch, _whole_tiles(part)), layout)
+
+    def _in_blocks(self, askers: DataFrame, offers: DataFrame) -> DataFrame:
+        """Let all askers of a `block` meet all of its offers, in a grid of tiles."""
+        rows = askers.withColumn("asks", F.lit(True))
+        rows = rows.unionByName(offers.withColumn("asks", F.lit(False)))
+        asks = F.col("asks")
+        sides = (F.ceil(F.count_if(side) / _TILE_ROWS) for side in (asks, ~asks))
+        grids = rows.groupBy("block").agg(F.array(*sides).alias("grid"))
+
+        def places(axis: int, along: Column) -> Column:
+            size = F.col("grid")[axis]
+            own = F.array(F.pmod(F.xxhash64("shape", "holder"), size))
+            return F.explode(F.when(along, own).otherwise(F.sequence(F.lit(0), size - 1)))
+
+        return self._in_tiles(
+            matching(rows, grids.filter(F.array_min("grid") > 0))
+            .withColumn("down", places(0, asks))
+            .withColumn("across", places(1, ~asks))
+            .withColumns({"tile": F.xxhash64("block", "down", "across"), "offered": ~asks})
+        )
+
+    def in_small_leaves(self, lines: DataFrame) -> DataFrame:
+        """The matches of each `shape`, with each leaf as one tile."""
+        roles = dict.fromkeys(("asks", "offered"), F.lit(True))
+        places = dict.fromkeys(("tile", "block"), F.col("leaf"))
+        return self._in_tiles(lines.withColumns(roles | places)).drop("block")
+
+    def in_crowded_leaves(self, lines: DataFrame) -> DataFrame:
+        """The matches of each `shape`, perhaps with later ones, without a whole leaf in one task.
+
+        The first `min_documents` holders of a shape prove as much as all of them would. Lines of a
+        common template find their matches among the first of their block; the rest meet all of it.
+        """
+        holder = F.min("holder").alias("holder")
+        turn = F.row_number().over(Window.partitionBy("shape").orderBy("holder"))
+        holders = lines.groupBy("shape", "leaf", "fields", "tokens", "key.text_hash").agg(holder)
+        holders = holders.withColumn("turn", turn).filter(F.col("turn") <= self.min_documents)
+        entries = _blocks(scratch_table(holders, "holders"), min(2, self.min_documents))
+        entries = scratch_table(entries, "blocks")
+        askers = entries.filter("turn = 1")
+
+        place = F.row_number().over(Window.partitionBy("block").orderBy("holder", "shape"))
+        first = entries.withColumn("place", place).filter(F.col("place") <= _FIRST_ROWS)
+        found = scratch_table(self._in_blocks(askers, first.drop("place")), "matches")
+        unsettled = found.filter(F.size("matches") < self.min_documents).drop("matches")
+        large = F.col("count") > _FIRST_ROWS
+        rest = skew_join(askers.filter(large), unsettled, ["block", "shape"], "semi")
+        rest = scratch_table(rest, "unsettled")
+        if not rest.isEmpty():
+            found = found.union(self._in_blocks(rest, entries.filter(large)))
+        matches = found.select("shape", F.explode("matches").alias("match"))
+        return matches.groupBy("shape").agg(F.sort_array(F.collect_set("match")).alias("matches"))
+
+
+def _blocks(lines: DataFrame, least: int) -> DataFrame:
+    """Put lines into each `block`, with a `count` of at least `least`, that may hold their like.
+
+    Lines that share a template agree in a whole field, so each value of a field is a block. A leaf
+    stays one block where its tiles take fewer copies of a line than its fields would.
+    """
+    count, fields = F.length("tokens").cast("long") / _TOKEN.itemsize, F.col("fields")
 
+    def field(number: Column) -> Column:
+        def token(at: Column) -> Column:
+            return F.substring("tokens", at * _TOKEN.itemsize + 1, _TOKEN.itemsize)
 
-def _recurring_shapes(lines: DataFrame, min_documents: int) -> DataFrame:
-    """Per `shape` of line with a recurring template, the best `choice` and the first `holder`.
+        # Fields interleave, so that a phrase which many lines have in common fills none of them.
+        places = F.sequence(number, F.greatest(count.cast("int") - 1, number), fields)
+        return F.xxhash64("leaf", number, F.transform(places, token))
 
-    The first `min_documents` holders of a shape prove as much as all of them would.
-    """
-    shape = ["shape", "choices", "leaf", *_FIELDS]
-    holder = F.min(first_in_line(F.col("key"))).alias("holder")
-    turn = F.row_number().over(Window.partitionBy("shape").orderBy("holder"))
-    holders = lines.groupBy(*shape, "key.text_hash").agg(holder).withColumn("turn", turn)
-    fits = _templates(scratch_table(holders.filter(F.col("turn") <= min_documents), "holders"))
-    recurring = (
-        fits.groupBy("template")
-        .agg(F.count_distinct("holder.key.text_hash").alias("n"), F.min("holder").alias("first"))
-        .filter(F.col("n") >= min_documents)
+    by_field = F.transform(F.sequence(F.lit(0), fields - 1), field)
+    blocks = F.when(F.col("count") > _TILE_ROWS * fields, by_field).otherwise(F.array("leaf"))
+    entries = matching(lines, lines.groupBy("leaf").count()).select(
+        "shape", "holder", "turn", "tokens", F.explode(blocks).alias("block")
     )
-    verdict = F.struct(F.min("choice").alias("choice"), F.min("first")["key"].alias("holder"))
-    return matching(fits, recurring.drop("n")).groupBy("shape").agg(verdict.alias("verdict"))
+    return matching(entries, entries.groupBy("block").count().filter(F.col("count") >= least))
+
+
+def _recurring_shapes(lines: DataFrame, search: _Search) -> DataFrame:
+    """Each `shape` of line that enough texts share a template with, and its `matches` in order."""
+    lines = lines.withColumn("holder", first_in_line(F.col("key")))
+    crowded = lines.groupBy("leaf").count().filter(F.col("count") > _TILE_ROWS).select("leaf")
+    crowded = scratch_table(crowded, "crowded")
+    found = search.in_small_leaves(skew_join(lines, crowded, ["leaf"], "anti"))
+    if not crowded.isEmpty():
+        found = found.union(search.in_crowded_leaves(skew_join(lines, crowded, ["leaf"], "semi")))
+    texts = F.array_distinct("matches.holder.key.text_hash")
+    return found.filter(F.size(texts) >= search.min_documents)
 
 
 def _without_lines(drops: Column, tree: TemplateTree, report_as: str) -> Column:
     def edited(lines: Column) -> Column:
         def described(drop: Column) -> Column:
-            template = tree.render(lines[drop["line"]], drop["choice"])
+            template = tree.render(lines[drop["line"]], drop["variables"])
             return F.struct(drop["line"].alias("line"), template.alias("template"))
 
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), drops["line"])
@@ -177,11 +298,12 @@ def drop_recurring_lines(
     tree: TemplateTree = TemplateTree(),
     report_as: str = "dropped_lines",
 ) -> DataFrame:
-    """Remove from `text` each line with a template that `min_documents` different texts hold.
+    """Remove from `text` each line that shares a template with `min_documents` different texts.
 
-    The column `report_as` lists each such line's number (from 0) and template. With
-    `keep_first`, the holder with the smallest id (null last) keeps its lines, so that nothing
-    vanishes from the corpus altogether.
+    Its own text is one of these holders. The column `report_as` lists each such line's number (from
+    0) and the template that it shares with the first other holder. With `keep_first`, the holder
+    with the smallest id (null last) keeps its lines, so that nothing vanishes from the corpus
+    altogether.
 
     Every row stays. Equal texts, repeated rows among them, count once and are treated alike, and
     repeats within one text do not count. Blank lines stay, null and empty texts stay as they are,
@@ -190,13 +312,18 @@ def drop_recurring_lines(
     layout = ", ".join(f"{name}: {kind}" for name, kind in _LINE.items())
     parse = batch_udf(docs.sparkSession, tree.parse, f"array<struct<{layout}>>")
     parsed = docs.select(row_key().alias("key"), F.inline(parse(text_of())))
-    lines = scratch_table(parsed, "lines").withColumn("shape", F.xxhash64("leaf", *_FIELDS))
-    suspects = scratch_table(_suspects(lines, min_documents), "suspects")
 
-    doomed = matching(suspects, _recurring_shapes(suspects, min_documents))
-    if keep_first:
-        doomed = doomed.filter("key.text_hash != verdict.holder.text_hash")
-    drops = F.sort_array(F.collect_set(F.struct("line", "verdict.choice")))
+    def foreign(match: Column) -> Column:
+        return match["holder"]["key"]["text_hash"] != F.col("key.text_hash")
+
+    with temporary_table(parsed, "lines") as lines:
+        shapes = _recurring_shapes(lines, _Search(tree.similarity, min_documents))
+        doomed = matching(lines.select("key", "line", "shape"), shapes)
+        if keep_first:
+            doomed = doomed.filter(foreign(F.get("matches", 0)))
+        variables = F.get(F.filter("matches", foreign), 0)["variables"].alias("variables")
+        drops = F.sort_array(F.collect_set(F.struct("line", variables))).alias("drops")
+        by_text = scratch_table(doomed.groupBy("key").agg(drops), "drops")
     name = spare_name(docs, "drops")
-    marked = attach(docs, row_key(), doomed.groupBy("key").agg(drops), name)
+    marked = attach(docs, row_key(), by_text, name)
     return add_fields(marked, _without_lines(F.col(name), tree, report_as)).drop(name)

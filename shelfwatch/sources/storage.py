@@ -3,7 +3,8 @@
 import math
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -142,6 +143,19 @@ def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `scratch_table`, but the folder made for it is removed when the block ends."""
+    spark = df.sparkSession
+    folder = scratch_folder(spark, purpose)
+    try:
+        df.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` once: as a `scratch_table`, unless it is too small for pruning to pay."""
     return checkpoint(df) if is_small(df) else scratch_table(df, purpose)

@@ -2,30 +2,43 @@
 
 import random
 import re
-from collections import defaultdict
-from itertools import combinations
+from functools import cache
 
+import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch.llm import line_templates
 from shelfwatch.llm.line_templates import drop_recurring_lines
 from tests.compare import assert_rows
 from tests.llm.documents import ODD_ROWS, assert_carried, corpus, prose
 
 
-def templates(line: str) -> set[tuple]:
+@cache
+def masked(line: str) -> list[str | None]:
     tokens = line.split()
-    masked = [None if re.search(r"[0-9@]|://", token) else token for token in tokens]
-    if 3 * sum(map(bool, masked)) < len(tokens):
-        masked = tokens
-    lead = min(len(tokens), 2)
-    cuts = [lead + (len(tokens) - lead) * field // 6 for field in range(7)]
-    found = set()
-    for variables in (chosen for size in range(3) for chosen in combinations(range(6), size)):
-        hidden = {at for field in variables for at in range(cuts[field], cuts[field + 1])}
-        shown = tuple(None if at in hidden else token for at, token in enumerate(masked))
-        if tokens and sum(map(bool, shown)) >= 0.7 * sum(map(bool, masked)):
-            found.add((variables, shown))
-    return found
+    shown = [None if re.search(r"[0-9@]|://", token) else token for token in tokens]
+    return tokens if 3 * sum(map(bool, shown)) < len(tokens) else shown
+
+
+def share_a_template(one: list, other: list) -> bool:
+    if not one or len(one) != len(other) or one[:2] != other[:2]:
+        return False
+    kept = sum(token is not None and token == twin for token, twin in zip(one, other))
+    return all(kept >= 0.7 * sum(map(bool, line)) for line in (one, other))
+
+
+def test_long_lines_may_vary_in_scattered_words_up_to_the_similarity(spark):
+    def changed(words: int, places, word: str) -> str:
+        tokens = prose(words, words).split()
+        return " ".join(word if at in places else token for at, token in enumerate(tokens))
+
+    alike = {26: (3, 12, 24), 90: (10, 70), 120: (5, 60, 110), 100: range(2, 92, 3)}
+    cases = alike | {200: range(2, 185, 3)}
+    texts = [changed(*case, name) for name in ("ana", "budi") for case in cases.items()]
+    cleaned = drop_recurring_lines(corpus(spark, texts)).filter("text = ''")
+    expected = [changed(*case, "<*>") for case in alike.items()]
+    found = cleaned.select("doc_id", F.col("dropped_lines.template")[0])
+    assert_rows(found, enumerate(expected, len(cases)))
 
 
 def test_variable_fields_are_generalised_and_prose_is_left_alone(spark):
@@ -51,7 +64,10 @@ def test_the_first_holder_and_its_copies_keep_a_passage(spark):
     assert_rows(cleaned.select("doc_id", "text"), enumerate(expected))
 
 
-def test_lines_of_few_words_equal_brute_force(spark):
+@pytest.mark.parametrize(("min_documents", "tile_rows"), [(4, 256), (2, 256), (4, 3), (2, 3)])
+def test_lines_of_few_words_equal_brute_force(spark, monkeypatch, min_documents, tile_rows):
+    monkeypatch.setattr(line_templates, "_TILE_ROWS", tile_rows)
+    monkeypatch.setattr(line_templates, "_FIRST_ROWS", tile_rows)
     chance = random.Random(1)
     tokens = ["a", "b", "c", "d", "1", "22"]
 
@@ -59,18 +75,19 @@ def test_lines_of_few_words_equal_brute_force(spark):
         return " ".join(chance.choices(tokens, [9, 2, 1, 1, 1, 1], k=chance.randrange(16)))
 
     texts = ["\n".join(line() for _ in range(5)) for _ in range(200)] * 2
-    holders = defaultdict(set)
-    for text in texts:
-        for template in set().union(*map(templates, text.split("\n"))):
-            holders[template].add(text)
+    held = [(masked(line), text) for text in set(texts) for line in text.split("\n")]
 
     def stays(line: str) -> bool:
-        return all(len(holders[template]) < 4 for template in templates(line))
+        own = masked(line)
+        return len({text for other, text in held if share_a_template(own, other)}) < min_documents
 
     expected = ["\n".join(filter(stays, text.split("\n"))) for text in texts]
     assert 0.2 < len("".join(expected)) / len("".join(texts)) < 0.95
-    cleaned = drop_recurring_lines(corpus(spark, texts).repartition(5), 4, keep_first=False)
+    docs = corpus(spark, texts).repartition(5)
+    cleaned = drop_recurring_lines(docs, min_documents, keep_first=False)
     assert_rows(cleaned.select("doc_id", "text"), enumerate(expected))
+    dropped = (sum(not stays(line) for line in text.split("\n")) for text in texts)
+    assert_rows(cleaned.select("doc_id", F.size("dropped_lines")), enumerate(dropped))
 
 
 def test_a_leaf_that_every_document_reaches_is_counted_whole(spark):
