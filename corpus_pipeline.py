@@ -29,13 +29,13 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines whose template three texts hold from all but the first, and renew `n_chars`.
+    """Drop lines whose template two texts hold from all but the first, and renew `n_chars`.
 
-    Two holders are mostly near copies, which the next stage removes whole. A document that loses
-    its last word goes. One that had none stays, null included, as do repeated rows.
+    A document that loses its last word goes. One that had none stays, null included, as do
+    repeated rows.
     """
     dropped = spare_name(docs, "dropped_lines")
-    cleaned = drop_recurring_lines(docs, min_documents=3, report_as=dropped)
+    cleaned = drop_recurring_lines(docs, min_documents=2, report_as=dropped)
     untouched = F.size(dropped) == 0
     if "n_chars" in docs.columns:
         length = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))

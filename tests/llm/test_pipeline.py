@@ -7,7 +7,7 @@ import corpus_pipeline
 from shelfwatch.sources.storage import scratch_table
 from tests.builders import frame
 from tests.compare import rows_of
-from tests.llm.documents import CLASHING, LAYOUT, ODD_ROWS, assert_carried, prose
+from tests.llm.documents import CLASHING, LAYOUT, ODD_ROWS, assert_carried, corpus, prose
 
 FOOTER = prose(1, 8)
 PLANTED = {
@@ -67,6 +67,13 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, folder):
     assert rows_of(pieces.select("doc_id")) == rows_of(docs.select("doc_id"))
 
 
+def test_a_passage_that_just_two_different_documents_share_stays_once(spark):
+    passage = prose(0, 80)
+    texts = [f"{prose(1, 200)}\n{passage}", f"{passage}\n{prose(2, 200)}"]
+    cleaned = corpus_pipeline.line_dedup(spark, corpus(spark, texts), "")
+    assert rows_of(cleaned.select("doc_id", "text")) == [(0, texts[0]), (1, prose(2, 200))]
+
+
 def test_no_documents_give_no_pieces(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table = spark.read.parquet(f"{folder}/{name}.parquet")
