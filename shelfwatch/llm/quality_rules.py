@@ -26,8 +26,8 @@ _BUCKET_WIDTH, _SMALLEST = math.log(1.02), 0.001
 class Signal:
     """The ratio of two measures. High values are suspect, and low ones too if `two_sided`.
 
-    `least_spread` stands in for the distance between the quartiles where that is smaller, as it is
-    for a signal that is zero in most documents.
+    `least_spread` stands in for the distance between the quartiles only where that is zero, as it
+    is for a signal that is zero in most documents.
     """
 
     name: str
@@ -181,20 +181,28 @@ def _quartiles(sketches: DataFrame) -> DataFrame:
 
 
 def adaptive_thresholds(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per `group`, its `fences`: a map from each signal to its `low` and `high` threshold."""
+    """Per `group`, its `fences`: a map from each signal to its `low` and `high` threshold.
+
+    The map `usual` holds each signal's upper quartile.
+    """
     scopes = F.explode(F.array(*(F.slice("group", 1, length) for length in (2, 1, 0))))
     least = F.create_map(*(F.lit(x) for one in rules.signals for x in (one.name, one.least_spread)))
-    reach = rules.spreads * F.greatest(F.col("q3") - F.col("q1"), least[F.col("signal")])
+    spread = F.col("q3") - F.col("q1")
+    reach = rules.spreads * F.when(spread > 0, spread).otherwise(least[F.col("signal")])
     fence = F.struct((F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high"))
+    maps = (
+        F.map_from_entries(F.collect_list(F.struct("signal", value))).alias(name)
+        for name, value in (("fences", fence), ("usual", "q3"))
+    )
     by_scope = (
         _quartiles(sketches.withColumn("scope", scopes))
         .filter((F.col("documents") >= rules.min_documents) | (F.size("scope") == 0))
         .groupBy("scope")
-        .agg(F.map_from_entries(F.collect_list(F.struct("signal", fence))).alias("fences"))
+        .agg(*maps)
     )
     choices = sketches.select("group").distinct().withColumn("scope", scopes)
-    narrowest = F.max_by("fences", F.size("scope")).alias("fences")
-    return skew_join(choices, by_scope, ["scope"]).groupBy("group").agg(narrowest)
+    narrowest = (F.max_by(name, F.size("scope")).alias(name) for name in ("fences", "usual"))
+    return skew_join(choices, by_scope, ["scope"]).groupBy("group").agg(*narrowest)
 
 
 def apply_thresholds(
@@ -203,17 +211,21 @@ def apply_thresholds(
     """Add `base_failed`, the `failed_signals` that lie beyond their fences, and `kept`.
 
     A value on a fence passes. A group without thresholds is held to the base rule alone.
+
+    One-sided signals are rates of rare events, which vary by chance the more, the shorter a text
+    is. Their fences move out by `spreads` standard errors of the usual rate at the text's length.
     """
     fences = spare_name(measured, "fences")
 
     def failure(signal: Signal) -> Column:
-        fence = F.col(fences)[signal.name]
+        fence, usual = (F.col(fences)[name][signal.name] for name in ("fences", "usual"))
+        error = 0 if signal.two_sided else F.sqrt(F.try_divide(usual, F.col(signal.whole)))
         low = (signal.value < fence["low"]) & F.lit(signal.two_sided)
-        return F.when((signal.value > fence["high"]) | low, signal.name)
+        return F.when((signal.value > fence["high"] + rules.spreads * error) | low, signal.name)
 
     failed = F.array_compact(F.array(*map(failure, rules.signals)))
     return (
-        attach(measured, _group(), thresholds, fences)
+        attach(measured, _group(), thresholds.select("group", F.struct("fences", "usual")), fences)
         .withColumns({"base_failed": _base_failed(rules), "failed_signals": failed})
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_signals") == 0))
         .drop(fences)

@@ -60,6 +60,17 @@ def test_fences_follow_the_source_and_small_sources_follow_their_language(spark)
     assert_rows(kept.groupBy("doc_id").count(), [(0, 124), (2, 1), (4, 1)])
 
 
+def test_a_narrow_range_sets_its_own_fence_and_short_texts_get_room_for_chance(spark):
+    def titled(seed: int, capitals: int, words: int = 200) -> str:
+        tokens = prose(seed, words).split()
+        return " ".join([*map(str.title, tokens[:capitals]), *tokens[capitals:]])
+
+    texts = [titled(0, 120), titled(1, 5, 25), *(titled(n, 10 + n % 6) for n in range(2, 100))]
+    judged = rules.judge_documents(corpus(spark, texts))
+    failed = judged.filter(F.array_contains("failed_signals", "capitals"))
+    assert_rows(failed.select("doc_id"), zip([0]))
+
+
 def test_sketches_merge_and_know_their_quartiles(spark):
     texts = [prose(seed, 25) for seed in range(400)]
     docs, tight = rules.add_measures(corpus(spark, texts)), rules.QualityRules(spreads=0)
