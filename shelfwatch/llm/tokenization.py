@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfwatch.llm.words import bounds_of
+from shelfwatch.llm.words import bounds_of, cut_bytes, flat_bytes
 from shelfwatch.llm.workers import prepare_workers
 
 ID_TYPE = np.dtype("<u4")
@@ -79,20 +79,6 @@ def _cuts(data: np.ndarray, bounds: np.ndarray, opens_word: np.ndarray) -> np.nd
     return cuts
 
 
-def _layout(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings end to end, and the bounds between them."""
-    wide = strings.cast(pa.large_binary())
-    _, offsets, data = wide.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
-def _between(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of the values between each two bounds, without a copy."""
-    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
-
-
 class Encoder:
     """Encodes batches of texts without adding special tokens, truncating or padding."""
 
@@ -132,10 +118,10 @@ class Encoder:
         return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
     def _by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, bounds = _layout(texts)
+        data, bounds = flat_bytes(texts)
         starts = np.flatnonzero(_cuts(data, bounds, self._opens_word))
-        encoded = _between(data, starts).dictionary_encode()
-        ids, id_bounds = _layout(self._look_up(encoded.dictionary).take(encoded.indices))
+        encoded = cut_bytes(data, starts).dictionary_encode()
+        ids, id_bounds = flat_bytes(self._look_up(encoded.dictionary).take(encoded.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(starts, bounds)] // ID_TYPE.itemsize
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
@@ -147,7 +133,8 @@ class Encoder:
         is_word = pc.match_substring_regex(texts, r"^ [A-Za-zÀ-ɏ]+$").to_numpy(False)
         words, others = (list(texts.filter(mask).to_numpy(False)) for mask in (is_word, ~is_word))
         missing = np.append(missing[is_word], missing[~is_word])
-        new_ids = pa.concat_arrays([_between(*self._joined(words)), _between(*self._whole(others))])
+        encoded = self._joined(words), self._whole(others)
+        new_ids = pa.concat_arrays([cut_bytes(*some) for some in encoded])
         found = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
         self._remember(pieces.take(missing), new_ids)
         return found.take(np.argsort(np.append(known, missing)))
