@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.bpe import BytePairCode
 from shelfwatch.llm.decontamination import Benchmark
 from shelfwatch.llm.tokenization import Vocabulary
 
@@ -49,6 +50,11 @@ class Corpus:
         """Byte-level BPE, which loses nothing; id 0 ends a document."""
         return self._vocabulary("byte_bpe_50k.json", end_id=0)
 
+    @property
+    def byte_pair_code(self) -> BytePairCode:
+        """The tokens and merges of `byte_vocabulary`."""
+        return BytePairCode.load(self._tokenizer_file("byte_bpe_50k.json"))
+
     @property
     def word_vocabulary(self) -> Vocabulary:
         """BPE over lower-cased words; id 1 ends a document."""
@@ -58,7 +64,10 @@ class Corpus:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     def _vocabulary(self, name: str, end_id: int) -> Vocabulary:
+        return Vocabulary.load(self.spark, self._tokenizer_file(name), end_id)
+
+    def _tokenizer_file(self, name: str) -> Path:
         folder = self.tokenizers or os.environ.get("TOKENIZER_DIR")
         if not folder:
             raise ValueError("name the folder of the tokenizer files, or set TOKENIZER_DIR")
-        return Vocabulary.load(self.spark, Path(folder) / name, end_id)
+        return Path(folder) / name
