@@ -7,6 +7,7 @@ from shelfwatch.llm.corpus import Corpus
 from shelfwatch.llm.line_templates import drop_recurring_lines
 from shelfwatch.llm.near_duplicates import near_duplicate_classes
 from shelfwatch.llm.packing import Packing, pack_documents
+from shelfwatch.llm.phrase_counts import Counting, count_phrases
 from shelfwatch.llm.sharding import FeistelPermutation, assign_shards
 from tests.compare import assert_rows, rows_of
 from tests.llm.documents import corpus, prose
@@ -60,3 +61,8 @@ def test_sharding_gives_every_row_its_computable_slot(failing_docs):
     positions = FeistelPermutation(60).positions(range(60)).tolist()
     expected = [(number, at % 7, at // 7) for number, at in enumerate(positions)]
     assert_rows(assign_shards(failing_docs, 7).select("doc_id", "shard", "slot"), expected)
+
+
+def test_no_phrase_is_counted_twice(docs, failing_docs):
+    spilling = Counting(trie_phrases=100)
+    assert_rows(count_phrases(failing_docs, 3, spilling), rows_of(count_phrases(docs, 3)))
