@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.bpe import decode_documents, encode_documents
+from shelfwatch.llm.collocations import mine_collocations
 from shelfwatch.llm.corpus import CLEAN, Corpus
 from shelfwatch.llm.decontamination import find_benchmark_passages
+from shelfwatch.llm.fill_in_middle import rearrange_documents, restored
 from shelfwatch.llm.html_text import extract_main_text
 from shelfwatch.llm.language_id import identify_languages, learn_profiles
 from shelfwatch.llm.line_templates import drop_recurring_lines
@@ -107,3 +110,35 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     docs = Corpus(spark, folder).documents.withColumn("held_out", held_out)
     profiles = learn_profiles(docs.filter(~F.col("held_out")))
     return identify_languages(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with a stretch of lines moved to its end, and the proof that it restores."""
+    return rearrange_documents(Corpus(spark, folder).documents).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's byte-level BPE ids and the text that they decode to, as digests."""
+    corpus = Corpus(spark, folder)
+    code = corpus.byte_pair_code
+    return decode_documents(encode_documents(corpus.documents, code), code).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words whose parts most often come together."""
+    return mine_collocations(Corpus(spark, folder).documents).withColumnsRenamed(
+        {"occurrences": "a", "first_part": "l", "last_part": "r", "words": "n"}
+    )

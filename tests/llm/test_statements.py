@@ -15,6 +15,8 @@ STATED = {
     "text_measures": queries.quality_rules,
     "near_duplicates": queries.near_duplicates,
     "decontamination": queries.decontamination,
+    "fill_in_middle": queries.fill_in_middle,
+    "phrase_collocations": queries.phrase_collocations,
 }
 
 
