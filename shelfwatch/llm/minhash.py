@@ -128,14 +128,16 @@ class Similarity:
         """Each text's `n_shingles` and `signature`."""
         found = shingle_sets(texts, self.shingle_words)
         hashes = found.hashes().astype(np.uint32)
-        multipliers = mix(np.arange(1, self.hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
+        seeds = mix(np.arange(1, self.hashes + 1, dtype=np.uint64))
+        multipliers = seeds.astype(np.uint32) | 1
         minima = np.full((len(texts), self.hashes), 2**32 - 1, np.uint32)
         for lowest, members in zip(minima, found.sets):
             for start in range(0, len(members), _SHINGLES_AT_ONCE):
                 some = hashes[members[start : start + _SHINGLES_AT_ONCE]]
                 np.minimum(lowest, np.multiply.outer(some, multipliers).min(axis=0), out=lowest)
         sizes = pa.array(map(len, found.sets), pa.int64())
-        signatures = pa.array(map(bytes, minima.astype(np.uint8)), pa.binary())
+        # A product's low byte depends on its factors' low bytes alone, so minima are mixed first.
+        signatures = pa.array(map(bytes, mix(minima + seeds).astype(np.uint8)), pa.binary())
         return pa.StructArray.from_arrays([sizes, signatures], ["n_shingles", "signature"])
 
     def survivors(self, signatures: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -92,6 +92,14 @@ def test_hashes_agree_as_independent_trials_would():
     assert shares.var() == pytest.approx(0.85 * 0.15 / STRICT.hashes, rel=0.15)
 
 
+@pytest.mark.parametrize("words", [1, 4, 6])
+def test_unrelated_short_texts_have_their_own_signatures_and_do_not_survive(words):
+    texts = [" ".join(f"w{seed}_{at}" for at in range(words)) for seed in range(20_000)]
+    signed = signatures(texts)
+    assert len(set(map(bytes, signed))) == len(texts)
+    assert not STRICT.survivors(signed[:1000], np.triu(np.ones((1000, 1000), bool), 1)).any()
+
+
 def test_a_huge_class_with_a_few_strays_needs_only_linear_tiles(spark):
     members = spark.range(100_000).selectExpr(
         "0L AS pivot", "id AS node", "if(id < 5, id, 5) AS label", "0.004 AS room"
