@@ -1,14 +1,15 @@
 """Cutting a web page into blocks of text, each with what its markup says about it."""
 
-import math
 import re
 from collections import Counter
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements by what they mean for the text: they end a block; have no content; are not shown as
-# text; surround the article; end at the next of their kind; are headings.
+# text; hold matter beside the article; lay the page out; end at the next of their kind; head it.
 _BLOCK = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre "
@@ -19,86 +20,113 @@ _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_FOREIGN = frozenset("aside dialog footer menu nav".split())
+_LAYOUT = frozenset("form header".split())
 _SIBLINGS = frozenset("dd dt li td th".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# Words in a class, id or role that name page furniture, and classes that only describe a state.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z0-9])(ad|advert[a-z]*|banner|breadcrumb|comment|complementary|consent|contentinfo"
-    r"|cookie|dialog|footer|header|masthead|menu|nav|navbar|navigation|newsletter|notice|popup"
-    r"|promo|related|share|sidebar|social|sponsor[a-z]*|subscribe)s?(?![a-z])"
+# The words of furniture's classes, ids and roles: those for matter beside the article, those for
+# parts of the layout, and those that only say where such a thing stands or how it is built.
+_FOREIGN_WORDS = frozenset(
+    "ad advert advertisement advertising comment complementary consent contentinfo cookie dialog "
+    "footer newsletter notice popup promo sponsor sponsored subscribe".split()
 )
-_STATE_CLASS = re.compile(r"(?<!\S)(category|has|is|no|tag|with)[-_]\S*")
+_LAYOUT_WORDS = frozenset(
+    "banner breadcrumb header masthead menu nav navbar navigation related share sidebar "
+    "social".split()
+)
+_QUALIFIERS = frozenset(
+    "area article bar block body bottom box button container form global icon inline inner item "
+    "left link list main media mobile page panel post primary reader right secondary section "
+    "signup site slot text thread top unit user widget wrap wrapper".split()
+)
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SENTENCE_END = re.compile(r"""[.!?…。！？।؟]["')»”’]?\Z""")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 # Eight digits already exceed every code point, and Python refuses to convert thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+@dataclass(frozen=True)
+class Furniture:
+    """An element whose tag or name suggests that it is no part of the article.
+
+    It lies within the furniture numbered `parent`. It is `foreign` if it is meant for other prose,
+    such as comments and adverts, and not just a part of the layout.
+    """
+
+    parent: int
+    foreign: bool
+    element_id: str
+
+
 @dataclass(frozen=True)
 class Block:
-    """A paragraph, heading, list item or cell. `link_density` is the share of its text in links."""
+    """A paragraph, heading, list item or cell, as its `tag` says.
+
+    `link_density` is the share of its text in its `links`. `furniture` is the number of the
+    innermost furniture around it, and 0 outside any.
+    """
 
     text: str
+    tag: str
+    links: int
     link_density: float
-    heading: bool
     in_article: bool
-    furniture: bool
+    furniture: int
+
+    @property
+    def heading(self) -> bool:
+        """Whether the block is a heading of any level."""
+        return self.tag in _HEADINGS
+
+
+class Page(NamedTuple):
+    """A page's blocks, and its furniture in the order of opening; number 0 is the page itself."""
+
+    blocks: list[Block]
+    furniture: list[Furniture]
 
 
 class _Element(NamedTuple):
-    """An open element, and what holds for the text inside it."""
+    """An open element, and what holds for the text inside it. Links are numbered from 1."""
 
     tag: str = ""
     block: str = ""
     unseen: bool = False
-    link: bool = False
+    link: int = 0
     in_article: bool = False
     in_masthead: bool = False
-    furniture_depth: int = 0
+    furniture: int = 0
 
 
-def _is_named_furniture(attributes: dict[str, str | None]) -> bool:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return bool(_FURNITURE_NAME.search(_STATE_CLASS.sub("", names.lower())))
+def ends_sentence(text: str) -> bool:
+    """Whether a text ends as a sentence does."""
+    return bool(_SENTENCE_END.search(text.rstrip()[-2:]))
 
 
-def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    is_main = tag == "main" or attributes.get("role") == "main"
-    is_masthead = tag == "header" and parent.in_article
-    exempt = is_main or is_masthead or tag in ("html", "body")
-    furniture = not exempt and (
-        tag in _FURNITURE or bool(attributes) and _is_named_furniture(attributes)
-    )
-    hidden = "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style") or ""))
-    return _Element(
-        tag=tag,
-        block=tag if tag in _BLOCK else parent.block,
-        unseen=parent.unseen or hidden or tag in _UNSEEN or furniture and tag not in _BLOCK,
-        link=parent.link or tag == "a" and "href" in attributes,
-        in_article=parent.in_article or is_main or tag == "article",
-        in_masthead=parent.in_masthead or is_masthead,
-        furniture_depth=0 if is_main else parent.furniture_depth + furniture,
-    )
+@lru_cache(maxsize=4096)
+def _furniture_words(name: str) -> frozenset[str]:
+    """The telling words of a name that as a whole means furniture; none for any other name."""
+    words = {word.lower().removesuffix("s") for word in _NAME_WORD.findall(name)} - _QUALIFIERS
+    return frozenset(() if words - _FOREIGN_WORDS - _LAYOUT_WORDS else words)
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[tuple[Block, int]] = []
-        # How many furniture elements enclose all blocks, and how many have stayed open since.
-        self.wrappers = self._still_open = math.inf
+        self.page = Page([], [Furniture(0, False, "")])
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
-        self._parts: list[str] = []
-        self._link_chars = 0
+        self._parts: list[tuple[str, _Element]] = []
+        self._link_numbers = count(1)
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" and not self._open[-1].unseen:
             if self._after_break:
                 self.end_block()
-            self._parts.append(" ")
+            self._parts.append((" ", self._open[-1]))
             self._after_break = True
         elif tag == "a":
             self.handle_endtag("a")
@@ -110,7 +138,7 @@ class _BlockReader(HTMLParser):
             if tag in _SIBLINGS and self._open[-1].block in _SIBLINGS:
                 self.handle_endtag(self._open[-1].block)
         if tag not in _VOID:
-            self._open.append(_opened(tag, dict(attrs), self._open[-1]))
+            self._open.append(self._opened(tag, dict(attrs)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -119,15 +147,11 @@ class _BlockReader(HTMLParser):
             if self._open[-1].tag in _BLOCK and not self._open[-1].unseen:
                 self.end_block()
             self._open_tags[self._open.pop().tag] -= 1
-            if self.blocks:
-                self._still_open = min(self._still_open, self._open[-1].furniture_depth)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
-            self._parts.append(data)
+            self._parts.append((data, self._open[-1]))
             self._after_break = self._after_break and data.isspace()
-            if self._open[-1].link:
-                self._link_chars += len("".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read `<![...>` as a comment, as browsers do; the base class fails on unknown kinds."""
@@ -135,27 +159,71 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         """Turn the text gathered so far into a block, if there is any."""
-        if words := "".join(self._parts).split():
-            text, at = " ".join(words), self._open[-1]
-            heading = at.block in _HEADINGS
-            byline, depth = at.in_masthead and not heading, at.furniture_depth
-            links = self._link_chars / (len(text) - len(words) + 1)
-            self.blocks.append((Block(text, links, heading, at.in_article, byline), depth))
-            self.wrappers = self._still_open = min(self._still_open, depth)
-        self._parts, self._link_chars = [], 0
-
-
-def read_blocks(html: str) -> list[Block]:
+        parts, self._parts = self._parts, []
+        if not (shown := [element.furniture for data, element in parts if data.strip()]):
+            return
+        furniture, at = min(shown), self._open[-1]
+        if shown[-1] != furniture:
+            parts = _without_trailing_label(parts, furniture)
+        words = "".join(data for data, _ in parts).split()
+        text = " ".join(words)
+        if at.in_masthead and at.block not in _HEADINGS and not ends_sentence(text):
+            return
+        linked = [(element.link, data) for data, element in parts if element.link]
+        share = sum(len("".join(data.split())) for _, data in linked) / (len(text) - len(words) + 1)
+        block = Block(text, at.block, len(dict(linked)), share, at.in_article, furniture)
+        self.page.blocks.append(block)
+
+    def _opened(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+        parent = self._open[-1]
+        is_main = tag == "main" or attributes.get("role") == "main"
+        is_masthead = tag == "header" and parent.in_article
+        if is_main:
+            furniture = 0
+        elif is_masthead or tag in _HEADINGS or tag in ("html", "body"):
+            furniture = parent.furniture
+        else:
+            furniture = self._furniture(tag, attributes, parent.furniture)
+        hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or "")
+        return _Element(
+            tag=tag,
+            block=tag if tag in _BLOCK else parent.block,
+            unseen=parent.unseen or bool(hidden) or tag in _UNSEEN,
+            link=next(self._link_numbers) if tag == "a" and "href" in attributes else parent.link,
+            in_article=parent.in_article or is_main or tag == "article",
+            in_masthead=parent.in_masthead or is_masthead,
+            furniture=furniture,
+        )
+
+    def _furniture(self, tag: str, attributes: dict[str, str | None], around: int) -> int:
+        """A new number if the element looks like furniture, and else that of what is `around`."""
+        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+        words = set().union(*map(_furniture_words, names.split()))
+        if not (words or tag in _FOREIGN or tag in _LAYOUT):
+            return around
+        foreign = tag in _FOREIGN or not words.isdisjoint(_FOREIGN_WORDS)
+        self.page.furniture.append(Furniture(around, foreign, attributes.get("id") or ""))
+        return len(self.page.furniture) - 1
+
+
+def _without_trailing_label(
+    parts: list[tuple[str, _Element]], furniture: int
+) -> list[tuple[str, _Element]]:
+    """Drop inline furniture, such as a share link, after the last sentence. Within one it stays."""
+    own = [element.furniture == furniture and bool(data.strip()) for data, element in parts]
+    end = len(own) - own[::-1].index(True)
+    text, label = ("".join(data for data, _ in some) for some in (parts[:end], parts[end:]))
+    return parts[:end] if ends_sentence(text) and not ends_sentence(label) else parts
+
+
+def read_page(html: str) -> Page:
     """A page's visible blocks in order, references decoded and white space collapsed.
 
     One `<br>` is a space and two end a block. Elements that are left open end with their parent.
-    An element around the whole page, such as a page-wide form, does not make its article furniture.
+    Of an article's own header, headings and sentences are read, but not bylines and dates.
     """
     reader = _BlockReader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
-    return [
-        replace(block, furniture=True) if depth > reader.wrappers * block.in_article else block
-        for block, depth in reader.blocks
-    ]
+    return reader.page

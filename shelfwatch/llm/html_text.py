@@ -2,21 +2,24 @@
 
 After Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011). The first
 pass labels each block by its length, stop-word density and link density. The second settles the
-blocks that these leave open by their nearest decided neighbours. Markup helps where a page has it:
-furniture such as `<nav>` is bad, and the edges of an `<article>` count as good neighbours.
+blocks that these leave open by their nearest decided neighbours. Markup gives hints where a page
+has it: the edges of an `<article>` count as good neighbours, and furniture such as `<nav>` is bad,
+unless the first pass finds the page's prose in it.
 """
 
-from collections.abc import Container, Iterator, Sequence
+import re
+from collections import Counter
+from collections.abc import Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
-from itertools import groupby
+from itertools import groupby, pairwise, starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.frames import add_fields, text_of
-from shelfwatch.llm.html_blocks import Block, read_blocks
+from shelfwatch.llm.html_blocks import Block, Page, ends_sentence, read_page
 from shelfwatch.llm.workers import batch_udf
 
 # Common function words of English, German, French, Spanish and Indonesian.
@@ -37,6 +40,8 @@ STOP_WORDS = frozenset(
 
 Label = Enum("Label", "GOOD NEARLY_GOOD SHORT BAD")
 _DECIDED = (Label.GOOD, Label.BAD)
+_PROSE = (Label.GOOD, Label.NEARLY_GOOD)
+_LATIN = re.compile("[\0-\u024f]+")
 
 
 @dataclass(frozen=True)
@@ -52,20 +57,95 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
 
-def label_block(block: Block, rules: BlockRules) -> Label:
-    """The first pass. Inside an article, lacking stop words only leaves a block undecided."""
-    most_links = rules.max_article_link_density if block.in_article else rules.max_link_density
-    if block.furniture or block.link_density > most_links:
+def _stop_density(block: Block, rules: BlockRules) -> float:
+    words = block.text.lower().split()
+    return sum(map(rules.stop_words.__contains__, words)) / len(words)
+
+
+def _is_in_unknown_language(rated: Sequence[tuple[Block, float]], rules: BlockRules) -> bool:
+    """Whether most running text lacks stop words. Sentences are such text, as is another script."""
+    known = unknown = 0
+    for block, stop_density in rated:
+        length = len(block.text)
+        if length < rules.short_length or block.link_density > rules.max_link_density:
+            continue
+        if stop_density >= rules.low_stop_density:
+            known += length
+        elif ends_sentence(block.text) or 2 * len(_LATIN.sub("", block.text)) > length:
+            unknown += length
+    return unknown > known
+
+
+def _label(block: Block, stop_density: float, rules: BlockRules) -> Label:
+    if block.in_article and block.link_density > rules.max_article_link_density:
+        return Label.BAD if block.links > 1 or block.tag == "li" else Label.SHORT
+    if not block.in_article and block.link_density > rules.max_link_density:
         return Label.BAD
     if len(block.text) < rules.short_length:
         return Label.SHORT
-    words = block.text.lower().split()
-    stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return Label.GOOD
-    if stop_density >= rules.low_stop_density:
-        return Label.NEARLY_GOOD
-    return Label.SHORT if block.in_article else Label.BAD
+    is_wordy = stop_density >= rules.low_stop_density
+    return Label.NEARLY_GOOD if is_wordy or block.in_article else Label.BAD
+
+
+def label_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[Label]:
+    """The first pass. Inside an article, only lists of links are bad.
+
+    On a page whose language the stop words do not cover, length and links alone decide.
+    """
+    rated = [(block, _stop_density(block, rules)) for block in blocks]
+    unknown = _is_in_unknown_language(rated, rules)
+    return [_label(block, 1.0 if unknown else density, rules) for block, density in rated]
+
+
+def _totals(page: Page, amounts: Iterable[int]) -> Counter[int]:
+    """For each furniture, the sum of the amounts of the blocks within it."""
+    totals = Counter()
+    for block, amount in zip(page.blocks, amounts):
+        totals[block.furniture] += amount
+    for number in range(len(page.furniture) - 1, 0, -1):
+        totals[page.furniture[number].parent] += totals[number]
+    return totals
+
+
+def _within(page: Page, chosen: Container[int]) -> list[bool]:
+    """For each block, whether any of the chosen furniture lies around it."""
+    inside = [False]
+    for number, furniture in enumerate(page.furniture[1:], 1):
+        inside.append(number in chosen or inside[furniture.parent])
+    return [inside[block.furniture] for block in page.blocks]
+
+
+def _wrappers(page: Page, labels: Sequence[Label]) -> set[int]:
+    """The furniture that holds most of the prose, on a page that has no article outside any.
+
+    Comments, adverts and the like hold no prose of the page's, unless its title is in them.
+    """
+    free = [(block, label) for block, label in zip(page.blocks, labels) if not block.furniture]
+    is_titled = any(first.heading and label in _PROSE for (first, _), (_, label) in pairwise(free))
+    titles = _totals(page, (block.tag == "h1" for block in page.blocks))
+    foreign = {at for at, one in enumerate(page.furniture) if one.foreign and not titles[at]}
+    judged = list(zip(page.blocks, labels, _within(page, foreign)))
+    is_marked = any(block.in_article and not is_foreign for block, _, is_foreign in judged)
+
+    def prose(block: Block, label: Label, is_foreign: bool) -> int:
+        counts = block.in_article and label is not Label.BAD if is_marked else label in _PROSE
+        return len(block.text) if counts and not is_foreign else 0
+
+    held = _totals(page, starmap(prose, judged))
+    return set() if is_titled else {number for number in held if 2 * held[number] > held[0]}
+
+
+def _chapters(page: Page, labels: Sequence[Label]) -> set[int]:
+    """The sections of good text that look like layout only as their id repeats their heading."""
+    return {
+        block.furniture
+        for block, following in zip(page.blocks, labels[1:])
+        if block.heading and following is Label.GOOD
+        if not (furniture := page.furniture[block.furniture]).foreign
+        if block.text.lower().split() == re.split("[-_]", furniture.element_id.lower())
+    }
 
 
 def _neighbours(
@@ -92,6 +172,8 @@ def _settle(run: Sequence[tuple[Block, Label]], in_article: bool) -> list[str]:
     def stays(block: Block, label: Label, around: tuple, beside: tuple) -> bool:
         if label in _DECIDED:
             return label is Label.GOOD
+        if in_article and (label is Label.NEARLY_GOOD or ends_sentence(block.text)):
+            return True
         if in_article or label is Label.NEARLY_GOOD:
             return Label.GOOD in around
         introduces = block.heading and around[1] is Label.GOOD
@@ -107,8 +189,15 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     If a marked article has a good block, nothing outside articles counts. On a page with neither
     an article nor a good block, the nearly good ones are the best there is.
     """
-    blocks = [block for block in read_blocks(html) if not (block.in_article and block.furniture)]
-    labels = [label_block(block, rules) for block in blocks]
+    page = read_page(html)
+    by_content = label_blocks(page.blocks, rules)
+    overruled = _wrappers(page, by_content) | _chapters(page, by_content)
+    furnished = _within(page, set(range(len(page.furniture))) - overruled)
+    blocks, labels = [], []
+    for block, label, is_furniture in zip(page.blocks, by_content, furnished):
+        if not (is_furniture and block.in_article):
+            blocks.append(block)
+            labels.append(Label.BAD if is_furniture else label)
     good = [block for block, label in zip(blocks, labels) if label is Label.GOOD]
     if not good and not any(block.in_article for block in blocks):
         labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
@@ -125,7 +214,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """Add `text`, the main text of the column `html`. One scan and no shuffle.
 
     A null or empty page, or one without a good block, gives empty text. Broken markup is read as
-    far as it goes and long pages are read whole. Every row stays, repeated or not.
+    far as it goes and long pages are read whole. Every row stays, repeated or not, a column `text`
+    is replaced, and no rows give no rows.
     """
 
     def extract(batch: pa.Array) -> pa.Array:

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfwatch.llm.html_text import extract_main_text, main_text
+from shelfwatch.llm.html_text import STOP_WORDS, extract_main_text, main_text
 from tests.compare import assert_rows
 from tests.llm.documents import ODD_ROWS, assert_carried
 
@@ -54,7 +54,74 @@ def test_an_element_around_the_whole_page_does_not_hide_its_article(wrapper):
     article = f'<article><h1>Rice</h1><p>{GOOD}<p class="ad">{GOOD}</article>'
     assert main_text(wrapper + menu + article + comments) == f"Rice\n\n{GOOD}"
     assert main_text(wrapper + menu + comments) == ""
-    assert main_text(f"{wrapper}<p>{GOOD}") == ""
+    assert main_text(f"{wrapper}{menu}<p>{GOOD}{comments}") == GOOD
+
+
+SAID = 'The <a id="social-link" href>minister</a> said that <span class="notice">prices fell</span>'
+RUSSIAN = " ".join(["Цена на рис в городе была ниже, чем когда-либо в этом году."] * 4)
+FINNISH = " ".join(["Riisin hinta oli kaupungissa alhaisempi kuin koskaan tänä vuonna."] * 4)
+
+
+@pytest.mark.parametrize(
+    ("html", "kept"),
+    [
+        (f'<header>Daily</header><div class="content-sidebar-wrap"><p>{GOOD}</div>', [GOOD]),
+        (f'<header>Daily</header><div class="sidebar"><h2>Rice</h2>{GOOD}</div>', ["Rice", GOOD]),
+        (f'<nav>{LINKS}</nav><article class="post comments-open"><p>{GOOD}</article>', [GOOD]),
+        (f'<article class="sponsored"><h1>Rice</h1><p>{GOOD}</article>', ["Rice", GOOD]),
+        (f"<main><h1>Rice</h1><form><p>{GOOD}</form></main>", ["Rice", GOOD]),
+        (
+            f'<article><p>{GOOD}<section id="related-work"><h2 id="social-security">Aid</h2>'
+            f"<p>{MEDIUM}</section></article>",
+            [GOOD, "Aid", MEDIUM],
+        ),
+        (
+            f'<h1>Ships</h1><p>{GOOD}<section id="navigation"><h2>Navigation</h2>{GOOD}</section>',
+            ["Ships", GOOD, "Navigation", GOOD],
+        ),
+        (f"<article><p>{SAID} today.</article>", ["The minister said that prices fell today."]),
+        (page(LINKS, "<h1>Рис</h1>", RUSSIAN, LINKS), ["Рис", RUSSIAN]),
+        (page(LINKS, FINNISH, "Lyhyt.", FINNISH), [FINNISH, "Lyhyt.", FINNISH]),
+        (f"<article><p>{LINKS}<p>{MEDIUM}<p>So it is.<p>{LINKS}</article>", [MEDIUM, "So it is."]),
+        (
+            f"<article><p><a href>Source</a><p>{MEDIUM}<p><a href>Table <b>2</b></a></article>",
+            ["Source", MEDIUM, "Table 2"],
+        ),
+    ],
+)
+def test_prose_stays_whatever_the_markup_suggests_while_adverts_and_comments_go(html, kept):
+    longest = max(kept, key=len)
+    others = f'<div class="adSlot-2">{longest}</div><ol class="comment-list"><li>{longest * 9}</ol>'
+    assert main_text(html) == main_text(html + others) == "\n\n".join(kept)
+
+
+def by_both_passes(blocks: list[str]) -> list[str]:
+    """The two passes spelled out, for English blocks without markup."""
+
+    def first_pass(block: str) -> str:
+        words = block.lower().split()
+        stops = sum(word in STOP_WORDS for word in words) / len(words)
+        if block == LINKS or len(block) >= 70 and stops < 0.15:
+            return "b"
+        return "s" if len(block) < 70 else "g" if len(block) >= 200 and stops >= 0.22 else "n"
+
+    def stays(label: str, before: str, after: str) -> bool:
+        decided = before.rstrip("sn")[-1] + after.lstrip("sn")[0]
+        beside = before.rstrip("s")[-1] + after.lstrip("s")[0]
+        if label in "gb":
+            return label == "g"
+        return "g" in decided and (label == "n" or "b" not in beside)
+
+    labels = "b" + "".join(map(first_pass, blocks)) + "b"
+    labels = labels if "g" in labels else labels.replace("n", "g")
+    places = enumerate(blocks, 1)
+    return [block for at, block in places if stays(labels[at], labels[:at], labels[at + 1 :])]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([GOOD, MEDIUM, KEYWORDS, LINKS, "Short."])))
+def test_both_passes_equal_their_plain_version(blocks):
+    assert main_text(page(*blocks)) == "\n\n".join(by_both_passes(blocks))
 
 
 def test_references_are_decoded_and_white_space_is_collapsed():
