@@ -2,8 +2,9 @@
 
 Every document is measured once. The measures are summarised per language and source in quantile
 sketches with logarithmic buckets (Masson et al., "DDSketch", 2019). A sketch is a table of counts,
-so sketches merge by addition: across tasks, across days, and from small sources into their
-language. Fences around the quartiles are then joined back to the documents.
+so sketches merge by addition: across tasks, across days, and from sources into their language.
+Each group's fences around its quartiles are blended with its language's, and then joined back to
+the documents.
 """
 
 import math
@@ -46,14 +47,16 @@ class Signal:
 class QualityRules:
     """The base rule, the adaptive signals, and how far outside the quartiles their fences lie.
 
-    A language and source with fewer than `min_documents` takes the fences of its whole language,
-    and failing that those of the corpus.
+    Every language and source has fences of its own. They are averaged with those of its language,
+    with equal weights at `prior_documents`. The group's weight is the square of its size, because
+    among a handful of documents a single piece of junk is a quartile. A language leans on the whole
+    corpus in the same way.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     spreads: float = 4.0
-    min_documents: int = 200
+    prior_documents: int = 20
     signals: tuple[Signal, ...] = (
         Signal("word_length", "word_chars", "n_words", 0.4, two_sided=True),
         Signal("symbols", "n_symbols", "word_chars", 0.01),
@@ -183,26 +186,39 @@ def _quartiles(sketches: DataFrame) -> DataFrame:
 def adaptive_thresholds(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per `group`, its `fences`: a map from each signal to its `low` and `high` threshold.
 
-    The map `usual` holds each signal's upper quartile.
+    The map `usual` holds each signal's upper quartile. All three are blends of the group's own
+    value, its language's and the corpus's.
     """
     scopes = F.explode(F.array(*(F.slice("group", 1, length) for length in (2, 1, 0))))
     least = F.create_map(*(F.lit(x) for one in rules.signals for x in (one.name, one.least_spread)))
     spread = F.col("q3") - F.col("q1")
     reach = rules.spreads * F.when(spread > 0, spread).otherwise(least[F.col("signal")])
-    fence = F.struct((F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high"))
+    by_scope = _quartiles(sketches.withColumn("scope", scopes)).withColumns(
+        {"low": F.col("q1") - reach, "high": F.col("q3") + reach}
+    )
+
+    def at(depth: int, name: str) -> Column:
+        return F.max(F.when(F.size("scope") == depth, F.col(name)))
+
+    def blend(name: str) -> Column:
+        value = at(0, name)
+        for depth in (1, 2):
+            weight = at(depth, "documents") ** 2
+            value += (at(depth, name) - value) * weight / (weight + rules.prior_documents**2)
+        return value.alias(name)
+
     maps = (
         F.map_from_entries(F.collect_list(F.struct("signal", value))).alias(name)
-        for name, value in (("fences", fence), ("usual", "q3"))
+        for name, value in (("fences", F.struct("low", "high")), ("usual", "q3"))
     )
-    by_scope = (
-        _quartiles(sketches.withColumn("scope", scopes))
-        .filter((F.col("documents") >= rules.min_documents) | (F.size("scope") == 0))
-        .groupBy("scope")
+    chains = sketches.select("group").distinct().withColumn("scope", scopes)
+    return (
+        skew_join(chains, by_scope, ["scope"])
+        .groupBy("group", "signal")
+        .agg(*map(blend, ("low", "high", "q3")))
+        .groupBy("group")
         .agg(*maps)
     )
-    choices = sketches.select("group").distinct().withColumn("scope", scopes)
-    narrowest = (F.max_by(name, F.size("scope")).alias(name) for name in ("fences", "usual"))
-    return skew_join(choices, by_scope, ["scope"]).groupBy("group").agg(*narrowest)
 
 
 def apply_thresholds(

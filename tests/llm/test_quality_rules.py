@@ -1,8 +1,10 @@
 """Quality rules: measures against brute force, and thresholds that follow each group."""
 
+import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -56,7 +58,7 @@ def test_fences_follow_the_source_and_small_sources_follow_their_language(spark)
     rows += [(0, coded(seed), lang, "code") for seed in range(12) for lang in ("en", None)]
     probes = [("en", "news"), ("en", "code"), ("en", "tiny"), (None, None), ("rare", "code")]
     rows += [(number, coded(0), *group) for number, group in enumerate(probes, 1)]
-    kept = rules.keep_by_rules(frame(spark, LAYOUT, rows), rules.QualityRules(min_documents=10))
+    kept = rules.keep_by_rules(frame(spark, LAYOUT, rows), rules.QualityRules(prior_documents=10))
     assert_rows(kept.groupBy("doc_id").count(), [(0, 124), (2, 1), (4, 1)])
 
 
@@ -81,6 +83,46 @@ def test_sketches_merge_and_know_their_quartiles(spark):
     assert tuple(merged.fences["word_length"]) == pytest.approx(tuple(exact), rel=0.015)
 
 
+def test_verdicts_equal_brute_force_and_every_group_has_its_own_fences(spark):
+    chance, strict = random.Random(4), rules.QualityRules(spreads=1.0)
+    sizes = {("en", "a"): 150, ("en", "b"): 21, ("en", "c"): 19, ("de", "a"): 6, (None, None): 1}
+    rows = []
+    for shift, (group, size) in enumerate(sizes.items()):
+        for _ in range(size):
+            text = prose(len(rows), 80).replace(" ", "x" * shift + " ")
+            rows.append((len(rows), text.replace(" ", " #", chance.choice([0] * 9 + [30])), *group))
+
+    def values(text: str) -> tuple[float, float, float]:
+        words, chars, symbols = measured(text)[:3]
+        return chars / words, symbols / chars, chars
+
+    def fences(group: tuple, signal: int) -> np.ndarray:
+        own = sorted(values(row[1])[signal] for row in rows if row[2:][: len(group)] == group)
+        q1, q3 = (
+            (1.02 ** round(math.log(1 + 1000 * own[math.ceil(share * len(own)) - 1], 1.02)) - 1)
+            / 1000
+            for share in (0.25, 0.75)
+        )
+        reach = q3 - q1 or strict.signals[signal].least_spread
+        found = np.array([q1 - reach, q3 + reach, q3])
+        if not group:
+            return found
+        return np.average([found, fences(group[:-1], signal)], 0, [len(own) ** 2, 20**2])
+
+    by_group = {group: (fences(group, 0), fences(group, 1)) for group in sizes}
+
+    def kept(text: str, *group: str) -> bool:
+        (length, symbols, chars), ((low, high, _), (_, most, usual)) = values(text), by_group[group]
+        return bool(low <= length <= high and symbols <= most + math.sqrt(usual / chars))
+
+    expected = [(row[0], kept(*row[1:])) for row in rows]
+    assert 0.5 < np.mean([verdict for _, verdict in expected]) < 0.95
+    assert len({length[1] for length, _ in by_group.values()}) == len(sizes)
+    two_signals = replace(strict, signals=strict.signals[:2])
+    judged = rules.judge_documents(frame(spark, LAYOUT, rows), two_signals)
+    assert_rows(judged.select("doc_id", "kept"), expected)
+
+
 def test_junk_goes_and_well_formed_documents_stay(spark, sample_folder):
     labels = spark.read.parquet(f"{sample_folder}/labels.parquet")
     judged = queries.quality_rules(spark, sample_folder).filter("n_words >= 20")
