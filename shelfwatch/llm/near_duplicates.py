@@ -28,6 +28,7 @@ from shelfwatch.sources.storage import scratch_table
 _TILE = ["pivot", "low", "high"]
 _SCREENED = "pivot long, low long, high long, node long, label long, place long, partners binary"
 _LINKS = "label long, root long"
+_BLOCK_ROWS = 256
 # A text with more shingles than this takes several rows' room in a block.
 _SHINGLES_PER_ROW = 2000
 # Beyond so many blocks, counting a neighbourhood's shingles costs less than pairing its blocks.
@@ -246,7 +247,7 @@ def _classify(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataF
 
 
 def near_duplicate_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 256
+    docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = _BLOCK_ROWS
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id reachable) and `kept`.
 
@@ -259,14 +260,53 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 256
+    docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = _BLOCK_ROWS
 ) -> DataFrame:
-    """The rows that `near_duplicate_classes` keeps, with all their columns."""
+    """The rows that `near_duplicate_classes` keeps, with all their columns.
+
+    Of rows with the same id and text, the one stays whose other columns come first as text.
+    """
     by_key = _classify(docs, similarity, block_rows).groupBy("key")
     verdicts = by_key.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     affected = scratch_table(verdicts.filter("NOT kept OR rows > 1"), "duplicates")
     name = spare_name(docs, "verdict")
     if not affected.filter("kept").isEmpty():
-        docs = docs.withColumn(name, row_key()).dropDuplicates([name]).drop(name)
+        rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+        first = F.min_by("row", F.col("row").cast("string")).alias("row")
+        docs = rows.groupBy("key").agg(first).select("row.*")
     judged = attach(docs, row_key(), affected.select("key", "kept"), name)
     return judged.filter(F.coalesce(F.col(name), F.lit(True))).drop(name)
+
+
+def remains_of_copies(
+    docs: DataFrame, originals: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
+    """The `row_key`, as `key`, of each text of `docs` that is what is left of a near copy.
+
+    Dropping shared lines from a near copy leaves scraps that no longer resemble anything. So the
+    classes are those of the `originals`, and of each the first member in `docs` is spared. A text
+    descends from the one original of its id if it has no line that the original lacks. Texts that
+    have no such original, as with a null or ambiguous id, are never named.
+    """
+    lines = F.transform(F.split(text_of(), "\n"), lambda line: F.xxhash64(line))
+    classes = scratch_table(_classify(originals, similarity, _BLOCK_ROWS), "classes")
+    shared = classes.filter("NOT kept").select("component_id").distinct()
+    by_id = classes.groupBy("key.doc_id").agg(
+        F.min("component_id").alias("component_id"), (F.min("key") == F.max("key")).alias("clear")
+    )
+    members = skew_join(by_id.filter("clear"), shared, ["component_id"], "semi")
+    before = originals.select("doc_id", lines.alias("before")).join(members, "doc_id")
+    now = docs.select("doc_id", row_key().alias("key"), lines.alias("now"))
+    paired = skew_join(now, before.dropDuplicates(["doc_id"]), ["doc_id"])
+    heirs = paired.filter(F.size(F.array_except("now", "before")) == 0)
+    heirs = scratch_table(heirs.select("key", "component_id"), "heirs")
+    firsts = heirs.groupBy("component_id").agg(F.min("key").alias("first"))
+    later = matching(heirs, firsts).filter("key != first")
+    return scratch_table(later.select("key").distinct(), "remains")
+
+
+def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose `row_key` is not among the distinct `keys`."""
+    name = spare_name(docs, "verdict")
+    marked = attach(docs, row_key(), keys.select("key", F.lit(True)), name)
+    return marked.filter(F.isnull(name)).drop(name)
