@@ -3,6 +3,9 @@
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus
 tables. Its result is written as Parquet and read again by the next, so a lost executor never costs
 more than part of one stage. All stages but the last return the columns of the documents.
+
+Every stage reads long texts whole and gives no rows for no rows. Further columns may have any
+name: the last stage ignores them, and the others pass them on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +15,7 @@ from shelfwatch.llm.corpus import CLEAN, Corpus
 from shelfwatch.llm.decontamination import drop_contaminated
 from shelfwatch.llm.frames import spare_name
 from shelfwatch.llm.line_templates import drop_recurring_lines
-from shelfwatch.llm.near_duplicates import drop_near_duplicates
+from shelfwatch.llm.near_duplicates import drop_near_duplicates, remains_of_copies, without_keys
 from shelfwatch.llm.packing import pack_documents
 from shelfwatch.llm.quality_classifier import fit_grade_model, keep_by_grade
 from shelfwatch.sources.storage import scratch_table
@@ -46,9 +49,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked by 80% or more of their 5-word shingles.
 
-    Null ids count last, a repeated row stays once, and texts without words are no one's copies.
+    Texts are compared as they are, and also as the folder's documents have them, because a near
+    copy that has lost its shared lines would otherwise stay as scraps. Null ids count last, a
+    repeated row stays once, and null or wordless texts are no one's copies.
     """
-    return drop_near_duplicates(docs)
+    remains = remains_of_copies(docs, Corpus(spark, sf_dir).documents)
+    return without_keys(drop_near_duplicates(docs), remains)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
