@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shelfwatch.sources.storage import scratch_table
 from tests.builders import frame
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 from tests.llm.documents import CLASHING, LAYOUT, ODD_ROWS, assert_carried, corpus, prose
 
 FOOTER = prose(1, 8)
+ARTICLE = [prose(seed, 40) for seed in range(400, 412)]
 PLANTED = {
     300: prose(300).replace(" ", "$$$ "),
     301: f"{prose(301)} rotten",
@@ -18,6 +19,8 @@ PLANTED = {
     305: prose(305, 200),
     306: f"{prose(305, 200)} ka",
     307: f"{prose(307)} {prose(2, 12)}",
+    308: "\n".join(ARTICLE),
+    309: "\n".join(f"{line} ka" if at % 4 == 1 else line for at, line in enumerate(ARTICLE)),
 }
 
 
@@ -54,7 +57,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, folder):
     assert removed == {
         "quality_classifier": [1, 2, 3, 300, 301],
         "line_dedup": [304],
-        "near_dedup": [306, 4, 5],
+        "near_dedup": [306, 309, 4, 5],
         "decontamination": [307],
     }
     assert_carried(docs)
@@ -74,6 +77,32 @@ def test_a_passage_that_just_two_different_documents_share_stays_once(spark):
     assert rows_of(cleaned.select("doc_id", "text")) == [(0, texts[0]), (1, prose(2, 200))]
 
 
+def test_no_scrap_of_a_near_copy_is_packed(spark, folder):
+    packed = corpus_pipeline.run(spark, folder).filter("doc_id >= 300 AND start = 0")
+    assert_rows(packed.select("doc_id"), zip([302, 303, 305, 308]))
+
+
+def test_a_text_is_only_a_scrap_of_the_original_that_it_comes_from(spark, folder):
+    rows = [(306, PLANTED[306]), (308, PLANTED[308]), (309, prose(309))]
+    kept = corpus_pipeline.near_dedup(spark, frame(spark, LAYOUT, rows), folder)
+    assert_rows(kept.select("doc_id", "text"), rows)
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "decontamination"])
+def test_a_later_stage_takes_odd_rows_directly(spark, folder, odd_docs, name):
+    copies = (4, 5, 7) if name == "near_dedup" else ()
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, folder)
+    expected = [row[:2] for at, row in enumerate(ODD_ROWS) if at not in copies]
+    assert_rows(result.select("doc_id", "text"), expected)
+    assert_carried(result)
+
+
+def test_packing_takes_odd_rows_directly(spark, folder, odd_docs):
+    firsts = corpus_pipeline.packing(spark, odd_docs, folder).filter("start = 0")
+    expected = [(row[0], not (row[1] or "").strip()) for row in ODD_ROWS]
+    assert_rows(firsts.selectExpr("doc_id", "doc_tokens = 1"), expected)
+
+
 def test_no_documents_give_no_pieces(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table = spark.read.parquet(f"{folder}/{name}.parquet")
