@@ -185,7 +185,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
 
     A null text has no words, on either side, and long ones are scanned whole. An item without an id
     hits but is not listed, and a repeated id is listed once. Every row stays, repeated or not, and
-    an empty benchmark hits nothing.
+    an empty benchmark hits nothing. Columns of the added names are replaced; no rows give no rows.
     """
     name = spare_name(docs, "earlier_findings")
     return add_fields(*_scanned(docs, benchmark, name)).drop(name)

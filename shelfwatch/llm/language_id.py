@@ -111,7 +111,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     Only the text counts, and all of it. One that is null or has no letter is `und` with score 0, as
     is every text if no language was learned. Of equally near languages, the first by name wins.
-    Every row stays, repeated or not.
+    Every row stays, repeated or not. Columns of the added names are replaced; no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 

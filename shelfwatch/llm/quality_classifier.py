@@ -168,6 +168,7 @@ def grade_documents(
     A document is kept if that probability is `min_probability` or more. A text that is null or has
     no word gets the lowest grade, long ones are read whole, and every row stays, repeated or not.
     A model that saw one grade gives it to all; one that saw none gives nulls and keeps everything.
+    Columns of the added names are replaced, and no rows give no rows.
     """
     return add_fields(docs, _verdict(docs.sparkSession, model, min_grade, min_probability))
 

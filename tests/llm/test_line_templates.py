@@ -90,6 +90,30 @@ def test_lines_of_few_words_equal_brute_force(spark, monkeypatch, min_documents,
     assert_rows(cleaned.select("doc_id", F.size("dropped_lines")), enumerate(dropped))
 
 
+@pytest.mark.parametrize("tile_rows", [256, 3])
+def test_sparing_the_first_holder_equals_brute_force(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(line_templates, "_TILE_ROWS", tile_rows)
+    monkeypatch.setattr(line_templates, "_FIRST_ROWS", tile_rows)
+    chance = random.Random(2)
+
+    def line() -> str:
+        return " ".join(chance.choices("abcd1", [9, 2, 1, 1, 1], k=chance.randrange(16)))
+
+    texts = ["\n".join(line() for _ in range(5)) for _ in range(150)] * 2
+    chance.shuffle(texts)
+
+    def cleaned(text: str) -> str:
+        earlier = [masked(line) for one in texts[: texts.index(text)] for line in one.split("\n")]
+        return "\n".join(
+            line
+            for line in text.split("\n")
+            if not any(share_a_template(masked(line), other) for other in earlier)
+        )
+
+    result = drop_recurring_lines(corpus(spark, texts).repartition(5))
+    assert_rows(result.select("doc_id", "text"), enumerate(map(cleaned, texts)))
+
+
 def test_a_leaf_that_every_document_reaches_is_counted_whole(spark):
     text = F.concat(F.lit("Sent from my phone by "), F.translate("id", "0123456789", "abcdefghij"))
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))

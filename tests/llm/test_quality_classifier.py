@@ -1,6 +1,9 @@
 """Ordinal regression on known weights, and grading on held-out documents."""
 
+import math
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +28,23 @@ def test_the_fit_recovers_weights_and_ordered_thresholds():
     assert np.concatenate(fitted) == pytest.approx(np.append(weights, thresholds), abs=0.08)
 
 
+def test_the_fit_is_the_optimum_of_the_plainly_written_likelihood():
+    chance = np.random.default_rng(2)
+    values = chance.normal(size=(200, 4))
+    ranks = np.searchsorted([-1, 1], values @ [2, -1, 0, 0] + chance.logistic(size=200))
+
+    def loss(point: np.ndarray) -> float:
+        total = 3 * np.abs(point[:4]).sum()
+        for row, rank in zip(values, ranks):
+            above = [1, *(1 / (1 + math.exp(edge - row @ point[:4])) for edge in point[4:]), 0]
+            total -= math.log(above[rank] - above[rank + 1])
+        return total
+
+    rows = SparseRows(np.tile(range(4), 200), values.ravel(), np.arange(0, 801, 4))
+    best = np.concatenate(fit_cumulative_link(rows, ranks, 4, penalty=3.0))
+    assert all(loss(best + step) > loss(best) for step in (*np.eye(6) / 50, *-np.eye(6) / 50))
+
+
 @pytest.mark.parametrize(("max_rows", "missed"), [(20_000, 0.02), (600, 0.1)])
 def test_held_out_junk_and_abuse_go_and_clean_documents_stay(spark, data_folder, max_rows, missed):
     sample = Corpus(spark, str(data_folder / "sf0.1"))
@@ -56,6 +76,21 @@ def rated(spark):
     return corpus(spark, texts), frame(spark, RATINGS, ((n, 1 if n % 2 else 5) for n in range(100)))
 
 
+def test_grades_equal_the_model_applied_by_hand(rated):
+    docs, ratings = rated
+    model = fit_grade_model(docs, ratings.withColumn("grade", F.expr("grade + int(doc_id > 80)")))
+    weights = dict(zip(model.columns, model.weights))
+
+    def graded(text: str) -> tuple:
+        row = quality_classifier.text_features(pa.array([text]))
+        score = sum(weights.get(at, 0) * value for at, value in zip(row.columns, row.values))
+        above = [1, *(1 / (1 + math.exp(edge - score)) for edge in model.thresholds), 0]
+        return text, float(-np.diff(above) @ [1, 2, 5, 6]), above[2], above[2] >= 0.5
+
+    result = grade_documents(docs, model, min_grade=5).drop("doc_id", "lang", "source")
+    assert_rows(result, (graded(text) for (text,) in rows_of(docs.select("text"))))
+
+
 def test_the_sample_keeps_both_bounds_and_ignores_partitioning(rated):
     docs, ratings = rated
     sample = quality_classifier._training_sample(docs, ratings.union(ratings), 30, 10**6)

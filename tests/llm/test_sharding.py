@@ -39,6 +39,29 @@ def test_shard_and_slot_are_computable_and_files_are_in_slot_order(spark, tmp_pa
         assert stored == list(3 * FeistelPermutation(1000, 5).numbers(np.arange(shard, 1000, 3)))
 
 
+def shuffled(number: int, size: int, seed: int) -> int:
+    """Eight Feistel steps over SplitMix64's finaliser, in plain integers, until the result fits."""
+
+    def scrambled(value: int) -> int:
+        value %= 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    half = next(2**bits for bits in range(33) if 4**bits >= size)
+    left, right = divmod(number, half)
+    for step in range(1, 9):
+        left, right = right, left ^ scrambled(right + scrambled(scrambled(seed) + step)) % half
+    number = right * half + left
+    return number if number < size else shuffled(number, size, seed)
+
+
+def test_shards_equal_the_plain_version(spark):
+    docs = spark.range(300).selectExpr("id * id - 50 AS doc_id").repartition(4)
+    expected = [(at * at - 50, *divmod(shuffled(at, 300, 9), 16)) for at in range(300)]
+    assert_rows(assign_shards(docs, 16, seed=9).select("doc_id", "slot", "shard"), expected)
+
+
 def test_the_sample_fills_sixteen_even_shards(spark, odd_sample_folder):
     placed = queries.sharding(spark, odd_sample_folder).toPandas()
     texts = pq.read_table(f"{odd_sample_folder}/documents.parquet")["text"].to_pylist()

@@ -1,6 +1,7 @@
 """Encoding, packing and token files: all give back exactly the ids of whole texts."""
 
 import json
+import math
 import random
 import zlib
 from collections import defaultdict
@@ -80,6 +81,54 @@ def test_the_fullest_window_makes_way_and_leftovers_are_merged(spark, words):
     )
 
 
+def packed_by_hand(lengths: list[int], how: Packing) -> list[list[tuple]]:
+    """Best fit over plain lists of (doc_id, start, length), the window changed last at the end."""
+
+    def room(window: list) -> int:
+        return how.capacity - sum(length for _, _, length in window)
+
+    def put(piece: tuple, window: list) -> tuple:
+        doc_id, start, length = piece
+        taken = min(length, room(window))
+        windows[:] = [other for other in windows if other is not window]
+        window.append((doc_id, start, taken))
+        (windows if room(window) else done).append(window)
+        return doc_id, start + taken, length - taken
+
+    def fitting(piece: tuple) -> list | None:
+        return min((one for one in windows if room(one) >= piece[2]), key=room, default=None)
+
+    windows, done = [], []
+    for doc_id, length in enumerate(lengths):
+        for start in range(0, length, how.capacity):
+            piece = doc_id, start, min(how.capacity, length - start)
+            if not fitting(piece) and len(windows) == how.open_windows and piece[2] < how.capacity:
+                if room(fullest := min(windows, key=room)) > how.max_padding:
+                    piece = put(piece, fullest)
+                else:
+                    done.append(windows.pop(windows.index(fullest)))
+            put(piece, fitting(piece) or [])
+
+    left = [piece for window in sorted(windows, key=room) for piece in window]
+    needed = math.ceil(sum(length for _, _, length in left) / (how.capacity - how.max_padding))
+    windows, allowed = [], len(done) + needed
+    for piece in sorted(left, key=lambda piece: -piece[2]):
+        while piece[2]:
+            may_open = len(windows) + len(done) < allowed
+            piece = put(piece, fitting(piece) or ([] if may_open else max(windows[::-1], key=room)))
+    return done + windows
+
+
+@pytest.mark.parametrize("how", [Packing(32, 3, 2), Packing(50, 12, 0)])
+def test_placement_equals_the_plain_version(spark, words, how):
+    lengths = random.Random(1).choices(range(1, 90), k=300)
+    pieces = pack_documents(of_lengths(spark, lengths), words, how).orderBy("offset").collect()
+    sequences = defaultdict(list)
+    for piece in pieces:
+        sequences[piece.sequence_id].append((piece.doc_id, piece.start, piece.length))
+    assert sorted(sequences.values()) == sorted(packed_by_hand(lengths, how))
+
+
 def test_lengths_that_never_fit_together_still_leave_little_padding(spark, words):
     packing = Packing(capacity=64, open_windows=4, max_padding=2, merge_partitions=2)
     docs = of_lengths(spark, [33] * 600).repartition(4)
