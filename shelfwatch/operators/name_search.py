@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import names
 from shelfwatch.operators.batches import with_computed
 from shelfwatch.operators.skew import skew_join, split_crowded, spread, tiled_join
-from shelfwatch.sources.storage import checkpoint
+from shelfwatch.sources.storage import checkpoint, checkpoint_counted
 
 # The widest bucket is a prefix of so many hashes, and each narrower one takes so many times more.
 _FIRST_DEPTH, _DEPTH_GROWTH = 4, 1.5
@@ -27,28 +27,27 @@ def _scoring_above(pairs: DataFrame, above: int) -> DataFrame:
 
 
 def _sharing_rare_trigrams(
-    probes: DataFrame, others: DataFrame, keys: Sequence[str], above: int
+    probes: DataFrame, others: DataFrame, keys: Sequence[str], sure_hits: Column
 ) -> DataFrame:
-    """The pairs of a block in which over `above` percent of the probe's trigrams may be hits.
+    """The pairs of a block in which the probe's `needed` number of trigrams may be hits.
 
-    Such a pair can afford only so many misses. Looking up a few more than that of the probe's
-    rarest trigrams must therefore find those few, and the common ones are never joined.
+    Such a pair can afford only so many misses. Looking up `sure_hits` more than that of the probe's
+    rarest trigrams must therefore find that many, and the common ones are never joined.
     """
-    (own,), (other,) = (side.drop(*keys).columns for side in (probes, others))
+    (own,), (other,) = (side.drop(*keys, "needed").columns for side in (probes, others))
     by_gram = [*keys, "gram"]
     postings = others.withColumn("gram", F.explode(F.array_distinct(names.trigrams(other))))
     grams = probes.withColumn("gram", F.explode(names.trigrams(own)))
     rarity = F.row_number().over(Window.partitionBy(*keys, own).orderBy("count", "gram"))
-    needed = F.floor(names.trigram_count(own) * above / 100) + 1
-    misses, sure_hits = names.trigram_count(own) - needed, F.ceil(needed / 4)
+    misses = names.trigram_count(own) - F.col("needed")
     rarest = (
         skew_join(grams, postings.groupBy(*by_gram).count(), by_gram, "left")
         .withColumn("rarity", rarity)
         .filter(F.col("rarity") <= misses + sure_hits)
     )
-    met = tiled_join(rarest.select(*by_gram, own), postings, by_gram)
-    hits = met.groupBy(*keys, "title", "product").count()
-    return hits.filter(F.col("count") >= sure_hits).drop("count")
+    met = tiled_join(rarest.select(*by_gram, own, "needed"), postings, by_gram)
+    hits = met.groupBy(*keys, "title", "product", "needed").count()
+    return hits.filter(F.col("count") >= sure_hits).drop("count", "needed")
 
 
 def matches_within_blocks(
@@ -60,13 +59,17 @@ def matches_within_blocks(
     blocks an exact prefix filter picks the pairs: a score is at most the mean of both names' hit
     rates, so one of the two rates must exceed the threshold.
     """
+
+    def found_by(probes: DataFrame, name: str, others: DataFrame) -> DataFrame:
+        probes = probes.withColumn("needed", F.floor(names.trigram_count(name) * above / 100) + 1)
+        return _sharing_rare_trigrams(probes, others, keys, F.ceil(F.col("needed") / 4))
+
     titles = titles.select(*keys, "title").distinct()
     few, many = split_crowded(products.select(*keys, "product").distinct(), keys, small_block)
     pairs = skew_join(titles, few, keys)
     if many is not None:
         titles = skew_join(titles, many.select(*keys).distinct(), keys, "semi")
-        one_way = _sharing_rare_trigrams(titles, many, keys, above)
-        other_way = _sharing_rare_trigrams(many, titles, keys, above)
+        one_way, other_way = found_by(titles, "title", many), found_by(many, "product", titles)
         pairs = pairs.unionByName(one_way.union(other_way).distinct())
     return _scoring_above(pairs, above)
 
@@ -90,16 +93,32 @@ def _buckets(essences: DataFrame, name: str, trees: int) -> DataFrame:
     return sketches.select(name, "tree", F.posexplode(buckets).alias("level", "bucket"))
 
 
+def _may_beat(titles: DataFrame, products: DataFrame) -> DataFrame:
+    """Each `title` with every `product` of its `bucket` that may score above its `best`.
+
+    A product's hits exceed the title's by no more than its repeated trigrams, and never exceed the
+    longer name's trigrams. Either fact tells how many hits the title needs.
+    """
+    spare = names.trigram_count("product") - F.size(F.array_distinct(names.trigrams("product")))
+    repeats = products.groupBy("bucket").agg(F.max(spare).alias("repeats"))
+    length, goal = names.trigram_count("title").cast("long"), F.col("best") + 1
+    hundredths = F.greatest(goal * length - 50 * F.col("repeats"), (2 * goal - 100) * length)
+    needed = F.greatest(F.floor(hundredths / 100) + 1, F.lit(1)).alias("needed")
+    probes = skew_join(titles, repeats, ["bucket"]).select("bucket", "title", needed)
+    return _sharing_rare_trigrams(probes, products, ["bucket"], F.least("needed", F.lit(3)))
+
+
 def likely_pairs(
-    titles: DataFrame, products: DataFrame, trees: int = 20, small_bucket: int = 8
+    titles: DataFrame, products: DataFrame, above: int = 80, trees: int = 20, small_bucket: int = 8
 ) -> DataFrame:
     """Pairs of `title` and `product` that very likely include each title's most similar product.
 
     This is an LSH forest (Bawa et al., 2005) over min-hash sketches. A bucket with more than
     `small_bucket` products is split by longer prefixes until the trigrams that tell its names apart
     are reached. A title meets all products of the small bucket that it ends in. Of each crowded one
-    on the way it meets the shortest names, which score best on what the crowd has in common. The
-    work per title thus has a bound that does not depend on the catalog.
+    on the way it meets the shortest names, which score best on what the crowd has in common. If
+    it ends in a crowd, an exact prefix filter adds all the other names there that may score `above`
+    and better than any that it has met.
     """
     titles, products = (
         checkpoint(side.select(name).filter(F.length(name) >= 3).distinct())
@@ -121,12 +140,34 @@ def likely_pairs(
         .withColumn("place", place)
         .filter(F.col("place") <= small_bucket)
     )
-    targets = leaves.select("bucket", "product").union(shortest.select("bucket", "product"))
-    met = skew_join(_buckets(titles, "title", trees), targets.hint("shuffle_hash"), ["bucket"])
+    targets = leaves.selectExpr("bucket", "product", "false AS crowded")
+    targets = targets.union(shortest.selectExpr("bucket", "product", "true")).hint("shuffle_hash")
+    visits = checkpoint(
+        skew_join(_buckets(titles, "title", trees), targets, ["bucket"])
+        .groupBy("title")
+        .agg(
+            F.collect_set("product").alias("met"),
+            F.collect_set(F.struct("tree", "level", "bucket", "crowded")).alias("steps"),
+        )
+    )
     equal = titles.join(products, F.col("title") == F.col("product"))
-    return met.select("title", "product").union(equal).distinct()
+    pairs = visits.select("title", F.explode("met").alias("product")).union(equal)
+    stranded, count = checkpoint_counted(
+        visits.select("title", F.inline("steps"))
+        .groupBy("title", "tree")
+        .agg(F.max_by(F.when(F.col("crowded"), F.col("bucket")), "level").alias("bucket"))
+        .dropna()
+    )
+    if count:
+        scored = _scoring_above(pairs.join(stranded, "title", "semi"), above)
+        bests = scored.groupBy("title").agg(F.max("similarity").alias("best"))
+        reached = stranded.select("bucket").distinct().hint("shuffle_hash")
+        members = checkpoint(skew_join(paths, reached, ["bucket"], "semi").drop("tree", "level"))
+        rivals = _may_beat(stranded.join(bests, "title", "left").fillna({"best": above}), members)
+        pairs = pairs.union(rivals.select("title", "product"))
+    return pairs.distinct()
 
 
 def likely_closest_matches(titles: DataFrame, products: DataFrame, above: int) -> DataFrame:
     """The `likely_pairs` that score above a high threshold, with their exact `similarity`."""
-    return _scoring_above(likely_pairs(titles, products), above)
+    return _scoring_above(likely_pairs(titles, products, above), above)
