@@ -1,5 +1,6 @@
 """Calendar helpers. A day is always a UTC day, whatever the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -21,12 +22,22 @@ def utc_midnight(day: ColumnOrName) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)
 
 
+def start_of(day: date) -> datetime:
+    """`utc_midnight` for a date that is known on the driver."""
+    return datetime.combine(day, time.min, UTC)
+
+
 def falls_on(timestamp: ColumnOrName, day: date) -> Column:
     """Whether a timestamp lies on `day`, as a range that a Parquet scan can skip by."""
-    start = datetime.combine(day, time.min, UTC)
+    start = start_of(day)
     return (column(timestamp) >= start) & (column(timestamp) < start + timedelta(days=1))
 
 
+def is_among(timestamp: ColumnOrName, micros: Iterable[int]) -> Column:
+    """Whether a timestamp is one of a few `unix_micros`, in a form that a scan can skip by."""
+    return column(timestamp).isin([F.timestamp_micros(F.lit(moment)) for moment in micros])
+
+
 def week_start(day: ColumnOrName) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")

@@ -9,26 +9,24 @@ from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.responses import CATEGORY_PAGE, FACETS, TREE, distinct_responses, unusable
 from shelfwatch.sources.schemas import CATEGORY_LISTINGS
-from shelfwatch.sources.sinks import by_day
+from shelfwatch.sources.sinks import by_day, replace_days
 from shelfwatch.sources.storage import checkpoint, stage
 from shelfwatch.sources.tables import Inputs, Place
 
 TABLE = "category_listings"
 
 
-def run_assortment(
-    spark: SparkSession,
-    input_folder: Place,
-    output_folder: Place,
-    as_of: date | None = None,
-    rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """Load the runs of one day, or all runs, and return the whole written table.
+def assortment_outputs(spark: SparkSession, folder: Place, as_of: date | None) -> Outputs:
+    """The outputs of a day's load, which is one however often it is run, or of a new load."""
+    if as_of is None:
+        return Outputs(spark, folder)
+    return Outputs(spark, folder, f"assortment-{as_of}", load_days=[as_of])
 
-    Loading the same day again replaces that day's load. Loading all runs always appends.
-    """
-    inputs = Inputs(spark, input_folder)
-    outputs = Outputs(spark, output_folder, f"assortment-{as_of}" if as_of else None)
+
+def load_assortment(
+    inputs: Inputs, outputs: Outputs, as_of: date | None, rules: Rules = DEFAULT_RULES
+) -> int:
+    """One logged attempt at `run_assortment`. A load that names its days writes them anew."""
 
     def load() -> int:
         trees, facets = (
@@ -38,7 +36,24 @@ def run_assortment(
         worklist = flows.planned_pages(trees, facets, rules)
         listings, unreadable = flows.category_listings(pages, worklist)
         with outputs.rejecting(TABLE, *map(unusable, (trees, facets, pages)), unreadable):
-            return outputs.append(TABLE, listings if as_of else by_day(listings))
+            if outputs.load_days is None:
+                return outputs.append(TABLE, by_day(listings))
+            return replace_days(listings, outputs.table(TABLE), days=outputs.load_days)
+
+    return outputs.log.run_stage(TABLE, load)
 
-    outputs.log.run_stage(TABLE, load)
+
+def run_assortment(
+    spark: SparkSession,
+    input_folder: Place,
+    output_folder: Place,
+    as_of: date | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Load the runs of one day, or all runs, and return the whole written table.
+
+    Loading a day replaces whatever the table held for it. Loading all runs always appends.
+    """
+    outputs = assortment_outputs(spark, output_folder, as_of)
+    load_assortment(Inputs(spark, input_folder), outputs, as_of, rules)
     return outputs.read(TABLE, CATEGORY_LISTINGS)

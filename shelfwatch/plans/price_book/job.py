@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.days import falls_on, utc_day
+from shelfwatch.functions.days import falls_on, is_among, utc_day
 from shelfwatch.operators.batches import snapshot_days, stamp_run
+from shelfwatch.operators.skew import skew_join
 from shelfwatch.plans.price_book import flows
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources import sinks
@@ -16,9 +17,12 @@ from shelfwatch.sources.responses import SHOP_PAGE, SHOWCASES, distinct_response
 from shelfwatch.sources.run_log import describe
 from shelfwatch.sources.schemas import PRICE_BOOK, RUN_LOG
 from shelfwatch.sources.storage import checkpoint, stage
+from shelfwatch.sources.stored_table import stored_load
 from shelfwatch.sources.tables import Inputs, Place
 
 TABLE = "price_book"
+# What the names of the job's loads begin with, and those of the loads of a single day.
+LOAD, _DAY_LOAD = "price-book", "price-book-of-"
 
 # The further tables that the job feeds, each with the SQL condition for the rows it takes.
 FEEDS = {"shop_price_days": "true", "shop_promotion_days": "sale_price < normal_price"}
@@ -39,12 +43,43 @@ def hand_over(
         sinks.replace_days(dated.filter(condition), outputs.table(table), "date_key", days)
 
 
-def _unwritten(rows: DataFrame, outputs: Outputs, as_of: date | None) -> DataFrame:
-    """The rows that no earlier attempt has appended. The table has no partitions to replace."""
-    if not outputs.has(TABLE):
-        return rows
-    written = outputs.read(TABLE, PRICE_BOOK)
-    return rows.exceptAll(written.filter(falls_on("date", as_of)) if as_of else written)
+def price_book_outputs(spark: SparkSession, folder: Place, as_of: date | None = None) -> Outputs:
+    """The outputs of the load of one day or of all runs, which is one however often it is run."""
+    return Outputs(spark, folder, f"{_DAY_LOAD}{as_of}" if as_of else LOAD)
+
+
+def _stored_on(time: str, day: date | None) -> Column:
+    """Whether a stored row is of `day`, if given. The loads of other days are not opened."""
+    if day is None:
+        return F.lit(True)
+    load = stored_load()
+    return (~load.startswith(_DAY_LOAD) | (load == f"{_DAY_LOAD}{day}")) & falls_on(time, day)
+
+
+def _finished_shops(outputs: Outputs, as_of: date | None) -> DataFrame:
+    """Each shop and run that an earlier attempt has finished, with the last `row_count` logged."""
+    is_own = stored_load().startswith(LOAD) & _stored_on("run_at", as_of)
+    events = outputs.read("run_log", RUN_LOG, is_own).filter("status = 'finish'")
+    counts = events.groupBy(*_SHOP_RUN).agg(F.max_by("row_count", "logged_at").alias("row_count"))
+    return checkpoint(counts) if outputs.has("run_log") else counts
+
+
+def _append_missing(rows: DataFrame, due: DataFrame, outputs: Outputs, as_of: date | None) -> int:
+    """Append what the book lacks of `rows`, looking only at the shops whose finish is `due`.
+
+    The book does not name shops, so those that share a source with a due one are compared as well.
+    """
+    pending = due.filter("row_count > 0").selectExpr("run_at AS date", "stage AS source")
+    sources = checkpoint(pending.distinct())
+    runs = sources.agg(F.collect_set(F.unix_micros("date"))).first()[0]
+    if not runs:
+        return 0
+    written = outputs.read(TABLE, PRICE_BOOK, _stored_on("date", as_of) & is_among("date", runs))
+    rows = skew_join(rows, sources, sources.columns, "semi").select(*PRICE_BOOK)
+    if not written.isEmpty():
+        theirs = skew_join(written, sources, sources.columns, "semi")
+        rows = rows.exceptAll(theirs.select(*PRICE_BOOK))
+    return outputs.table(TABLE).append(rows, load_id=outputs.load_name)
 
 
 def _staged_rows(
@@ -72,42 +107,52 @@ def load_shops(
     rules: Rules = DEFAULT_RULES,
     feeds: Mapping[str, str] = FEEDS,
     waves: int = 1,
-) -> None:
-    """One attempt at `run_price_book`."""
+    anew: bool = False,
+) -> int:
+    """One attempt at `run_price_book`; returns the number of rows that it wrote."""
+    if anew and (as_of is None or waves > 1):
+        raise ValueError("only a single day can be written anew, and only in one wave")
+    book = outputs.table(TABLE)
+    book.settle()
+    outputs.log.table.settle()
     showcases = checkpoint(distinct_responses(inputs.parsed(SHOWCASES, as_of)))
     expected = flows.shop_runs(showcases, inputs.shops)
-    finishes = outputs.read("run_log", RUN_LOG).filter("status = 'finish'")
-    unfinished = expected.join(finishes, _SHOP_RUN, "anti")
+    finished = _finished_shops(outputs, as_of).filter(F.lit(not anew))
+    unfinished = expected.join(finished, _SHOP_RUN, "anti")
     wave, current = _wave_of_shop(inputs.shops, waves), 0
 
     def log(shops: DataFrame, status: str, detail: str) -> None:
         outputs.log.append(shops.withColumns({"status": F.lit(status), "detail": F.lit(detail)}))
 
-    def append_wave(rows: DataFrame, number: int) -> None:
-        # Shops of one source can have equal rows, so earlier waves are compared as well.
-        so_far = rows.filter(wave <= number).drop("shop_id")
-        sinks.append_table(_unwritten(so_far, outputs, as_of), outputs.table(TABLE))
-
-    def log_wave(rows: DataFrame, number: int) -> None:
-        written = rows.filter(wave == number).withColumnRenamed("date", "run_at")
-        outcomes = flows.shop_outcomes(expected.filter(wave == number), showcases, written)
-        outputs.log.append(outcomes.join(finishes, [*_SHOP_RUN, "row_count"], "anti"))
+    def write_wave(number: int) -> int:
+        own = rows.filter(wave == number).select(*PRICE_BOOK)
+        if anew:
+            return book.replace_rows(own, _stored_on("date", as_of), load_id=outputs.load_name)
+        if not book.exists():
+            return book.append(own, load_id=outputs.load_name)
+        later = due.filter(wave > number).selectExpr("run_at AS date", "shop_id")
+        so_far = skew_join(rows, later, later.columns, "anti")
+        return _append_missing(so_far, due.filter(wave == number), outputs, as_of)
 
     log(unfinished, "start", "")
     try:
         rows, rejects = _staged_rows(inputs, showcases, as_of, rules)
+        by_run = rows.withColumnRenamed("date", "run_at")
+        outcomes = flows.shop_outcomes(expected, showcases, by_run)
+        due = outcomes.join(finished, finished.columns, "anti")
         with outputs.rejecting(TABLE, *rejects):
             if feeds:
                 days = [as_of] if as_of else snapshot_days(stamp_run(showcases))
                 hand_over(rows, outputs, days, feeds)
-            append_wave(rows, 0)
-        log_wave(rows, 0)
+            written = write_wave(0)
+        outputs.log.append(due.filter(wave == 0))
         for current in range(1, waves):
-            append_wave(rows, current)
-            log_wave(rows, current)
+            written += write_wave(current)
+            outputs.log.append(due.filter(wave == current))
     except Exception as error:
         log(unfinished.filter(wave >= current), "error", describe(error))
         raise
+    return written
 
 
 def run_price_book(
@@ -118,14 +163,16 @@ def run_price_book(
     rules: Rules = DEFAULT_RULES,
     feeds: Mapping[str, str] = FEEDS,
     waves: int = 1,
+    anew: bool = False,
 ) -> DataFrame:
     """Append the runs of one day, or all runs, and return the whole written price book.
 
     A shop that did not answer is logged as an error and holds up no other. With several `waves`,
     shops are appended and logged in that many steps. Running the job again, after a stop or once
     more pages have landed, appends only the missing rows, and logs a shop's finish again only if
-    its row count has changed.
+    its row count has changed. Shops that the log shows as finished with their present count are
+    not compared again. With `anew`, the rows of `as_of` replace those that the book has for it.
     """
-    outputs = Outputs(spark, output_folder)
-    load_shops(Inputs(spark, input_folder), outputs, as_of, rules, feeds, waves)
+    outputs = price_book_outputs(spark, output_folder, as_of)
+    load_shops(Inputs(spark, input_folder), outputs, as_of, rules, feeds, waves, anew)
     return outputs.read(TABLE, PRICE_BOOK)

@@ -13,7 +13,7 @@ from shelfwatch.sources.tables import Inputs
 
 def run_until_half_written(inputs: Inputs, output_folder: str) -> None:
     """Run the job and stop it when half the shops are appended but none has logged its finish."""
-    outputs = Outputs(inputs.spark, output_folder)
+    outputs = job.price_book_outputs(inputs.spark, output_folder)
     with stopped_before_logging(outputs, F.col("status") != "start"):
         job.load_shops(inputs, outputs, feeds={}, waves=2)
 

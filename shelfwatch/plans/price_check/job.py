@@ -9,11 +9,10 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwatch.operators import offers
-from shelfwatch.operators.batches import snapshot_days
 from shelfwatch.plans.price_check import flows
+from shelfwatch.plans.price_check.adoption import adopt_history, fitted
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources import schemas, sinks, storage
 from shelfwatch.sources.outputs import Outputs
@@ -33,8 +32,6 @@ WORK_LISTS = {
 # In the order they run. Each stage is named after the table that it writes.
 STAGES = ("search_requests", "listings", "candidates", "detail_requests", "stock_offers", "report")
 
-_EARLIER_HISTORY = "earlier_history"
-
 
 def stored(outputs: Outputs, table: str) -> DataFrame:
     """One of the price check's `TABLES` or `WORK_LISTS` as written."""
@@ -45,16 +42,10 @@ def _latest_stored(outputs: Outputs, table: str) -> DataFrame:
     return outputs.read_days(table, TABLES[table], outputs.table(table).latest_days())
 
 
-def loaded(outputs: Outputs, table: str, days: list[date] | None = None) -> DataFrame:
-    """The rows of a history that this load has appended."""
-    rows = outputs.read_days(table, {**TABLES[table], "load_id": "string"}, days)
-    return rows.filter(F.substring_index("load_id", ".", 1) == outputs.load_name).drop("load_id")
-
-
 def append_listings(responses: DataFrame, outputs: Outputs, one_day: bool = False) -> int:
     """Append the listings of distinct parsed search responses to the history."""
     responses = storage.stage(responses, "searches")
-    listings = flows.search_listings(responses)
+    listings = fitted(flows.search_listings(responses), outputs.table("listings"))
     with outputs.rejecting("listings", unusable(responses)):
         return outputs.append("listings", listings if one_day else sinks.by_day(listings))
 
@@ -100,32 +91,6 @@ def replace_report(
     return outputs.replace("report", flows.price_report(latest_offers, catalog, rules))
 
 
-def _adopt_history(inputs: Inputs, place: Place) -> None:
-    """Keep the outputs' copy of the input history up to date, rows that arrived late included.
-
-    The days whose row counts differ are copied again. While the input's files stay the same, that
-    is known from their listing, and none is opened.
-    """
-    stamp = sinks.new_load_id()
-    if isinstance(inputs.folder, str):
-        stamp = storage.change_stamp(inputs.spark, inputs.path("listing_history"))
-    copy = Outputs(inputs.spark, place, _EARLIER_HISTORY, f"{_EARLIER_HISTORY}-{stamp}")
-
-    def copy_days() -> int:
-        if not copy.has("listings"):
-            return copy.append("listings", sinks.by_day(inputs.history))
-        given = inputs.history.groupBy("scrape_date").count()
-        copied = loaded(copy, "listings").groupBy("scrape_date").count()
-        days = snapshot_days(given.subtract(copied).union(copied.subtract(given)))
-        if not days:
-            return 0
-        late = sinks.by_day(inputs.snapshot(*days))
-        return copy.table("listings").append_load(late, _EARLIER_HISTORY, days)
-
-    if not copy.log.finished([_EARLIER_HISTORY]):
-        copy.log.run_stage(_EARLIER_HISTORY, copy_days)
-
-
 def _load_id(day: date) -> str:
     return f"price-check-{day}"
 
@@ -134,7 +99,7 @@ def _require_no_later_day(outputs: Outputs, as_of: date) -> None:
     """Matching looks at the latest day, so redoing an earlier one would mix up two days."""
     listings = outputs.table("listings")
     for day in listings.latest_days():
-        if day > as_of and listings.has_load(day, _load_id(day)):
+        if day > as_of and listings.files([day], _load_id(day)):
             raise ValueError(f"{day} is already loaded; check {as_of} in another output folder")
 
 
@@ -142,7 +107,8 @@ def daily_outputs(
     spark: SparkSession, folder: Place, as_of: date, run_id: str | None = None
 ) -> Outputs:
     """The outputs of one day's price check, which is one load however often it is run."""
-    return Outputs(spark, folder, _load_id(as_of), run_id and f"{_load_id(as_of)}-{run_id}")
+    load_id = _load_id(as_of)
+    return Outputs(spark, folder, load_id, run_id and f"{load_id}-{run_id}", [as_of])
 
 
 def run_stages(
@@ -151,6 +117,7 @@ def run_stages(
     as_of: date,
     rules: Rules = DEFAULT_RULES,
     until: str = STAGES[-1],
+    history_is_current: bool = False,
 ) -> None:
     """Run the stages that the log does not show as finished. A failure stops the later ones."""
     work = {
@@ -179,7 +146,8 @@ def run_stages(
     due = [stage for stage in STAGES[: STAGES.index(until) + 1] if stage not in finished]
     if due:
         _require_no_later_day(outputs, as_of)
-        _adopt_history(inputs, outputs.folder)
+    if due and not history_is_current:
+        adopt_history(inputs, outputs.folder)
     for stage in due:
         outputs.log.run_stage(stage, work[stage])
 
@@ -212,5 +180,7 @@ def catch_up(
     rules: Rules = DEFAULT_RULES,
 ) -> None:
     """Run the price checks of several days in order. Days that have finished are passed over."""
+    given = Inputs(spark, inputs)
+    adopt_history(given, outputs)
     for day in sorted(days):
-        run_price_check(spark, inputs, outputs, day, rules)
+        run_stages(given, daily_outputs(spark, outputs, day), day, rules, history_is_current=True)

@@ -50,12 +50,12 @@ def product_outcomes(
     requested = skew_join(shortlist.select("product_id", "url").distinct(), status, ["url"])
     report, best = job.stored(outputs, "report"), F.min(F.struct("price", "url"))
     figures = (
-        counted(job.loaded(outputs, "listings", [as_of]), "listings"),
+        counted(outputs.read_load("listings", job.TABLES["listings"]), "listings"),
         counted(job.stored(outputs, "candidates"), "candidates"),
         requested.groupBy("product_id").agg(
             F.count("*").alias("requests"), F.count_if("is_due").alias("unanswered")
         ),
-        counted(job.loaded(outputs, "stock_offers", [as_of]), "offers"),
+        counted(outputs.read_load("stock_offers", job.TABLES["stock_offers"]), "offers"),
         report.groupBy("product_id").agg(
             F.count("*").alias("report_rows"),
             best["price"].alias("best_price"),

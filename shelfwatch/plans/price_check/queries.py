@@ -4,7 +4,6 @@ Stages that write do so in a scratch folder and return what they read back from
 the tables, call `job.run_price_check` with an output folder.
 """
 
-import uuid
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -14,11 +13,11 @@ from shelfwatch.operators import matching, offers
 from shelfwatch.plans.price_check import flows, job, outcomes, restart, restatement
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources import schemas
-from shelfwatch.sources.named_table import NamedTables
+from shelfwatch.sources.named_table import NamedTables, scratch_database
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.responses import DETAIL, SEARCH
 from shelfwatch.sources.storage import checkpoint, scratch_folder
-from shelfwatch.sources.tables import Inputs
+from shelfwatch.sources.tables import Inputs, Place
 
 # The business day of the queries that are not given one. No result ever depends on the clock.
 DEFAULT_AS_OF = date(2024, 1, 15)
@@ -96,11 +95,10 @@ def named_tables_catch_up(
     spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Daily table counts after three days' price checks that read and write by table name alone."""
-    database = f"price_check_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_folder(spark, 'database')}'")
-    inputs, outputs = NamedTables(f"{database}_"), NamedTables(f"{database}.")
+    outputs = scratch_database(spark, "price_check")
+    inputs = NamedTables(f"{outputs.prefix}given_")
     for table in _INPUTS:
-        Inputs(spark, folder).table(table).createTempView(inputs.name(table))
+        Inputs(spark, folder).register(table, inputs.name(table))
     job.catch_up(spark, inputs, outputs, [as_of - timedelta(ago) for ago in range(3)], rules)
     return outcomes.daily_counts(Outputs(spark, outputs))
 
@@ -114,6 +112,14 @@ def price_check_restart(spark: SparkSession, folder: str, as_of: date = DEFAULT_
     return restart.table_counts(outputs)
 
 
+def last_good_report(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, place: Place | None = None
+) -> DataFrame:
+    """What buyers can read after each attempt at a price check whose writes fail twice."""
+    place = place or scratch_folder(spark, "price-check")
+    return restart.findings_through_failures(Inputs(spark, folder), place, as_of)
+
+
 def search_worklist(
     spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

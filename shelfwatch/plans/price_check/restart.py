@@ -1,15 +1,18 @@
-"""A rehearsal of the price check's recovery from a stop at the worst possible moment."""
+"""Rehearsals of the price check's recovery from stops and failures at the worst moments."""
 
-from datetime import date
+from contextlib import nullcontext
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.days import utc_day
 from shelfwatch.operators.batches import union_batches
 from shelfwatch.plans.price_check import job
-from shelfwatch.plans.rehearsal import stopped_before_logging
+from shelfwatch.plans.rehearsal import failing_to_write, stopped_before_logging
 from shelfwatch.sources.outputs import Outputs
-from shelfwatch.sources.tables import Inputs
+from shelfwatch.sources.storage import checkpoint
+from shelfwatch.sources.tables import Inputs, Place
 
 
 def run_until_written(
@@ -33,3 +36,36 @@ def table_counts(outputs: Outputs) -> DataFrame:
         for table in job.TABLES
     )
     return union_batches(*counts)
+
+
+def findings(outputs: Outputs) -> DataFrame:
+    """Per product and day, what the stored candidates and the stored report hold."""
+    candidates = job.stored(outputs, "candidates").withColumnRenamed("comp_price", "price")
+    report = job.stored(outputs, "report").withColumn("scrape_date", utc_day("scraped_at"))
+    tables = {"candidates": candidates, "report": report}
+    named = (rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+    return (
+        union_batches(*named)
+        .groupBy("table_name", "product_id", "scrape_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("url").alias("urls"),
+            F.min("price").alias("lowest_price"),
+        )
+    )
+
+
+def findings_through_failures(inputs: Inputs, place: Place, as_of: date) -> DataFrame:
+    """The `findings` after each `attempt`: the day before, then `as_of` until it succeeds.
+
+    Its first attempt fails while it writes the candidates, and its second at the report.
+    """
+    attempts = (as_of - timedelta(1), None), (as_of, "candidates"), (as_of, "report"), (as_of, None)
+    seen = []
+    for attempt, (day, doomed) in enumerate(attempts, 1):
+        outputs = job.daily_outputs(inputs.spark, place, day)
+        with failing_to_write(outputs, doomed) if doomed else nullcontext():
+            job.run_stages(inputs, outputs, day)
+        found = checkpoint(findings(Outputs(inputs.spark, place)))
+        seen.append(found.select(F.lit(attempt).alias("attempt"), "*"))
+    return union_batches(*seen)

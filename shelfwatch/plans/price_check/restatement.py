@@ -10,6 +10,7 @@ from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources import sinks
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.schemas import CANDIDATES
+from shelfwatch.sources.storage import checkpoint
 from shelfwatch.sources.tables import Inputs
 
 TABLE = "candidate_days"
@@ -33,7 +34,7 @@ def backfill(
     `inputs` gives the catalog and the priorities.
     """
     rows = _candidates(history, costs, inputs, rules)
-    sinks.replace_days(rows, outputs.path(TABLE), days=outputs.days(TABLE))
+    sinks.replace_days(rows, outputs.table(TABLE), days=outputs.days(TABLE))
     return outputs.read(TABLE, CANDIDATES)
 
 
@@ -54,10 +55,11 @@ def restate(
     """
     touched = late_listings.select(utc_day("scraped_at")).union(changed_costs.select("date_key"))
     days = snapshot_days(touched.toDF("scrape_date"))
-    before = outputs.read_days(TABLE, CANDIDATES, days)
+    outputs.table(TABLE).settle()
+    before = checkpoint(outputs.read_days(TABLE, CANDIDATES, days).select(*_FINDING))
     listings = snapshot(history, *days or [NO_DAY])
     rows = _candidates(listings, costs.filter(F.col("date_key").isin(days)), inputs, rules)
-    sinks.replace_days(rows, outputs.path(TABLE), days=days)
+    sinks.replace_days(rows, outputs.table(TABLE), days=days)
     after = outputs.read_days(TABLE, CANDIDATES, days)
 
     rows_before, rows_after = F.col("rows_before"), F.col("rows_after")

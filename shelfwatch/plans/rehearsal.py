@@ -1,12 +1,17 @@
 """Stopping a job at the worst possible moment, to rehearse its recovery."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shelfwatch.operators.batches import enforce_types
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.run_log import RunLog
+from shelfwatch.sources.tables import Table
+
+BROKEN_WRITE = "rehearsal: the write breaks off"
 
 
 class _Stopped(BaseException):
@@ -33,3 +38,41 @@ def stopped_before_logging(outputs: Outputs, event: Column) -> Iterator[Outputs]
     outputs.log = _StoppingLog(outputs.log, event)
     with suppress(_Stopped):
         yield outputs
+
+
+def breaking_off(rows: DataFrame) -> DataFrame:
+    """`rows` and one more partition, whose task fails on its second row, while the others write."""
+    last = rows.sparkSession.range(2, numPartitions=1)
+    doomed = last.filter(F.assert_true(F.col("id") == 0, BROKEN_WRITE).isNull()).drop("id")
+    return rows.union(enforce_types(doomed, dict(rows.dtypes)))
+
+
+def with_broken_writes(table: Table) -> Table:
+    """The same table, but every write to it is `breaking_off`."""
+
+    class Broken(type(table)):
+        def _admit(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+            return breaking_off(super()._admit(rows, partitions))
+
+    return Broken(table.spark, str(table), table.day_column)
+
+
+@contextmanager
+def until_broken() -> Iterator[None]:
+    """Run a block that has to end in a write `breaking_off`. Any other failure is raised."""
+    try:
+        yield
+    except Exception as error:
+        if BROKEN_WRITE not in str(error):
+            raise
+    else:
+        raise RuntimeError("the write that was to break off was never made")
+
+
+@contextmanager
+def failing_to_write(outputs: Outputs, table: str) -> Iterator[Outputs]:
+    """Run a job on these outputs until its write to one of the tables breaks off."""
+    intact = outputs.table
+    outputs.table = lambda name: with_broken_writes(intact(name)) if name == table else intact(name)
+    with until_broken():
+        yield outputs

@@ -1,172 +1,71 @@
-"""A Parquet table at a path, whose days can be loaded again without removing anything.
+"""A table that is given by its path: a Parquet file, or a folder of them that any tool can read."""
 
-Each try of a load writes new folders, `<day>/load_id=<load>.<try>`, and then puts an empty record
-file into every day that it covers, also where it has no rows. Readers follow the records, so they
-never see a try that was interrupted or superseded. Plain partitioned tables read as they are.
-"""
-
-import json
-import re
-import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators.batches import empty_table, union_batches
 from shelfwatch.sources import storage
 from shelfwatch.sources.schemas import Layout, ddl
+from shelfwatch.sources.stored_table import StoredTable
 
-_RECORD = re.compile(r"_record-\d+-(?P<try>(?P<load>[\w-]+)\.\w+)")
-# The load that stands for a whole day, and so supersedes all loads before it.
-WHOLE_DAY = "whole-day"
 _DAY_COLUMNS = ("scrape_date", "run_date", "date_key")
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-
-
-def folder_name(name: str) -> str:
-    """`name`, if it is safe as part of a path."""
-    if not re.fullmatch(r"[\w-]+", name):
-        raise ValueError(f"{name!r} must consist of letters, digits, '_' and '-'")
-    return name
-
-
-def new_try(load_id: str) -> str:
-    """A name for one try of a load. Such names sort as their loads do."""
-    return f"{folder_name(load_id)}.t{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
-class FolderTable:
+class FolderTable(StoredTable):
     """The file or folder at `path`. A table that is new gets its days from `day_column`."""
 
     spark: SparkSession
     path: str
     day_column: str = "scrape_date"
 
+    def __str__(self) -> str:
+        return self.path
+
     @cached_property
     def day(self) -> str:
         """The column that names the day folders."""
-        columns = {column for column, _ in self._partitions()}
-        return next((name for name in _DAY_COLUMNS if name in columns), self.day_column)
+        first = storage.first_name(self.spark, self.path, "*=*").partition("=")[0]
+        return first if first in _DAY_COLUMNS else self.day_column
 
     def exists(self) -> bool:
-        """Whether the table has been written."""
         return storage.exists(self.spark, self.path)
 
     def days(self) -> list[date]:
-        """The days that have rows, in order, from folder names alone."""
-        names = (name for name in self._day_names() if name != _NO_DAY)
-        held = filter(self._live, names) if self._has_records() else names
-        return sorted(map(date.fromisoformat, held))
+        names = storage.child_names(self.spark, self.path, f"{self.day}=[0-9]*")
+        return sorted(date.fromisoformat(name.partition("=")[2]) for name in names)
 
     def latest_days(self) -> list[date]:
-        """The last of `days`, if any, without a look into earlier ones."""
-        newest_first = sorted(set(self._day_names()) - {_NO_DAY}, reverse=True)
-        latest = next(filter(self._live, newest_first), None)
-        return [date.fromisoformat(latest)] if latest else []
-
-    def has_load(self, day: date, load_id: str) -> bool:
-        """Whether a load has rows on a day."""
-        return load_id in self._live(str(day))
-
-    def read(
-        self, layout: Layout, days: Collection[date] | None = None, extra: Sequence[str] = ()
-    ) -> DataFrame:
-        """The table as `layout` plus `extra` expressions; columns that a file lacks are null.
-
-        Given `days`, the files of other days are not even listed.
-        """
-
-        def scan(paths: Sequence[str], **options: str) -> DataFrame:
-            reader = self.spark.read.schema(ddl(layout)).options(**options)
-            return reader.parquet(*paths).selectExpr(*layout, *extra)
-
-        if days is None and not self._has_records():
-            return scan([self.path])
-        loads, files = [], []
-        for day in self._day_names() if days is None else sorted(set(map(str, days))):
-            for entry in self._live(day).values():
-                (loads if "=" in entry else files).append(f"{self._folder(day)}/{entry}")
-        scans = [scan(paths, basePath=self.path) for paths in (loads, files) if paths]
-        if scans:
-            return union_batches(*scans)
-        return scan([]) if extra else empty_table(self.spark, layout)
-
-    def superseded(self) -> list[str]:
-        """The paths that no reader follows any more, which their owner may archive."""
-        return [
-            f"{self._folder(day)}/{entry}"
-            for day in sorted(self._day_names())
-            for entry in sorted(set(self._entries(day)) - set(self._live(day).values()))
-            if not entry.startswith(("_", "."))
-        ]
-
-    def append(self, rows: DataFrame, partitions: Sequence[str] = ()) -> int:
-        """Add rows and return their number."""
-        rows, observation = storage.counted(rows)
-        rows.write.parquet(self.path, "append", list(partitions) or None)
-        return observation.get["rows"]
-
-    def replace(self, rows: DataFrame) -> int:
-        """Replace all rows and return the new number."""
-        rows, observation = storage.counted(rows)
-        rows.write.parquet(self.path, "overwrite")
-        return observation.get["rows"]
-
-    def append_load(
-        self, rows: DataFrame, load_id: str, days: Collection[date] | None = None
-    ) -> int:
-        """Add a load in place of its earlier tries: on all days, or on `days` and those it has."""
-        index = f"{self.path}/_loads/{folder_name(load_id)}"
-        storage.make_folder(self.spark, index)
-        earlier = set(storage.child_names(self.spark, index))
-        name, written = new_try(load_id), Observation()
-        held = F.collect_set(F.coalesce(F.col(self.day).cast("string"), F.lit(_NO_DAY)))
-        observed = rows.observe(written, F.count("*").alias("rows"), F.to_json(held).alias("days"))
-        observed.withColumn("load_id", F.lit(name)).write.parquet(
-            self.path, "append", [self.day, "load_id"]
-        )
-        covered = earlier if days is None else set(map(str, days))
-        for day in sorted(covered.union(json.loads(written.get["days"]))):
-            if day not in earlier:
-                storage.write_bytes(self.spark, f"{index}/{day}", b"")
-            number = sum(map(bool, map(_RECORD.fullmatch, self._entries(day))))
-            storage.write_bytes(self.spark, f"{self._folder(day)}/_record-{number:09d}-{name}", b"")
-        return written.get["rows"]
-
-    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> int:
-        """Replace `days` and the days that `rows` has, whichever loads filled them."""
-        return self.append_load(rows, WHOLE_DAY, days)
-
-    def _has_records(self) -> bool:
-        return storage.exists(self.spark, f"{self.path}/_loads")
-
-    def _folder(self, day: str) -> str:
+        """The last day whose folder is not empty, if any."""
+        held = (day for day in self.days()[::-1] if storage.data_names(self.spark, self._of(day)))
+        return next(([day] for day in held), [])
+
+    def stamps(self) -> dict[date | None, str]:
+        folders = {day: self._of(day) for day in self.days()} or {None: self.path}
+        return {day: storage.change_stamp(self.spark, folder) for day, folder in folders.items()}
+
+    def read(self, layout: Layout, days: Collection[date] | None = None) -> DataFrame:
+        reader, paths = self.spark.read.schema(ddl(layout)), [self.path]
+        if days is not None:
+            paths = [path for path in map(self._of, set(days)) if storage.exists(self.spark, path)]
+            reader = reader.option("basePath", self.path) if paths else reader
+        return reader.parquet(*sorted(paths)).selectExpr(*layout)
+
+    def partitioning(self) -> list[str] | None:
+        columns, folder = [], self.path
+        while "=" in (name := storage.first_name(self.spark, folder, storage.DATA)):
+            columns.append(name.partition("=")[0])
+            folder = f"{folder}/{name}"
+        return columns if columns or name else None
+
+    def _of(self, day: date) -> str:
         return f"{self.path}/{self.day}={day}"
 
-    def _entries(self, day: str) -> list[str]:
-        return storage.child_names(self.spark, self._folder(day))
-
-    def _partitions(self) -> list[list[str]]:
-        return [name.split("=", 1) for name in storage.child_names(self.spark, self.path, "*=*")]
-
-    def _day_names(self) -> list[str]:
-        return [value for column, value in self._partitions() if column == self.day]
-
-    def _live(self, day: str) -> dict[str, str]:
-        """The entries of a day's folder that make up its rows, by load."""
-        entries = set(self._entries(day))
-        live = {
-            entry.removeprefix("load_id="): entry
-            for entry in sorted(entries)
-            if not re.match(r"[_.]|load_id=.*\.", entry)
-        }
-        for record in filter(None, map(_RECORD.fullmatch, sorted(entries))):
-            if record["load"] == WHOLE_DAY:
-                live.clear()
-            live[record["load"]] = f"load_id={record['try']}"
-        return {load: entry for load, entry in live.items() if entry in entries}
+    def _admit(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+        return rows
+
+    def _announce(self, partitions: Collection[str]) -> None:
+        self.spark.catalog.refreshByPath(self.path)

@@ -1,117 +1,76 @@
-"""A Parquet table with one row per key that is updated batch by batch.
+"""A table with one row per key, at a cost per batch that follows the batch and not the table.
 
-Keys are hashed into buckets. An update writes only the rows it changes, to a new folder, and then a
-small record of the folders that make up each bucket. Nothing that readers rely on is rewritten, so
-an interrupted update leaves the previous state readable. A bucket that has collected too many
-folders is written whole by the next update that touches it; other buckets are never opened.
+Each batch is appended as a `layer`, and reading combines a key's rows from all layers. A layer is
+folded together with the newer ones once those outweigh it. Both the number of layers and the number
+of times that a row is rewritten thus grow only with the logarithm of the table's size.
 """
 
-import json
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.batches import empty_table, result_layout
 from shelfwatch.sources import storage
-from shelfwatch.sources.schemas import Layout, ddl
-
-
-@dataclass(frozen=True)
-class _State:
-    """The last `version` written, and for each bucket the `writes` that hold its rows."""
-
-    version: int
-    writes: list[list[str]]
+from shelfwatch.sources.folder_table import FolderTable
+from shelfwatch.sources.schemas import Layout
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at `path`, whose `keys` are never null. The first write fixes its `buckets`."""
+    """`combine` makes one row of each key's rows, whatever their order and grouping.
 
-    spark: SparkSession
-    path: str
+    A layer is folded when the newer ones have `fold_ratio` times its bytes.
+    """
+
+    folder: FolderTable
     layout: Layout
-    keys: Sequence[str]
-    max_folders: int = 16
-    buckets: int = 8
+    combine: Callable[[DataFrame], DataFrame]
+    fold_ratio: float = 2.0
 
-    def live_folders(self) -> list[str]:
-        """The folders that make up the present state. All others may be archived."""
-        state = self._state()
-        return self._folders(state, range(len(state.writes)))
+    def layers(self) -> list[int]:
+        """The stored layers, oldest first. Each has the version of the last batch in it."""
+        names = storage.child_names(self.folder.spark, self.folder.path, "layer=*")
+        return sorted(int(name.removeprefix("layer=")) for name in names)
 
     def read(self) -> DataFrame:
-        """The newest row of every key."""
-        return self._newest(self._scan(self.live_folders()))
+        """The present row of every key."""
+        return self._combined(self.layers())
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace `rows`, at most one per key.
+    def merge(self, batch: DataFrame, version: int | None = None) -> None:
+        """Take in a batch that has one row per key. If that fails, the table stays as it was.
 
         A stream passes its batch id as `version`. A batch that is replayed then writes nothing.
         """
-        self.merge(rows, None, version)
-
-    def merge(
-        self,
-        batch: DataFrame,
-        combine: Callable[[DataFrame], DataFrame] | None,
-        version: int | None = None,
-    ) -> None:
-        """Upsert what `combine` makes of the batch's rows and the stored rows of the same keys.
-
-        `batch` and the result of `combine` have the table's layout and one row per key.
-        """
-        state = self._state()
-        version = state.version + 1 if version is None else version
-        if version <= state.version:
+        self.folder.settle()
+        following = max(self.layers(), default=-1) + 1
+        if version is not None and version < following:
             return
-        seen = Observation()
-        touched = F.to_json(F.collect_set(self._bucket(state))).alias("buckets")
-        rows = storage.checkpoint(result_layout(batch, self.layout).observe(seen, touched))
-        buckets = json.loads(seen.get["buckets"])
-        if combine is not None and (folders := self._folders(state, buckets)):
-            known = self._newest(self._scan(folders).join(rows, list(self.keys), "semi"))
-            rows = result_layout(combine(rows.unionByName(known)), self.layout)
-        self._commit(rows, state, version, buckets)
-
-    def _commit(self, rows: DataFrame, state: _State, version: int, buckets: list[int]) -> None:
-        name = f"{version:012d}-{uuid.uuid4().hex}"
-        full = [bucket for bucket in buckets if len(state.writes[bucket]) >= self.max_folders]
-        if full:
-            stored = self._scan(self._folders(state, full))
-            rows = self._newest(rows.withColumn("write", F.lit(name)).unionByName(stored))
-        placed = rows.withColumn("bucket", self._bucket(state)).hint("rebalance", "bucket")
-        placed.write.partitionBy("bucket").parquet(f"{self.path}/write={name}")
-        writes = list(state.writes)
-        for bucket in buckets:
-            writes[bucket] = [name] if bucket in full else [*writes[bucket], name]
-        record = f"{self.path}/_records/{version:012d}"
-        storage.write_bytes(self.spark, record, json.dumps(writes).encode())
-
-    def _state(self) -> _State:
-        records = f"{self.path}/_records"
-        newest = max(filter(str.isdigit, storage.child_names(self.spark, records)), default=None)
-        if newest is None:
-            return _State(-1, [[]] * self.buckets)
-        record = storage.read_bytes(self.spark, f"{records}/{newest}")
-        return _State(int(newest), json.loads(record))
-
-    def _bucket(self, state: _State) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(len(state.writes)))
-
-    def _folders(self, state: _State, buckets: Iterable[int]) -> list[str]:
-        return [f"write={name}/bucket={at}" for at in buckets for name in state.writes[at]]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        layout = {**self.layout, "write": "string"}
-        if not folders:
-            return empty_table(self.spark, layout)
-        reader = self.spark.read.schema(ddl(layout)).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*layout)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self.layout), "write").alias("row")
-        return rows.groupBy(*self.keys).agg(newest).select("row.*")
+        self._store(result_layout(batch, self.layout), following if version is None else version)
+        layers, folder = self.layers(), self.folder
+        sizes = [storage.file_bytes(folder.spark, f"{folder.path}/layer={one}") for one in layers]
+        for at, size in enumerate(sizes):
+            if sum(sizes[at + 1 :]) >= self.fold_ratio * size:
+                self._fold(layers[at:])
+                return
+
+    def compact(self) -> None:
+        """Fold all layers, after which the files hold one row per key for any reader."""
+        self.folder.settle()
+        self._fold(self.layers())
+
+    def _combined(self, layers: Sequence[int]) -> DataFrame:
+        if not layers:
+            return empty_table(self.folder.spark, self.layout)
+        stored = self.folder.read_files((f"layer={one}" for one in layers), self.layout)
+        rows = stored.select(*self.layout)
+        return rows if len(layers) == 1 else result_layout(self.combine(rows), self.layout)
+
+    def _fold(self, layers: Sequence[int]) -> None:
+        if len(layers) > 1:
+            self._store(self._combined(layers), layers[-1], layers)
+
+    def _store(self, rows: DataFrame, layer: int, instead_of: Sequence[int] = ()) -> None:
+        folders = [f"layer={one}" for one in instead_of]
+        self.folder.replace_partitions(rows.withColumn("layer", F.lit(layer)), ["layer"], folders)

@@ -1,16 +1,25 @@
-"""Tables of the session's catalog, with the same operations as a `FolderTable`."""
+"""Tables of the session's catalog. Any table or view can be read, and plain file tables written."""
 
-from collections.abc import Collection, Mapping, Sequence
+import json
+import uuid
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.batches import enforce_types
 from shelfwatch.sources import storage
-from shelfwatch.sources.folder_table import WHOLE_DAY, new_try
 from shelfwatch.sources.schemas import Layout, ddl
+from shelfwatch.sources.stored_table import StoredTable, UnfitTable
+
+_FORMATS = ("parquet", "orc")
+# The changes of type that lose nothing.
+_WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
 
 @dataclass(frozen=True)
@@ -28,87 +37,149 @@ class NamedTables:
         return self.names.get(table, self.prefix + table)
 
 
+def scratch_database(spark: SparkSession, purpose: str) -> NamedTables:
+    """The tables of a new database, whose files last until the application ends."""
+    name, folder = f"{purpose}_{uuid.uuid4().hex}", storage.scratch_folder(spark, "database")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{folder}'")
+    return NamedTables(f"{name}.")
+
+
+def _clause(partition: str) -> str:
+    """A partition's path as SQL."""
+    steps = (map(unquote, step.split("=")) for step in partition.split("/"))
+    terms = (f"`{name}` = {json.dumps(value, ensure_ascii=False)}" for name, value in steps)
+    return f"PARTITION ({', '.join(terms)})"
+
+
 @dataclass(frozen=True)
-class NamedTable:
-    """The table or view `name`. Missing tables are created as Parquet when first written."""
+class NamedTable(StoredTable):
+    """The table or view `name`. A missing table is created as Parquet when first written.
+
+    No write changes the columns, types or partitioning of a table that exists. Its columns that the
+    rows lack are null; rows with further columns or other types are refused.
+    """
 
     spark: SparkSession
     name: str
     day_column: str = "scrape_date"
 
+    def __str__(self) -> str:
+        return self.name
+
+    @property
+    def day(self) -> str:
+        """The column that the days are partitions by."""
+        return self.day_column
+
+    @property
+    def path(self) -> str:
+        """The folder of the table's files."""
+        if not self.is_plain():
+            raise UnfitTable(f"{self} is not a table of Parquet or ORC files")
+        return self._definition["location"]
+
+    @property
+    def format(self) -> str | None:
+        """The format of the table's files; None for a view or any other kind of table."""
+        provider = self._definition.get("provider", "").lower()
+        kind = self._definition.get("serde_library", "").lower() if provider == "hive" else provider
+        return next((name for name in _FORMATS if name in kind.split(".")), None)
+
     def exists(self) -> bool:
-        """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
 
-    def days(self) -> list[date]:
-        """The days that have partitions, in order."""
-        names = {partition.get(self.day_column, "") for partition in self._partitions()}
-        return sorted(date.fromisoformat(name) for name in names if name[:1].isdigit())
+    def is_plain(self) -> bool:
+        return self.format is not None
 
-    def latest_days(self) -> list[date]:
-        """The last of `days`, if any."""
-        return self.days()[-1:]
+    def lacks(self, columns: Iterable[str]) -> list[str]:
+        declared = self._types() if self.exists() else None
+        return [name for name in columns if declared and name.lower() not in declared]
 
-    def has_load(self, day: date, load_id: str) -> bool:
-        """Whether a load has rows on a day."""
-        return bool(self._tries(load_id, [day]))
+    def days(self) -> list[date]:
+        return sorted(self._partitions_by_day())
+
+    def stamps(self) -> dict[date | None, str]:
+        if not self.is_plain():
+            return {}
+        by_day = {day: map(self._location, own) for day, own in self._partitions_by_day().items()}
+        return {
+            day: "+".join(storage.change_stamp(self.spark, folder) for folder in folders)
+            for day, folders in (by_day or {None: [self.path]}).items()
+        }
 
     def read(self, layout: Layout, days: Collection[date] | None = None) -> DataFrame:
-        """The table, or some days of it, as `layout`; columns that it lacks are null."""
         rows = self.spark.table(self.name)
-        chosen = rows if days is None else rows.filter(F.col(self.day_column).isin(list(days)))
+        chosen = rows if days is None else rows.filter(F.col(self.day).isin(list(days)))
         return enforce_types(chosen, layout)
 
-    def append(self, rows: DataFrame, partitions: Sequence[str] = ()) -> int:
-        """Add rows and return their number. Columns that either side lacks are added as null."""
+    def partitioning(self) -> list[str] | None:
+        return self._definition.get("partition_columns", []) if self.exists() else None
+
+    def settle(self) -> None:
         if self.exists():
-            stored = self.spark.table(self.name)
-            if new := dict(rows.drop(*stored.columns).dtypes):
-                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(new)})")
-            rows = enforce_types(rows, dict(stored.dtypes) | new)
-        return self._save(rows, "append", partitions)
-
-    def replace(self, rows: DataFrame) -> int:
-        """Replace all rows and return the new number."""
-        return self._save(rows, "overwrite")
-
-    def append_load(
-        self, rows: DataFrame, load_id: str, days: Collection[date | str] | None = None
-    ) -> int:
-        """Add a load in place of its earlier tries: on all days, or on `days`.
-
-        Those tries' partitions leave the catalog. They are first pointed at an empty folder, so
-        that their files stay for the table's owner to archive.
-        """
-        for partition in self._tries(load_id, days):
-            spec = ", ".join(f"{column} = '{value}'" for column, value in partition.items())
-            nowhere = storage.scratch_folder(self.spark, "retired")
-            self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({spec}) SET LOCATION '{nowhere}'")
-            self.spark.sql(f"ALTER TABLE {self.name} DROP PARTITION ({spec})")
-        load = rows.withColumn("load_id", F.lit(new_try(load_id)))
-        return self.append(load, [self.day_column, "load_id"])
-
-    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> int:
-        """Replace `days` and the days that `rows` has, whichever loads filled them."""
-        held = rows.agg(F.collect_set(self.day_column)).first()[0]
-        return self.append_load(rows, WHOLE_DAY, {*days, *held})
-
-    def _save(self, rows: DataFrame, mode: str, partitions: Sequence[str] = ()) -> int:
-        rows, observation = storage.counted(rows)
-        rows.write.saveAsTable(self.name, "parquet", mode, list(partitions) or None)
-        return observation.get["rows"]
-
-    def _partitions(self) -> list[dict[str, str]]:
-        catalog = self.spark.catalog
-        if not (self.exists() and any(one.isPartition for one in catalog.listColumns(self.name))):
-            return []
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").toLocalIterator()
-        return [dict(step.split("=") for step in row.partition.split("/")) for row in listed]
-
-    def _tries(self, load_id: str, days: Collection[date | str] | None) -> list[dict[str, str]]:
-        return [
-            partition
-            for partition in self._partitions()
-            if load_id in (WHOLE_DAY, partition.get("load_id", "").partition(".")[0])
-            and (days is None or partition[self.day_column] in map(str, days))
-        ]
+            super().settle()
+
+    @cached_property
+    def _definition(self) -> dict:
+        try:
+            return self._described()
+        except AnalysisException as error:
+            if error.getCondition() != "NOT_SUPPORTED_COMMAND_FOR_V2_TABLE":
+                raise
+            return {}
+
+    def _described(self, clause: str = "") -> dict:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {clause} AS JSON")
+        return json.loads(described.first()[0])
+
+    def _location(self, partition: str) -> str:
+        return self._described(_clause(partition))["location"]
+
+    def _types(self) -> dict[str, str]:
+        return {name.lower(): kind.lower() for name, kind in self.spark.table(self.name).dtypes}
+
+    def _partitions(self, clause: str = "") -> list[str]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name} {clause}")
+        return sorted(listed.toArrow()["partition"].to_pylist())
+
+    def _partitions_by_day(self) -> dict[date, list[str]]:
+        """Loads add no partitions, so the calendar bounds their number."""
+        found = {}
+        if (self.partitioning() or [None])[0] == self.day:
+            for partition in self._partitions():
+                if (value := partition.split("/")[0].partition("=")[2])[:1].isdigit():
+                    found.setdefault(date.fromisoformat(value), []).append(partition)
+        return found
+
+    def _admit(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+        if not self.exists():
+            by = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+            columns = ddl(dict(rows.dtypes))
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {by}")
+        if self._definition.get("bucket_columns"):
+            raise UnfitTable(f"{self} is bucketed")
+        declared = self._types()
+        for name, kind in rows.dtypes:
+            own = declared.get(name.lower())
+            if own != kind.lower() and (kind, own) not in _WIDENINGS:
+                raise UnfitTable(f"{self} has no column {name} of type {kind}")
+        return rows.to(self.spark.table(self.name).schema)
+
+    def _check_partitions(self, partitions: Collection[str]) -> None:
+        for partition in filter(None, partitions):
+            if self._partitions(_clause(partition)):
+                places = self._location(partition), f"{self.path}/{partition}"
+                if len({storage.absolute(self.spark, place) for place in places}) > 1:
+                    raise UnfitTable(f"{self} keeps {partition} outside its folder")
+
+    def _announce(self, partitions: Collection[str]) -> None:
+        """Partitions leave the catalog only once their folder is gone, so no file goes too."""
+        present, gone = [], []
+        for partition in filter(None, partitions):
+            is_there = storage.exists(self.spark, f"{self.path}/{partition}")
+            (present if is_there else gone).append(_clause(partition))
+        if present:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(present)}")
+        if gone:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(gone)}")
+        self.spark.catalog.refreshTable(self.name)

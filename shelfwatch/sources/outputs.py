@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfwatch.operators.batches import empty_table
 from shelfwatch.sources import sinks, storage
@@ -14,6 +14,7 @@ from shelfwatch.sources.folder_table import FolderTable
 from shelfwatch.sources.named_table import NamedTable, NamedTables
 from shelfwatch.sources.run_log import RunLog
 from shelfwatch.sources.schemas import Layout
+from shelfwatch.sources.stored_table import stored_load
 from shelfwatch.sources.tables import Place, Table
 
 
@@ -23,6 +24,7 @@ class Outputs:
     Without a folder, the tables go to a scratch folder that lasts until the application ends.
     A load with a given `load_id` can be retried without appending twice. Without one, the
     load is new every time. `run_id` names the run in the log and defaults to the load's name.
+    Given `load_days`, a retry looks for the earlier try only there and on the days that it writes.
     """
 
     def __init__(
@@ -31,10 +33,12 @@ class Outputs:
         folder: Place | None = None,
         load_id: str | None = None,
         run_id: str | None = None,
+        load_days: Collection[date] | None = None,
     ):
         self.spark = spark
         self.folder = folder or storage.scratch_folder(spark, "outputs")
         self.load_id = load_id
+        self.load_days = load_days
         self.load_name = load_id or sinks.new_load_id()
         self.log = RunLog(self.table("run_log"), run_id or self.load_name)
 
@@ -54,23 +58,34 @@ class Outputs:
         """Whether a table has been written."""
         return self.table(table).exists()
 
-    def read(self, table: str, layout: Layout) -> DataFrame:
-        """An output table as stored; without rows if nothing has been written to it yet."""
-        return self.read_days(table, layout, None)
+    def read(self, table: str, layout: Layout, where: Column | None = None) -> DataFrame:
+        """An output table as stored; without rows if nothing has been written to it yet.
+
+        The condition `where` may use `stored_load`.
+        """
+        return self.read_days(table, layout, None, where)
 
     def days(self, table: str) -> list[date]:
         """The days of a day-partitioned table, in order, from its partition names."""
         return self.table(table).days()
 
-    def read_days(self, table: str, layout: Layout, days: Collection[date] | None) -> DataFrame:
+    def read_days(
+        self, table: str, layout: Layout, days: Collection[date] | None, where: Column | None = None
+    ) -> DataFrame:
         """Some days of such a table, at a cost that does not grow with its other days' files."""
         if not self.has(table):
             return empty_table(self.spark, layout)
-        return self.table(table).read(layout, days)
+        rows = self.table(table).read(layout, days)
+        return rows if where is None else rows.filter(where)
+
+    def read_load(self, table: str, layout: Layout) -> DataFrame:
+        """The rows that this load has appended to a day-partitioned table."""
+        is_own = stored_load() == self.load_name
+        return self.read_days(table, layout, self.load_days or None, is_own)
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Add this load to a day-partitioned table and return its row count."""
-        return sinks.append_daily_snapshot(rows, self.table(table), self.load_id)
+        return sinks.append_daily_snapshot(rows, self.table(table), self.load_id, self.load_days)
 
     def replace(self, table: str, rows: DataFrame) -> int:
         """Replace a table and return its new row count."""

@@ -1,5 +1,9 @@
-"""The run log: a day-partitioned table of start, finish and error events."""
+"""The run log: a day-partitioned table of start, finish and error events.
 
+A run's events are one load of that table, so resuming a run opens no file of another.
+"""
+
+import re
 import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -8,12 +12,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfwatch.functions.days import utc_day
 from shelfwatch.operators.batches import enforce_types
 from shelfwatch.sources import storage
 from shelfwatch.sources.folder_table import FolderTable
-from shelfwatch.sources.schemas import RUN_LOG
+from shelfwatch.sources.schemas import RUN_LOG, ddl
+from shelfwatch.sources.stored_table import file_prefix, stored_load
 from shelfwatch.sources.tables import Table
 
 
@@ -24,6 +31,7 @@ class RunLog:
         self.table = table
         self.run_id = run_id
         self.attempt = uuid.uuid4().hex
+        self._load_id = "-".join(re.findall("[A-Za-z0-9]+", run_id))[:100] or "run"
 
     def append(self, events: DataFrame) -> None:
         """Log a table of events that have at least `stage`, `status` and `detail`."""
@@ -35,7 +43,7 @@ class RunLog:
                 "log_date": utc_day(F.current_timestamp()),
             }
         )
-        self.table.append(enforce_types(stamped, RUN_LOG), ["log_date"])
+        self.table.append(enforce_types(stamped, RUN_LOG), ["log_date"], self._load_id)
 
     def record_run(
         self, stage: str, status: str, detail: str = "", row_count: int | None = None
@@ -60,7 +68,8 @@ class RunLog:
 
     def events(self) -> DataFrame:
         """The events of all attempts at this run."""
-        return self.table.read(RUN_LOG).filter(F.col("run_id") == self.run_id)
+        is_own = (stored_load() == self._load_id) & (F.col("run_id") == self.run_id)
+        return self.table.read(RUN_LOG).filter(is_own)
 
     def finished(self, stages: list[str]) -> set[str]:
         """Those of `stages` that some attempt at this run has finished."""
@@ -77,9 +86,11 @@ class RunLog:
         """Add a one-row file. That needs no Spark job, so it works when no executor does."""
         now, file = datetime.now(UTC), pa.BufferOutputStream()
         row = event | {"run_id": self.run_id, "attempt": self.attempt, "logged_at": now}
-        known = {name: [value] for name, value in row.items() if value is not None}
-        pq.write_table(pa.table(known), file)
-        path = f"{self.table.path}/log_date={now.date()}/event-{uuid.uuid4().hex}.parquet"
+        in_file = {name: kind for name, kind in RUN_LOG.items() if name != "log_date"}
+        schema = to_arrow_schema(StructType.fromDDL(ddl(in_file)))
+        pq.write_table(pa.Table.from_pylist([row], schema), file)
+        name = f"{file_prefix(self._load_id)}-{uuid.uuid4().hex}.parquet"
+        path = f"{self.table.path}/log_date={now.date()}/{name}"
         storage.write_bytes(self.table.spark, path, file.getvalue().to_pybytes())
 
 

@@ -1,4 +1,8 @@
-"""Writing to a Parquet path or a `NamedTable`. Every sink returns the number of rows it wrote."""
+"""Writing to a Parquet path or a `NamedTable`.
+
+Every sink returns the number of rows it wrote. One that fails leaves the table as it was, and after
+any of them the table's folder holds exactly its rows, for any tool to read.
+"""
 
 import uuid
 from collections.abc import Collection, Sequence
@@ -7,9 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.days import is_among
 from shelfwatch.operators.batches import union_batches
-from shelfwatch.sources.folder_table import folder_name
-from shelfwatch.sources.named_table import NamedTable
+from shelfwatch.sources.stored_table import safe_name
 from shelfwatch.sources.tables import Table, open_table
 
 # Lossless timestamps for JSON and CSV text, whose default format stops at milliseconds.
@@ -17,22 +21,29 @@ TEXT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZo
 
 
 def append_table(df: DataFrame, target: str | Table, partitions: Sequence[str] = ()) -> int:
-    """Add rows to a table, which is unpartitioned unless `partitions` names columns."""
+    """Add rows to a table. A new one is unpartitioned unless `partitions` names columns."""
     return open_table(df.sparkSession, target).append(df, partitions)
 
 
 def replace_table(df: DataFrame, target: str | Table) -> int:
-    """Replace a table, leaving none of its earlier rows."""
+    """Replace a table, leaving none of its earlier rows. `df` may be computed from them."""
     return open_table(df.sparkSession, target).replace(df)
 
 
-def append_daily_snapshot(df: DataFrame, target: str | Table, load_id: str | None = None) -> int:
-    """Add one load to a table partitioned by `scrape_date` and, within a day, by load.
+def append_daily_snapshot(
+    df: DataFrame,
+    target: str | Table,
+    load_id: str | None = None,
+    days: Collection[date] | None = None,
+) -> int:
+    """Add one load to a table partitioned by `scrape_date`, be it new or someone else's.
 
-    Writing under the same `load_id` again takes the place of the first try on all its days, even
-    with no rows, so a retry never appends twice. Without a `load_id`, every call is a new load.
+    Writing under the same `load_id` again takes the place of the first try, even with no rows, so a
+    retry never appends twice. That try is looked for on all days or, if given, only on `days` and
+    those of `df`. Without a `load_id`, every call is a new load.
     """
-    return open_table(df.sparkSession, target).append_load(df, load_id or new_load_id())
+    table = open_table(df.sparkSession, target)
+    return table.append_load(df, load_id or new_load_id(), days if load_id else ())
 
 
 def replace_days(
@@ -42,6 +53,16 @@ def replace_days(
     return open_table(df.sparkSession, target, day).replace_days(by_day(df, day), days)
 
 
+def replace_runs(df: DataFrame, target: str | Table) -> int:
+    """Leave exactly the rows of `df` under each of its `scraped_at`, whoever wrote those before.
+
+    Other runs stay, also on the same day, and other days are not read. `df` is computed twice.
+    """
+    runs, days = df.agg(*map(F.collect_set, (F.unix_micros("scraped_at"), "scrape_date"))).first()
+    stale = is_among("scraped_at", runs)
+    return open_table(df.sparkSession, target).replace_rows(by_day(df), stale, days)
+
+
 def by_day(df: DataFrame, day: str = "scrape_date") -> DataFrame:
     """Gather rows of many days into few, even files. A large day is split over many tasks."""
     return df.hint("rebalance", day)
@@ -59,10 +80,9 @@ def keep_rejects(
 
     A retry of the same stage and load replaces what the first try set aside.
     """
-    partition = f"stage={folder_name(stage)}/load_id={folder_name(load_id)}"
+    place = {"stage": safe_name(stage), "load_id": safe_name(load_id)}
     record = F.to_json(F.expr("struct(* EXCEPT (reason))"), TEXT_TIMESTAMPS).alias("record")
     rows = union_batches(*(df.select("reason", record) for df in rejects))
-    table = open_table(rows.sparkSession, target, "stage")
-    if isinstance(table, NamedTable):
-        return table.append_load(rows.withColumn("stage", F.lit(stage)), load_id, [stage])
-    return replace_table(rows, f"{table.path}/{partition}")
+    placed = rows.withColumns({name: F.lit(value) for name, value in place.items()})
+    folder = "/".join(map("=".join, place.items()))
+    return open_table(rows.sparkSession, target).replace_partitions(placed, list(place), [folder])

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Below this size, a further pass over a table costs more than it can save.
 SMALL_TABLE_BYTES = 8 * 2**20
+# The glob pattern of data files and partitions; readers pass over all other names.
+DATA = "[!_.]*"
 
 
 def _hadoop(spark: SparkSession, name: str):
@@ -52,17 +54,48 @@ def is_small(df: DataFrame) -> bool:
 def change_stamp(spark: SparkSession, path: str) -> str:
     """A text that changes when files are added below a path or change size. No file is opened."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return "missing"
     summary, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
     return f"{status.getModificationTime()}-{summary.getFileCount()}-{summary.getLength()}"
 
 
+def _children(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        for status in file_system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern)):
+            yield status.getPath().getName()
+
+
 def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names of a folder's entries that fit a glob pattern; none if the folder is missing."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    fitting = _hadoop(spark, "GlobFilter")(pattern)
-    return [status.getPath().getName() for status in file_system.listStatus(location, fitting)]
+    return list(_children(spark, folder, pattern))
+
+
+def first_name(spark: SparkSession, folder: str, pattern: str) -> str:
+    """Any one of the `child_names`; empty if there is none."""
+    return next(_children(spark, folder, pattern), "")
+
+
+def data_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's data files and partitions."""
+    return child_names(spark, folder, DATA)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """A location with its file system and all its parents, as Spark's readers take it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a place that is free, within its file system."""
+    file_system, location = _locate(spark, target)
+    parent = location.getParent()
+    if not file_system.exists(parent):
+        file_system.mkdirs(parent)
+    if not file_system.rename(_hadoop(spark, "Path")(source), location):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -89,6 +122,23 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+class WorkFolder:
+    """A new folder below `parent` for one `with` block, removed after it unless `is_needed`."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str = "work"):
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self.is_needed = False
+        self._file_system, self._location = _locate(spark, self.path)
+
+    def __enter__(self) -> "WorkFolder":
+        self._file_system.mkdirs(self._location)
+        return self
+
+    def __exit__(self, *_) -> None:
+        if not self.is_needed:
+            self._file_system.delete(self._location, True)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, folder)
@@ -147,13 +197,9 @@ def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
 def temporary_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like `scratch_table`, but the folder made for it is removed when the block ends."""
     spark = df.sparkSession
-    folder = scratch_folder(spark, purpose)
-    try:
-        df.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(df.schema).parquet(f"{folder}/rows")
-    finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+    with WorkFolder(spark, shared_folder(spark), purpose) as work:
+        df.write.parquet(f"{work.path}/rows")
+        yield spark.read.schema(df.schema).parquet(f"{work.path}/rows")
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:

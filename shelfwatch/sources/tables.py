@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from shelfwatch.sources import storage
 from shelfwatch.sources.folder_table import FolderTable
 from shelfwatch.sources.named_table import NamedTable, NamedTables
 from shelfwatch.sources.responses import ResponseFormat, distinct_responses, parse_responses
-from shelfwatch.sources.schemas import DAILY_HISTORY, INPUT_TABLES, Layout
+from shelfwatch.sources.schemas import DAILY_HISTORY, INPUT_TABLES, Layout, ddl
 
 Table = FolderTable | NamedTable
 # Where a job's tables are: in a folder, or in the catalog.
@@ -22,7 +22,6 @@ Place = str | NamedTables
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _WORTH_A_TASK_BYTES = 128 * 2**10
-_PLACE = "xxhash64(_metadata.file_path, _metadata.row_index) AS place"
 _HISTORY = "listing_history"
 
 
@@ -38,13 +37,14 @@ def scan_table(spark: SparkSession, table: str | Table, layout: Layout) -> DataF
 
 
 def _first_copies(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row of each response, told from its copies by `place`.
+    """One row of each response, told from its copies by its `place` in the Parquet files.
 
     Repeats are found from the keys alone. They are few, so bodies are neither sorted nor shuffled
     unless Spark measures the stored list of repeats to be too large to broadcast.
     """
     digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), "run_at", *keys) for seed in (1, 2)}
-    rows = responses.withColumns(digest)
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    rows = responses.withColumns(digest | {"place": place})
     places = rows.groupBy(*digest).agg(F.min("place").alias("first"), F.max("place").alias("last"))
     repeats = storage.scratch_table(places.filter("first != last").drop("last"), "repeats")
     return rows.join(repeats, list(digest), "left").filter("first IS NULL OR place = first")
@@ -55,11 +55,14 @@ class Inputs:
     """The input tables: named ones, or each stored as `<folder>/<name>.parquet` (file or folder).
 
     The history may be partitioned by `scrape_date` and a response table by `run_date`, both UTC
-    days. A job for one day then opens no file of another.
+    days. A job for one day then opens no file of another. Given `since` or `before`, only the
+    responses of runs from the one moment and before the other count.
     """
 
     spark: SparkSession
     folder: Place
+    since: datetime | None = None
+    before: datetime | None = None
 
     def path(self, name: str) -> str:
         """Where an input table lies in a folder."""
@@ -76,6 +79,16 @@ class Inputs:
         """An input table as stored."""
         return self.stored(name).read(INPUT_TABLES[name])
 
+    def register(self, table: str, name: str) -> None:
+        """Make an input table of a folder known to the catalog. Its files stay where they are."""
+        stored = self.stored(table)
+        day = {stored.day: "date"} if stored.latest_days() else {}
+        by = f"PARTITIONED BY ({stored.day})" if day else ""
+        columns, path = ddl(INPUT_TABLES[table] | day), storage.absolute(self.spark, stored.path)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {by} LOCATION '{path}'")
+        if day:
+            self.spark.catalog.recoverPartitions(name)
+
     @property
     def catalog(self) -> DataFrame:
         """Our own products; an id may repeat."""
@@ -122,12 +135,16 @@ class Inputs:
     ) -> DataFrame:
         """The raw responses of one day, or of all days, ready to be parsed on every core.
 
-        Given `requests`, only their answers are read. `once` needs a folder and request keys.
+        Given `requests`, only their answers are read. `once` needs Parquet and request keys.
         """
-        rows = self._raw(response_format, day, **({"extra": [_PLACE]} if once else {}))
+        rows = self._raw(response_format, day)
         tasks = self._tasks_to_spread_over(rows)
         if day is not None:
             rows = rows.filter(falls_on("run_at", day))
+        if self.since is not None:
+            rows = rows.filter(F.col("run_at") >= self.since)
+        if self.before is not None:
+            rows = rows.filter(F.col("run_at") < self.before)
         if once:
             rows = _first_copies(rows, response_format.keys)
         if requests is not None:
@@ -151,18 +168,21 @@ class Inputs:
         requests: DataFrame | None = None,
     ) -> DataFrame:
         """Parsed responses, each once. Few are cheaper to shuffle than to search for repeats."""
-        by_key = response_format.keys and isinstance(self.folder, str)
+        by_key = response_format.keys and self.stored(response_format.table).format == "parquet"
         if by_key and not storage.is_small(self._raw(response_format, day)):
             landed = self.landed(response_format, day, requests, once=True)
             return parse_responses(landed, response_format)
         return distinct_responses(self.parsed(response_format, day, requests))
 
-    def _raw(self, response_format: ResponseFormat, day: date | None, **options) -> DataFrame:
+    def _raw(self, response_format: ResponseFormat, day: date | None) -> DataFrame:
+        """The table, or those of its partitions that may hold a run that counts."""
         table, layout = self.stored(response_format.table), INPUT_TABLES[response_format.table]
-        if day is None or not table.latest_days():
-            return table.read(layout, **options)
-        rows = table.read({**layout, "run_date": "date"}, [day], **options)
-        return rows.filter(F.col("run_date") == day)
+        if not ((day or self.since or self.before) and table.latest_days()):
+            return table.read(layout)
+        first = self.since.astimezone(UTC).date() if self.since else date.min
+        last = self.before.astimezone(UTC).date() if self.before else date.max
+        days = [day] if day else [one for one in table.days() if first <= one <= last]
+        return table.read({**layout, "run_date": "date"}, days).filter(F.col("run_date").isin(days))
 
     def _history(self, days: Sequence[date] | None = None) -> DataFrame:
         table = self.stored(_HISTORY)

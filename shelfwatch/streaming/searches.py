@@ -39,7 +39,8 @@ def ingest_searches(landed: DataFrame, outputs: Outputs) -> DataStreamWriter:
         keys, days = feeds.with_days(batch.select(*_SEARCH_KEY, "scrape_date"))
         new = batch.join(seen.append_new(keys, _SEARCH_KEY, days), list(_SEARCH_KEY), "semi")
         parsed = responses.distinct_responses(responses.parse_responses(new, responses.SEARCH))
-        job.append_listings(parsed, Outputs(outputs.spark, outputs.folder, feeds.load_id(batch_id)))
+        load = Outputs(outputs.spark, outputs.folder, feeds.load_id(batch_id), load_days=())
+        job.append_listings(parsed, load)
 
     dated = landed.withColumn("scrape_date", utc_day("run_at"))
     return feeds.batchwise(dated, outputs, "listings", write)

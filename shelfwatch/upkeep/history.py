@@ -35,8 +35,9 @@ def last_run_per_product(listings: DataFrame) -> DataFrame:
 
 def reload_day(spark: SparkSession, table: str, day: date) -> int:
     """Reduce one day of a stored history to `last_run_per_product`; other days are not touched."""
-    listings = FolderTable(spark, table).read(DAILY_HISTORY, [day])
-    return replace_days(last_run_per_product(listings), table)
+    stored = FolderTable(spark, table)
+    stored.settle()
+    return replace_days(last_run_per_product(stored.read(DAILY_HISTORY, [day])), stored)
 
 
 def price_periods(history: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def listing_master(**sources: DataFrame) -> DataFrame:
 
 def current_prices(spark: SparkSession, path: str) -> KeyedTable:
     """The stored table of each product's current listing prices."""
-    return KeyedTable(spark, path, CURRENT_PRICES, _PRODUCT_LISTING)
+    return KeyedTable(FolderTable(spark, path), CURRENT_PRICES, _summarise)
 
 
 def _summarise(records: DataFrame) -> DataFrame:
@@ -117,4 +118,4 @@ def merge_prices(table: KeyedTable, listings: DataFrame) -> None:
     records = priced_listings(listings, at_least=0).select(
         *_PRODUCT_LISTING, "price", "price", "price", "scraped_at", "scraped_at"
     )
-    table.merge(_summarise(records.toDF(*CURRENT_PRICES)), _summarise)
+    table.merge(_summarise(records.toDF(*CURRENT_PRICES)))

@@ -1,7 +1,8 @@
 """Building small input tables and response bodies. All names, links and bodies are made up."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from shelfwatch.sources import responses
 from shelfwatch.sources.responses import ResponseFormat
 from shelfwatch.sources.schemas import INPUT_TABLES, MONEY
+from shelfwatch.sources.tables import Table
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -48,6 +50,23 @@ def file_stamps(folder: str) -> dict[Path, int]:
     return stamps
 
 
+def folder_of(table: Table) -> Path:
+    return Path(table.path.removeprefix("file:"))
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Spoil files for a block, so that whatever opens them fails. Their sizes stay the same."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(b"?" * len(content))
+    yield
+    for file, content in contents.items():
+        assert file.exists(), f"{file} was moved"
+        file.write_bytes(content)
+
+
 def write_table(path: Path, table: str, rows: Iterable[tuple | dict]) -> None:
     layout = INPUT_TABLES[table]
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in layout.items()})

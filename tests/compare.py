@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwatch.sources.schemas import INPUT_TABLES
+from shelfwatch.sources.tables import Table
+from tests.builders import folder_of
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
@@ -19,6 +21,16 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def read_by_other_tool(table: Table, columns: Iterable[str]) -> pa.Table:
+    """Every Parquet file below a table's folder, hidden subfolders included, as DuckDB reads it."""
+    if not any(folder_of(table).rglob("*.parquet")):
+        return pa.table({})
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        files = connection.read_parquet(f"{folder_of(table)}/**/*.parquet", hive_partitioning=True)
+        return files.select(*columns).to_arrow_table()
+
+
 def ordered(rows: Iterable[Iterable]) -> list[tuple]:
     """Rows as tuples in a fixed order, in which floats count last and nulls sort first."""
 

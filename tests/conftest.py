@@ -1,12 +1,14 @@
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from shelfwatch import build_session
+from shelfwatch.sources import storage
 from shelfwatch.sources.named_table import NamedTables
 from shelfwatch.sources.outputs import Outputs
 from tests.builders import write_tables
@@ -98,3 +100,29 @@ def set_conf(spark) -> Iterator[Callable[[dict], None]]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def killed(monkeypatch) -> Callable[[Callable[[], object], int], bool]:
+    """Runs some work but ends it as a kill would before its n-th rename, and says if it did."""
+
+    class Killed(BaseException):
+        pass
+
+    def run(work: Callable[[], object], fatal: int) -> bool:
+        move, numbers = storage.move, count()
+
+        def move_or_die(*arguments) -> None:
+            if next(numbers) == fatal:
+                raise Killed
+            move(*arguments)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(storage, "move", move_or_die)
+            try:
+                work()
+            except Killed:
+                return True
+        return False
+
+    return run

@@ -97,6 +97,18 @@ def test_loads_are_right_by_the_plan_for_large_tables(spark, odd_folder, monkeyp
     assert_matches_sql(QUERIES[name](spark, odd_folder).toArrow(), expected_sql(name), odd_folder)
 
 
+def test_a_named_tables_repeats_are_found_by_key_too(
+    spark, odd_folder, named_outputs, explained, monkeypatch
+):
+    files, named = Inputs(spark, odd_folder), Inputs(spark, named_outputs.folder)
+    files.register(SEARCH.table, named.folder.name(SEARCH.table))
+    expected = rows_of(files.responses(SEARCH))
+    monkeypatch.setattr("shelfwatch.sources.storage.SMALL_TABLE_BYTES", 0)
+    responses = named.responses(SEARCH)
+    assert not re.search(r"\bExchange|Sort", explained(responses))
+    assert_rows(responses, expected)
+
+
 def test_only_requested_bodies_are_parsed(spark, sample_folder, explained):
     requests = spark.range(3).selectExpr("string(id) AS url")
     plan = explained(Inputs(spark, sample_folder).parsed(DETAIL, requests=requests))

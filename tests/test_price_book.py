@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 
 from shelfwatch.plans.price_book import job, queries, restart
-from shelfwatch.sources.schemas import REJECTS, RUN_LOG
+from shelfwatch.sources.schemas import PRICE_BOOK, REJECTS, RUN_LOG
 from shelfwatch.sources.tables import Inputs
-from tests.builders import at, page_body, shop_item, showcase_body
+from tests.builders import at, folder_of, page_body, shop_item, showcase_body, unreadable
 from tests.compare import assert_rows
 
 MORE, LAST = page_body(shop_item("1"), shop_item("1")), page_body(shop_item("2"), last=True)
@@ -158,3 +158,25 @@ def test_a_day_whose_promotions_are_gone_is_handed_over_empty(spark, tables, any
         return any_outputs.read("shop_promotion_days", job.FEED_LAYOUT).count()
 
     assert [promotions(campaign={"original_price_fmt": "Rp2.000"}), promotions()] == [1, 0]
+
+
+def test_finished_shops_and_other_days_are_not_compared_again(spark, tables, outputs):
+    def load(day, pages, **options):
+        folder = tables(
+            tracked_shops=[(shop, shop) for shop in "ab"],
+            showcase_responses=[(at(day), shop, showcase_body()) for shop in "ab"],
+            shop_page_responses=[(at(day), shop, "etalase", 1, pages[shop]) for shop in pages],
+        )
+        own = job.price_book_outputs(spark, outputs.folder, at(day).date())
+        return job.load_shops(Inputs(spark, folder), own, at(day).date(), feeds={}, **options)
+
+    book, log = (folder_of(outputs.table(name)) for name in (job.TABLE, "run_log"))
+    assert load(6, {"a": LAST}) == 1
+    with unreadable(book.glob("*.parquet")):
+        assert load(6, {"a": LAST}) == 0
+        with unreadable(log.rglob("*.parquet")):
+            assert load(9, {"a": LAST}) == 1
+            assert load(9, {"a": LAST, "b": LAST}) == 1
+            assert load(9, {"b": page_body(shop_item("3"), last=True)}, anew=True) == 1
+    stored = outputs.read(job.TABLE, PRICE_BOOK).select("date", "source", "competitor_id")
+    assert_rows(stored, [(at(6), "a", "2"), (at(9), "b", "3")])

@@ -7,14 +7,26 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch import DEFAULT_RULES
 from shelfwatch.plans.price_check import job, outcomes, queries, restart, restatement
+from shelfwatch.plans.rehearsal import BROKEN_WRITE
+from shelfwatch.sources import sinks
 from shelfwatch.sources.named_table import NamedTables
 from shelfwatch.sources.schemas import CANDIDATES, INPUT_TABLES, REJECTS, RUN_LOG
 from shelfwatch.sources.tables import Inputs
-from tests.builders import at, detail_body, file_stamps, search_body, sighting, write_table
-from tests.compare import assert_rows, rows_of
+from tests.builders import (
+    at,
+    detail_body,
+    file_stamps,
+    folder_of,
+    search_body,
+    sighting,
+    unreadable,
+    write_table,
+)
+from tests.compare import assert_rows, read_by_other_tool, rows_of
 
 DAY = date(2024, 1, 15)
 PRODUCT = (1, "Mirasaa Goreng 85g", "Mirasaa", "SOURCE", "Makanan")
@@ -202,6 +214,7 @@ def test_a_backfill_after_a_correction_equals_a_fresh_one(spark, tables, outputs
     change(folder, product_costs=[costs[0], (1, DAY, Decimal(2000))])
     again = queries.candidates_backfill(spark, folder, outputs.folder)
     assert_rows(again.select("scrape_date"), zip([at(14).date()]))
+    assert_rows(read_by_other_tool(outputs.table(restatement.TABLE), CANDIDATES), rows_of(again))
 
 
 def test_a_restatement_rewrites_only_corrected_days_and_says_what_changed(spark, tables, outputs):
@@ -289,3 +302,41 @@ def test_named_tables_and_folders_give_the_same_counts(spark, odd_folder, output
     job.catch_up(spark, odd_folder, outputs.folder, [at(day).date() for day in (13, 14, 15)])
     by_name = queries.named_tables_catch_up(spark, odd_folder)
     assert_rows(by_name, rows_of(outcomes.daily_counts(outputs)))
+
+
+def test_failed_writes_leave_the_last_good_candidates_and_report(spark, example, any_outputs):
+    folder = example(at(15), at(16), at(16, 9))
+    seen = queries.last_good_report(spark, folder, at(16).date(), any_outputs.folder)
+    candidates = {1: (15, 4), 2: (15, 4), 3: (16, 8), 4: (16, 8)}
+    report = {1: (15, 2), 2: (15, 2), 3: (15, 2), 4: (16, 4)}
+    assert_rows(
+        seen.withColumn("scrape_date", F.day("scrape_date")),
+        [(attempt, "candidates", 1, *held, 4, 2400) for attempt, held in candidates.items()]
+        + [(attempt, "report", 1, *held, 1, 1500) for attempt, held in report.items()],
+    )
+    assert row_counts(any_outputs) == [38, 8, 12, 4]
+    assert attempts(any_outputs)[1:] == [
+        [*WHOLE_RUN[:5], "candidates error"],
+        [*WHOLE_RUN[4:11], "report error"],
+        WHOLE_RUN[10:],
+    ]
+    errors = any_outputs.read("run_log", RUN_LOG).filter("status = 'error'").collect()
+    assert [BROKEN_WRITE in error.detail for error in errors] == [True, True]
+
+
+def test_a_daily_run_opens_no_unchanged_day_of_a_named_history(spark, example, named_outputs):
+    files, database = Inputs(spark, example(at(15), at(16))), named_outputs.folder
+    change(files.folder, listing_history=[sighting(scraped_at=at(day)) for day in (11, 12, 13)])
+    inputs = Inputs(spark, NamedTables(f"{database.prefix}in_"))
+    for table in INPUT_TABLES.keys() - {"listing_history"}:
+        files.register(table, inputs.folder.name(table))
+    history = inputs.stored("listing_history")
+    files.history.write.partitionBy("scrape_date").saveAsTable(history.name)
+    job.run_price_check(spark, inputs.folder, database, DAY, until="listings")
+
+    corrected = files.snapshot(at(13).date()).withColumn("price", F.lit("Rp9"))
+    sinks.replace_days(corrected, history, days=[at(11).date()])
+    with unreadable(folder_of(history).parent.glob("*/scrape_date=2024-01-12/*.parquet")):
+        job.run_price_check(spark, inputs.folder, database, at(16).date(), until="listings")
+    copied = job.stored(named_outputs, "listings").filter(F.col("scrape_date") < DAY)
+    assert_rows(copied.select(F.day("scrape_date"), "price"), [(12, "Rp2.400"), (13, "Rp9")])

@@ -1,6 +1,7 @@
 """Sinks, the keyed table and the shared folder."""
 
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,10 +10,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import batches
+from shelfwatch.plans.rehearsal import until_broken, with_broken_writes
 from shelfwatch.sources import sinks, storage
 from shelfwatch.sources.keyed_table import KeyedTable
-from tests.builders import at, file_stamps, frame
-from tests.compare import assert_rows
+from shelfwatch.sources.outputs import Outputs
+from shelfwatch.sources.schemas import RUN_LOG
+from shelfwatch.sources.stored_table import UnfitTable
+from tests.builders import at, file_stamps, folder_of, frame, unreadable
+from tests.compare import assert_rows, read_by_other_tool
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 DAILY = {"value": "bigint", "scrape_date": "date"}
@@ -22,11 +27,17 @@ def daily(spark, *rows):
     return frame(spark, "value long, scrape_date date", rows)
 
 
+def assert_holds(table, rows) -> None:
+    """The library and any other tool find these rows."""
+    assert_rows(table.read(DAILY), rows)
+    assert_rows(read_by_other_tool(table, DAILY), rows)
+
+
 def test_loads_append_and_a_retry_replaces_only_itself(spark, any_outputs):
     table = any_outputs.table("table")
     for value, load_id in [(1, None), (1, None), (2, "a"), (3, "b"), (4, "a")]:
         assert sinks.append_daily_snapshot(daily(spark, (value, MONDAY)), table, load_id) == 1
-    assert_rows(table.read(DAILY).select("value"), zip([1, 1, 3, 4]))
+    assert_holds(table, [(value, MONDAY) for value in (1, 1, 3, 4)])
 
 
 def test_replacing_a_day_leaves_the_files_of_other_days(spark, outputs):
@@ -47,20 +58,149 @@ def test_a_day_or_load_that_is_redone_without_rows_ends_up_empty(spark, any_outp
     sinks.replace_days(daily(spark), days, days=[MONDAY])
     sinks.append_daily_snapshot(daily(spark, (2, TUESDAY)), loads, "a")
     for table in (days, loads):
-        assert_rows(table.read(DAILY), [(2, TUESDAY)])
+        assert_holds(table, [(2, TUESDAY)])
         assert table.days() == table.latest_days() == [TUESDAY]
     assert sinks.append_daily_snapshot(daily(spark), loads, "a") == 0
     assert loads.read(DAILY).isEmpty()
-    assert all(storage.exists(spark, file) for file in first_tries)
-
-
-def test_a_try_that_left_no_record_is_never_read(spark, outputs):
-    outputs.append("table", daily(spark, (1, MONDAY)))
-    # A made-up remnant, as a job that was killed before its record would leave it.
-    remnant = f"{outputs.path('table')}/scrape_date={MONDAY}/load_id=killed.t0"
-    spark.range(1).toDF("value").write.parquet(remnant)
-    assert_rows(outputs.read("table", DAILY), [(1, MONDAY)])
-    assert outputs.table("table").superseded() == [remnant]
+    kept = {file.name for file in folder_of(days).parent.rglob("*.parquet")}
+    assert first_tries and {Path(file).name for file in first_tries} <= kept
+
+
+WRITES = {
+    "replace": sinks.replace_table,
+    "retry": lambda rows, table: sinks.append_daily_snapshot(rows, table, "a"),
+    "replace days": lambda rows, table: sinks.replace_days(rows, table, days=[MONDAY]),
+}
+
+
+@pytest.mark.parametrize("write", WRITES.values(), ids=WRITES)
+def test_a_write_that_fails_midway_leaves_the_earlier_rows(spark, any_outputs, write):
+    table, earlier = any_outputs.table("table"), [(1, MONDAY), (2, TUESDAY)]
+    write(daily(spark, *earlier), table)
+    files = file_stamps(folder_of(table).parent)
+    with until_broken():
+        write(daily(spark, (3, TUESDAY)), with_broken_writes(table))
+    assert_holds(table, earlier)
+    assert files.items() <= file_stamps(folder_of(table).parent).items()
+
+    write(table.read(DAILY).filter("value = 2").withColumn("value", F.expr("value + 1")), table)
+    assert_holds(table, [(3, TUESDAY)])
+    retired = spark.read.parquet(f"{table.retired_folder()}/*", recursiveFileLookup=True)
+    assert_rows(retired.select("value"), zip([1, 2]))
+
+
+@pytest.mark.parametrize("write", WRITES.values(), ids=WRITES)
+def test_a_switch_that_is_killed_at_any_rename_is_finished_later(spark, any_outputs, killed, write):
+    later = [(3, TUESDAY), (4, date(2024, 1, 3))]
+    for fatal in count():
+        table = any_outputs.table(f"table{fatal}")
+        write(daily(spark, (1, MONDAY), (2, TUESDAY)), table)
+        was_killed = killed(lambda: write(daily(spark, *later), table), fatal)
+        table.settle()
+        assert_holds(table, later)
+        if not was_killed:
+            break
+    assert fatal >= 3
+
+
+def test_a_rename_that_is_refused_undoes_the_switch(spark, any_outputs, monkeypatch):
+    table, move = any_outputs.table("table"), storage.move
+
+    def refuse_new_files(spark, source, target):
+        if "_staging" in source and str(TUESDAY) in source:
+            raise OSError("over quota")
+        move(spark, source, target)
+
+    sinks.replace_days(daily(spark, (1, MONDAY)), table)
+    monkeypatch.setattr(storage, "move", refuse_new_files)
+    with pytest.raises(OSError, match="over quota"):
+        sinks.replace_days(daily(spark, (2, MONDAY), (3, TUESDAY)), table)
+    table.settle()
+    assert_holds(table, [(1, MONDAY)])
+    assert table.days() == [MONDAY]
+
+
+def test_replacing_some_rows_rewrites_only_their_files_and_keeps_loads_apart(spark, any_outputs):
+    table = any_outputs.table("table")
+    sinks.append_daily_snapshot(daily(spark, (1, MONDAY), (None, MONDAY)).coalesce(1), table, "a")
+    sinks.append_daily_snapshot(daily(spark, (2, MONDAY)), table, "b")
+    others = table.files([MONDAY], "b")
+    assert table.replace_rows(daily(spark, (7, MONDAY)), F.col("value") == 1, [MONDAY]) == 1
+    assert_holds(table, [(value, MONDAY) for value in (None, 2, 7)])
+    assert table.files([MONDAY], "b") == others
+    sinks.append_daily_snapshot(daily(spark), table, "a")
+    assert_holds(table, [(2, MONDAY), (7, MONDAY)])
+
+
+@pytest.mark.parametrize(
+    "definition",
+    [
+        "(note string, VALUE bigint, city string) USING parquet PARTITIONED BY (scrape_date date)",
+        "(value bigint) USING orc PARTITIONED BY (scrape_date date, city string) LOCATION '{} a'",
+    ],
+)
+def test_an_existing_table_takes_loads_in_its_layout(spark, named_outputs, tmp_path, definition):
+    table, city = named_outputs.table("theirs"), "Kota/D'pok 100%"
+    spark.sql(f"CREATE TABLE {table} {definition.format(tmp_path / 'folder')}")
+    layout = spark.table(table.name).schema, table.partitioning()
+    own = daily(spark, (1, MONDAY)).withColumn("city", F.lit(city))
+    own.to(layout[0]).write.insertInto(table.name)
+    for rows in ([(2, MONDAY), (3, TUESDAY)], [(4, MONDAY), (5, MONDAY)]):
+        sinks.append_daily_snapshot(daily(spark, *rows).withColumn("city", F.lit(city)), table, "a")
+    table.replace_rows(own.limit(0), F.col("value") == 5, [MONDAY])
+    assert_rows(spark.table(table.name).select("value", "city"), [(1, city), (4, city)])
+    assert (spark.table(table.name).schema, named_outputs.table("theirs").partitioning()) == layout
+    assert table.days() == [MONDAY]
+
+
+@pytest.mark.parametrize(
+    "statements",
+    [
+        ["TABLE {0} (value bigint, scrape_date date) USING parquet"],
+        ["TABLE {0} (scrape_date date) USING parquet PARTITIONED BY (value bigint)"],
+        ["TABLE {0} (value bigint) USING parquet PARTITIONED BY (scrape_date date, city string)"],
+        ["TABLE {0} (value int) USING parquet PARTITIONED BY (scrape_date date)"],
+        ["TABLE {0} (other bigint) USING parquet PARTITIONED BY (scrape_date date)"],
+        ["TABLE {0} (value bigint) USING csv PARTITIONED BY (scrape_date date)"],
+        [
+            "TABLE {0} (value bigint) USING parquet PARTITIONED BY (scrape_date date)"
+            " CLUSTERED BY (value) INTO 2 BUCKETS"
+        ],
+        [
+            "TABLE {0} (value bigint) USING parquet PARTITIONED BY (scrape_date date)",
+            "TABLE {0} ADD PARTITION (scrape_date = '2024-01-01') LOCATION '{1}'",
+        ],
+        ["VIEW {0} AS SELECT 1L AS value, DATE'2024-01-01' AS scrape_date LIMIT 0"],
+    ],
+)
+def test_a_table_that_cannot_take_a_load_is_refused(spark, named_outputs, tmp_path, statements):
+    table = named_outputs.table("theirs")
+    for verb, statement in zip(("CREATE", "ALTER"), statements):
+        spark.sql(f"{verb} {statement.format(table, tmp_path / 'elsewhere')}")
+    described = spark.sql(f"DESCRIBE EXTENDED {table}").collect()
+    with pytest.raises(UnfitTable):
+        sinks.append_daily_snapshot(daily(spark, (1, MONDAY)), table)
+    assert spark.sql(f"DESCRIBE EXTENDED {table}").collect() == described
+    assert spark.table(table.name).isEmpty() and not list(tmp_path.rglob("*.parquet"))
+
+
+def test_a_folder_without_days_is_refused_a_daily_load(spark, outputs):
+    outputs.replace("table", daily(spark, (1, MONDAY)))
+    with pytest.raises(UnfitTable, match="scrape_date"):
+        outputs.append("table", daily(spark, (2, MONDAY)))
+    assert_holds(outputs.table("table"), [(1, MONDAY)])
+
+
+def test_resuming_a_run_opens_no_log_file_of_another(spark, any_outputs):
+    def log(run_id: str):
+        return Outputs(spark, any_outputs.folder, run_id=run_id).log
+
+    log("monday").run_stage("first", lambda: 1)
+    with unreadable(folder_of(any_outputs.log.table).rglob("*.parquet")):
+        log("monday, again").run_stage("second", lambda: 2)
+        assert log("monday, again").finished(["first", "second"]) == {"second"}
+        assert log("monday again").finished(["first", "second"]) == set()
+    assert read_by_other_tool(any_outputs.log.table, RUN_LOG).num_rows == 4
 
 
 def test_a_plain_partitioned_table_can_be_appended_to_and_replaced(spark, outputs):
@@ -68,7 +208,7 @@ def test_a_plain_partitioned_table_can_be_appended_to_and_replaced(spark, output
     plain.write.partitionBy("scrape_date").parquet(outputs.path("table"))
     outputs.append("table", daily(spark, (3, MONDAY), (4, TUESDAY)))
     sinks.replace_days(daily(spark, (5, TUESDAY)), outputs.path("table"))
-    assert_rows(outputs.read("table", DAILY), [(1, MONDAY), (3, MONDAY), (5, TUESDAY)])
+    assert_holds(outputs.table("table"), [(1, MONDAY), (3, MONDAY), (5, TUESDAY)])
 
 
 def test_reading_some_days_lists_no_file_of_another(spark, outputs):
@@ -106,63 +246,60 @@ def test_a_batch_can_be_stamped_with_one_time(spark):
 
 
 @pytest.fixture
-def keyed(spark, outputs):
-    return KeyedTable(spark, outputs.path("t"), DAILY, ["scrape_date"], max_folders=3, buckets=1)
+def keyed(outputs):
+    def highest(rows):
+        return rows.groupBy("scrape_date").agg(F.max("value").alias("value"))
+
+    return KeyedTable(outputs.table("t"), DAILY, highest)
 
 
-def test_upserts_keep_the_newest_row_in_a_bounded_number_of_folders(spark, keyed):
+def test_merges_keep_one_row_per_key_in_a_bounded_number_of_layers(spark, keyed):
     assert keyed.read().isEmpty()
-    keyed.upsert(daily(spark, (0, MONDAY), (0, TUESDAY)))
-    for value in range(1, 6):
-        keyed.upsert(daily(spark, (value, TUESDAY)))
+    keyed.merge(daily(spark, (0, MONDAY), (0, TUESDAY)))
+    for value in range(1, 8):
+        keyed.merge(daily(spark, (value, TUESDAY)))
         assert_rows(keyed.read(), [(0, MONDAY), (value, TUESDAY)])
-        assert len(keyed.live_folders()) <= 3
-
+        assert len(keyed.layers()) <= 3
+    keyed.compact()
+    assert_holds(keyed.folder, [(0, MONDAY), (7, TUESDAY)])
 
-def test_merges_and_compactions_open_no_file_of_an_untouched_bucket(spark, outputs):
-    table = KeyedTable(spark, outputs.path("t"), {"id": "bigint", "n": "bigint"}, ["id"], 2)
-    table.upsert(spark.range(100).withColumn("n", F.lit(1)))
 
-    def count_once_more():
-        one = spark.range(1).withColumn("n", F.lit(1))
-        table.merge(one, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+def test_batches_of_thousands_of_keys_neither_open_nor_rewrite_a_large_table(spark, keyed):
+    def batch(keys: int, value: int):
+        day = F.date_from_unix_date((F.col("id") * 7919 % 400_000).cast("int"))
+        return spark.range(keys).select(F.lit(value).alias("value"), day.alias("scrape_date"))
 
-    before = set(table.live_folders())
-    count_once_more()
-    (touched,) = (Path(folder).name for folder in set(table.live_folders()) - before)
-    files = Path(table.path).rglob("*.parquet")
-    untouched = {file: file.read_bytes() for file in files if file.parent.name != touched}
-    assert len(untouched) == table.buckets - 1
-    for file in untouched:
-        file.write_text("made unreadable for the test")
-    count_once_more()
-    count_once_more()
-    for file, content in untouched.items():
-        file.write_bytes(content)
-    assert_rows(table.read().groupBy("n").count(), [(1, 99), (4, 1)])
+    keyed.merge(batch(400_000, 0))
+    everything = str(folder_of(keyed.folder).parent)
+    stored = storage.file_bytes(spark, everything)
+    with unreadable(folder_of(keyed.folder).rglob("*.parquet")):
+        for value in range(1, 18):
+            keyed.merge(batch(2000, value))
+    assert storage.file_bytes(spark, everything) < 1.5 * stored
+    assert_rows(keyed.read().groupBy("value").count(), [(0, 398_000), (17, 2000)])
 
 
 def test_a_replayed_version_writes_nothing(spark, keyed):
-    keyed.upsert(daily(spark, (1, MONDAY)), version=4)
-    written = file_stamps(keyed.path)
-    keyed.upsert(daily(spark, (2, MONDAY)), version=4)
-    assert file_stamps(keyed.path) == written
+    keyed.merge(daily(spark, (1, MONDAY)), version=4)
+    written = file_stamps(keyed.folder.path)
+    keyed.merge(daily(spark, (2, MONDAY)), version=4)
+    assert file_stamps(keyed.folder.path) == written
 
 
-def test_an_interrupted_upsert_leaves_the_previous_state(spark, keyed):
-    keyed.upsert(daily(spark, (1, MONDAY)))
+def test_an_interrupted_merge_leaves_the_previous_state(spark, keyed):
+    keyed.merge(daily(spark, (1, MONDAY)))
     failing = spark.range(8).select(
         F.expr("8 div (7 - id)").alias("value"), F.lit(MONDAY).alias("scrape_date")
     )
     with pytest.raises(PySparkException):
-        keyed.upsert(failing)
+        keyed.merge(failing)
     # A made-up remnant, as a killed job would leave it.
-    remnant = Path(keyed.path, f"write={1:012d}-killed/bucket=0")
+    remnant = folder_of(keyed.folder).parent / "_staging/t/work-killed/rows/layer=1"
     remnant.mkdir(parents=True)
     (remnant / "part-0.parquet").write_text("half a file")
     assert_rows(keyed.read(), [(1, MONDAY)])
 
-    keyed.upsert(daily(spark, (2, TUESDAY)))
+    keyed.merge(daily(spark, (2, TUESDAY)))
     assert_rows(keyed.read(), [(1, MONDAY), (2, TUESDAY)])
 
 
