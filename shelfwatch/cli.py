@@ -4,7 +4,7 @@ import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 from functools import partial
 from pathlib import Path
 
@@ -14,15 +14,17 @@ from shelfwatch.operators.batches import snapshot
 from shelfwatch.plans.assortment.job import run_assortment
 from shelfwatch.plans.price_book.job import run_price_book
 from shelfwatch.plans.price_check.job import STAGES, run_price_check
+from shelfwatch.plans.price_check.runs import load_search_runs
+from shelfwatch.plans.publishing.job import publish_day
 from shelfwatch.queries import QUERIES, TOPICS
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.session import build_session
-from shelfwatch.sources.named_table import NamedTables
+from shelfwatch.sources.named_table import NamedTable, NamedTables
 from shelfwatch.sources.outputs import Outputs
-from shelfwatch.sources.responses import FORMATS
-from shelfwatch.sources.tables import Inputs, Place
+from shelfwatch.sources.responses import FORMATS, SEARCH
+from shelfwatch.sources.tables import Inputs, Place, Table
 from shelfwatch.streaming import feeds, page_chains, prices, searches
-from shelfwatch.upkeep import history, landing
+from shelfwatch.upkeep import history, landing, retention
 
 _FORMATS = {response_format.table: response_format for response_format in FORMATS}
 
@@ -55,6 +57,11 @@ def _place(text: str) -> Place:
     return NamedTables(text.removeprefix("tables:")) if text.startswith("tables:") else text
 
 
+def _table(spark: SparkSession, text: str) -> str | Table:
+    """A path, or with `table:prices.history` that table of the catalog."""
+    return NamedTable(spark, text.removeprefix("table:")) if text.startswith("table:") else text
+
+
 def _offering(function: Callable, **values: object) -> Callable:
     """`function` with those of the values that it takes."""
     taken = inspect.signature(function).parameters
@@ -85,7 +92,27 @@ def _assortment(spark: SparkSession, args: Namespace) -> None:
 
 def _price_book(spark: SparkSession, args: Namespace) -> None:
     """Load the tracked shops' price book and the tables that it feeds."""
-    run_price_book(spark, args.input, args.output, args.as_of, _rules(args))
+    run_price_book(spark, args.input, args.output, args.as_of, _rules(args), anew=args.anew)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Write one day anew by all three jobs."""
+    cutoff = args.cutoff and datetime.combine(args.as_of, args.cutoff, UTC)
+    publish_day(spark, args.input, args.output, args.as_of, _rules(args), cutoff)
+
+
+def _load_runs(spark: SparkSession, args: Namespace) -> None:
+    """Load the search runs of one day, or all, into a history table that keeps its layout."""
+    responses = Inputs(spark, args.input).responses(SEARCH, args.as_of)
+    outputs = Outputs(spark, args.output, f"search-runs-{args.as_of or 'all'}")
+    load_search_runs(responses, _table(spark, args.history), outputs)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Move a history's expired days into the weekly price archive."""
+    tables = _table(spark, args.history), _table(spark, args.archive)
+    for day in retention.expire_days(spark, *tables, args.keep_days):
+        print(f"archived {day}")
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -131,25 +158,33 @@ def _parser() -> ArgumentParser:
         "--rules": {"type": _read_rules, "help": "JSON file of changes"},
         "--run-id": {"help": "a new name, to redo a day that has finished"},
         "--until": {"choices": STAGES, "default": STAGES[-1], "help": "the last stage to run"},
+        "--anew": {"action": "store_true", "help": "replace the day's rows instead of adding"},
+        "--cutoff": {"type": time.fromisoformat, "help": "take only runs before this UTC time"},
+        "--history": {"help": "folder of a day-partitioned history, or table:NAME"},
+        "--archive": {"help": "folder of the weekly archive, or table:NAME"},
+        "--keep-days": {"type": int, "help": "calendar days to keep, the latest included"},
         "--every": {"help": "keep running at this interval, such as '1 minute'"},
     }
 
     def command(name: str, run: Callable, needs: Sequence[str], takes: Sequence[str] = ()):
         subparser = commands.add_parser(name, help=_purpose(run), description=_purpose(run))
         subparser.set_defaults(run=run)
-        for option in ("--input", *needs, *takes):
+        for option in (*needs, *takes):
             subparser.add_argument(option, required=option not in takes, **options[option])
         return subparser
 
-    daily = ["--rules", "--run-id", "--until"]
-    command("price-check", _price_check, ["--output", "--as-of"], daily)
-    command("assortment", _assortment, ["--output"], ["--as-of", "--rules"])
-    command("price-book", _price_book, ["--output"], ["--as-of", "--rules"])
-    command("merge-prices", _merge_prices, ["--output"], ["--as-of"])
-    command("ingest", _ingest, ["--output"]).add_argument("table", choices=_FORMATS)
-    stream = command("stream", _stream, ["--output"], ["--rules", "--every"])
+    places = ["--input", "--output"]
+    command("price-check", _price_check, [*places, "--as-of"], ["--rules", "--run-id", "--until"])
+    command("assortment", _assortment, places, ["--as-of", "--rules"])
+    command("price-book", _price_book, places, ["--as-of", "--rules", "--anew"])
+    command("publish", _publish, [*places, "--as-of"], ["--rules", "--cutoff"])
+    command("load-runs", _load_runs, [*places, "--history"], ["--as-of"])
+    command("expire", _expire, ["--history", "--archive", "--keep-days"])
+    command("merge-prices", _merge_prices, places, ["--as-of"])
+    command("ingest", _ingest, places).add_argument("table", choices=_FORMATS)
+    stream = command("stream", _stream, places, ["--rules", "--every"])
     stream.add_argument("name", choices=_STREAMS)
-    query = command("query", _query, [], ["--output", "--as-of", "--rules"])
+    query = command("query", _query, ["--input"], ["--output", "--as-of", "--rules"])
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'list'")
     return parser
 

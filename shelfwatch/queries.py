@@ -10,6 +10,7 @@ from shelfwatch.models import queries as models
 from shelfwatch.plans.assortment import queries as assortment
 from shelfwatch.plans.price_book import queries as price_book
 from shelfwatch.plans.price_check import queries as price_check
+from shelfwatch.plans.publishing import queries as publishing
 from shelfwatch.reports import queries as reports
 from shelfwatch.steps import categories, matching, offers, searching, shops, tables
 from shelfwatch.upkeep import queries as upkeep
@@ -33,6 +34,7 @@ TOPICS = {
     "Price check": _queries_in(price_check),
     "Assortment": _queries_in(assortment),
     "Price book": _queries_in(price_book),
+    "All three jobs": _queries_in(publishing),
     "Upkeep": _queries_in(upkeep),
     "Reports": _queries_in(reports),
     "Models": _queries_in(models),

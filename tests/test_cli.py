@@ -9,7 +9,15 @@ from shelfwatch.plans.price_book.job import TABLE
 from shelfwatch.queries import QUERIES
 from shelfwatch.sources.schemas import PRICE_BOOK
 from shelfwatch.streaming.prices import move_table
-from tests.builders import at, page_body, shop_item, showcase_body, sighting, write_table
+from tests.builders import (
+    at,
+    page_body,
+    search_body,
+    shop_item,
+    showcase_body,
+    sighting,
+    write_table,
+)
 from tests.compare import assert_rows
 
 
@@ -49,6 +57,19 @@ def test_a_stream_works_off_what_has_landed_and_ends(outputs, tmp_path):
     assert_rows(move_table(outputs).read().select("price", "move"), [(2400, "first")])
 
 
+def test_runs_are_loaded_into_a_named_history_and_expire_from_it(
+    spark, tables, outputs, named_outputs, capsys
+):
+    searches = [(at(day), 1, "mie", search_body([{"id": day}])) for day in (2, 15)]
+    history = ["--history", f"table:{named_outputs.table('history')}"]
+    places = ["--input", tables(search_responses=searches), "--output", outputs.folder]
+    cli.main(["load-runs", *places, *history])
+    cli.main(["expire", *history, "--archive", outputs.path("archive"), "--keep-days", "7"])
+    assert capsys.readouterr().out == "archived 2024-01-02\n"
+    assert_rows(named_outputs.read("history", {"listing_id": "string"}), zip(["15"]))
+    assert_rows(spark.read.parquet(outputs.path("archive")).select("listing_id"), zip(["2"]))
+
+
 def test_the_price_check_never_guesses_its_day(capsys):
     with pytest.raises(SystemExit):
         cli.main(["price-check", "--input", "in", "--output", "out"])
