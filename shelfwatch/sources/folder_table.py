@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.sources import storage
 from shelfwatch.sources.schemas import Layout, ddl
-from shelfwatch.sources.stored_table import StoredTable
+from shelfwatch.sources.stored_table import StoredTable, UnfitTable
 
 _DAY_COLUMNS = ("scrape_date", "run_date", "date_key")
+# The logs by which Delta Lake, Hudi and Spark's streaming sink decide which files count.
+_COMMIT_LOGS = "{_delta_log,.hoodie,_spark_metadata}"
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,8 @@ class FolderTable(StoredTable):
         return f"{self.path}/{self.day}={day}"
 
     def _admit(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+        if log := storage.first_name(self.spark, self.path, _COMMIT_LOGS):
+            raise UnfitTable(f"{self} is governed by {log}, and so is not a plain table")
         return rows
 
     def _announce(self, partitions: Collection[str]) -> None:

@@ -74,7 +74,7 @@ class NamedTable(StoredTable):
     @property
     def path(self) -> str:
         """The folder of the table's files."""
-        if not self.is_plain():
+        if self.format is None:
             raise UnfitTable(f"{self} is not a table of Parquet or ORC files")
         return self._definition["location"]
 
@@ -88,9 +88,6 @@ class NamedTable(StoredTable):
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def is_plain(self) -> bool:
-        return self.format is not None
-
     def lacks(self, columns: Iterable[str]) -> list[str]:
         declared = self._types() if self.exists() else None
         return [name for name in columns if declared and name.lower() not in declared]
@@ -99,7 +96,7 @@ class NamedTable(StoredTable):
         return sorted(self._partitions_by_day())
 
     def stamps(self) -> dict[date | None, str]:
-        if not self.is_plain():
+        if self.format is None:
             return {}
         by_day = {day: map(self._location, own) for day, own in self._partitions_by_day().items()}
         return {
@@ -119,6 +116,11 @@ class NamedTable(StoredTable):
         if self.exists():
             super().settle()
 
+    def replace(self, rows: DataFrame) -> int:
+        if self.partitioning():
+            self._check_partitions(self._partitions())
+        return super().replace(rows)
+
     @cached_property
     def _definition(self) -> dict:
         try:

@@ -95,10 +95,6 @@ class StoredTable(ABC):
         """Those of the columns that the table is declared without."""
         return []
 
-    def is_plain(self) -> bool:
-        """Whether the table's rows are simply those of its data files."""
-        return True
-
     def latest_days(self) -> list[date]:
         """The last of `days`, if any."""
         return self.days()[-1:]

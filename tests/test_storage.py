@@ -191,6 +191,12 @@ def test_a_folder_without_days_is_refused_a_daily_load(spark, outputs):
     assert_holds(outputs.table("table"), [(1, MONDAY)])
 
 
+def test_a_folder_that_a_commit_log_governs_is_refused(spark, outputs):
+    Path(outputs.path("table"), "_delta_log").mkdir(parents=True)
+    with pytest.raises(UnfitTable, match="_delta_log"):
+        outputs.replace("table", daily(spark, (1, MONDAY)))
+
+
 def test_resuming_a_run_opens_no_log_file_of_another(spark, any_outputs):
     def log(run_id: str):
         return Outputs(spark, any_outputs.folder, run_id=run_id).log
