@@ -18,8 +18,8 @@ _STAMPS, _STAMP_LAYOUT = "history_stamps", {"scrape_date": "date", "stamp": "str
 
 def fitted(listings: DataFrame, table: Table) -> DataFrame:
     """Listings with all fields, except the further ones that an existing table does without."""
-    unwanted = table.lacks(SEARCH_LISTINGS.keys() - DAILY_HISTORY.keys())
-    return enforce_types(listings, SEARCH_LISTINGS).drop(*unwanted)
+    whole = enforce_types(listings, SEARCH_LISTINGS)
+    return whole.drop(*table.lacks(whole).difference(DAILY_HISTORY))
 
 
 def _restamped_days(stamps: dict[date, str], copy: Outputs) -> list[date]:

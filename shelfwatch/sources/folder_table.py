@@ -1,15 +1,16 @@
 """A table that is given by its path: a Parquet file, or a folder of them that any tool can read."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfwatch.sources import storage
 from shelfwatch.sources.schemas import Layout, ddl
-from shelfwatch.sources.stored_table import StoredTable, UnfitTable
+from shelfwatch.sources.stored_table import StoredTable, UnfitTable, layout_tag
 
 _DAY_COLUMNS = ("scrape_date", "run_date", "date_key")
 # The logs by which Delta Lake, Hudi and Spark's streaming sink decide which files count.
@@ -18,7 +19,11 @@ _COMMIT_LOGS = "{_delta_log,.hoodie,_spark_metadata}"
 
 @dataclass(frozen=True)
 class FolderTable(StoredTable):
-    """The file or folder at `path`. A table that is new gets its days from `day_column`."""
+    """The file or folder at `path`. A table that is new gets its days from `day_column`.
+
+    Its columns are those of a file in its last partition. A write reads that file's footer only if
+    no file there is named as having the very columns of the new rows.
+    """
 
     spark: SparkSession
     path: str
@@ -66,6 +71,24 @@ class FolderTable(StoredTable):
     def _of(self, day: date) -> str:
         return f"{self.path}/{self.day}={day}"
 
+    def _filled_folders(self, folder: str) -> Iterator[str]:
+        """The folders that hold data files, from the last partition to the first."""
+        first = storage.first_name(self.spark, folder, storage.DATA)
+        if "=" in first:
+            for name in sorted(storage.data_names(self.spark, folder), reverse=True):
+                yield from self._filled_folders(f"{folder}/{name}")
+        elif first:
+            yield folder
+
+    def _schema_for(self, rows: DataFrame) -> StructType:
+        folder = next(self._filled_folders(self.path), None)
+        alike = f"{storage.DATA}-{layout_tag(dict(rows.dtypes))}-*"
+        if folder is None or storage.first_name(self.spark, folder, alike):
+            return rows.schema
+        file, partitions = storage.first_name(self.spark, folder, storage.DATA), self.partitioning()
+        stored = self.spark.read.parquet(f"{folder}/{file}").drop(*partitions).schema
+        return StructType([*stored, *(field for field in rows.schema if field.name in partitions)])
+
     def _admit(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
         if log := storage.first_name(self.spark, self.path, _COMMIT_LOGS):
             raise UnfitTable(f"{self} is governed by {log}, and so is not a plain table")

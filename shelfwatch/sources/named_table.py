@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
@@ -11,6 +11,7 @@ from urllib.parse import unquote
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwatch.operators.batches import enforce_types
 from shelfwatch.sources import storage
@@ -18,8 +19,6 @@ from shelfwatch.sources.schemas import Layout, ddl
 from shelfwatch.sources.stored_table import StoredTable, UnfitTable
 
 _FORMATS = ("parquet", "orc")
-# The changes of type that lose nothing.
-_WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
 
 @dataclass(frozen=True)
@@ -88,10 +87,6 @@ class NamedTable(StoredTable):
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def lacks(self, columns: Iterable[str]) -> list[str]:
-        declared = self._types() if self.exists() else None
-        return [name for name in columns if declared and name.lower() not in declared]
-
     def days(self) -> list[date]:
         return sorted(self._partitions_by_day())
 
@@ -119,7 +114,7 @@ class NamedTable(StoredTable):
     def replace(self, rows: DataFrame) -> int:
         if self.partitioning():
             self._check_partitions(self._partitions())
-        return super().replace(rows)
+        return super().replace(self._fitted(rows))
 
     @cached_property
     def _definition(self) -> dict:
@@ -137,9 +132,6 @@ class NamedTable(StoredTable):
     def _location(self, partition: str) -> str:
         return self._described(_clause(partition))["location"]
 
-    def _types(self) -> dict[str, str]:
-        return {name.lower(): kind.lower() for name, kind in self.spark.table(self.name).dtypes}
-
     def _partitions(self, clause: str = "") -> list[str]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name} {clause}")
         return sorted(listed.toArrow()["partition"].to_pylist())
@@ -153,6 +145,9 @@ class NamedTable(StoredTable):
                     found.setdefault(date.fromisoformat(value), []).append(partition)
         return found
 
+    def _schema_for(self, rows: DataFrame) -> StructType:
+        return (self.spark.table(self.name) if self.exists() else rows).schema
+
     def _admit(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
         if not self.exists():
             by = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
@@ -160,12 +155,7 @@ class NamedTable(StoredTable):
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {by}")
         if self._definition.get("bucket_columns"):
             raise UnfitTable(f"{self} is bucketed")
-        declared = self._types()
-        for name, kind in rows.dtypes:
-            own = declared.get(name.lower())
-            if own != kind.lower() and (kind, own) not in _WIDENINGS:
-                raise UnfitTable(f"{self} has no column {name} of type {kind}")
-        return rows.to(self.spark.table(self.name).schema)
+        return rows
 
     def _check_partitions(self, partitions: Collection[str]) -> None:
         for partition in filter(None, partitions):

@@ -89,7 +89,7 @@ class RunLog:
         in_file = {name: kind for name, kind in RUN_LOG.items() if name != "log_date"}
         schema = to_arrow_schema(StructType.fromDDL(ddl(in_file)))
         pq.write_table(pa.Table.from_pylist([row], schema), file)
-        name = f"{file_prefix(self._load_id)}-{uuid.uuid4().hex}.parquet"
+        name = f"{file_prefix(self._load_id, RUN_LOG)}-{uuid.uuid4().hex}.parquet"
         path = f"{self.table.path}/log_date={now.date()}/{name}"
         storage.write_bytes(self.table.spark, path, file.getvalue().to_pybytes())
 

@@ -1,7 +1,8 @@
 """Writing to a Parquet path or a `NamedTable`.
 
 Every sink returns the number of rows it wrote. One that fails leaves the table as it was, and after
-any of them the table's folder holds exactly its rows, for any tool to read.
+any of them the table's folder holds exactly its rows, for any tool to read. Rows that join a table
+take its columns, null where they lack one; with further columns or other types they are refused.
 """
 
 import uuid

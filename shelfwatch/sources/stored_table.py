@@ -1,10 +1,11 @@
 """Writing to ordinary tables of data files, given by path or by name.
 
-Every write takes effect wholly or not at all, and keeps the partitioning that the table has. The
-table needs no bookkeeping to be read: the only trace of a load is that its files begin with its
-name, by which a retry finds them.
+Every write takes effect wholly or not at all, and keeps the partitioning that the table has. Rows
+that join others also get their columns and types. The table needs no bookkeeping to be read: the
+only trace of a load is that its files begin with its name, by which a retry finds them.
 """
 
+import hashlib
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Sequence
@@ -15,12 +16,15 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwatch.sources import storage
 from shelfwatch.sources.schemas import Layout, ddl
 from shelfwatch.sources.swap import Swap
 
 _LOAD_OF_FILE = r"^([\w-]+)\.part-"
+# The changes of type that lose nothing.
+_WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
 
 class UnfitTable(ValueError):
@@ -34,11 +38,25 @@ def safe_name(name: str) -> str:
     return name
 
 
-def file_prefix(load_id: str) -> str:
-    """What the names of a load's files begin with; an empty `load_id` stands for no load."""
+def _load_prefix(load_id: str) -> str:
     return f"{safe_name(load_id)}.part" if load_id else "part"
 
 
+def layout_tag(layout: Layout) -> str:
+    """A digest of columns and types. In a file's name, it spares the next writer a look inside."""
+    return hashlib.sha256(ddl(layout).encode()).hexdigest()[:16]
+
+
+def file_prefix(load_id: str, layout: Layout) -> str:
+    """What the names of a load's files begin with; an empty `load_id` stands for no load."""
+    return f"{_load_prefix(load_id)}-{layout_tag(layout)}"
+
+
+def types_of(schema: StructType) -> dict[str, str]:
+    """Each column's type, both in lower case, as Spark compares them."""
+    return {field.name.lower(): field.dataType.simpleString().lower() for field in schema}
+
+
 def stored_load() -> Column:
     """The load that wrote a row of `StoredTable.read`. Filtering on it opens no other file."""
     return F.regexp_extract("_metadata.file_name", _LOAD_OF_FILE, 1)
@@ -83,17 +101,22 @@ class StoredTable(ABC):
     def partitioning(self) -> list[str] | None:
         """The partition columns, or None if nothing has decided them yet."""
 
+    @abstractmethod
+    def _schema_for(self, rows: DataFrame) -> StructType:
+        """The columns that `rows` have to fit: the table's, or their own if it has none yet."""
+
     @abstractmethod
     def _admit(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
-        """`rows` in the table's columns."""
+        """`rows`, once the table is ready for them. A kind that cannot be written is refused."""
 
     @abstractmethod
     def _announce(self, partitions: Collection[str]) -> None:
         """Let the session's readers know that these partitions have changed."""
 
-    def lacks(self, columns: Iterable[str]) -> list[str]:
-        """Those of the columns that the table is declared without."""
-        return []
+    def lacks(self, rows: DataFrame) -> set[str]:
+        """The columns of `rows` that the table does without."""
+        own = types_of(self._schema_for(rows))
+        return {name for name in rows.columns if name.lower() not in own}
 
     def latest_days(self) -> list[date]:
         """The last of `days`, if any."""
@@ -123,8 +146,8 @@ class StoredTable(ABC):
         return self._write(rows, partitions, lambda _: (), load_id)
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace all rows."""
-        return self._write(rows, (), lambda _: [""])
+        """Replace all rows, and with them the columns."""
+        return self._write(rows, (), lambda _: [""], keeps_columns=False)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Sequence[str], folders: Collection[str]
@@ -163,7 +186,7 @@ class StoredTable(ABC):
         depth = len(self._partitions_for(rows, partitions))
         files = []
         if self.exists():
-            stored = self.read(dict(self._admit(rows, partitions).dtypes), days)
+            stored = self.read(dict(self._fitted(rows).dtypes), days)
             paths = stored.filter(stale).agg(F.collect_set("_metadata.file_path")).first()[0]
             files = ["/".join(unquote(path).split("/")[-depth - 1 :]) for path in paths]
         carried = [
@@ -189,14 +212,17 @@ class StoredTable(ABC):
         superseded: Callable[[set[str]], Iterable[str]],
         load_id: str = "",
         carried: Iterable[tuple[DataFrame, str]] = (),
+        keeps_columns: bool = True,
     ) -> int:
         """Add `rows`, and retire what `superseded` names once it knows their top partitions."""
         self.settle()
         partitions = self._partitions_for(rows, partitions)
-        rows, observation = storage.counted(self._admit(rows, partitions))
+        rows = self._admit(self._fitted(rows) if keeps_columns else rows, partitions)
+        rows, observation = storage.counted(rows)
         with self._swap.change() as change:
             for some, load in [*carried, (rows, load_id)]:
-                writer = some.write.option("mapreduce.output.basename", file_prefix(load))
+                prefix = file_prefix(load, dict(some.dtypes))
+                writer = some.write.option("mapreduce.output.basename", prefix)
                 writer.save(change.incoming, self.format, "append", partitions or None)
             written = self._leaves(change.incoming, [""], len(partitions))
             change.outgoing = set(superseded(_tops(written)))
@@ -204,6 +230,15 @@ class StoredTable(ABC):
             self._check_partitions(change.partitions)
         return observation.get["rows"]
 
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        """`rows` in the table's columns, null where they lack one. No value may be lost."""
+        schema = self._schema_for(rows)
+        own = types_of(schema)
+        for name, kind in types_of(rows.schema).items():
+            if own.get(name) != kind and (kind, own.get(name)) not in _WIDENINGS:
+                raise UnfitTable(f"{self} has no column {name} of type {kind}")
+        return rows if schema == rows.schema else rows.to(schema)
+
     def _partitions_for(self, rows: DataFrame, leading: Sequence[str]) -> list[str]:
         """The table's own partitioning, which has to begin with the `leading` columns."""
         own = self.partitioning()
@@ -234,7 +269,7 @@ class StoredTable(ABC):
         return found
 
     def _files_in(self, folders: Collection[str], load_id: str | None) -> list[str]:
-        pattern = storage.DATA if load_id is None else f"{file_prefix(load_id)}-*"
+        pattern = storage.DATA if load_id is None else f"{_load_prefix(load_id)}-*"
         return [
             join(leaf, name)
             for leaf in sorted(self._leaves(self.path, folders, len(self.partitioning() or ())))

@@ -4,6 +4,7 @@ import pytest
 
 from shelfwatch.plans.price_check.runs import load_search_runs
 from shelfwatch.plans.rehearsal import until_broken, with_broken_writes
+from shelfwatch.sources.named_table import NamedTable
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.responses import SEARCH
 from shelfwatch.sources.schemas import DAILY_HISTORY, REJECTS, RUN_LOG
@@ -56,9 +57,23 @@ def test_each_loaded_run_replaces_only_itself(spark, history, load, outputs, nam
     assert_rows(outputs.read("rejects", REJECTS).select("reason"), zip(["empty"]))
 
 
-def test_a_table_without_prices_is_refused_unchanged(history, load, outputs, named_outputs):
-    table = named_outputs.table("theirs")
-    history.drop("price").write.partitionBy("scrape_date").saveAsTable(table.name)
+def test_a_history_given_by_path_keeps_its_columns_too(spark, history, load, outputs):
+    table = outputs.table("theirs")
+    history.selectExpr("'kept' AS note", "*").write.partitionBy("scrape_date").parquet(table.path)
+    schema = spark.read.parquet(table.path).schema
+    with unreadable(folder_of(table).glob("scrape_date=2024-01-14/*.parquet")):
+        assert load(table.path, (at(15, 18), "again")) == 2
+
+    stored = spark.read.parquet(table.path, mergeSchema=True)
+    assert stored.schema == schema
+    expected = [(*row, "kept") for row in THEIRS[:2]] + [(at(15, 18), "again", None)] * 2
+    assert_rows(read_by_other_tool(table, ["scraped_at", "listing_id", "note"]), expected)
+
+
+def test_a_table_without_prices_is_refused_unchanged(history, load, outputs, any_outputs):
+    table = any_outputs.table("theirs")
+    writer = history.drop("price").write.partitionBy("scrape_date")
+    (writer.saveAsTable if isinstance(table, NamedTable) else writer.parquet)(str(table))
     with pytest.raises(UnfitTable, match="no column price"):
         load(table, (at(15), "new"))
     assert_rows(table.read(DAILY_HISTORY).select("scraped_at", "listing_id"), THEIRS)

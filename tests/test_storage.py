@@ -5,6 +5,8 @@ from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -191,6 +193,39 @@ def test_a_folder_without_days_is_refused_a_daily_load(spark, outputs):
     assert_holds(outputs.table("table"), [(1, MONDAY)])
 
 
+def test_loads_take_the_columns_of_a_folder_that_another_tool_wrote(spark, outputs):
+    table = outputs.table("theirs")
+    theirs = pa.table({"note": ["kept"], "VALUE": [1], "scrape_date": [MONDAY]})
+    pq.write_to_dataset(theirs, table.path, ["scrape_date"])
+    Path(table.path, "scrape_date=2024-02-01").mkdir()
+    for value in (2, 3):
+        narrow = frame(spark, "scrape_date date, value int", [(TUESDAY, value)])
+        sinks.append_daily_snapshot(narrow, table, "a")
+    expected = [("kept", 1, MONDAY), (None, 3, TUESDAY)]
+    assert_rows(read_by_other_tool(table, theirs.column_names), expected)
+    schemas = map(pq.read_schema, folder_of(table).rglob("*.parquet"))
+    assert len({tuple(zip(schema.names, schema.types)) for schema in schemas}) == 1
+
+
+@pytest.mark.parametrize("columns", [["string(value) AS value"], ["value", "1 AS further"]])
+@pytest.mark.parametrize("write", [sinks.append_daily_snapshot, sinks.append_table])
+def test_rows_that_would_spoil_a_folder_for_its_readers_are_refused(spark, outputs, write, columns):
+    table = outputs.table("table")
+    write(daily(spark, (1, MONDAY)), table)
+    files = file_stamps(outputs.folder)
+    with pytest.raises(UnfitTable, match="has no column"):
+        write(daily(spark, (2, TUESDAY)).selectExpr(*columns, "scrape_date"), table)
+    assert file_stamps(outputs.folder) == files
+
+
+def test_a_load_like_the_last_opens_no_file(spark, any_outputs):
+    table = any_outputs.table("table")
+    sinks.append_daily_snapshot(daily(spark, (1, MONDAY)), table)
+    with unreadable(folder_of(table).rglob("*.parquet")):
+        sinks.append_daily_snapshot(daily(spark, (2, TUESDAY)), table)
+    assert_holds(table, [(1, MONDAY), (2, TUESDAY)])
+
+
 def test_a_folder_that_a_commit_log_governs_is_refused(spark, outputs):
     Path(outputs.path("table"), "_delta_log").mkdir(parents=True)
     with pytest.raises(UnfitTable, match="_delta_log"):
