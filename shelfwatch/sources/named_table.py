@@ -4,7 +4,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from shelfwatch.operators.batches import enforce_types
 from shelfwatch.sources import storage
 from shelfwatch.sources.schemas import Layout, ddl
-from shelfwatch.sources.stored_table import StoredTable, UnfitTable
+from shelfwatch.sources.stored_table import StoredTable, UnfitTable, types_of
 
 _FORMATS = ("parquet", "orc")
 
@@ -54,8 +54,8 @@ def _clause(partition: str) -> str:
 class NamedTable(StoredTable):
     """The table or view `name`. A missing table is created as Parquet when first written.
 
-    No write changes the columns, types or partitioning of a table that exists. Its columns that the
-    rows lack are null; rows with further columns or other types are refused.
+    No write changes the partitioning or location of a table that exists, and only `replace` its
+    columns. Those that the rows lack are null; rows with further ones or other types are refused.
     """
 
     spark: SparkSession
@@ -112,8 +112,15 @@ class NamedTable(StoredTable):
             super().settle()
 
     def replace(self, rows: DataFrame) -> int:
+        """Replace all rows. A managed table without partitions takes their columns as well.
+
+        If those differ from its own, a new table takes over the name, and the old one stays in the
+        catalog as `<name>_retired_<time>`.
+        """
         if self.partitioning():
             self._check_partitions(self._partitions())
+        elif types_of(self._schema_for(rows)) != types_of(rows.schema) and self._is_managed:
+            return self._supersede(rows)
         return super().replace(self._fitted(rows))
 
     @cached_property
@@ -125,6 +132,26 @@ class NamedTable(StoredTable):
                 raise
             return {}
 
+    @property
+    def _is_managed(self) -> bool:
+        return self._definition.get("type") == "MANAGED"
+
+    def _supersede(self, rows: DataFrame) -> int:
+        """Write the rows as a table of their own, and only then pass the name on to it."""
+        self.settle()
+        change = f"{datetime.now(UTC):%Y%m%d%H%M%S%f}"
+        database, table = self._definition["schema_name"], self._definition["table_name"]
+        new, retired = (f"`{database}`.`{table}_{role}_{change}`" for role in ("new", "retired"))
+        rows, observation = storage.counted(self._admit(rows, ()))
+        rows.write.saveAsTable(new, self.format)
+        self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {retired}")
+        try:
+            self.spark.sql(f"ALTER TABLE {new} RENAME TO {self.name}")
+        except Exception:
+            self.spark.sql(f"ALTER TABLE {retired} RENAME TO {self.name}")
+            raise
+        return observation.get["rows"]
+
     def _described(self, clause: str = "") -> dict:
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {clause} AS JSON")
         return json.loads(described.first()[0])

@@ -27,7 +27,10 @@ def append_table(df: DataFrame, target: str | Table, partitions: Sequence[str] =
 
 
 def replace_table(df: DataFrame, target: str | Table) -> int:
-    """Replace a table, leaving none of its earlier rows. `df` may be computed from them."""
+    """Replace a table, leaving none of its earlier rows. `df` may be computed from them.
+
+    The table gets the columns of `df`, unless it is a named one with partitions or a set location.
+    """
     return open_table(df.sparkSession, target).replace(df)
 
 

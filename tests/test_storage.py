@@ -266,6 +266,40 @@ def test_replacing_a_table_by_nothing_empties_it(spark, any_outputs):
     assert any_outputs.publish("table", daily(spark)).isEmpty()
 
 
+def test_a_replacement_brings_its_own_columns_once_it_has_succeeded(spark, any_outputs):
+    table = any_outputs.table("table")
+    sinks.replace_table(daily(spark, (1, MONDAY)), table)
+    changed = table.read(DAILY).selectExpr("string(value + 1) AS value", "true AS is_new")
+    with until_broken():
+        sinks.replace_table(changed, with_broken_writes(table))
+    assert_holds(table, [(1, MONDAY)])
+
+    assert sinks.replace_table(changed, table) == 1
+    assert_rows(table.read(dict(changed.dtypes)), [("2", True)])
+    assert spark.read.parquet(table.path).dtypes == changed.dtypes
+    sinks.append_table(frame(spark, "value string", [["3"]]), table)
+    assert_rows(read_by_other_tool(table, changed.columns), [("2", True), ("3", None)])
+
+
+def test_a_table_whose_name_passes_on_stays_in_the_catalog(spark, named_outputs):
+    named_outputs.replace("report", daily(spark, (1, MONDAY)))
+    named_outputs.replace("report", spark.range(1))
+    database = named_outputs.folder.prefix.removesuffix(".")
+    names = sorted(row.tableName for row in spark.sql(f"SHOW TABLES IN {database}").collect())
+    assert [name.rstrip("0123456789") for name in names] == ["report", "report_retired_"]
+    assert_rows(spark.table(f"{database}.{names[0]}"), [(0,)])
+    assert_rows(spark.table(f"{database}.{names[1]}"), [(1, MONDAY)])
+
+
+def test_a_table_at_a_set_location_keeps_its_columns(spark, named_outputs, tmp_path):
+    table = named_outputs.table("theirs")
+    daily(spark, (1, MONDAY)).write.saveAsTable(table.name, path=str(tmp_path / "theirs"))
+    with pytest.raises(UnfitTable, match="no column id"):
+        sinks.replace_table(spark.range(1), table)
+    sinks.replace_table(spark.range(1).toDF("value"), table)
+    assert_holds(table, [(0, None)])
+
+
 def test_a_load_name_cannot_lead_out_of_the_rejects_table(outputs):
     with pytest.raises(ValueError, match="must consist of"):
         sinks.keep_rejects([], outputs.path("rejects"), "listings", "../..")
