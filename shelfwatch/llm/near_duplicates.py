@@ -66,13 +66,17 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 def _candidates(
     docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_rows: int
 ) -> DataFrame:
-    """The `_neighbourhoods` with each node's signature, text and share of a block's `room`."""
+    """The `_neighbourhoods` with each node's signature, text and share of a block's `room`.
+
+    Their keys are stored first. Spark then knows their size, and if they are few it moves no other
+    text than theirs.
+    """
     room = (F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW) / block_rows).cast("decimal(12,6)")
-    wanted = nodes.select("node", "first.key", "n_shingles", "signature", room.alias("room"))
-    wanted = wanted.join(_neighbourhoods(nodes, similarity), "node")
+    signed = nodes.select("node", "n_shingles", "signature", room.alias("room"))
+    wanted = nodes.select("node", "first.key").join(_neighbourhoods(nodes, similarity), "node")
     texts = docs.select(row_key().alias("key"), text_of().alias("text"))
-    fetched = skew_join(texts, wanted, ["key"]).drop("key").dropDuplicates(["node"])
-    return scratch_table(fetched, "candidates")
+    fetched = skew_join(texts, scratch_table(wanted, "wanted"), ["key"]).drop("key")
+    return scratch_table(fetched.dropDuplicates(["node"]).join(signed, "node"), "candidates")
 
 
 def _some_block(blocks: Column) -> Column:
