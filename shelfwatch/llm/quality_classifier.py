@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.frames import add_fields, text_of
 from shelfwatch.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
 from shelfwatch.llm.words import bounds_of, count_by_text, hash_strings, mix, split_words
-from shelfwatch.llm.workers import batch_udf
+from shelfwatch.llm.workers import batch_udf, release_memory
 from shelfwatch.sources.storage import scratch_table
 
 # Feature 0 is repetition; the buckets of word shapes, of stems and of words follow.
@@ -115,6 +115,18 @@ def _training_sample(
     return sample.filter(within).dropDuplicates(["draw"]).toArrow().sort_by("draw")
 
 
+def _fit(sample: pa.Table, penalty: float) -> GradeModel:
+    grades, ranks = np.unique(sample["grade"].to_numpy(), return_inverse=True)
+    if len(grades) < 2:
+        return GradeModel(grades, np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
+    lists = sample["columns"].combine_chunks()
+    encoded = lists.flatten().dictionary_encode()
+    columns, values = encoded.dictionary.to_numpy(), pc.list_flatten(sample["values"]).to_numpy()
+    rows = SparseRows(encoded.indices.to_numpy(), values, bounds_of(lists.value_lengths()))
+    weights, thresholds = fit_cumulative_link(rows, ranks, len(columns), penalty)
+    return GradeModel(grades, thresholds, columns[weights != 0], weights[weights != 0])
+
+
 def fit_grade_model(
     docs: DataFrame,
     ratings: DataFrame,
@@ -129,16 +141,9 @@ def fit_grade_model(
     with a null or without a document are ignored, repeated ones count once, and differing ones
     each count.
     """
-    sample = _training_sample(docs, ratings, max_rows, max_features)
-    grades, ranks = np.unique(sample["grade"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        return GradeModel(grades, np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
-    lists = sample["columns"].combine_chunks()
-    encoded = lists.flatten().dictionary_encode()
-    columns, values = encoded.dictionary.to_numpy(), pc.list_flatten(sample["values"]).to_numpy()
-    rows = SparseRows(encoded.indices.to_numpy(), values, bounds_of(lists.value_lengths()))
-    weights, thresholds = fit_cumulative_link(rows, ranks, len(columns), penalty)
-    return GradeModel(grades, thresholds, columns[weights != 0], weights[weights != 0])
+    model = _fit(_training_sample(docs, ratings, max_rows, max_features), penalty)
+    release_memory()
+    return model
 
 
 def _verdict(

@@ -1,10 +1,12 @@
 """Running this package's Arrow functions in the executors' Python workers."""
 
+import ctypes
 import io
 import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow as pa
@@ -43,19 +45,25 @@ def prepare_workers(spark: SparkSession) -> None:
             _shipped_to.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and the GNU C library would each keep theirs."""
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def batch_udf(
     spark: SparkSession, function: Callable, returns: str, per_task: bool = False
 ) -> Callable[..., Column]:
     """A column function that runs `function` on each Arrow array of one column.
 
     With `per_task`, it is called once per task, with an iterator over tuples of several columns.
+    Workers outlive their tasks, so each task ends with `release_memory`.
     """
 
-    def on_batch(values: pa.Array) -> pa.Array:
-        return function(values)
-
     def on_task(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        return function(batches)
+        yield from function(batches) if per_task else map(function, batches)
+        release_memory()
 
     prepare_workers(spark)
-    return F.arrow_udf(on_task if per_task else on_batch, returns)
+    return F.arrow_udf(on_task, returns)
