@@ -192,7 +192,10 @@ class NamedTable(StoredTable):
                     raise UnfitTable(f"{self} keeps {partition} outside its folder")
 
     def _announce(self, partitions: Collection[str]) -> None:
-        """Partitions leave the catalog only once their folder is gone, so no file goes too."""
+        """Partitions leave the catalog only once their folder is gone, so no file goes too.
+
+        A recorded size is renewed, or Spark would go on broadcasting a table that has grown.
+        """
         present, gone = [], []
         for partition in filter(None, partitions):
             is_there = storage.exists(self.spark, f"{self.path}/{partition}")
@@ -201,4 +204,6 @@ class NamedTable(StoredTable):
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(present)}")
         if gone:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(gone)}")
+        if "statistics" in self._described():
+            self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS NOSCAN")
         self.spark.catalog.refreshTable(self.name)

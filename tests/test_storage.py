@@ -300,6 +300,22 @@ def test_a_table_at_a_set_location_keeps_its_columns(spark, named_outputs, tmp_p
     assert_holds(table, [(0, None)])
 
 
+def test_a_table_that_was_analysed_small_is_not_broadcast_once_it_has_grown(
+    spark, named_outputs, set_conf, capsys
+):
+    def is_broadcast() -> bool:
+        spark.range(10**6).join(spark.table(table.name), "id").explain()
+        return "BroadcastHashJoin" in capsys.readouterr().out
+
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    table = named_outputs.table("table")
+    sinks.append_table(spark.range(1), table)
+    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
+    assert is_broadcast()
+    sinks.append_table(spark.range(100_000), table)
+    assert not is_broadcast()
+
+
 def test_a_load_name_cannot_lead_out_of_the_rejects_table(outputs):
     with pytest.raises(ValueError, match="must consist of"):
         sinks.keep_rejects([], outputs.path("rejects"), "listings", "../..")
