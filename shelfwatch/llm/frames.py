@@ -65,3 +65,16 @@ def matching(rows: DataFrame, table: DataFrame) -> DataFrame:
     """The rows whose key is in a two-column `table`, with its value; both keep their names."""
     key, value = table.columns
     return attach(rows, F.col(key), table, value).filter(F.isnotnull(value))
+
+
+def in_id_order(rows: DataFrame, content: Column, ranges: int | None = None) -> DataFrame:
+    """`rows` sorted across `ranges` partitions by `doc_id`, then by a hash of their `content`.
+
+    Rows that tie in both are told apart by the partition they come from, which a retried task
+    finds again. However often a row repeats, its copies thus spread over many ranges.
+    """
+    ties = {spare_name(rows, "content_hash"): F.xxhash64(content)}
+    ties[spare_name(rows, "origin")] = F.spark_partition_id()
+    order, marked = ["doc_id", *ties], rows.withColumns(ties)
+    ranged = marked.repartitionByRange(*([ranges, *order] if ranges else order))
+    return ranged.sortWithinPartitions(*order).drop(*ties)

@@ -85,10 +85,13 @@ def token_files(spark: SparkSession, folder: str, output: str | None = None) ->
 def sharding(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 16 shuffled shards whose row counts are at most one apart."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    return assign_shards(Corpus(spark, folder).documents, shards=16).select(
+    measured = Corpus(spark, folder).documents.select(
         "doc_id",
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
+    )
+    return assign_shards(measured, shards=16).select(
+        *measured.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.frames import add_fields, spare_name
+from shelfwatch.llm.frames import add_fields, in_id_order, spare_name
 from shelfwatch.llm.words import bounds_of, mix
 from shelfwatch.llm.workers import batch_udf
 from shelfwatch.sources.storage import scratch_table
@@ -61,28 +61,19 @@ class FeistelPermutation:
 def number_rows(docs: DataFrame) -> tuple[DataFrame, int]:
     """`docs` with a `row_number` from 0 in the order of `doc_id`, and the number of rows.
 
-    Only keys are sorted: the ids and, if any id repeats, a hash of the row. Each range of keys
-    counts its own, and the ranges' totals, one number per partition, give their bases.
+    The rows are shuffled once and stored. Each range of ids counts its own, and the ranges' totals,
+    one number per partition, give their bases.
     """
-    key, first = spare_name(docs, "id_key"), spare_name(docs, "first_number")
-    repeats = docs.groupBy("doc_id").count().filter("count > 1").count() > 0
-    content = [F.xxhash64(F.struct("*").cast("string"))] if repeats else []
-    keyed = docs.withColumn(key, F.struct("doc_id", *content))
-
-    keys = keyed.select(key).repartitionByRange(key).sortWithinPartitions(key)
-    counted = keys.withColumn("place", F.monotonically_increasing_id())
-    ranged = scratch_table(counted, "keys").withColumn("range", F.shiftright("place", _COUNT_BITS))
-    sizes = ranged.groupBy("range").count().toArrow().sort_by("range")
+    place, part, base = (spare_name(docs, name) for name in ("place", "range", "base"))
+    ordered = in_id_order(docs, F.struct("*").cast("string"))
+    counted = scratch_table(ordered.withColumn(place, F.monotonically_increasing_id()), "ordered")
+    ranged = counted.withColumn(part, F.shiftright(place, _COUNT_BITS))
+    sizes = ranged.groupBy(part).count().toArrow().sort_by(part)
     bounds = bounds_of(sizes["count"].to_numpy())
-    bases = docs.sparkSession.createDataFrame(sizes.append_column("base", pa.array(bounds[:-1])))
-    firsts = (
-        ranged.join(F.broadcast(bases), "range")
-        .groupBy(key)
-        .agg(F.min(F.col("base") + F.col("place") % 2**_COUNT_BITS).alias(first))
-    )
-    copy = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1 if repeats else 0
-    numbered = keyed.join(firsts, key).withColumn("row_number", F.col(first) + copy)
-    return numbered.drop(key, first), int(bounds[-1])
+    bases = docs.sparkSession.createDataFrame(pa.table({part: sizes[part], base: bounds[:-1]}))
+    number = F.col(base) + F.col(place) % 2**_COUNT_BITS
+    numbered = ranged.join(F.broadcast(bases), part).withColumn("row_number", number)
+    return numbered.drop(place, part, base), int(bounds[-1])
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:

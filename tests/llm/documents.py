@@ -14,7 +14,8 @@ _SYLLABLES = "ka lo mi ne su ta ri po ve du ba ge".split()
 # Names that the operators use for columns of their own, and some that are hard to address.
 CLASHING = (
     "added_fields own_key other_key key key_hash row node count group bucket fences drops verdict "
-    "earlier_findings id_key first_number content_hash range place grade draw ids SHAPE a.b"
+    "earlier_findings id_key first_number content_hash range place grade draw ids SHAPE a.b "
+    "origin base"
 ).split()
 
 

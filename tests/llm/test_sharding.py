@@ -5,8 +5,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch.llm import queries
+from shelfwatch.llm.frames import in_id_order
 from shelfwatch.llm.sharding import FeistelPermutation, assign_shards, write_shards
 from tests.compare import assert_rows, rows_of
 from tests.llm.documents import assert_carried
@@ -75,3 +77,13 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert_rows(assign_shards(odd_docs.repartition(3), 4), rows_of(placed))
     assert_carried(placed)
     assert assign_shards(no_docs, 4).isEmpty()
+
+
+def test_the_copies_of_one_row_spread_over_tasks_and_each_get_a_slot(spark):
+    docs = spark.range(0, 6000, 1, 24).selectExpr("if(id % 2 = 0, 7, id) AS doc_id", "'' AS text")
+    tasks = in_id_order(docs, F.col("text"), 12).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < 1000
+    placed = assign_shards(docs, 4).toArrow().sort_by("row_number").to_pydict()
+    assert placed["row_number"] == list(range(6000))
+    assert placed["doc_id"] == sorted([7] * 3000 + [*range(1, 6000, 2)])
+    assert len(set(zip(placed["shard"], placed["slot"]))) == 6000
