@@ -13,6 +13,7 @@ it. It is written last. Every attempt of a task writes under a name of its own a
 ones are listed, so what a lost or duplicated task leaves behind is never read.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.frames import text_of
+from shelfwatch.llm.frames import in_id_order, text_of
 from shelfwatch.llm.tokenization import ID_TYPE, Vocabulary
 from shelfwatch.llm.words import bounds_of
 from shelfwatch.llm.workers import prepare_workers
@@ -36,6 +37,7 @@ from shelfwatch.sources import storage
 _PART = "part string, id_bytes long, documents long, unnamed long, tokens long"
 _MANIFEST = f"{_PART}, documents_before long, tokens_before long"
 _TOKENS_PER_BATCH = 2**20
+_TEXT_BYTES_PER_PART = 256 * 2**20
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -84,13 +86,20 @@ def _write_part(
     yield pa.RecordBatch.from_pylist([part])
 
 
+def _parts_for(texts: DataFrame) -> int:
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    least = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, math.ceil(size / _TEXT_BYTES_PER_PART))
+
+
 def write_token_files(
     docs: DataFrame, folder: str, vocabulary: Vocabulary, parts: int | None = None
 ) -> None:
     """Write the ids of all documents to a new folder, in ascending order of `doc_id`.
 
-    `parts` defaults to the session's shuffle partitions. The folder must be one that Arrow can
-    reach from every executor: a shared mount, HDFS, S3 or GCS.
+    Without `parts`, a first scan measures the texts: there is one part per 256 MiB of them, and at
+    least one per shuffle partition. The folder must be one that Arrow can reach from every
+    executor: a shared mount, HDFS, S3 or GCS.
 
     A null or empty text is the end id alone, and long ones are written whole. Null ids come first,
     rows with equal ids are all written in an order that their texts decide, and other columns are
@@ -100,13 +109,9 @@ def write_token_files(
     if storage.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
     uri = storage.qualified(spark, folder)
-    order = [F.col("doc_id"), F.xxhash64("text")]
-    written = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-        .repartitionByRange(parts or int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(lambda batches: _write_part(iter(batches), uri, vocabulary), _PART)
-    )
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
+    ordered = in_id_order(texts, F.col("text"), parts or _parts_for(texts))
+    written = ordered.mapInArrow(lambda batches: _write_part(iter(batches), uri, vocabulary), _PART)
     manifest = written.toArrow().sort_by("part")
     for total in ("documents", "tokens"):
         bases = bounds_of(manifest[total].to_numpy())[:-1]

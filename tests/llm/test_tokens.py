@@ -201,3 +201,15 @@ def test_a_trainer_can_map_the_files_with_numpy_alone(spark, sample_folder, toke
 def test_no_rows_give_an_empty_manifest(spark, no_docs, words, tmp_path):
     write_token_files(no_docs, str(tmp_path), words)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
+
+
+def test_parts_follow_the_bytes_of_text_even_if_all_rows_are_equal(
+    spark, words, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("shelfwatch.llm.token_files._TEXT_BYTES_PER_PART", 400)
+    docs = spark.range(0, 1200, 1, 24).selectExpr("1 AS doc_id", "'word' AS text")
+    write_token_files(docs, str(tmp_path), words)
+    documents = [path.stat().st_size // 8 for path in tmp_path.glob("*.doc_ids")]
+    assert len(documents) == 12 and max(documents) <= 150
+    stored = read_token_files(spark, str(tmp_path)).select("doc_id", "start", "n_tokens")
+    assert_rows(stored, [(1, start, 2) for start in range(0, 2400, 2)])
