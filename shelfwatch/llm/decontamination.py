@@ -11,6 +11,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import ahocorasick
@@ -120,6 +121,18 @@ class _Matcher:
         return ranges, {self._first_holder[window] for window in windows}.union(*others) - {None}
 
 
+@dataclass(frozen=True)
+class _SharedItems:
+    """Broadcast items. A worker keeps them between tasks, and with them their automaton."""
+
+    items: list[tuple[str | None, str]]
+    window: int
+
+    @cached_property
+    def matcher(self) -> _Matcher:
+        return _Matcher(self.items, self.window)
+
+
 def _scan(matcher: _Matcher, text: bytes, earlier: list[dict] | None) -> dict:
     """What the matcher finds in a text, merged with the `earlier` findings of others."""
     words = _words(text)
@@ -147,11 +160,11 @@ def _scan(matcher: _Matcher, text: bytes, earlier: list[dict] | None) -> dict:
 
 def _findings(portion: DataFrame, window: int, earlier: Column) -> Column:
     spark = portion.sparkSession
-    shared = spark.sparkContext.broadcast([tuple(item) for item in portion.collect()])
+    shared = spark.sparkContext.broadcast(_SharedItems([*map(tuple, portion.collect())], window))
     layout = to_arrow_type(DataType.fromDDL(_FINDINGS))
 
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        matcher = _Matcher(shared.value, window)
+        matcher = shared.value.matcher
         for texts, before in batches:
             rows = zip(as_bytes(texts), before.to_pylist())
             yield pa.array([_scan(matcher, *row) for row in rows], layout)
