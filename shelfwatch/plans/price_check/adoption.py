@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwatch.operators.batches import enforce_types, snapshot_days
+from shelfwatch.operators.differences import changed_groups, changed_rows
 from shelfwatch.sources import sinks
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.schemas import DAILY_HISTORY, SEARCH_LISTINGS
@@ -30,18 +31,27 @@ def _restamped_days(stamps: dict[date, str], copy: Outputs) -> list[date]:
     return sorted({day for day, _ in stamps.items() ^ set(copied)})
 
 
-def _recounted_days(inputs: Inputs, copy: Outputs) -> list[date]:
-    given = inputs.history.groupBy("scrape_date").count()
-    copied = copy.read_load("listings", DAILY_HISTORY).groupBy("scrape_date").count()
-    return snapshot_days(given.subtract(copied).union(copied.subtract(given)))
+def _versions(inputs: Inputs, place: Place) -> tuple[DataFrame, DataFrame]:
+    """The history as it was copied, and as it is now."""
+    return Outputs(inputs.spark, place, _LOAD).read_load("listings", DAILY_HISTORY), inputs.history
+
+
+def _differing_days(inputs: Inputs, place: Place) -> list[date]:
+    return snapshot_days(changed_groups(*_versions(inputs, place), ["scrape_date"]))
+
+
+def pending_corrections(inputs: Inputs, place: Place) -> DataFrame:
+    """The `changed_rows` of the input history since it was copied: what the next run takes in."""
+    return changed_rows(*_versions(inputs, place))
 
 
 def adopt_history(inputs: Inputs, place: Place) -> None:
     """Keep the outputs' copy of the input history up to date, rows that arrived late included.
 
     What has changed is known from file listings, by path or by name alike. Of a history that is
-    partitioned by day, only the changed days are opened. One that is not, or is a view, has its
-    days recounted, unless all its files are as they were.
+    partitioned by day, only the changed days are opened. One that is not, or is a view, is compared
+    with the copy by each day's content, unless all its files are as they were. Either way a row
+    that was corrected in place is noticed, and only the days that differ are rewritten.
     """
     stamps = inputs.stored("listing_history").stamps()
     version = hashlib.sha256(repr(sorted(stamps.items()) or sinks.new_load_id()).encode())
@@ -54,7 +64,7 @@ def adopt_history(inputs: Inputs, place: Place) -> None:
     def copy_changes() -> int:
         listings.settle()
         if listings.exists():
-            days = _restamped_days(stamps, copy) if has_days else _recounted_days(inputs, copy)
+            days = _restamped_days(stamps, copy) if has_days else _differing_days(inputs, place)
             copied = copy_days(inputs.snapshot(*days), days) if days else 0
         else:
             copied = copy_days(inputs.history, [])
