@@ -82,6 +82,15 @@ def data_names(spark: SparkSession, folder: str) -> list[str]:
     return child_names(spark, folder, DATA)
 
 
+def data_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each data file that lies directly in a folder, by name, from one listing."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return {}
+    listed = file_system.listStatus(location, _hadoop(spark, "GlobFilter")(DATA))
+    return {status.getPath().getName(): status.getLen() for status in listed if status.isFile()}
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """A location with its file system and all its parents, as Spark's readers take it."""
     file_system, location = _locate(spark, path)

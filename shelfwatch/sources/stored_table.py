@@ -23,6 +23,7 @@ from shelfwatch.sources.schemas import Layout, ddl
 from shelfwatch.sources.swap import Swap
 
 _LOAD_OF_FILE = r"^([\w-]+)\.part-"
+_PREFIX_OF_FILE = r"^(?:[\w-]+\.)?part(?:-[0-9a-f]{16})?(?=-)"
 # The changes of type that lose nothing.
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
@@ -52,6 +53,11 @@ def file_prefix(load_id: str, layout: Layout) -> str:
     return f"{_load_prefix(load_id)}-{layout_tag(layout)}"
 
 
+def prefix_of(file: str) -> str:
+    """The `file_prefix` that a file was written under; a plain one if another tool wrote it."""
+    return "".join(re.findall(_PREFIX_OF_FILE, basename(file), re.ASCII)) or _load_prefix("")
+
+
 def types_of(schema: StructType) -> dict[str, str]:
     """Each column's type, both in lower case, as Spark compares them."""
     return {field.name.lower(): field.dataType.simpleString().lower() for field in schema}
@@ -122,6 +128,12 @@ class StoredTable(ABC):
         """The last of `days`, if any."""
         return self.days()[-1:]
 
+    def partitions(self, days: Collection[date] | None = None) -> list[str]:
+        """The innermost partitions of some days or all; without partitioning, the folder itself."""
+        tops = [""] if days is None else self._day_folders(days)
+        depth = len(self.partitioning() or ())
+        return sorted(self._leaves(self.path, tops, depth)) if self.exists() else []
+
     def files(self, days: Collection[date], load_id: str | None = None) -> list[str]:
         """The data files of some days; given a load, only its own."""
         return self._files_in(self._day_folders(days), load_id) if self.exists() else []
@@ -195,6 +207,17 @@ class StoredTable(ABC):
         ]
         return self._write(rows, partitions, lambda _: files, load_id, carried)
 
+    def rewrite(self, files: Sequence[str], into: int) -> None:
+        """Put the rows of files that share a partition and their `prefix_of` into so many files."""
+        partition, paths = dirname(files[0]), [join(self.path, file) for file in files]
+        rows = self.spark.read.load(paths, self.format, mergeSchema=True).coalesce(into)
+        writer = self._admit(rows, ()).write
+        with self._swap.change() as change:
+            writer.option("mapreduce.output.basename", prefix_of(files[0]))
+            writer.save(join(change.incoming, partition), self.format)
+            change.outgoing, change.partitions = set(files), {partition}
+            self._check_partitions(change.partitions)
+
     def retire(self, files: Collection[str]) -> None:
         """Take files out of the table, and with them the partitions that they leave empty."""
         self.settle()

@@ -64,6 +64,12 @@ def _day_folder(history: Table, day: date) -> str:
     return f"{history.path}/{history.day}={day}"
 
 
+def is_expiring(history: Table, partition: str) -> bool:
+    """Whether a partition is of a day that has a receipt, so that its files must not change."""
+    day_folder = f"{history.path}/{partition.partition('/')[0]}"
+    return bool(storage.first_name(history.spark, day_folder, f"{_RECEIPT}*"))
+
+
 def _remove_archived(history: Table, archive: Table) -> None:
     """Take the files out of the history that a receipt shows the archive to have counted."""
     spark, counted = history.spark, set()
