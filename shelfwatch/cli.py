@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from shelfwatch.operators.batches import snapshot
 from shelfwatch.plans.assortment.job import run_assortment
 from shelfwatch.plans.price_book.job import run_price_book
+from shelfwatch.plans.price_check.adoption import pending_corrections
 from shelfwatch.plans.price_check.job import STAGES, run_price_check
 from shelfwatch.plans.price_check.runs import load_search_runs
 from shelfwatch.plans.publishing.job import publish_day
@@ -22,9 +23,10 @@ from shelfwatch.session import build_session
 from shelfwatch.sources.named_table import NamedTable, NamedTables
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.responses import FORMATS, SEARCH
+from shelfwatch.sources.schemas import RUN_LOG
 from shelfwatch.sources.tables import Inputs, Place, Table
 from shelfwatch.streaming import feeds, page_chains, prices, searches
-from shelfwatch.upkeep import history, landing, retention
+from shelfwatch.upkeep import compaction, history, landing, retention, run_status
 
 _FORMATS = {response_format.table: response_format for response_format in FORMATS}
 
@@ -115,6 +117,25 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
         print(f"archived {day}")
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a table, or of one of its days."""
+    days = args.as_of and [args.as_of]
+    merges = compaction.compact_files(spark, _table(spark, args.table), days)
+    print(f"merged {sum(len(merge.files) for merge in merges)} files in {len(merges)} groups")
+
+
+def _corrections(spark: SparkSession, args: Namespace) -> None:
+    """Store the rows in which the input history differs from the price check's copy of it."""
+    changes = pending_corrections(Inputs(spark, args.input), args.output)
+    print(f"{Outputs(spark, args.output).replace('history_corrections', changes)} rows differ")
+
+
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """Show how many steps of the latest runs have finished, have failed or are open."""
+    runs = run_status.run_states(Outputs(spark, args.output).read("run_log", RUN_LOG))
+    runs.orderBy("updated_at", ascending=False).show(truncate=60)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load daily folders of JSON lines into a response table."""
     landing.ingest_landed_files(args.input, _FORMATS[args.table], Outputs(spark, args.output))
@@ -162,6 +183,7 @@ def _parser() -> ArgumentParser:
         "--cutoff": {"type": time.fromisoformat, "help": "take only runs before this UTC time"},
         "--history": {"help": "folder of a day-partitioned history, or table:NAME"},
         "--archive": {"help": "folder of the weekly archive, or table:NAME"},
+        "--table": {"help": "folder of a table, or table:NAME"},
         "--keep-days": {"type": int, "help": "calendar days to keep, the latest included"},
         "--every": {"help": "keep running at this interval, such as '1 minute'"},
     }
@@ -180,6 +202,9 @@ def _parser() -> ArgumentParser:
     command("publish", _publish, [*places, "--as-of"], ["--rules", "--cutoff"])
     command("load-runs", _load_runs, [*places, "--history"], ["--as-of"])
     command("expire", _expire, ["--history", "--archive", "--keep-days"])
+    command("compact", _compact, ["--table"], ["--as-of"])
+    command("corrections", _corrections, places)
+    command("status", _status, ["--output"])
     command("merge-prices", _merge_prices, places, ["--as-of"])
     command("ingest", _ingest, places).add_argument("table", choices=_FORMATS)
     stream = command("stream", _stream, places, ["--rules", "--every"])

@@ -12,6 +12,7 @@ from shelfwatch.sources.responses import SHOP_PAGE, SHOWCASES
 from shelfwatch.sources.schemas import RUN_LOG
 from shelfwatch.sources.storage import scratch_folder
 from shelfwatch.sources.tables import Inputs
+from shelfwatch.upkeep.run_status import step_states
 
 _LISTING_PRICES = {
     "run_at": "timestamp",
@@ -78,6 +79,15 @@ def shop_run_log(spark: SparkSession, folder: str) -> DataFrame:
     return log.select("run_at", "shop_id", "status", "stage", "row_count", "detail")
 
 
+def price_book_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each shop and run stands in the log after a load that was stopped and then resumed."""
+    outputs = Outputs(spark)
+    restart.run_until_half_written(Inputs(spark, folder), outputs.folder)
+    run_price_book(spark, folder, outputs.folder, feeds={})
+    states = step_states(outputs.read("run_log", RUN_LOG))
+    return states.selectExpr("run_at", "shop_id", "stage AS source", "state", "row_count", "detail")
+
+
 def price_book_handover(spark: SparkSession, folder: str) -> DataFrame:
     """Each shop's price book rows with their load day, as the job's further tables get them."""
     outputs = Outputs(spark)

@@ -79,3 +79,14 @@ def test_the_price_check_never_guesses_its_day(capsys):
 def test_an_option_that_a_query_lacks_is_refused():
     with pytest.raises(SystemExit, match="listing_churn does not take --as-of"):
         cli.main(["query", "listing_churn", "--input", "in", "--as-of", "2024-01-02"])
+
+
+def test_upkeep_commands_report_what_they_find(tables, outputs, capsys):
+    outputs.log.run_stage("listings", lambda: 4711)
+    cli.main(["compact", "--table", outputs.path("run_log")])
+    cli.main(["status", "--output", outputs.folder])
+    folder = tables(listing_history=[sighting(), sighting(), sighting(price="Rp1")])
+    cli.main(["corrections", "--input", folder, "--output", outputs.folder])
+    merged, *status, differing = capsys.readouterr().out.splitlines()
+    assert (merged, differing) == ("merged 2 files in 1 groups", "2 rows differ")
+    assert any(outputs.log.run_id in line and " 4711|" in line for line in status)
