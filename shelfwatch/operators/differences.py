@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-# Bounds the list of suspect buckets, which is broadcast, to 512 KiB.
+from shelfwatch.sources.storage import scratch_table
+
+# Bounds the list of suspect buckets to 512 KiB. Once it is stored, Spark sees that it is small.
 _BUCKETS = 2**16
 
 
@@ -54,8 +56,8 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     hashes whose sums differ, and only their rows are shuffled and compared in full.
     """
     signed = _signed(before, after).withColumn("bucket", F.pmod("hash", F.lit(_BUCKETS)))
-    suspects = signed.join(F.broadcast(_unbalanced(signed, [F.col("bucket")])), "bucket", "semi")
-    counts = suspects.groupBy("row").agg(
+    suspects = scratch_table(_unbalanced(signed, [F.col("bucket")]), "suspects")
+    counts = signed.join(suspects, "bucket", "semi").groupBy("row").agg(
         F.count_if(F.col("sign") < 0).alias("rows_before"),
         F.count_if(F.col("sign") > 0).alias("rows_after"),
     )
