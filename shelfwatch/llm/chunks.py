@@ -12,14 +12,26 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest as fingerprint
 
-from shelfwatch.llm.words import as_bytes, bounds_of, cut_bytes, flat_bytes, mix
+from shelfwatch.llm.words import as_bytes, bounds_of, cut_bytes, flat_bytes, mix, places_in
 
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
-_LEAST_BYTES, _USUAL_BYTES = 32, 256
+_LEAST_BYTES, _USUAL_BYTES, _MOST_BYTES = 32, 256, 4096
 # What Python needs for a cache entry beyond its content, and for each of its unit ends.
 _ENTRY_BYTES, _END_BYTES = 300, 40
 
 
+def _forced_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Cuts at even steps through the stretches in which the hash finds none.
+
+    Those are mostly one short pattern repeated, so their chunks repeat too and share summaries.
+    """
+    counts = (np.diff(bounds) - 1) // _MOST_BYTES
+    cuts = bounds[:-1].repeat(counts) + (places_in(counts) + 1) * _MOST_BYTES
+    while (inside := data[cuts] & 0xC0 == 0x80).any():
+        cuts -= inside
+    return cuts
+
+
 def chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The bounds of the chunks of UTF-8 texts laid end to end. No code point is cut."""
     rolling = _GEAR[data]
@@ -28,7 +40,8 @@ def chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         rolling[width:] += rolling[:-width] << width
     ends = np.flatnonzero(rolling[:-1] < 2**16 // _USUAL_BYTES) + 1
     ends = ends[data[ends] & 0xC0 != 0x80]
-    return np.union1d(ends[np.diff(ends, prepend=0) >= _LEAST_BYTES], text_bounds)
+    bounds = np.union1d(ends[np.diff(ends, prepend=0) >= _LEAST_BYTES], text_bounds)
+    return np.union1d(bounds, _forced_cuts(data, bounds))
 
 
 class Summary(NamedTuple):

@@ -84,3 +84,13 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert_rows(with_round_trip(clashing), (rearranged(*row[:2]) for row in ODD_ROWS))
     assert_carried(rearrange_documents(clashing))
     assert rearrange_documents(no_docs).isEmpty()
+
+
+@pytest.mark.parametrize("line", ["\n", "0\n", "é🔥\n"])
+def test_one_line_repeated_without_end_falls_into_few_small_chunks(line):
+    cache, lines = chunks.SummaryCache("\n"), 1_000_000
+    index = chunks.UnitIndex(pa.array(["", line * lines, "end"]), cache)
+    assert [index.count(text) for text in range(3)] == [0, lines, 1]
+    for units in (1, 4096, 4097, 777_777, lines):
+        assert index.chars(1, units) == units * len(line)
+    assert cache.summarised_bytes < 50_000
