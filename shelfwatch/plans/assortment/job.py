@@ -27,6 +27,7 @@ def load_assortment(
     inputs: Inputs, outputs: Outputs, as_of: date | None, rules: Rules = DEFAULT_RULES
 ) -> int:
     """One logged attempt at `run_assortment`. A load that names its days writes them anew."""
+    outputs = outputs.audited(rules.audits)
 
     def load() -> int:
         trees, facets = (

@@ -12,6 +12,7 @@ from shelfwatch.operators.skew import skew_join
 from shelfwatch.plans.price_book import flows
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.sources import sinks
+from shelfwatch.sources.audit import audit
 from shelfwatch.sources.outputs import Outputs
 from shelfwatch.sources.responses import SHOP_PAGE, SHOWCASES, distinct_responses, unusable
 from shelfwatch.sources.run_log import describe
@@ -93,6 +94,14 @@ def _staged_rows(
     return rows, [unusable(showcases), broken_pages, broken_chains, unreadable]
 
 
+def _audit_load(rows: DataFrame, outputs: Outputs, redone: date | None, rules: Rules) -> None:
+    """Audit the load as a whole, because a wave or a restart writes only a part of it."""
+    if conditions := rules.audits.get(TABLE):
+        is_replaced = _stored_on("date", redone) if redone else F.lit(False)
+        replaced = outputs.read(TABLE, PRICE_BOOK, is_replaced)
+        audit(outputs.table(TABLE), conditions, rows.select(*PRICE_BOOK), replaced)
+
+
 def _wave_of_shop(roster: DataFrame, waves: int) -> Column:
     """Deals the roster into `waves` of about equal size, numbered from 0."""
     draw, shares = F.hash("shop_id"), [number / waves for number in range(1, waves)]
@@ -141,9 +150,10 @@ def load_shops(
         outcomes = flows.shop_outcomes(expected, showcases, by_run)
         due = outcomes.join(finished, finished.columns, "anti")
         with outputs.rejecting(TABLE, *rejects):
+            _audit_load(rows, outputs, as_of if anew else None, rules)
             if feeds:
                 days = [as_of] if as_of else snapshot_days(stamp_run(showcases))
-                hand_over(rows, outputs, days, feeds)
+                hand_over(rows, outputs.audited(rules.audits), days, feeds)
             written = write_wave(0)
         outputs.log.append(due.filter(wave == 0))
         for current in range(1, waves):

@@ -119,7 +119,11 @@ def run_stages(
     until: str = STAGES[-1],
     history_is_current: bool = False,
 ) -> None:
-    """Run the stages that the log does not show as finished. A failure stops the later ones."""
+    """Run the stages that the log does not show as finished. A failure stops the later ones.
+
+    Rows that do not pass the rules' audit of their table are such a failure.
+    """
+    outputs = outputs.audited(rules.audits)
     work = {
         "search_requests": lambda: outputs.replace(
             "search_requests", flows.planned_searches(inputs, as_of, rules).distinct()

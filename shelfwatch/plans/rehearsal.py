@@ -54,7 +54,7 @@ def with_broken_writes(table: Table) -> Table:
         def _admit(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
             return breaking_off(super()._admit(rows, partitions))
 
-    return Broken(table.spark, str(table), table.day_column)
+    return Broken(table.spark, str(table), table.day_column, table.audits)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """The word lists and thresholds that decide what is searched, matched and reported."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
@@ -79,5 +80,8 @@ class Rules:
     # The sales channel that price book rows are filed under.
     channel: str = "marketplace"
 
+    # Per output table, the SQL conditions that a job's rows must meet to be published in it.
+    audits: Mapping[str, Sequence[str]] = field(default_factory=dict, hash=False)
+
 
 DEFAULT_RULES = Rules()

@@ -28,6 +28,7 @@ class FolderTable(StoredTable):
     spark: SparkSession
     path: str
     day_column: str = "scrape_date"
+    audits: Sequence[str] = ()
 
     def __str__(self) -> str:
         return self.path

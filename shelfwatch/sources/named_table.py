@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.operators.batches import enforce_types
 from shelfwatch.sources import storage
+from shelfwatch.sources.audit import audit
 from shelfwatch.sources.schemas import Layout, ddl
 from shelfwatch.sources.stored_table import StoredTable, UnfitTable, types_of
 
@@ -61,6 +62,7 @@ class NamedTable(StoredTable):
     spark: SparkSession
     name: str
     day_column: str = "scrape_date"
+    audits: Sequence[str] = ()
 
     def __str__(self) -> str:
         return self.name
@@ -144,6 +146,11 @@ class NamedTable(StoredTable):
         new, retired = (f"`{database}`.`{table}_{role}_{change}`" for role in ("new", "retired"))
         rows, observation = storage.counted(self._admit(rows, ()))
         rows.write.saveAsTable(new, self.format)
+        try:
+            audit(self, self.audits, self.spark.table(new), self.spark.table(self.name))
+        except Exception:
+            self.spark.sql(f"DROP TABLE {new}")
+            raise
         self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {retired}")
         try:
             self.spark.sql(f"ALTER TABLE {new} RENAME TO {self.name}")

@@ -1,8 +1,9 @@
 """The outputs of a job, in a folder or in the catalog: its tables, its rejects and its run log."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from copy import copy
 from datetime import date
 
 from pyspark import inheritable_thread_target
@@ -40,8 +41,15 @@ class Outputs:
         self.load_id = load_id
         self.load_days = load_days
         self.load_name = load_id or sinks.new_load_id()
+        self.audits: Mapping[str, Sequence[str]] = {}
         self.log = RunLog(self.table("run_log"), run_id or self.load_name)
 
+    def audited(self, audits: Mapping[str, Sequence[str]]) -> "Outputs":
+        """The same load, whose writes have to meet the conditions that are given per table."""
+        outputs = copy(self)
+        outputs.audits = audits
+        return outputs
+
     def path(self, table: str) -> str:
         """Where an output table lies in a folder."""
         if isinstance(self.folder, NamedTables):
@@ -50,9 +58,10 @@ class Outputs:
 
     def table(self, table: str) -> Table:
         """The place of an output table."""
+        audits = self.audits.get(table, ())
         if isinstance(self.folder, NamedTables):
-            return NamedTable(self.spark, self.folder.name(table))
-        return FolderTable(self.spark, self.path(table))
+            return NamedTable(self.spark, self.folder.name(table), audits=audits)
+        return FolderTable(self.spark, self.path(table), audits=audits)
 
     def has(self, table: str) -> bool:
         """Whether a table has been written."""

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwatch.sources import storage
+from shelfwatch.sources.audit import audit
 from shelfwatch.sources.schemas import Layout, ddl
-from shelfwatch.sources.swap import Swap
+from shelfwatch.sources.swap import Change, Swap
 
 _LOAD_OF_FILE = r"^([\w-]+)\.part-"
 _PREFIX_OF_FILE = r"^(?:[\w-]+\.)?part(?:-[0-9a-f]{16})?(?=-)"
@@ -80,11 +81,13 @@ class StoredTable(ABC):
     """The table in the folder `path`, whose days are partitions by the column `day`.
 
     Files and partitions are named by their paths below that folder. Writes return their row count.
+    New rows have to meet the conditions in `audits`, as they read back from their files.
     """
 
     spark: SparkSession
     path: str
     day: str
+    audits: Sequence[str]
     format = "parquet"
 
     @abstractmethod
@@ -205,7 +208,7 @@ class StoredTable(ABC):
             (self.read_files(own).filter(~stale.eqNullSafe(True)), load)
             for load, own in groupby(sorted(files, key=_load_of), _load_of)
         ]
-        return self._write(rows, partitions, lambda _: files, load_id, carried)
+        return self._write(rows, partitions, lambda _: files, load_id, carried, stale)
 
     def rewrite(self, files: Sequence[str], into: int) -> None:
         """Put the rows of files that share a partition and their `prefix_of` into so many files."""
@@ -235,24 +238,42 @@ class StoredTable(ABC):
         superseded: Callable[[set[str]], Iterable[str]],
         load_id: str = "",
         carried: Iterable[tuple[DataFrame, str]] = (),
+        stale: Column | None = None,
         keeps_columns: bool = True,
     ) -> int:
-        """Add `rows`, and retire what `superseded` names once it knows their top partitions."""
+        """Add `rows`, and retire what `superseded` names once it knows their top partitions.
+
+        If only the `stale` rows of those files are to go, the others come as `carried`, by load.
+        """
         self.settle()
         partitions = self._partitions_for(rows, partitions)
         rows = self._admit(self._fitted(rows) if keeps_columns else rows, partitions)
         rows, observation = storage.counted(rows)
+
+        def save(some: DataFrame, load: str, folder: str) -> None:
+            prefix = file_prefix(load, dict(some.dtypes))
+            writer = some.write.option("mapreduce.output.basename", prefix)
+            writer.save(folder, self.format, "append", partitions or None)
+
         with self._swap.change() as change:
-            for some, load in [*carried, (rows, load_id)]:
-                prefix = file_prefix(load, dict(some.dtypes))
-                writer = some.write.option("mapreduce.output.basename", prefix)
-                writer.save(change.incoming, self.format, "append", partitions or None)
+            save(rows, load_id, change.incoming)
             written = self._leaves(change.incoming, [""], len(partitions))
             change.outgoing = set(superseded(_tops(written)))
             change.partitions = written | self._leaves(self.path, change.outgoing, len(partitions))
             self._check_partitions(change.partitions)
+            if self.audits:
+                self._audit(change, dict(rows.dtypes), stale)
+            for some, load in carried:
+                save(some, load, change.incoming)
         return observation.get["rows"]
 
+    def _audit(self, change: Change, layout: Layout, stale: Column | None) -> None:
+        """Test the incoming files against the outgoing ones. No other file is opened."""
+        written = self.spark.read.load(change.incoming, self.format, ddl(layout))
+        old = [one for one in change.outgoing if storage.exists(self.spark, join(self.path, one))]
+        replaced = self.read_files(old, layout) if old else written.filter(F.lit(False))
+        audit(self, self.audits, written, replaced if stale is None else replaced.filter(stale))
+
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """`rows` in the table's columns, null where they lack one. No value may be lost."""
         schema = self._schema_for(rows)
