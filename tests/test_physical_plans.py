@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -14,10 +15,12 @@ from shelfwatch.operators.batches import latest_snapshot
 from shelfwatch.operators.skew import lookup, skew_join
 from shelfwatch.plans.price_check import flows, job
 from shelfwatch.queries import QUERIES
+from shelfwatch.reports.catalog_match import likely_catalog_matches
 from shelfwatch.sources.responses import DETAIL, SEARCH
 from shelfwatch.sources.schemas import DAILY_HISTORY
 from shelfwatch.sources.sinks import replace_days
 from shelfwatch.sources.tables import Inputs
+from tests.builders import frame
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
@@ -151,6 +154,16 @@ def test_a_lookup_never_broadcasts_its_rows(spark, explained, how):
     assert "BuildLeft" not in explained(found.filter("value > 0"))
 
 
+def test_the_catalog_search_gathers_no_table_on_the_driver(spark, set_conf):
+    set_conf({"spark.sql.maxBroadcastTableSize": "1b"})
+    names = ["minyak goreng kelapa klasik " + "".join(brand) for brand in permutations("bdfh")]
+    catalog = frame(spark, "product_id long, product_name string", enumerate(names))
+    unlisted = "minyak goreng kelapa klasik xyz"
+    matches = likely_catalog_matches(frame(spark, "name string", zip([*names, unlisted])), catalog)
+    expected = [(unlisted, 0), *((name, number) for number, name in enumerate(names))]
+    assert_rows(matches.select("title", "product_id"), expected)
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, set_conf, explained):
     set_conf(
         {
