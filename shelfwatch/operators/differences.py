@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from shelfwatch.operators.sieve import sieved
 from shelfwatch.sources.storage import scratch_table
 
-# Bounds the list of suspect buckets to 512 KiB. Once it is stored, Spark sees that it is small.
-_BUCKETS = 2**16
+# Bounds the filter of suspect hashes to 16 MiB, which keeps it sharp for 8 million changed rows.
+_BUCKETS = 2**21
 
 
 def _hashed_parts(value: Column, kind: DataType) -> Iterator[Column]:
@@ -52,12 +53,13 @@ def changed_groups(before: DataFrame, after: DataFrame, keys: Sequence[str]) ->
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each distinct row that the versions hold unequally often: `rows_before` and `rows_after`.
 
-    A corrected row thus appears twice, as it was and as it is. A first scan finds the buckets of
-    hashes whose sums differ, and only their rows are shuffled and compared in full.
+    A corrected row thus appears twice, as it was and as it is. A first scan shuffles only hashes,
+    to find those whose counts differ. Their rows, and about 1% of the others, are compared in full.
     """
-    signed = _signed(before, after).withColumn("bucket", F.pmod("hash", F.lit(_BUCKETS)))
-    suspects = scratch_table(_unbalanced(signed, [F.col("bucket")]), "suspects")
-    counts = signed.join(suspects, "bucket", "semi").groupBy("row").agg(
+    signed = _signed(before, after)
+    balances = signed.groupBy("hash").agg(F.sum("sign").alias("balance"))
+    suspects = scratch_table(balances.filter("balance != 0").select("hash"), "suspects")
+    counts = sieved(signed, suspects, "hash", _BUCKETS).groupBy("row").agg(
         F.count_if(F.col("sign") < 0).alias("rows_before"),
         F.count_if(F.col("sign") > 0).alias("rows_after"),
     )

@@ -31,6 +31,17 @@ def test_changes_equal_plain_counting(spark, monkeypatch, buckets):
     assert changed_rows(before.limit(0), after.limit(0)).isEmpty()
 
 
+def test_many_changes_leave_the_unchanged_rows_unshuffled(spark, set_conf):
+    set_conf({"spark.sql.adaptive.enabled": False})
+    before = spark.range(400_000).selectExpr("id", "0 AS price")
+    changes = changed_rows(before, before.selectExpr("id", "int(id % 10 = 0) AS price"))
+    assert changes.toArrow().num_rows == 80_000
+    step = changes._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert 80_000 <= step.metrics().apply("shuffleRecordsWritten").value() < 100_000
+
+
 def test_a_null_that_moves_or_a_pair_that_is_swapped_is_a_change(spark):
     layout = "day long, shop struct<name: string, city: string>, tags array<string>"
     same, twice = (5, {"name": "a"}, []), [(4, None, ["a"]), (4, None, ["b"])]
