@@ -5,17 +5,21 @@ into the best estimate they allow (reduced rank extrapolation, the equal of rest
 Only their inner products, a few dozen numbers, ever leave the executors.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.skew import skew_join, spread
+from shelfwatch.operators.batches import union_batches
+from shelfwatch.operators.skew import never_broadcast, skew_join, spread
 from shelfwatch.sources.storage import checkpoint, scratch_table
 
 _STEPS_PER_CYCLE = 8
+# A step takes a further core for so many entries, and a further task at the latest for so many.
+_CORE_ROWS, _TASK_ROWS = 25_000, 500_000
 
 
 class SparseMatrix:
@@ -44,27 +48,51 @@ class SparseMatrix:
         counted = skew_join(rows, self._crowded, ["node"], "left").fillna({"slices": 1})
         return counted.withColumn("slice", which).drop("slices")
 
-    def multiply(self, state: DataFrame, kept: Sequence[str]) -> DataFrame:
+    def multiply(self, state: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
         """The matrix times the column `flow`, with the unknowns' columns `kept` unchanged."""
         carried = (F.expr(f"max({name}) FILTER (WHERE weight IS NULL) AS {name}") for name in kept)
         copies = self._sliced(state, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         return (
-            self.entries.join(copies, self._keys)
+            self.entries.join(never_broadcast(copies), self._keys)
             .groupBy(F.col("target").alias("node"))
             .agg(F.zeroifnull(F.sum(F.col("flow") * F.col("weight"))).alias("flow"), *carried)
         )
 
 
+def _stepping_session(spark: SparkSession) -> SparkSession:
+    """A copy of the caller's session, whose settings can change without touching other queries.
+
+    Without adaptive execution, a stored vector stays partitioned as the matrices are.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session
+
+
+def _tasks_per_step(entries: int, cores: int) -> int:
+    """The matrix decides, not the far larger tables that the session's partitions are set for.
+
+    Each of the dozens of steps writes a shuffle block for every pair of tasks.
+    """
+    return max(1, min(cores, math.ceil(entries / _CORE_ROWS)), math.ceil(entries / _TASK_ROWS))
+
+
 def _iterate(state: DataFrame, matrices: Sequence[SparseMatrix]) -> DataFrame:
-    """Beside the residual `r0`, add the residuals `r1`, `r2`, ... of further plain steps."""
-    kept = ["value", "r0"]
-    state = state.withColumn("flow", F.col("r0"))
+    """Beside the residual `r0`, add the residuals `r1`, `r2`, ... of further plain steps.
+
+    Each step's result is stored apart, so all steps have one narrow plan that is compiled once.
+    """
+    steps, vector = state, state.select("node", F.col("r0").alias("flow"))
     for step in range(1, _STEPS_PER_CYCLE + 1):
         for matrix in matrices:
-            state = matrix.multiply(state, kept)
-        kept.append(f"r{step}")
-        state = state.withColumn(kept[-1], F.col("flow"))
-    return checkpoint(state.drop("flow"))
+            vector = matrix.multiply(vector)
+        vector = checkpoint(vector)
+        steps = union_batches(steps, vector.toDF("node", f"r{step}"))
+    columns = (F.max(name).alias(name) for name in steps.drop("node").columns)
+    return checkpoint(steps.groupBy("node").agg(*columns))
 
 
 def _least_squares(rows: DataFrame, columns: Sequence[Column], goal: Column) -> list[float]:
@@ -113,15 +141,19 @@ def solve_fixed_point(
     each a table of `(source, target, weight)`, and must shrink the 1-norm or the 2-norm.
     About `slice_rows` entries of one source meet in a task; that never changes the solution.
     """
-    state = checkpoint(
-        constant.select("node", F.lit(0.0).alias("value"), F.col("value").alias("r0"))
-    )
+    spark = constant.sparkSession
+    session = _stepping_session(spark)
+    start = constant.select("node", F.lit(0.0).alias("value"), F.col("value").alias("r0"))
+    state, *factors = (scratch_table(table, "equations", session) for table in (start, *factors))
+    entries = state.count() + max((factor.count() for factor in factors), default=0)
+    tasks = _tasks_per_step(entries, spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
     matrices = [SparseMatrix(factor, state, slice_rows) for factor in factors]
     try:
         for _ in range(max_cycles):
             state, residual = _extrapolate(_iterate(state, matrices))
             if residual <= tolerance:
-                return state.select("node", "value")
+                return scratch_table(state.select("node", "value"), "solution", spark)
     finally:
         for matrix in matrices:
             matrix.entries.unpersist()
