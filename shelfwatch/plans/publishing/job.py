@@ -1,10 +1,12 @@
 """One entry point for price check, assortment and price book."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -78,16 +80,23 @@ def publish_day(
     they have not been published for. Each job is logged with its row count, which for the price
     check is the report's, and these counts are returned. A job that fails does not stop the others;
     the failures are raised together at the end.
+
+    The jobs run side by side, so that each uses the cores that the others' small steps leave idle.
+    They share only the run log and the rejects, where they take turns.
     """
     midnight = start_of(as_of + timedelta(1))
     if cutoff and not start_of(as_of) <= cutoff <= midnight:
         raise ValueError(f"the cutoff {cutoff} does not lie on {as_of}")
     inputs = Inputs(spark, input_folder, before=cutoff or midnight)
     log = Outputs(spark, output_folder, f"{_RUN}{as_of}").log
-    counts, failures = {}, []
-    for name, job in JOBS.items():
+    runs, counts, failures = {}, {}, []
+    with ThreadPoolExecutor(max_workers=len(JOBS)) as threads:
+        for name, job in JOBS.items():
+            work = partial(job, inputs, output_folder, as_of, rules)
+            runs[name] = threads.submit(inheritable_thread_target(spark)(log.run_stage), name, work)
+    for name, run in runs.items():
         try:
-            counts[name] = log.run_stage(name, partial(job, inputs, output_folder, as_of, rules))
+            counts[name] = run.result()
         except Exception as failure:
             failures.append(failure)
     if failures:

@@ -1,5 +1,6 @@
 """Publishing all three jobs: reloads, readers outside the library, and jobs that fail."""
 
+import threading
 from datetime import date
 
 import pytest
@@ -65,3 +66,23 @@ def test_a_failed_job_stops_no_other_and_later_takes_in_its_backlog(spark, outpu
 
     assert backlog("assortment") == Inputs(spark, "in", at(15, 0), at(16, 0))
     assert backlog("price_book") is None
+
+
+def test_jobs_run_side_by_side_and_lose_no_reject_or_event(spark, any_outputs, monkeypatch):
+    names = list(job.JOBS)
+    together = threading.Barrier(len(names), timeout=60)
+
+    def rejecting(name: str):
+        def work(inputs, place, as_of, rules) -> int:
+            together.wait()
+            rejects = spark.range(2).selectExpr("id", "'empty' AS reason")
+            return Outputs(spark, place, "load").reject(name, rejects)
+
+        return work
+
+    monkeypatch.setattr(job, "JOBS", {name: rejecting(name) for name in names})
+    for _ in range(2):
+        assert job.publish_day(spark, "in", any_outputs.folder, DAY) == dict.fromkeys(names, 2)
+    assert_rows(any_outputs.read("rejects", {"stage": "string"}), zip(names * 2))
+    events = [(name, status) for name in names for status in ("start", "finish")]
+    assert_rows(any_outputs.read("run_log", RUN_LOG).select("stage", "status"), events * 2)
