@@ -22,6 +22,7 @@ from shelfwatch.llm.frames import attach, first_in_line, matching, row_key, spar
 from shelfwatch.llm.minhash import Similarity, shingle_sets
 from shelfwatch.llm.workers import batch_udf
 from shelfwatch.operators.components import connected_components
+from shelfwatch.operators.sieve import sieved
 from shelfwatch.operators.skew import skew_join, spread
 from shelfwatch.sources.storage import scratch_table
 
@@ -68,14 +69,15 @@ def _candidates(
 ) -> DataFrame:
     """The `_neighbourhoods` with each node's signature, text and share of a block's `room`.
 
-    Their keys are stored first. Spark then knows their size, and if they are few it moves no other
-    text than theirs.
+    The texts are sieved by their keys first, so that hardly any other text is shuffled even where
+    the keys are too many to broadcast.
     """
     room = (F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW) / block_rows).cast("decimal(12,6)")
     signed = nodes.select("node", "n_shingles", "signature", room.alias("room"))
     wanted = nodes.select("node", "first.key").join(_neighbourhoods(nodes, similarity), "node")
     texts = docs.select(row_key().alias("key"), text_of().alias("text"))
-    fetched = skew_join(texts, scratch_table(wanted, "wanted"), ["key"]).drop("key")
+    wanted = scratch_table(wanted, "wanted")
+    fetched = skew_join(sieved(texts, wanted, "key"), wanted, ["key"]).drop("key")
     return scratch_table(fetched.dropDuplicates(["node"]).join(signed, "node"), "candidates")
 
 

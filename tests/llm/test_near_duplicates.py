@@ -123,6 +123,22 @@ def test_pages_of_one_template_just_below_the_threshold_are_not_paired(spark, mo
     assert tiled[0] < 30
 
 
+def test_texts_without_a_candidate_are_not_shuffled(spark, set_conf, monkeypatch):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    joined, join = [], near_duplicates.skew_join
+
+    def watched(rows, *arguments):
+        if "text" in rows.columns:
+            joined.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "skew_join", watched)
+    texts = [numbered(seed, 40) for seed in range(300)]
+    texts += [f"{text} more" for text in texts[:10]]
+    assert_rows(near_duplicate_classes(corpus(spark, texts), STRICT), classes(texts))
+    assert 20 <= sum(joined) < 40
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert_rows(
         near_duplicate_classes(odd_docs).drop("n_shingles"),
