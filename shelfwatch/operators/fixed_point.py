@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.batches import union_batches
-from shelfwatch.operators.skew import never_broadcast, skew_join, spread
+from shelfwatch.operators.skew import shuffled, skew_join, spread
 from shelfwatch.sources.storage import checkpoint, scratch_table
 
 _STEPS_PER_CYCLE = 8
@@ -53,7 +53,7 @@ class SparseMatrix:
         carried = (F.expr(f"max({name}) FILTER (WHERE weight IS NULL) AS {name}") for name in kept)
         copies = self._sliced(state, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         return (
-            self.entries.join(never_broadcast(copies), self._keys)
+            self.entries.join(shuffled(copies), self._keys)
             .groupBy(F.col("target").alias("node"))
             .agg(F.zeroifnull(F.sum(F.col("flow") * F.col("weight"))).alias("flow"), *carried)
         )
