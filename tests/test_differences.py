@@ -52,7 +52,8 @@ def test_a_null_that_moves_or_a_pair_that_is_swapped_is_a_change(spark):
 
 
 @pytest.mark.parametrize("as_view", [False, True])
-def test_a_row_corrected_in_place_reaches_the_copy(spark, tables, outputs, as_view):
+def test_a_row_corrected_in_place_reaches_the_copy(spark, tables, outputs, as_view, request):
+    request.addfinalizer(lambda: spark.catalog.dropTempView("seen_listing_history"))
     history = [sighting(scraped_at=at(day)) for day in (11, 12, 12)]
     files = Inputs(spark, tables(listing_history=history))
 
